@@ -60,6 +60,12 @@ def snap_to_zero(value: Column | str, tolerance: float) -> Column:
     return F.when(F.abs(value) <= tolerance, F.lit(0.0)).otherwise(value)
 
 
+def rounded(value: Column | str, decimals: int) -> Column:
+    """A double rounded in binary arithmetic, which is many times faster than ``round``'s decimal detour."""
+    value, scale = as_column(value), 10.0**decimals
+    return F.when(F.abs(value) * scale < 2.0**53, F.rint(value * scale) / scale).otherwise(value)
+
+
 def mean_of_finite(*values: Column | str) -> Column:
     """The mean of a row's finite values, or null if it has none."""
     kept = [finite(value) for value in values]

@@ -1,0 +1,70 @@
+"""Simple, readable models: a logistic baseline and an isotonic calibration."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.numeric import finite
+from riskloom.operators.auc import score_counts
+from riskloom.sources.workspace import checkpointed, scratch_folder
+
+INTERCEPT = "intercept"
+
+_MOST_STEPS_TO_BROADCAST = 1_000_000
+
+
+def fit_logistic(df: DataFrame, features: Sequence[str], is_positive: Column, penalty: float) -> dict[str, float | None]:
+    """The intercept and weights that minimise the mean logistic loss plus ``penalty`` times the squared weights.
+
+    Features are standardised by their finite values. Other values count as the mean, and a feature
+    without spread gets the weight 0. All coefficients are None if a class is absent.
+    """
+    inputs = df.select(is_positive.cast("double").alias("label"), *[finite(name).alias(name) for name in features])
+    with scratch_folder(df.sparkSession, "logistic") as folder:
+        rows = folder.write_table(inputs)
+        both_classes, *scales = rows.agg(
+            F.min("label") < F.max("label"), *[F.struct(F.avg(name), F.stddev_samp(name)) for name in features]
+        ).first()
+        if not both_classes:
+            return dict.fromkeys([INTERCEPT, *features])
+
+        standardised = [
+            F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
+            for name, (mean, deviation) in zip(features, scales)
+        ]
+        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500)
+        model = learner.fit(rows.select("label", array_to_vector(F.array(*standardised)).alias("features")))
+    return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+
+
+def with_isotonic_calibration(df: DataFrame, is_positive: Column) -> DataFrame:
+    """Fit the best non-decreasing function from the finite column ``score`` to the label, and add its values.
+
+    ``calibrated`` is the positive rate of the row's step, ``step_no`` numbers the steps from the lowest
+    rate, and ``step_rows`` counts the step's rows. Rates are recomputed from whole counts, so steps
+    that differ only by the fit's rounding become one.
+    """
+    rows = F.col("positives") + F.col("negatives")
+    counts = checkpointed(score_counts(df, "score", is_positive).withColumns({"rows": rows, "rate": F.col("positives") / rows}))
+    model = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="rows", predictionCol="_fitted").fit(counts)
+
+    # There are no more steps than the fitted model has boundaries.
+    steps = (
+        model.transform(counts)
+        .groupBy("_fitted")
+        .agg((F.sum("positives") / F.sum("rows")).alias("calibrated"), F.sum("rows").alias("rows"))
+        .select(
+            "_fitted",
+            "calibrated",
+            F.dense_rank().over(Window.orderBy("calibrated")).alias("step_no"),
+            F.sum("rows").over(Window.partitionBy("calibrated")).alias("step_rows"),
+        )
+    )
+    few_steps = len(model.boundaries) <= _MOST_STEPS_TO_BROADCAST
+    return model.transform(df).join(F.broadcast(steps) if few_steps else steps, "_fitted").drop("_fitted")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted, string_columns
 from riskloom.functions.numeric import as_column
-from riskloom.operators.feature import LEVEL_TAG, NAME_TAG, Feature, with_tags
+from riskloom.operators.feature import Feature, with_tags
 from riskloom.operators.frames import collect_bounded, melt, small_table, union_all
 from riskloom.operators.ordering import with_positions
 
@@ -53,8 +53,7 @@ class Level:
 
     def feature(self, sql: str, prefix: str = "", suffix: str = "") -> Feature:
         """A feature named ``<prefix><column>_<level><suffix>``."""
-        tags = {NAME_TAG: f"{prefix}{self.column}_{self.text}{suffix}", LEVEL_TAG: self.text}
-        return Feature(self.column_name(prefix, suffix), sql, tags)
+        return Feature(self.column_name(prefix, suffix), sql, self.text, f"{prefix}{self.column}_{self.text}{suffix}")
 
 
 @dataclass(frozen=True)
@@ -98,25 +97,30 @@ def _labels(texts: Sequence[str]) -> list[str]:
     """The levels as they appear in column names: unchanged wherever Spark allows it.
 
     Spark ignores case in names and expands ``${...}`` in SQL. Levels that would fall foul of either
-    get a checksum of their text. All of a clashing set get one, so no name resolves to the wrong level.
+    get a checksum of their text. All of a clashing set get one, so that no name resolves to the wrong
+    level. Only the missing level always keeps its name.
     """
-    folded = [text.upper().lower().replace("\N{COMBINING DOT ABOVE}", "") for text in texts]
-    spellings = Counter(folded)
-    return [
-        f"{text.replace('${', '{')}~{zlib.crc32(text.encode()):08x}" if spellings[key] > 1 or "${" in text else text
-        for text, key in zip(texts, folded)
-    ]
+    spellings = Counter(map(_without_case, texts))
 
+    def label(text: str) -> str:
+        if text == MISSING_LEVEL or (spellings[_without_case(text)] == 1 and "${" not in text):
+            return text
+        return f"{text.replace('$', '')}~{zlib.crc32(text.encode()):08x}"
+
+    return [label(text) for text in texts]
 
-def level_counts(tables: Mapping[str, DataFrame], missing_level: bool = True) -> DataFrame:
-    """Rows per level of every string column: ``table_name, column_name, level_name, row_count``."""
 
-    def cells_of(name: str, table: DataFrame) -> DataFrame:
-        columns = string_columns(table)
-        rows = table if columns else table.limit(0)
-        return melt(rows, [], columns, "column_name", "level_name", "string").withColumn("table_name", F.lit(name))
+def _without_case(text: str) -> str:
+    # The JVM also takes the dotted and the dotless Turkish i for the plain one.
+    return text.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
 
-    cells = union_all(cells_of(name, table) for name, table in tables.items())
+
+def level_counts(tables: Mapping[str, DataFrame], missing_level: bool = True) -> DataFrame:
+    """Rows per level of every string column: ``table_name, column_name, level_name, row_count``."""
+    cells = union_all(
+        melt(rows, [], string_columns(rows), "column_name", "level_name", "string").withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
+    )
     if missing_level:
         cells = cells.withColumn("level_name", level_name("level_name"))
     return cells.where(F.col("level_name").isNotNull()).groupBy(*_LEVEL_KEY).agg(F.count("*").alias("row_count"))

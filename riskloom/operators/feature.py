@@ -7,24 +7,26 @@ building each from nested ``Column`` calls takes about twenty times as long.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.functions.columns import quoted
 
-NAME_TAG = "feature"
-LEVEL_TAG = "level"
-
 
 @dataclass(frozen=True)
 class Feature:
-    """An output column, the SQL expression that computes it, and the metadata to store with it."""
+    """An output column and the SQL expression that computes it.
+
+    A category feature also has its ``level``, and its ``exact_name``, which the column's may only approximate.
+    """
 
     column: str
     sql: str
-    tags: dict[str, str] = field(default_factory=dict)
+    level: str | None = None
+    exact_name: str | None = None
 
     @property
     def aliased(self) -> str:
@@ -32,8 +34,15 @@ class Feature:
 
 
 def with_tags(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Attach the features' tags to their columns. They survive joins and Parquet."""
-    tags = {feature.column: feature.tags for feature in features if feature.tags}
+    """Record each category feature's name and level in its column's metadata, which survives joins and Parquet.
+
+    The texts are percent-encoded, because schemas pass through Hadoop settings, which expand ``${...}``.
+    """
+    tags = {
+        feature.column: {"feature": quote(feature.exact_name), "level": quote(feature.level)}
+        for feature in features
+        if feature.level is not None
+    }
     if not tags:
         return df
     fields = [StructField(old.name, old.dataType, old.nullable, tags.get(old.name)) for old in df.schema]
@@ -41,10 +50,10 @@ def with_tags(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def feature_name(column: StructField) -> str:
-    """The feature's exact name, which the column's own name may only approximate."""
-    return column.metadata.get(NAME_TAG, column.name)
+    """The exact name of the feature in a column."""
+    return unquote(column.metadata["feature"]) if "feature" in column.metadata else column.name
 
 
 def feature_level(column: StructField) -> str | None:
-    """The category level that the column stands for, if any."""
-    return column.metadata.get(LEVEL_TAG)
+    """The category level that a column stands for, if any."""
+    return unquote(column.metadata["level"]) if "level" in column.metadata else None

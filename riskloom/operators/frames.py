@@ -38,7 +38,8 @@ def melt(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str,
     Unlike ``DataFrame.unpivot``, whose generated code grows with every column, this explodes one
     array, so it stays fast for hundreds of columns.
     """
-    cells = df.select(*keep, F.posexplode(typed_array(columns, as_type)).alias("_at", value))
+    rows = df if columns else df.limit(0)
+    cells = rows.select(*keep, F.posexplode(typed_array(columns, as_type)).alias("_at", value))
     names = F.lit(list(columns)).cast("array<string>")
     return cells.select(*keep, names[F.col("_at")].alias(name), value)
 

@@ -85,12 +85,14 @@ def first_rows_per_group(df: DataFrame, limit: int, group_by: Sequence[str], ord
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint") - 1)
 
 
-def split_by_range(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Cut a table into consecutive, similarly sized ranges of a never-null column. Every row is in exactly one."""
-    shares = [part / parts for part in range(1, parts)]
-    cuts = df.agg(F.percentile_approx(column, shares, 1000)).first()[0] if shares else None
-    if not cuts:
-        return [df]
-    value = F.col(column)
-    inner = [(value > low) & (value <= high) for low, high in zip(cuts, cuts[1:])]
-    return [df.where(in_range) for in_range in [value <= cuts[0], *inner, value > cuts[-1]]]
+def split_by_range(df: DataFrame, column: str, parts: int) -> dict[str, DataFrame]:
+    """Cut a table into equally wide ranges of a never-null arrival number, lowest first. No row is left out.
+
+    Parts are named after their range, so the same rows get the same name and later arrivals a new one.
+    """
+    first, last = df.agg(F.min(column), F.max(column)).first()
+    if first is None:
+        return {}
+    width = (last - first) // parts + 1
+    ranges = [(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
+    return {f"{column}_{low}_to_{high}": df.where(F.col(column).between(low, high)) for low, high in ranges}

@@ -35,11 +35,11 @@ _ZERO_WITHOUT_VALUES = ("sum", "size", "count", "nunique")
 
 # The statistics of a 0/1 indicator all follow from its number of ones, so each level costs one counter.
 _INDICATOR_STATISTICS = {
-    "min": "CAST({ones} = count(*) AS int)",
+    "min": "CAST({ones} = {rows} AS int)",
     "max": "CAST({ones} > 0 AS int)",
-    "mean": "{ones} / count(*)",
+    "mean": "{ones} / {rows}",
     "sum": "{ones}",
-    "var": "try_divide({ones} / count(*) * (count(*) - {ones}), count(*) - 1)",
+    "var": "try_divide({ones} / {rows} * ({rows} - {ones}), {rows} - 1)",
 }
 
 
@@ -68,12 +68,24 @@ def row_count(column: str) -> Feature:
     return Feature(column, "count(*)")
 
 
+def level_rows(level: Level) -> str:
+    """The SQL aggregate that counts a level's rows, once its vocabulary has indexed them."""
+    return f"count(IF({level.test}, 1, NULL))"
+
+
+def indicator_statistics(
+    level: Level, ones: str, rows: str, prefix: str = "", names: Sequence[str] = PROFILE
+) -> list[Feature]:
+    """Statistics of a level's indicator, given the SQL for its number of ones and for the number of rows."""
+    return [level.feature(_INDICATOR_STATISTICS[name].format(ones=ones, rows=rows), prefix, f"_{name}") for name in names]
+
+
 def level_statistics(vocabulary: Vocabulary, prefix: str = "", names: Sequence[str] = PROFILE) -> list[Feature]:
     """Statistics of every level's indicator, over rows that the vocabulary has indexed."""
     return [
-        level.feature(_INDICATOR_STATISTICS[name].format(ones=f"count(IF({level.test}, 1, NULL))"), prefix, f"_{name}")
+        feature
         for level in vocabulary.levels
-        for name in names
+        for feature in indicator_statistics(level, level_rows(level), "count(*)", prefix, names)
     ]
 
 
@@ -90,14 +102,15 @@ def mean_level_shares(vocabulary: Vocabulary, prefix: str = "") -> list[Feature]
     ]
 
 
-def roll_up(df: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
+def roll_up(df: DataFrame, key: str | Sequence[str], features: Sequence[Feature]) -> DataFrame:
     """One row of features per non-null key.
 
     NaN inputs count as missing. Infinities propagate, and undefined results, such as a variance over
     infinity, are null.
     """
-    rows = without_nan(df).where(F.col(key).isNotNull())
-    rolled = rows.groupBy(key).agg(*[F.expr(feature.aliased) for feature in features])
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = without_nan(df).where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in keys))
+    rolled = rows.groupBy(*keys).agg(*[F.expr(feature.aliased) for feature in features])
     return with_tags(without_nan(rolled), features)
 
 

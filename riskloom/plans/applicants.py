@@ -14,7 +14,6 @@ from riskloom.models.inputs import bounded_values, fit_bounds
 from riskloom.models.settings import SEED, FoldSettings
 from riskloom.models.training_set import assign_folds
 from riskloom.operators.encoding import collect_vocabularies, fit_vocabulary, indicator_array, vocabulary_table
-from riskloom.operators.feature import NAME_TAG
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, TARGET
 from riskloom.sources.tables import read_table, read_tables
@@ -34,14 +33,14 @@ def category_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | No
     return (output_folder(spark, output_dir, "category_vocabulary") / "vocabulary").write_table(levels)
 
 
-def applicant_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every applicant's category indicators as one array. The column's metadata lists their ``names``."""
+def applicant_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every applicant's category indicators as one array. Their names are logged and stored, in order."""
     applicants = _read_applicants(spark, data_dir)
     vocabulary = fit_vocabulary(indicator_inputs(applicants))
-    names = [indicator.tags[NAME_TAG] for indicator in vocabulary.indicators()]
+    names = [indicator.exact_name for indicator in vocabulary.indicators()]
     logger.info("indicators, in order: %s", names)
-    indicators = indicator_array(vocabulary).alias("indicators", metadata={"names": names})
-    return vocabulary.indexed(applicants).select(ORIGIN, APPLICANT, indicators)
+    (output_folder(spark, output_dir, "applicant_one_hot") / "indicator_names.json").write_json(names)
+    return vocabulary.indexed(applicants).select(ORIGIN, APPLICANT, indicator_array(vocabulary).alias("indicators"))
 
 
 def saved_vocabulary_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
