@@ -10,7 +10,7 @@ from riskloom.functions.numeric import ratio, without_sentinel
 from riskloom.operators.encoding import Vocabulary, fit_first_seen_codes, one_hot
 from riskloom.operators.frames import union_all, without_nan
 from riskloom.operators.ordering import with_running_totals
-from riskloom.sources.schemas import APPLICANT, NO_DAY, TARGET
+from riskloom.sources.schemas import APPLICANT, COLUMN_TYPES, NO_DAY, TARGET
 
 ORIGIN = "origin"
 
@@ -29,9 +29,13 @@ _REQUIRED = (APPLICANT, *CODED_COLUMNS, *(column for operands in RATIOS.values()
 
 
 def stack_applicants(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Both application tables as one, with ``origin`` 'train' or 'test'. Test rows have a null target."""
-    require_columns(train, [APPLICANT, TARGET], "application_train")
-    require_columns(test, [APPLICANT, *(column for column in _REQUIRED if column in train.columns)], "application_test")
+    """Both application tables as one, with ``origin`` 'train' or 'test'. Test rows have a null target.
+
+    A standard column that only one of them has is refused, as it would silently be null in the other.
+    """
+    standard = [column for column in COLUMN_TYPES["application_test"] if column in train.columns + test.columns]
+    require_columns(train, [APPLICANT, TARGET, *standard], "application_train")
+    require_columns(test, [APPLICANT, *standard], "application_test")
     parts = {"train": train, "test": test.drop(TARGET)}
     return union_all(rows.select(F.lit(origin).alias(ORIGIN), "*") for origin, rows in parts.items())
 
@@ -55,7 +59,7 @@ def with_ratios(applicants: DataFrame) -> DataFrame:
 
 
 def applicant_block(applicants: DataFrame, codes: Vocabulary, vocabulary: Vocabulary) -> DataFrame:
-    """The applicants, a table or a stream, with ratios, codes and indicators. Text without an encoding is dropped."""
+    """The applicants with ratios, codes and indicators. Text without an encoding is dropped."""
     encoded = [*codes.texts, *vocabulary.texts]
     require_columns(applicants, encoded, "the application table")
     known = applicants.drop(*string_columns(applicants, exclude=[ORIGIN, *encoded]))

@@ -76,9 +76,11 @@ class FeatureFolder:
         blocks: Sequence[HistoryBlock] = HISTORY_BLOCKS,
     ) -> StoredBlocks:
         """Compute the blocks side by side. Each gets a receipt once it is whole; one without is rebuilt."""
+        # Planning all blocks first finds a missing column before any of them is computed.
+        planned = {block.name: block.build(tables, encodings) for block in blocks}
 
         def store(block: HistoryBlock) -> tuple[DataFrame, bool]:
-            location, rows = self.block_location(block.name), block.build(tables, encodings)
+            location, rows = self.block_location(block.name), planned[block.name]
             receipt = {"inputs": versions and {name: versions[name] for name in block.tables}, "columns": rows.columns}
             if resume and versions and location.read_receipt() == receipt:
                 logger.info("reusing the finished %s block", block.name)
@@ -87,7 +89,7 @@ class FeatureFolder:
             location.write_receipt(receipt)
             return stored, False
 
-        outcomes = dict(zip([block.name for block in blocks], map_concurrently(self.root.spark, store, blocks)))
+        outcomes = dict(zip(planned, map_concurrently(self.root.spark, store, blocks)))
         return StoredBlocks(
             tables={name: table for name, (table, _) in outcomes.items()},
             reused=[name for name, (_, reused) in outcomes.items() if reused],

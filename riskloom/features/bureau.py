@@ -38,7 +38,7 @@ CREDIT_SPEC = {**_REPORTED_SPEC, "mos_bal_min": ("min",), "mos_bal_max": ("max",
 
 def balance_block(balances: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per credit: the span and length of its monthly history, and the share of each status."""
-    require_columns(balances, [CREDIT, *MONTH_SPEC, *vocabulary.texts], "bureau_balance")
+    require_columns(balances, [CREDIT, "status", *MONTH_SPEC, *vocabulary.texts], "bureau_balance")
     return roll_up(vocabulary.indexed(balances), CREDIT, [*statistics(MONTH_SPEC), *level_shares(vocabulary)])
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from riskloom.functions.arrays import text_array
 from riskloom.functions.columns import numeric_columns, quoted, require_columns
 from riskloom.operators.encoding import Vocabulary, fit_vocabularies, fit_vocabulary
-from riskloom.operators.feature import Feature, with_tags
+from riskloom.operators.feature import Feature
+from riskloom.operators.frames import flags_as_numbers
 from riskloom.operators.profiles import merge_profiles, mergeable_profile
 from riskloom.operators.rollup import indicator_statistics, level_rows, roll_up, row_count
 from riskloom.sources.location import Location
@@ -32,6 +36,7 @@ class CardHistory:
         if self._table.has_load(load_id):
             return
         require_columns(statements, [APPLICANT], "credit_card_bal")
+        statements = flags_as_numbers(statements)
         numbers, vocabulary = numeric_columns(statements, exclude=KEYS), fit_vocabulary(statements)
         profile = _profile(statements, numbers, vocabulary)
         if self._table.exists():
@@ -57,23 +62,20 @@ class CardHistory:
         vocabulary = Vocabulary({column: fitted.texts[column] for column, fitted in fit_vocabularies(seen).items()})
         in_level_order = {column: _rows_by_level(column, vocabulary) for column in categories}
         features = [
-            feature
+            feature.to_column()
             for level in vocabulary.levels
             for feature in indicator_statistics(level, f"{quoted(level.column)}[{level.index}]", _ROWS, "cc_")
         ]
-        block = stored.withColumns(in_level_order).selectExpr(
-            APPLICANT, *_statistic_columns(stored), *[feature.aliased for feature in features], _ROWS
-        )
-        return with_tags(block, features)
+        return stored.withColumns(in_level_order).select(APPLICANT, *_statistic_columns(stored), *features, _ROWS)
 
 
 def _profile(statements: DataFrame, numbers: list[str], vocabulary: Vocabulary) -> DataFrame:
     counted = [
-        Feature(column, f"array({', '.join(level_rows(level) for level in vocabulary.levels if level.column == column)})")
-        for column in vocabulary.texts
+        Feature(column, f"array({', '.join(map(level_rows, levels))})")
+        for column, levels in groupby(vocabulary.levels, key=lambda level: level.column)
     ]
     features = [*mergeable_profile(numbers, "cc_"), row_count(_ROWS), *counted]
-    as_maps = {column: F.map_from_arrays(F.lit(list(texts)), column) for column, texts in vocabulary.texts.items()}
+    as_maps = {column: F.map_from_arrays(text_array(texts), column) for column, texts in vocabulary.texts.items()}
     return roll_up(vocabulary.indexed(statements), APPLICANT, features).withColumns(as_maps)
 
 
@@ -87,7 +89,7 @@ def _add_levels(column: str) -> Column:
 
 
 def _rows_by_level(column: str, vocabulary: Vocabulary) -> Column:
-    texts = F.lit(list(vocabulary.texts[column]))
+    texts = text_array(vocabulary.texts[column])
     return F.transform(texts, lambda text: F.coalesce(F.try_element_at(column, text), F.lit(0)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import numeric_columns, require_columns
 from riskloom.operators.encoding import Vocabulary
+from riskloom.operators.frames import flags_as_numbers
 from riskloom.operators.rollup import PROFILE, level_statistics, roll_up, row_count, statistics
 from riskloom.sources.schemas import APPLICANT, KEYS
 
@@ -16,6 +17,7 @@ def card_block(statements: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A category column contributes the five statistics of each of its indicators.
     """
     require_columns(statements, [APPLICANT, *vocabulary.texts], "credit_card_bal")
+    statements = flags_as_numbers(statements)
     spec = dict.fromkeys(numeric_columns(statements, exclude=KEYS), PROFILE)
     features = [*statistics(spec, "cc_"), *level_statistics(vocabulary, "cc_"), row_count("cc_count")]
     return roll_up(vocabulary.indexed(statements), APPLICANT, features)

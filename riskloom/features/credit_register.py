@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import require_columns
 from riskloom.operators.frames import without_nan
+from riskloom.operators.joins import rows_with_keys
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT, COLUMN_TYPES, CREDIT
 from riskloom.sources.stored_table import StoredTable
@@ -54,8 +55,8 @@ class CreditRegister:
         self.merge(load_id, reports)
         if derived.has_load(load_id):
             return
-        after = self.credits()
-        holdings = self.credits(before=load_id).unionByName(after).join(reports.select(CREDIT), CREDIT, "left_semi")
+        after, reported = self.credits(), reports.select(CREDIT).distinct()
+        holdings = self.credits(before=load_id).unionByName(after).join(reported, CREDIT, "left_semi")
         with scratch_folder(after.sparkSession, "affected") as folder:
             affected = folder.write_table(holdings.select(APPLICANT).where(F.col(APPLICANT).isNotNull()).distinct())
-            derived.upsert(load_id, compute(after.join(affected, APPLICANT, "left_semi")), replacing=affected)
+            derived.upsert(load_id, compute(rows_with_keys(after, affected, CREDIT)), replacing=affected)

@@ -17,7 +17,8 @@ from riskloom.features.installments import installment_block
 from riskloom.features.pos_cash import pos_cash_block
 from riskloom.operators.encoding import Vocabulary, fit_vocabularies
 from riskloom.operators.feature import feature_level, feature_name
-from riskloom.operators.frames import attach_wide, on_all_cores, union_all
+from riskloom.operators.frames import on_all_cores, union_all
+from riskloom.operators.joins import attach_wide
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, KEYS, TARGET
 from riskloom.sources.tables import Tables
 
@@ -106,14 +107,13 @@ def history_blocks(tables: Tables, encodings: Encodings) -> dict[str, DataFrame]
 
 
 def assemble_matrix(applicants: DataFrame, blocks: Mapping[str, DataFrame], encodings: Encodings) -> DataFrame:
-    """Encode the applicants, a table or a stream, and attach the blocks.
+    """Encode the applicants and attach the blocks.
 
     An applicant whom a source does not know has null throughout its block, counts included. Every block
     has one row per applicant, so the joins share one partitioning and cannot be skewed.
     """
-    if not applicants.isStreaming:
-        applicants = on_all_cores(applicants, APPLICANT)
-    encoded = applicant_block(applicants, encodings.codes, encodings.vocabularies[APPLICATION])
+    spread = on_all_cores(applicants, APPLICANT)
+    encoded = applicant_block(spread, encodings.codes, encodings.vocabularies[APPLICATION])
     return attach_wide(encoded, APPLICANT, blocks.values())
 
 

@@ -19,6 +19,6 @@ STATEMENT_SPEC = {
 
 def pos_cash_block(statements: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per applicant: recency, days past due, status shares and the number of statements."""
-    require_columns(statements, [APPLICANT, *STATEMENT_SPEC, *vocabulary.texts], "pos_cash_bal")
+    require_columns(statements, [APPLICANT, "name_k_stat", *STATEMENT_SPEC, *vocabulary.texts], "pos_cash_bal")
     features = [*statistics(STATEMENT_SPEC, "pos_"), *level_shares(vocabulary, "pos_"), row_count("pos_count")]
     return roll_up(vocabulary.indexed(statements), APPLICANT, features)

@@ -1,8 +1,9 @@
-"""Handing many numeric columns to NumPy as one array column."""
+"""Packing many columns or constants into one array, and handing such arrays to NumPy."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,11 @@ def double_array(columns: Sequence[str]) -> Column:
     return typed_array(columns, "double")
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. As one JSON literal it takes a single call to the JVM, not several per text."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """An Arrow column of equally long lists as a 2-D array, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)

@@ -35,9 +35,9 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return _columns_of_type(df, (NumericType,), exclude)
 
 
-def floating_columns(df: DataFrame) -> list[str]:
+def floating_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The columns that can hold NaN and infinity."""
-    return _columns_of_type(df, (DoubleType, FloatType), ())
+    return _columns_of_type(df, (DoubleType, FloatType), exclude)
 
 
 def _columns_of_type(df: DataFrame, types: tuple[type, ...], exclude: Collection[str]) -> list[str]:

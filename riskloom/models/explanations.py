@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.matrix import catalog
-from riskloom.functions.arrays import double_array, to_lists, to_matrix
+from riskloom.functions.arrays import double_array, text_array, to_lists, to_matrix
 from riskloom.models.boosting import Fit
 from riskloom.models.inputs import tree_input
 from riskloom.models.scoring import shared_columns
@@ -85,7 +85,7 @@ def reason_codes(matrix: DataFrame, models: Sequence[Ensemble], keep: Sequence[s
     inputs = matrix.select(*keep, tree_input(columns).alias("_values"), double_array(columns).alias("_shown"))
     adverse = F.filter(F.arrays_zip("at", "value", "contribution"), lambda reason: reason["contribution"] > 0)
     name_of = {entry.column: entry.name for entry in catalog(matrix)}
-    names = F.lit([name_of[column] for column in columns]).cast("array<string>")
+    names = text_array(name_of[column] for column in columns)
     return (
         inputs.mapInArrow(explain, schema)
         .select(*keep, "score", F.posexplode_outer(adverse).alias("place", "reason"))

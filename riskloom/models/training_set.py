@@ -97,8 +97,7 @@ def open_training_set(
 
     with scratch_folder(matrix.sparkSession, "training-set") as folder:
         rows = folder.write_table(packed, partition_by=[FOLD])
-        # Single precision hides the rounding noise by which two builds of the same matrix differ.
-        digest = F.xxhash64(APPLICANT, TARGET, F.unwrap_udt("features")["values"].cast("array<float>"))
+        digest = F.xxhash64(APPLICANT, TARGET, F.unwrap_udt("features")["values"])
         per_fold = rows.groupBy(FOLD).agg(F.count("*"), F.count_if(is_default()), F.bit_xor(digest)).collect()
         if len(per_fold) < 2:
             raise ValueError("training needs at least two labelled applicants")

@@ -40,7 +40,8 @@ def bounded_auc(df: DataFrame, score: Column | str, is_positive: Column, group:
         .withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
     )
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    errors = bins.groupBy(group).agg(F.try_divide(F.sum(F.col("wins") * F.col("mixed").cast("int")), pairs).alias("error"))
+    guessed_wins = F.sum(F.col("wins") * F.col("mixed").cast("int"))
+    errors = bins.groupBy(group).agg(F.try_divide(guessed_wins, pairs).alias("error"))
     estimates = auc_of_ranges(bins, [group], "bin").join(errors, group)
 
     too_wide = errors.where(2 * F.col("error") > width).select(group)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import double_array, to_matrix
+from riskloom.functions.arrays import double_array, text_array, to_matrix
 
 # A sum of squared deviations below this share of its terms is rounding noise: the column is constant.
 _NOISE = 1e-12
@@ -38,17 +38,20 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         mean = F.col(f"mean_{side}")
         return mean - F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
 
+    def spread(side: str) -> Column:
+        return F.col(f"spread_{side}") + rows * F.col(f"offset_{side}") ** 2
+
     merged = (
         moments.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy("a", "b")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.col("product") + rows * F.col("offset_a") * F.col("offset_b")).alias("product"),
-            *[F.sum(F.col(f"spread_{side}") + rows * F.col(f"offset_{side}") ** 2).alias(f"spread_{side}") for side in "ab"],
+            *[F.sum(spread(side)).alias(f"spread_{side}") for side in "ab"],
             *[F.sum(f"noise_{side}").alias(f"noise_{side}") for side in "ab"],
         )
     )
-    names = F.lit(list(columns))
+    names = text_array(columns)
     correlation = F.col("product") / F.sqrt("spread_a") / F.sqrt("spread_b")
     return merged.where("spread_a > noise_a AND spread_b > noise_b").select(
         names[F.col("a")].alias("feature_a"),
@@ -77,7 +80,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 
     a, b = np.nonzero(np.triu(rows, k=1))
     count = rows[a, b]
-    moments = {"a": a, "b": b, "rows": count.astype(np.int64), "product": products[a, b] - sums[a, b] * sums[b, a] / count}
+    product = products[a, b] - sums[a, b] * sums[b, a] / count
+    moments = {"a": a, "b": b, "rows": count.astype(np.int64), "product": product}
     for side, own, other in (("a", a, b), ("b", b, a)):
         mean = centre[own] + sums[own, other] / count
         moments[f"mean_{side}"] = mean

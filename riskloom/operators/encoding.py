@@ -15,9 +15,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import text_array
 from riskloom.functions.columns import quoted, string_columns
 from riskloom.functions.numeric import as_column
-from riskloom.operators.feature import Feature, with_tags
+from riskloom.operators.feature import Feature
 from riskloom.operators.frames import collect_bounded, melt, small_table, union_all
 from riskloom.operators.ordering import with_positions
 
@@ -88,8 +89,7 @@ class Vocabulary:
 
     def _index(self, column: str) -> Column:
         value = F.col(quoted(column)).cast("string")
-        texts = F.lit(list(self.texts[column])).cast("array<string>")
-        position = F.array_position(texts, level_name(value) if self.missing_level else value)
+        position = F.array_position(text_array(self.texts[column]), level_name(value) if self.missing_level else value)
         return (F.coalesce(position, F.lit(0)) - 1).cast("int")
 
 
@@ -118,8 +118,8 @@ def _without_case(text: str) -> str:
 def level_counts(tables: Mapping[str, DataFrame], missing_level: bool = True) -> DataFrame:
     """Rows per level of every string column: ``table_name, column_name, level_name, row_count``."""
     cells = union_all(
-        melt(rows, [], string_columns(rows), "column_name", "level_name", "string").withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
+        melt(df, [], string_columns(df), "column_name", "level_name", "string").withColumn("table_name", F.lit(name))
+        for name, df in tables.items()
     )
     if missing_level:
         cells = cells.withColumn("level_name", level_name("level_name"))
@@ -177,10 +177,8 @@ def fit_first_seen_codes(df: DataFrame, columns: Sequence[str], order_by: Sequen
 
 def one_hot(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace each category column by one 0/1 column per level. An unseen value gives all zeros."""
-    indicators = vocabulary.indicators()
     others = [quoted(column) for column in df.columns if column not in vocabulary.texts]
-    encoded = vocabulary.indexed(df).selectExpr(*others, *[indicator.aliased for indicator in indicators])
-    return with_tags(encoded, indicators)
+    return vocabulary.indexed(df).select(*others, *[indicator.to_column() for indicator in vocabulary.indicators()])
 
 
 def indicator_array(vocabulary: Vocabulary) -> Column:

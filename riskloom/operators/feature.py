@@ -6,12 +6,12 @@ building each from nested ``Column`` calls takes about twenty times as long.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.functions.columns import quoted
 
@@ -28,25 +28,15 @@ class Feature:
     level: str | None = None
     exact_name: str | None = None
 
-    @property
-    def aliased(self) -> str:
-        return f"{self.sql} AS {quoted(self.column)}"
+    def to_column(self) -> Column:
+        """The named expression. A level and exact name go into its metadata, which survives joins and Parquet.
 
-
-def with_tags(df: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Record each category feature's name and level in its column's metadata, which survives joins and Parquet.
-
-    The texts are percent-encoded, because schemas pass through Hadoop settings, which expand ``${...}``.
-    """
-    tags = {
-        feature.column: {"feature": quote(feature.exact_name), "level": quote(feature.level)}
-        for feature in features
-        if feature.level is not None
-    }
-    if not tags:
-        return df
-    fields = [StructField(old.name, old.dataType, old.nullable, tags.get(old.name)) for old in df.schema]
-    return df.to(StructType(fields))
+        They are percent-encoded, because schemas pass through Hadoop settings, which expand ``${...}``.
+        """
+        if self.level is None:
+            return F.expr(f"{self.sql} AS {quoted(self.column)}")
+        tags = {"feature": quote(self.exact_name), "level": quote(self.level)}
+        return F.expr(self.sql).alias(self.column, metadata=tags)
 
 
 def feature_name(column: StructField) -> str:

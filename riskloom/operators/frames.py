@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.arrays import typed_array
+from riskloom.functions.arrays import text_array, typed_array
 from riskloom.functions.columns import floating_columns, quoted
 
 
@@ -19,14 +19,21 @@ class TooManyRowsError(ValueError):
     """Something that has to be small, such as a list of category levels, is not."""
 
 
-def without_nan(df: DataFrame) -> DataFrame:
+def without_nan(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Turn every NaN into null. Spark's aggregates skip null, whereas NaN would take them over."""
-    floating = set(floating_columns(df))
+    floating = set(floating_columns(df, exclude=skip))
+    if not floating:
+        return df
     return df.selectExpr(
         *[f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in floating else quoted(name) for name in df.columns]
     )
 
 
+def flags_as_numbers(df: DataFrame) -> DataFrame:
+    """Turn every boolean column into 0 and 1."""
+    return df.withColumns({name: F.col(quoted(name)).cast("int") for name, kind in df.dtypes if kind == "boolean"})
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
@@ -38,25 +45,20 @@ def melt(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str,
     Unlike ``DataFrame.unpivot``, whose generated code grows with every column, this explodes one
     array, so it stays fast for hundreds of columns.
     """
-    rows = df if columns else df.limit(0)
-    cells = rows.select(*keep, F.posexplode(typed_array(columns, as_type)).alias("_at", value))
-    names = F.lit(list(columns)).cast("array<string>")
-    return cells.select(*keep, names[F.col("_at")].alias(name), value)
+    return with_names(melt_numbered(df, keep, columns, name, value, as_type), name, columns)
 
 
-def attach_wide(df: DataFrame, key: str, others: Iterable[DataFrame]) -> DataFrame:
-    """Left-join several wide tables that have at most one row per key.
+def melt_numbered(
+    df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str, as_type: str
+) -> DataFrame:
+    """:func:`melt` with each column's position for its name, which is much cheaper to group and sort by."""
+    rows = df if columns else df.limit(0)
+    return rows.select(*keep, F.posexplode(typed_array(columns, as_type)).alias(name, value))
 
-    A join copies every field of every row, so a chain of them would copy the first table's columns
-    again and again. Each table travels as one struct instead, and all are unpacked once at the end.
-    """
-    joined, unpacked = None, []
-    for number, table in enumerate([df, *others]):
-        fields = [quoted(column) for column in table.columns if column != key]
-        packed = table.selectExpr(quoted(key), f"struct({', '.join(fields)}) AS _part{number}")
-        joined = packed if joined is None else joined.join(packed, key, "left")
-        unpacked.append(f"_part{number}.*")
-    return joined.select(key, *unpacked)
+
+def with_names(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Replace the positions in a column by the names at those positions."""
+    return df.withColumn(column, text_array(names)[F.col(column)])
 
 
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:

@@ -69,8 +69,12 @@ def with_positions(df: DataFrame, order_by: Order, name: str = "position", group
 
 
 def first_rows(df: DataFrame, limit: int, order_by: Order | None = None) -> DataFrame:
-    """The first rows of a table; by default ordered by all its columns, so that every run gets the same ones."""
-    return df.orderBy(*(order_by or map(quoted, df.columns))).limit(limit)
+    """The first rows of a table; by default ordered by all its columns, so that every run gets the same ones.
+
+    One task merges the candidates of all partitions, so there are no more partitions than cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores).orderBy(*(order_by or map(quoted, df.columns))).limit(limit)
 
 
 def first_rows_per_group(df: DataFrame, limit: int, group_by: Sequence[str], order_by: Order, name: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted
 from riskloom.operators.encoding import Level, Vocabulary
-from riskloom.operators.feature import Feature, with_tags
-from riskloom.operators.frames import without_nan
+from riskloom.operators.feature import Feature
+from riskloom.operators.frames import union_all, with_names, without_nan
 
 Spec = Mapping[str, Sequence[str]]
 
@@ -77,7 +77,8 @@ def indicator_statistics(
     level: Level, ones: str, rows: str, prefix: str = "", names: Sequence[str] = PROFILE
 ) -> list[Feature]:
     """Statistics of a level's indicator, given the SQL for its number of ones and for the number of rows."""
-    return [level.feature(_INDICATOR_STATISTICS[name].format(ones=ones, rows=rows), prefix, f"_{name}") for name in names]
+    formulas = {name: _INDICATOR_STATISTICS[name].format(ones=ones, rows=rows) for name in names}
+    return [level.feature(sql, prefix, f"_{name}") for name, sql in formulas.items()]
 
 
 def level_statistics(vocabulary: Vocabulary, prefix: str = "", names: Sequence[str] = PROFILE) -> list[Feature]:
@@ -110,8 +111,8 @@ def roll_up(df: DataFrame, key: str | Sequence[str], features: Sequence[Feature]
     """
     keys = [key] if isinstance(key, str) else list(key)
     rows = without_nan(df).where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in keys))
-    rolled = rows.groupBy(*keys).agg(*[F.expr(feature.aliased) for feature in features])
-    return with_tags(without_nan(rolled), features)
+    rolled = rows.groupBy(*keys).agg(*[feature.to_column() for feature in features])
+    return without_nan(rolled, skip={feature.column for feature in features if feature.level is not None})
 
 
 def share_of(vocabulary: Vocabulary, column: str, text: str, prefix: str = "") -> Column:
@@ -120,28 +121,31 @@ def share_of(vocabulary: Vocabulary, column: str, text: str, prefix: str = "") -
     return F.lit(0.0) if level is None else F.col(quoted(level.column_name(prefix, "_mean")))
 
 
-def segments_as_rows(block: DataFrame, keep: Sequence[str], segments: Sequence[str], spec: Spec) -> DataFrame:
-    """Turn the columns ``<segment>_<column>_<statistic>`` into one row per segment."""
+def segments_as_rows(
+    block: DataFrame, key: str, segments: Sequence[str], spec: Spec, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn the columns ``<segment>_<column>_<statistic>`` of a stored block into one row per segment.
+
+    Each segment is a scan of its own columns, so together they read the block once.
+    """
     names = [feature.column for feature in statistics(spec)]
-    rows = [{name: f"{segment}_{name}" for name in names} for segment in segments]
-    return _columns_as_rows(block, keep, {"segment": segments}, rows)
+    return union_all(
+        block.withColumn("segment", F.lit(segment)).selectExpr(
+            key, "segment", *keep, *[f"{quoted(f'{segment}_{name}')} AS {quoted(name)}" for name in names]
+        )
+        for segment in segments
+    )
 
 
 def levels_as_rows(
-    block: DataFrame, keep: Sequence[str], levels: Sequence[Level], columns: Callable[[Level], Mapping[str, str]]
+    block: DataFrame, key: str, levels: Sequence[Level], columns: Callable[[Level], Mapping[str, str]]
 ) -> DataFrame:
-    """One row per ``column_name`` and ``level_name``. ``columns`` maps output names to a level's columns."""
-    labels = {"column_name": [level.column for level in levels], "level_name": [level.text for level in levels]}
-    return _columns_as_rows(block, keep, labels, [columns(level) for level in levels])
+    """One row per key, ``column_name`` and ``level_name``. ``columns`` maps output names to a level's columns."""
 
+    def row(at: int, level: Level) -> str:
+        values = ", ".join(f"{quoted(source)} AS {name}" for name, source in columns(level).items())
+        return f"struct({at} AS column_name, {at} AS level_name, {values})"
 
-def _columns_as_rows(
-    block: DataFrame, keep: Sequence[str], labels: Mapping[str, Sequence[str]], rows: Sequence[Mapping[str, str]]
-) -> DataFrame:
-    structs = [
-        f"struct({at} AS _at, {', '.join(f'{quoted(source)} AS {quoted(name)}' for name, source in row.items())})"
-        for at, row in enumerate(rows)
-    ]
-    stacked = block.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
-    named = [F.lit(list(texts))[F.col("_at")].alias(name) for name, texts in labels.items()]
-    return stacked.select(*keep, *named, *map(quoted, rows[0]))
+    rows = block.selectExpr(key, f"inline(array({', '.join(row(at, level) for at, level in enumerate(levels))}))")
+    rows = with_names(rows, "column_name", [level.column for level in levels])
+    return with_names(rows, "level_name", [level.text for level in levels])

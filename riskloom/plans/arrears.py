@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.frames import collect_bounded, small_table
 from riskloom.sources.schemas import CREDIT, LOAN
 from riskloom.sources.tables import read_table
+from riskloom.sources.workspace import checkpointed
 
 WORST_STATUS = "5"
 
@@ -21,59 +22,64 @@ WORST_STATUS = "5"
 _MOST_MOVE_KINDS = 100_000
 
 
-def status_months(balances: DataFrame) -> DataFrame:
-    """One row per credit and month whose reports agree on a ``status``, with the credit's next such month.
+def status_moves(balances: DataFrame) -> DataFrame:
+    """Per credit, how many ``moves`` led from one status to another a month later.
 
-    Rows with a null are ignored, and a month with conflicting reports counts as missing.
+    Rows with a null are ignored, a month with conflicting reports counts as missing, and gaps are not
+    bridged. Months without a next one have a null ``to_status``; the latest of all is ``last_month``.
     """
-    months = (
-        balances.select(CREDIT, "mos_bal", "status")
-        .where(f"{CREDIT} IS NOT NULL AND mos_bal IS NOT NULL AND status IS NOT NULL")
-        .groupBy(CREDIT, "mos_bal")
-        .agg(F.min("status").alias("status"), F.max("status").alias("other_status"))
-        .where(F.col("status") == F.col("other_status"))
+    month, history = F.col("mos_bal"), Window.partitionBy(CREDIT).orderBy("mos_bal")
+    next_month = F.lead(month).over(history)
+    return (
+        balances.select(CREDIT, "mos_bal", F.col("status").alias("from_status"))
+        .where(F.col(CREDIT).isNotNull() & month.isNotNull() & F.col("from_status").isNotNull())
+        .distinct()
+        .withColumn("disputed", month.eqNullSafe(next_month) | month.eqNullSafe(F.lag(month).over(history)))
+        .where(~F.col("disputed"))
+        .withColumns(
+            {
+                "to_status": F.when(next_month == month + 1, F.lead("from_status").over(history)),
+                "last_month": F.when(next_month.isNull(), month),
+            }
+        )
+        .groupBy(CREDIT, "from_status", "to_status")
+        .agg(F.count("*").alias("moves"), F.max("last_month").alias("last_month"))
     )
-    history = Window.partitionBy(CREDIT).orderBy("mos_bal")
-    following = [F.lead("mos_bal").over(history).alias("next_month"), F.lead("status").over(history).alias("next_status")]
-    return months.select(CREDIT, "mos_bal", "status", *following)
 
 
-def roll_rates(months: DataFrame) -> DataFrame:
-    """How often each status of :func:`status_months` leads to each other one a month later. Gaps are not bridged."""
+def roll_rates(moves: DataFrame) -> DataFrame:
+    """From :func:`status_moves`, how often each status leads to each other one, over all credits."""
+    count = F.col("transition_count")
     return (
-        months.where(F.col("next_month") == F.col("mos_bal") + 1)
-        .groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
-        .agg(F.count("*").alias("transition_count"), F.count_distinct(CREDIT).alias("credit_count"))
-        .withColumn(
-            "roll_rate", F.col("transition_count") / F.sum("transition_count").over(Window.partitionBy("from_status"))
-        )
+        moves.where(F.col("to_status").isNotNull())
+        .groupBy("from_status", "to_status")
+        .agg(F.sum("moves").alias("transition_count"), F.count("*").alias("credit_count"))
+        .withColumn("roll_rate", count / F.sum(count).over(Window.partitionBy("from_status")))
     )
 
 
-def chance_of_reaching(months: DataFrame, goal: str = WORST_STATUS, horizon: int = 12) -> DataFrame:
+def chance_of_reaching(moves: DataFrame, goal: str = WORST_STATUS, horizon: int = 12) -> DataFrame:
     """Each credit's last status, and its chance to reach ``goal`` within ``horizon`` months at the observed roll rates.
 
     The Markov chain has one state per status, so it is solved once and joined to the credits.
     """
-    rates = roll_rates(months).where(F.col("from_status") != goal).select("from_status", "to_status", "roll_rate")
-    moves = sorted(collect_bounded(rates, _MOST_MOVE_KINDS, "kinds of status change"))
+    moves = checkpointed(moves)
+    rates = roll_rates(moves).where(F.col("from_status") != goal).select("from_status", "to_status", "roll_rate")
+    chain = sorted(collect_bounded(rates, _MOST_MOVE_KINDS, "kinds of status change"))
     chance = {goal: 1.0}
     for _ in range(horizon):
         earlier = defaultdict(float, {goal: 1.0})
-        for source, target, rate in moves:
+        for source, target, rate in chain:
             earlier[source] += rate * chance.get(target, 0.0)
         chance = earlier
 
-    by_status = small_table(months.sparkSession, chance.items(), "status string, chance double")
+    by_status = small_table(moves.sparkSession, chance.items(), "last_status string, severe_probability double")
     return (
-        months.where(F.col("next_month").isNull())
-        .join(F.broadcast(by_status), "status", "left")
-        .select(
-            CREDIT,
-            F.col("mos_bal").alias("last_month"),
-            F.col("status").alias("last_status"),
-            F.coalesce("chance", F.lit(0.0)).alias("severe_probability"),
-        )
+        moves.where(F.col("last_month").isNotNull())
+        .withColumnRenamed("from_status", "last_status")
+        .join(F.broadcast(by_status), "last_status", "left")
+        .fillna(0.0, subset=["severe_probability"])
+        .select(CREDIT, "last_month", "last_status", "severe_probability")
     )
 
 
@@ -102,12 +108,12 @@ def arrears_spells(statements: DataFrame) -> DataFrame:
 
 def bureau_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How outside credits move between arrears statuses from one month to the next."""
-    return roll_rates(status_months(read_table(spark, data_dir, "bureau_balance")))
+    return roll_rates(status_moves(read_table(spark, data_dir, "bureau_balance")))
 
 
 def severe_arrears_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside credit's chance of reaching the worst arrears status within twelve months."""
-    return chance_of_reaching(status_months(read_table(spark, data_dir, "bureau_balance")))
+    return chance_of_reaching(status_moves(read_table(spark, data_dir, "bureau_balance")))
 
 
 def pos_arrears_spells(spark: SparkSession, data_dir: str) -> DataFrame:

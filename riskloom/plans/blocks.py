@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
 from riskloom.features import bureau, previous
@@ -55,7 +54,7 @@ def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the bureau block, and return its statistics with a row each for all, active and closed credits."""
     block, _, _ = _bureau_block(spark, data_dir)
     stored = _store(block, output_dir, "bureau_features")
-    return segments_as_rows(stored, [APPLICANT], bureau.SEGMENTS, bureau.CREDIT_SPEC)
+    return segments_as_rows(stored, APPLICANT, bureau.SEGMENTS, bureau.CREDIT_SPEC)
 
 
 def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     block, of_credits, of_months = _bureau_block(spark, data_dir)
     suffixes = dict.fromkeys(of_credits.levels, "_mean") | dict.fromkeys(of_months.levels, "_mean_mean")
     return levels_as_rows(
-        block, [APPLICANT], list(suffixes), lambda level: {"level_share": level.column_name("buro_", suffixes[level])}
+        block, APPLICANT, list(suffixes), lambda level: {"level_share": level.column_name("buro_", suffixes[level])}
     )
 
 
@@ -78,7 +77,7 @@ def previous_application_features(spark: SparkSession, data_dir: str, output_dir
     applications = read_table(spark, data_dir, "previous_application")
     block = previous.previous_block(applications, fit_vocabulary(applications))
     stored = _store(block, output_dir, "previous_application_features")
-    return segments_as_rows(stored, [APPLICANT], previous.SEGMENTS, previous.PREVIOUS_SPEC)
+    return segments_as_rows(stored, APPLICANT, previous.SEGMENTS, previous.PREVIOUS_SPEC)
 
 
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = fit_vocabulary(applications)
     block = previous.previous_block(applications, vocabulary)
     return levels_as_rows(
-        block, [APPLICANT], vocabulary.levels, lambda level: {"level_share": level.column_name("prev_", "_mean")}
+        block, APPLICANT, vocabulary.levels, lambda level: {"level_share": level.column_name("prev_", "_mean")}
     )
 
 
@@ -122,7 +121,7 @@ def card_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = fit_vocabulary(statements)
     return levels_as_rows(
         card_block(statements, vocabulary),
-        [APPLICANT],
+        APPLICANT,
         vocabulary.levels,
         lambda level: {f"level_{name}": level.column_name("cc_", f"_{name}") for name in PROFILE},
     ).drop("column_name")

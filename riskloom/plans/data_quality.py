@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.matrix import all_applicants
-from riskloom.functions.columns import floating_columns, numeric_columns
+from riskloom.functions.columns import floating_columns, numeric_columns, quoted
 from riskloom.functions.numeric import finite, without_sentinel
 from riskloom.models.training_set import is_default
 from riskloom.operators.drift import population_stability
 from riskloom.operators.frames import melt, small_table, union_all, without_nan
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, KEYS, LOAN, NO_DAY, TARGET
-from riskloom.sources.tables import Tables, read_tables
+from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, HISTORY_TABLES, KEYS, LOAN, NO_DAY, TARGET
+from riskloom.sources.tables import read_tables
 
 _LOAN_HISTORIES = ("pos_cash_bal", "installments_payments", "credit_card_bal")
 
-# For each key, the tables that define it and the tables that refer to it.
+# The tables that define each key, and the links as (child table, key).
 _PARENTS = {APPLICANT: APPLICATION_TABLES, CREDIT: ("bureau",), LOAN: ("previous_application",)}
-_CHILDREN = {
-    APPLICANT: ("bureau", "previous_application", *_LOAN_HISTORIES),
-    CREDIT: ("bureau_balance",),
-    LOAN: _LOAN_HISTORIES,
-}
+_LINKS = (
+    *[(child, APPLICANT) for child in ("bureau", "previous_application", *_LOAN_HISTORIES)],
+    ("bureau_balance", CREDIT),
+    *[(child, LOAN) for child in _LOAN_HISTORIES],
+)
 
 _COVERAGE_FLAGS = {
     "has_previous": "previous_application",
@@ -35,15 +35,19 @@ _COVERAGE_FLAGS = {
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between tables: the rows that roll-ups drop or count twice, and the size of the hottest key."""
     tables = read_tables(spark, data_dir)
-    link, rows = ["child_table", "key_column"], F.col("rows")
-    has_key = F.col("key").isNotNull()
+    children = [_child_keys(tables[name], name) for name in HISTORY_TABLES]
+    parents = [
+        tables[parent].select(F.lit(link).alias("link"), F.col(key).alias("key"), F.lit(True).alias("is_parent"))
+        for link, (_, key) in enumerate(_LINKS)
+        for parent in _PARENTS[key]
+    ]
+    rows, has_key = F.col("rows"), F.col("key").isNotNull()
     is_orphan = has_key & F.col("is_parent").isNull()
-    children = dict.fromkeys(child for names in _CHILDREN.values() for child in names)
     report = (
-        union_all([*(_child_keys(tables[name], name) for name in children), *(_parent_keys(tables, key) for key in KEYS)])
-        .groupBy(*link, "key")
+        union_all([*children, *parents])
+        .groupBy("link", "key")
         .agg(F.sum(rows).alias("rows"), F.count(rows).alias("distinct_rows"), F.max("is_parent").alias("is_parent"))
-        .groupBy(*link)
+        .groupBy("link")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(~has_key, rows)).alias("null_key_rows"),
@@ -54,25 +58,16 @@ def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(rows - F.col("distinct_rows")).alias("repeated_rows"),
         )
     )
-    links = [(child, key) for key, names in _CHILDREN.items() for child in names]
-    return small_table(spark, links, "child_table string, key_column string").join(report, link, "left").fillna(0)
+    numbered = [(link, *names) for link, names in enumerate(_LINKS)]
+    links = small_table(spark, numbered, "link int, child_table string, key_column string")
+    return links.join(report, "link", "left").drop("link").fillna(0)
 
 
 def _child_keys(table: DataFrame, name: str) -> DataFrame:
-    """One row per distinct row and link of a child table, with its number of copies."""
-    keys = [key for key, children in _CHILDREN.items() if name in children]
-    copies = table.groupBy(*table.columns).agg(F.count("*").alias("rows"), F.lit(name).alias("child_table"))
-    return melt(copies, ["child_table", "rows"], keys, "key_column", "key", "bigint")
-
-
-def _parent_keys(tables: Tables, key: str) -> DataFrame:
-    """One row per parent row and table that refers to it."""
-    return union_all(tables[name].select(key) for name in _PARENTS[key]).select(
-        F.explode(F.lit(list(_CHILDREN[key]))).alias("child_table"),
-        F.lit(key).alias("key_column"),
-        F.col(key).alias("key"),
-        F.lit(True).alias("is_parent"),
-    )
+    """One row per link and distinct row of a child table, with its number of copies."""
+    keys = [f"struct({link} AS link, {key} AS key)" for link, (child, key) in enumerate(_LINKS) if child == name]
+    copies = table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("rows"))
+    return copies.selectExpr(f"inline(array({', '.join(keys)}))", "rows")
 
 
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +100,11 @@ def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(table: DataFrame, name: str) -> DataFrame:
     """One row per numeric value. Whole numbers stay apart, as doubles could not tell large ones from each other."""
-    fractional = [column for column in floating_columns(table) if column not in KEYS]
+    fractional = floating_columns(table, exclude=KEYS)
     whole = numeric_columns(table, exclude=[*KEYS, *fractional])
     kinds = [(whole, "whole", "bigint"), (fractional, "fraction", "double")]
-    cells = union_all(melt(without_nan(table), [], names, "column_name", kind, as_type) for names, kind, as_type in kinds)
+    rows = without_nan(table)
+    cells = union_all(melt(rows, [], names, "column_name", kind, as_type) for names, kind, as_type in kinds)
     return cells.withColumn("table_name", F.lit(name))
 
 

@@ -21,7 +21,7 @@ _FLAT = 1e-9
 
 
 def credits_by_type(credits: DataFrame) -> DataFrame:
-    """Per applicant and type of outside credit: count, recency, size, debt, and the type's share of all their credit."""
+    """Per applicant and type of outside credit: count, recency, size, debt, and its share of all their credit."""
     size, debt = F.col("amt_cred_sum_sum"), F.col("amt_cred_sum_debt_sum")
     return (
         credits.where(F.col(APPLICANT).isNotNull())

@@ -13,7 +13,7 @@ from riskloom.functions.numeric import finite, is_finite, rounded
 from riskloom.models.training_set import is_default
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.correlation import pairwise_correlations
-from riskloom.operators.frames import melt, with_every_group
+from riskloom.operators.frames import melt_numbered, with_every_group, with_names
 from riskloom.plans.matrix import temporary_matrix
 from riskloom.sources.schemas import TARGET
 from riskloom.sources.workspace import checkpointed
@@ -23,10 +23,9 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 def profile_features(matrix: DataFrame) -> DataFrame:
     """Per feature, for labelled and for unlabelled rows: null, infinite and finite values, and their spread."""
-    rows = matrix.withColumn("labelled", F.col(TARGET).isNotNull())
-    value = finite("value")
-    return (
-        melt(rows, ["labelled"], numeric_features(matrix), "feature", "value", "double")
+    features, value = numeric_features(matrix), finite("value")
+    profile = (
+        _values(matrix.withColumn("labelled", F.col(TARGET).isNotNull()), ["labelled"], features)
         .groupBy("feature", "labelled")
         .agg(
             F.count_if(F.col("value").isNull()).alias("null_count"),
@@ -38,28 +37,32 @@ def profile_features(matrix: DataFrame) -> DataFrame:
             F.stddev_samp(value).alias("stddev_value"),
         )
     )
+    return with_names(profile, "feature", features)
 
 
 def auc_per_feature(matrix: DataFrame) -> DataFrame:
     """How well each feature alone ranks defaults. Values are rounded, so that arithmetic noise breaks no ties."""
     features = numeric_features(matrix)
-    values = melt(matrix.where(F.col(TARGET).isin(0, 1)), [TARGET], features, "feature", "value", "double")
-    measured = exact_auc(values, rounded("value", 9), is_default(), ["feature"])
+    values = _values(matrix.where(F.col(TARGET).isin(0, 1)), [TARGET], features)
+    measured = with_names(exact_auc(values, rounded("value", 9), is_default(), ["feature"]), "feature", features)
     named = measured.withColumnRenamed("positive_count", "default_count")
     return with_every_group(named, "feature", features, zero=["row_count", "default_count"])
 
 
 def feature_quantiles(matrix: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
     """Percentiles of each feature's finite values. Each is one of the values, off by at most 1/``accuracy`` in rank."""
-    shares = [percentile / 100 for percentile in percentiles]
-    return (
-        melt(matrix, [], numeric_features(matrix), "feature", "value", "double")
+    features = numeric_features(matrix)
+    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    quantiles = (
+        _values(matrix, [], features)
         .where(is_finite("value"))
         .groupBy("feature")
-        .agg(F.count("*").alias("value_count"), F.percentile_approx("value", shares, accuracy).alias("quantiles"))
-        .select("feature", "value_count", F.posexplode("quantiles").alias("at", "quantile_value"))
-        .select("feature", F.lit(list(percentiles))[F.col("at")].alias("percentile_no"), "value_count", "quantile_value")
+        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .select("feature", "value_count", F.explode(by_percentile).alias("percentile_no", "quantile_value"))
+        .select("feature", "percentile_no", "value_count", "quantile_value")
     )
+    return with_names(quantiles, "feature", features)
 
 
 def redundant_pairs(matrix: DataFrame, least_correlation: float = 0.95, least_rows: int = 30) -> DataFrame:
@@ -88,6 +91,10 @@ def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, redundant_pairs)
 
 
+def _values(matrix: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    return melt_numbered(matrix, keep, features, "feature", "value", "double")
+
+
 def _report(spark: SparkSession, data_dir: str, analysis: Callable[[DataFrame], DataFrame]) -> DataFrame:
     with temporary_matrix(spark, data_dir, categories=False) as matrix:
         return checkpointed(analysis(matrix))

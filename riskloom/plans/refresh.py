@@ -47,8 +47,7 @@ def bureau_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
     run_concurrently(spark, lambda: register.start(credits), lambda: block.upsert(INITIAL_LOAD, first_block))
     for load_id, load in split_by_range(reports, "update_id", 1).items():
         register.merge_and_refresh(load_id, load, block, recompute)
-    rows = segments_as_rows(block.read(), [APPLICANT, "refreshed"], SEGMENTS, CREDIT_SPEC)
-    return rows.select(APPLICANT, "segment", *[name for name in rows.columns if name not in (APPLICANT, "segment")])
+    return segments_as_rows(block.read(), APPLICANT, SEGMENTS, CREDIT_SPEC, keep=["refreshed"])
 
 
 def card_features_monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

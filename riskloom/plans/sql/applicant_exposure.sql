@@ -11,7 +11,7 @@ loans AS (
     GROUP BY ALL
 ),
 credits AS (
-    SELECT sk_id_curr, amt_cred_sum_debt AS debt FROM bureau WHERE cred_active = 'Active' AND isfinite(amt_cred_sum_debt)
+    SELECT sk_id_curr, amt_cred_sum_debt AS debt FROM bureau WHERE cred_active = 'Active' AND isfinite(debt)
 ),
 debts AS (
     SELECT

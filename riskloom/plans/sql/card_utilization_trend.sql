@@ -13,7 +13,7 @@ SELECT
     avg(used) AS util_mean,
     max(used) AS util_max,
     arg_max(used, mos_bal) AS util_latest,
-    CASE WHEN count(*) < 2 THEN NULL WHEN abs(regr_slope(used, mos_bal)) <= 1e-9 THEN 0 ELSE regr_slope(used, mos_bal) END
+    if(count(*) < 2, NULL, if(abs(regr_slope(used, mos_bal)) <= 1e-9, 0, regr_slope(used, mos_bal)))
         AS util_slope
 FROM months
 GROUP BY sk_id_curr

@@ -4,7 +4,9 @@ WITH judged AS (
         CASE
             WHEN fields IS NULL OR len(fields) > 11 THEN 'bad_shape'
             WHEN false IN [regexp_full_match(texts[i], '[+-]?[0-9]{1,18}') FOR i IN [1, 6, 7, 8]]
-                OR false IN [regexp_full_match(texts[i], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') FOR i IN [9, 10, 11]]
+                OR false IN [
+                    regexp_full_match(texts[i], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') FOR i IN [9, 10, 11]
+                ]
                 THEN 'bad_number'
             WHEN texts[1] IS NULL THEN 'no_id'
             ELSE 'ok'

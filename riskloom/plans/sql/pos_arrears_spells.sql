@@ -7,7 +7,9 @@ WITH months AS (
 spells AS (
     SELECT sk_id_prev, min(mos_bal) AS first_month, max(mos_bal) AS last_month, count(*) AS length, max(dpd) AS dpd_max
     FROM (
-        SELECT *, mos_bal - row_number() OVER (PARTITION BY sk_id_prev ORDER BY mos_bal) AS run FROM months WHERE dpd > 0
+        SELECT *, mos_bal - row_number() OVER (PARTITION BY sk_id_prev ORDER BY mos_bal) AS run
+        FROM months
+        WHERE dpd > 0
     )
     GROUP BY sk_id_prev, run
 )

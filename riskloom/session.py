@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One matrix build generates more classes than the default cache of 100 holds, and an evicted class
     # has to be compiled and warmed up all over again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,12 +28,22 @@ def each_batch(
         finally:
             batch.unpersist()
 
-    return checkpointed_writer(stream, folder).outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", (folder / "checkpoint").path)
+    return writer.outputMode(output_mode).foreachBatch(handle)
 
 
-def checkpointed_writer(stream: DataFrame, folder: Location) -> DataStreamWriter:
-    """A writer that keeps its progress and state in the job's folder."""
-    return stream.writeStream.option("checkpointLocation", (folder / "checkpoint").path)
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first occurs.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so all copies of a common one would meet in one
+    task. Each task therefore thins out its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
 def backfill(

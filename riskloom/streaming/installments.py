@@ -15,7 +15,7 @@ from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import output_folder
-from riskloom.streaming.batches import backfill, each_batch
+from riskloom.streaming.batches import backfill, each_batch, first_sightings
 
 _VERSION = "num_inst_version"
 
@@ -34,7 +34,7 @@ class InstallmentFeatureStream:
         aggregate as an extra row, which all other statistics skip, and the state per applicant stays fixed.
         """
         measured = with_payment_measures(payments).drop(_VERSION).withColumn("is_payment", F.lit(True))
-        new_versions = payments.select(APPLICANT, _VERSION).dropDuplicates()
+        new_versions = first_sightings(payments.select(APPLICANT, _VERSION))
         features = [
             Feature(f"ins_{_VERSION}_nunique", f"count({_VERSION})"),
             *statistics({column: names for column, names in PAYMENT_SPEC.items() if column != _VERSION}, "ins_"),

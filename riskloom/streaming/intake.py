@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -52,9 +52,13 @@ class ApplicationIntake:
         self._figures.upsert(load_id, totals.where("changed").drop("changed"))
 
 
+def _sent_date() -> Column:
+    return F.col("sent_at").cast("date").alias(_DATE)
+
+
 def _line_changes(lines: DataFrame) -> DataFrame:
     by_verdict = [F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_count") for verdict in VERDICTS]
-    return lines.groupBy(F.to_date("sent_at").alias(_DATE)).agg(F.count("*").alias("line_count"), *by_verdict)
+    return lines.groupBy(_sent_date()).agg(F.count("*").alias("line_count"), *by_verdict)
 
 
 def _applicant_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -62,10 +66,11 @@ def _applicant_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
     A late file can give an applicant an earlier first date, which takes them off their old one.
     """
-    known = earlier.join(arrived.select(APPLICANT), APPLICANT, "left_semi")
+    new, old = (lines.select(APPLICANT, _sent_date()).distinct() for lines in (arrived, earlier))
+    known = old.join(new, APPLICANT, "left_semi")
     dates = (
-        union_all([arrived.withColumn("was_known", F.lit(False)), known.withColumn("was_known", F.lit(True))])
-        .groupBy(APPLICANT, F.to_date("sent_at").alias(_DATE))
+        union_all([new.withColumn("was_known", F.lit(False)), known.withColumn("was_known", F.lit(True))])
+        .groupBy(APPLICANT, _DATE)
         .agg(F.max("was_known").alias("was_known"))
     )
     date, applicant = F.col(_DATE), Window.partitionBy(APPLICANT)

@@ -1,5 +1,9 @@
 WITH bad_months AS (
-    SELECT sk_id_prev, mos_bal, max(sk_dpd) AS dpd FROM pos_cash_bal WHERE mos_bal IS NOT NULL GROUP BY ALL HAVING dpd > 30
+    SELECT sk_id_prev, mos_bal, max(sk_dpd) AS dpd
+    FROM pos_cash_bal
+    WHERE mos_bal IS NOT NULL
+    GROUP BY ALL
+    HAVING dpd > 30
 ),
 listed AS (
     SELECT
@@ -13,5 +17,7 @@ listed AS (
     GROUP BY sk_id_prev
     HAVING count(*) >= 2
 ),
-terms AS (SELECT DISTINCT sk_id_prev, name_k_type, if(isnan(amt_cred), NULL, amt_cred) AS amt_cred FROM previous_application)
+terms AS (
+    SELECT DISTINCT sk_id_prev, name_k_type, if(isnan(amt_cred), NULL, amt_cred) AS amt_cred FROM previous_application
+)
 FROM listed LEFT JOIN terms USING (sk_id_prev)

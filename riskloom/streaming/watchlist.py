@@ -20,7 +20,7 @@ class ArrearsWatchlist:
 
     def __init__(self, folder: Location, loans: DataFrame, days: int = 30) -> None:
         self._folder = folder
-        self._terms = without_nan(loans.select(LOAN, "name_k_type", "amt_cred"))
+        self._terms = without_nan(loans.select(LOAN, "name_k_type", "amt_cred")).distinct()
         self._days = days
         self._watchlist = StoredTable(folder / "watchlist", [LOAN])
 
@@ -50,7 +50,7 @@ class ArrearsWatchlist:
         return self._watchlist.read()
 
     def _store(self, load_id: str, listed: DataFrame) -> None:
-        terms = self._terms.join(listed.select(LOAN), LOAN, "left_semi").dropDuplicates([LOAN])
+        terms = self._terms.join(listed.select(LOAN), LOAN, "left_semi")
         self._watchlist.upsert(load_id, listed.join(terms, LOAN, "left"))
 
 

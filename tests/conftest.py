@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from riskloom.session import build_session
 from riskloom.sources.location import Location
+from riskloom.sources.schemas import INPUT_TABLES
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -53,6 +55,16 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def csv_dir(tiny_dir, tmp_path_factory) -> str:
+    """The tiny tables as exports look: upper-case headers, NA for missing, and whole numbers with gaps as 1.0."""
+    folder = tmp_path_factory.mktemp("csv-tables")
+    for name in INPUT_TABLES:
+        table = pd.read_parquet(f"{tiny_dir}/{name}.parquet").rename(columns=str.upper)
+        table.to_csv(folder / f"{name.replace('pos_cash', 'POS_CASH')}.csv", index=False, na_rep="NA")
+    return str(folder)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

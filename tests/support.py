@@ -9,11 +9,20 @@ from typing import Any
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.frames import small_table
 from riskloom.sources.schemas import COLUMN_TYPES
 
 
+def table_of(spark: SparkSession, name: str, columns: str, *rows: Sequence) -> DataFrame:
+    """An input table with values in the space-separated columns, and null in all its others."""
+    types = COLUMN_TYPES[name]
+    given = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    schema = ", ".join(f"{column} {type_name}" for column, type_name in types.items())
+    return small_table(spark, [[values.get(column) for column in types] for values in given], schema)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -57,7 +66,8 @@ def pairwise_auc(labels: Iterable, scores: Iterable[float]) -> float | None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, Any]]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return list(zip(table.column_names, types))
 
 
 def _rows(table: pa.Table) -> list[tuple]:
