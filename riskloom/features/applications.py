@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import require_columns, string_columns
+from riskloom.functions.columns import quoted, require_columns, string_columns
 from riskloom.functions.numeric import ratio, without_sentinel
 from riskloom.operators.encoding import Vocabulary, fit_first_seen_codes, one_hot
 from riskloom.operators.frames import union_all, without_nan
@@ -42,7 +42,7 @@ def stack_applicants(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def indicator_inputs(applicants: DataFrame) -> DataFrame:
     """The columns that are one-hot encoded."""
-    return applicants.select(*string_columns(applicants, exclude=(ORIGIN, *CODED_COLUMNS)))
+    return applicants.select(*map(quoted, string_columns(applicants, exclude=(ORIGIN, *CODED_COLUMNS))))
 
 
 def fit_codes(applicants: DataFrame) -> Vocabulary:

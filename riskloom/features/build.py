@@ -77,7 +77,8 @@ class FeatureFolder:
     ) -> StoredBlocks:
         """Compute the blocks side by side. Each gets a receipt once it is whole; one without is rebuilt."""
         # Planning all blocks first finds a missing column before any of them is computed.
-        planned = {block.name: block.build(tables, encodings) for block in blocks}
+        spark, names = self.root.spark, [block.name for block in blocks]
+        planned = dict(zip(names, map_concurrently(spark, lambda block: block.build(tables, encodings), blocks)))
 
         def store(block: HistoryBlock) -> tuple[DataFrame, bool]:
             location, rows = self.block_location(block.name), planned[block.name]
@@ -89,7 +90,7 @@ class FeatureFolder:
             location.write_receipt(receipt)
             return stored, False
 
-        outcomes = dict(zip(planned, map_concurrently(self.root.spark, store, blocks)))
+        outcomes = dict(zip(names, map_concurrently(spark, store, blocks)))
         return StoredBlocks(
             tables={name: table for name, (table, _) in outcomes.items()},
             reused=[name for name, (_, reused) in outcomes.items() if reused],

@@ -125,7 +125,7 @@ def _grow(training: TrainingSet, fold: int, columns: list[str], settings: Boosti
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
         maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows(rows, defaults),
+        minWeightFractionPerNode=settings.min_leaf_share(rows, defaults),
         minInfoGain=settings.min_split_gain,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         subsamplingRate=settings.row_fraction,

@@ -67,17 +67,21 @@ def importance_per_fold(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
 
 
 def top_features(importance: DataFrame, limit: int = TOP_FEATURES) -> DataFrame:
-    """The per-fold rows of the features with the highest mean importance, by descending importance."""
+    """The per-fold rows of the features with the highest mean importance, by descending importance.
+
+    Each row also has its feature's rank, and the mean, extremes and spread of its importance over the folds.
+    """
     order = [F.desc("mean_importance"), F.col("feature")]
+    summaries = {"mean": F.avg, "max": F.max, "min": F.min, "stddev": F.stddev_samp}
     best = (
         importance.groupBy("feature")
-        .agg(F.avg("importance").alias("mean_importance"), F.max("importance").alias("max_importance"))
+        .agg(*[summary("importance").alias(f"{name}_importance") for name, summary in summaries.items()])
         .orderBy(*order)
         .limit(limit)
         .withColumn("feature_rank", F.row_number().over(Window.orderBy(*order)))
     )
     return (
         importance.join(F.broadcast(best), "feature")
-        .select("feature_rank", FOLD, "feature", "importance", "mean_importance", "max_importance")
+        .select("feature_rank", FOLD, "feature", "importance", *[f"{name}_importance" for name in summaries])
         .orderBy(F.desc("importance"), "feature_rank", FOLD)
     )

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 SEED = 1001
 
+_LARGEST_LEAF_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -47,11 +49,10 @@ class BoostingSettings:
         """The greatest depth at which a full tree keeps to both limits."""
         return min(self.max_depth, int(math.log2(self.max_leaves)))
 
-    def min_leaf_rows(self, rows: int, positives: int) -> int:
-        """``min_leaf_weight`` as a number of rows, lowered on small data until the tree has room for its leaves."""
-        room = max(1, rows // self.max_leaves)
-        weight_per_row = positives * (rows - positives) / rows**2
-        return min(room, max(1, math.ceil(self.min_leaf_weight / weight_per_row))) if weight_per_row else room
+    def min_leaf_share(self, rows: int, defaults: int) -> float:
+        """``min_leaf_weight`` as a share of all evidence, limited so that trees on small data can still split."""
+        evidence = defaults * (rows - defaults) / rows
+        return min(_LARGEST_LEAF_SHARE, self.min_leaf_weight / evidence) if evidence else _LARGEST_LEAF_SHARE
 
 
 @dataclass(frozen=True)

@@ -19,8 +19,8 @@ from riskloom.operators.folds import FOLD, with_folds
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.workspace import scratch_folder
 
-# Every task ships a full set of histograms per tree level, which only pays off from about this many rows.
-_MIN_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 500_000
 
 
 def is_default() -> Column:
@@ -61,9 +61,13 @@ class TrainingSet:
         return self.rows.where(F.col(FOLD) == fold)
 
     def without(self, fold: int) -> DataFrame:
-        """The rows of all other folds."""
+        """The rows of all other folds, in about one partition per core.
+
+        For each tree level, every partition ships a full set of histograms, so more of them only cost.
+        """
         rows, _ = self.size_without(fold)
-        return self.rows.where(F.col(FOLD) != fold).coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
+        tasks = min(self.spark.sparkContext.defaultParallelism, rows / _FEWEST_ROWS_PER_TASK)
+        return self.rows.where(F.col(FOLD) != fold).coalesce(math.ceil(max(tasks, rows / _MOST_ROWS_PER_TASK)))
 
     def size_without(self, fold: int) -> tuple[int, int]:
         """The rows and defaults of all other folds."""

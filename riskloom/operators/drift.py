@@ -1,4 +1,4 @@
-"""The population stability index between two tables."""
+"""The population stability index between training rows and other rows."""
 
 from __future__ import annotations
 
@@ -8,35 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_columns
-from riskloom.operators.frames import melt, union_all, with_every_group, without_nan
+from riskloom.operators.frames import melt_numbered, with_every_group, with_names, without_nan
 from riskloom.operators.ordering import with_running_totals
 
-# Shares are raised to this, so that a bin that one table lacks has a finite logarithm.
+# Shares are raised to this, so that a bin that one side lacks has a finite logarithm.
 _LEAST_SHARE = 0.0001
 
 
-def population_stability(train: DataFrame, test: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """``column_name, bin_count, psi, train_missing, test_missing`` for each column.
+def population_stability(df: DataFrame, is_train: Column, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """``column_name, bin_count, psi, train_missing, test_missing``, where test rows are all but the training rows.
 
     Numbers are binned at the exact quantiles of their training values, and any other value is a bin
-    of its own. Null and NaN together form one more. An empty table makes its share and ``psi`` null.
+    of its own. Null and NaN together form one more. A side without rows makes its share and ``psi`` null.
     """
-    sides = {"train": train, "test": test}
-    both = without_nan(union_all(rows.select(F.lit(side).alias("side"), *columns) for side, rows in sides.items()))
-    numeric = numeric_columns(both)
+    rows = without_nan(df.withColumn("_is_train", is_train))
+    sides = {"train": F.count_if("_is_train"), "test": F.count_if(~F.col("_is_train"))}
+    row_counts = [count.alias(side) for side, count in sides.items()]
+    numeric = [column for column in numeric_columns(df) if column in columns]
+    other = [column for column in columns if column not in numeric]
 
     def value_counts(names: Sequence[str], as_type: str) -> DataFrame:
-        return (
-            melt(both, ["side"], names, "column_name", "value", as_type)
-            .groupBy("column_name", "value")
-            .agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
-        )
+        cells = melt_numbered(rows, ["_is_train"], names, "column_name", "value", as_type)
+        return cells.groupBy("column_name", "value").agg(*row_counts)
 
-    by_value = value_counts([column for column in columns if column not in numeric], "string")
+    by_value = value_counts(other, "string").withColumnRenamed("value", "bin")
     by_quantile = _quantile_bins(value_counts(numeric, "double"), bins)
-    binned = by_value.withColumnRenamed("value", "bin").unionByName(by_quantile)
+    binned = with_names(by_value, "column_name", other).unionByName(with_names(by_quantile, "column_name", numeric))
 
-    share = {side: F.try_divide(side, F.lit(rows.count())) for side, rows in sides.items()}
+    totals = rows.agg(*row_counts).first()
+    share = {side: F.try_divide(side, F.lit(totals[side])) for side in sides}
     before, after = (F.when(share[side] < _LEAST_SHARE, _LEAST_SHARE).otherwise(share[side]) for side in sides)
     is_missing = F.col("bin").isNull().cast("int")
     report = binned.groupBy("column_name").agg(
@@ -57,7 +57,7 @@ def _quantile_bins(counts: DataFrame, bins: int) -> DataFrame:
     trained = F.when(known, F.col("train")).otherwise(0)
     running = with_running_totals(counts, ["value"], {"seen": trained}, ["column_name"])
     below, total = F.col("seen") - F.col("train"), F.col("seen_total")
-    edges_below: Column = F.when(total > 0, F.least(F.floor(below * bins / total), F.lit(bins - 1))).otherwise(0)
+    edges_below = F.when(total > 0, F.least(F.floor(below * bins / total), F.lit(bins - 1))).otherwise(0)
     return running.groupBy("column_name", F.when(known, edges_below).cast("string").alias("bin")).agg(
         F.sum("train").alias("train"), F.sum("test").alias("test")
     )

@@ -27,7 +27,8 @@ MISSING_LEVEL = "nan"
 # Every level becomes a column, so more than this means that free text or an id was taken for a category.
 MAX_LEVELS = 10_000
 
-_LEVEL_KEY = ("table_name", "column_name", "level_name")
+LEVEL = ("column_name", "level_name")
+_LEVEL_KEY = ("table_name", *LEVEL)
 
 
 def level_name(value: Column | str) -> Column:
@@ -35,6 +36,17 @@ def level_name(value: Column | str) -> Column:
     return F.coalesce(as_column(value), F.lit(MISSING_LEVEL))
 
 
+def melt_levels(df: DataFrame, keep: Sequence[str], columns: Sequence[str], missing_level: bool = True) -> DataFrame:
+    """One row per input row and category column, with its ``column_name`` and ``level_name``.
+
+    Null is the missing level, or without ``missing_level`` gives no row.
+    """
+    cells = melt(df, keep, columns, *LEVEL, "string")
+    if missing_level:
+        return cells.withColumn("level_name", level_name("level_name"))
+    return cells.where(F.col("level_name").isNotNull())
+
+
 @dataclass(frozen=True)
 class Level:
     """One level of a category column. ``label`` is how its text appears in column names."""
@@ -118,12 +130,10 @@ def _without_case(text: str) -> str:
 def level_counts(tables: Mapping[str, DataFrame], missing_level: bool = True) -> DataFrame:
     """Rows per level of every string column: ``table_name, column_name, level_name, row_count``."""
     cells = union_all(
-        melt(df, [], string_columns(df), "column_name", "level_name", "string").withColumn("table_name", F.lit(name))
-        for name, df in tables.items()
+        melt_levels(table, [], string_columns(table), missing_level).withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
     )
-    if missing_level:
-        cells = cells.withColumn("level_name", level_name("level_name"))
-    return cells.where(F.col("level_name").isNotNull()).groupBy(*_LEVEL_KEY).agg(F.count("*").alias("row_count"))
+    return cells.groupBy(*_LEVEL_KEY).agg(F.count("*").alias("row_count"))
 
 
 def vocabulary_table(tables: Mapping[str, DataFrame], missing_level: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.applications import ORIGIN
 from riskloom.features.matrix import all_applicants
 from riskloom.functions.columns import floating_columns, numeric_columns, quoted
 from riskloom.functions.numeric import finite, without_sentinel
@@ -138,5 +139,6 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column of the applicants to score has drifted from the training applicants."""
-    train, test = read_tables(spark, data_dir, APPLICATION_TABLES).values()
-    return population_stability(train, test, [column for column in test.columns if column != APPLICANT])
+    tables = read_tables(spark, data_dir, APPLICATION_TABLES)
+    columns = [column for column in tables["application_test"].columns if column != APPLICANT]
+    return population_stability(all_applicants(tables), F.col(ORIGIN) == "train", columns)

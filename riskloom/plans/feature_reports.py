@@ -13,6 +13,7 @@ from riskloom.functions.numeric import finite, is_finite, rounded
 from riskloom.models.training_set import is_default
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.correlation import pairwise_correlations
+from riskloom.operators.drift import population_stability
 from riskloom.operators.frames import melt_numbered, with_every_group, with_names
 from riskloom.plans.matrix import temporary_matrix
 from riskloom.sources.schemas import TARGET
@@ -71,6 +72,12 @@ def redundant_pairs(matrix: DataFrame, least_correlation: float = 0.95, least_ro
     return pairs.where((F.col("row_count") >= least_rows) & (F.abs("correlation") >= least_correlation))
 
 
+def drift_of_features(matrix: DataFrame) -> DataFrame:
+    """Each feature's population stability index between the labelled rows and those to be scored."""
+    drift = population_stability(matrix, F.col(TARGET).isNotNull(), numeric_features(matrix))
+    return drift.withColumnRenamed("column_name", "feature")
+
+
 def feature_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the finished matrix for missing and infinite values, and for features without spread."""
     return _report(spark, data_dir, profile_features)
@@ -91,6 +98,11 @@ def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, redundant_pairs)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the features, history included, in which the applicants to score differ from those trained on."""
+    return _report(spark, data_dir, drift_of_features)
+
+
 def _values(matrix: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     return melt_numbered(matrix, keep, features, "feature", "value", "double")
 

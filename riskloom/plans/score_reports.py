@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.installments import days_past_due
@@ -16,16 +16,15 @@ from riskloom.models.settings import SEED
 from riskloom.models.training_set import is_default
 from riskloom.operators.auc import exact_auc, roc_points
 from riskloom.operators.auc_estimates import bootstrap_auc, bounded_auc
-from riskloom.operators.encoding import level_name
+from riskloom.operators.bands import gains_table, with_bands
+from riskloom.operators.encoding import LEVEL, melt_levels
 from riskloom.operators.frames import melt, small_table, with_every_group
-from riskloom.operators.ordering import with_positions
 from riskloom.sources.csv_files import write_score_file
 from riskloom.sources.schemas import APPLICANT, NO_DAY, OUTSIDE_SCORES, TARGET
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import output_folder
 
 _SEGMENTS = ("code_gender", "name_k_type", "name_income_type", "organization_type")
-_LEVEL = ["column_name", "level_name"]
 
 
 def pooled_auc(spark: SparkSession, data_dir: str, scores: Sequence[str] = OUTSIDE_SCORES) -> DataFrame:
@@ -54,12 +53,12 @@ def segment_auc(
     spark: SparkSession, data_dir: str, score: str = "ext_score_3", segments: Sequence[str] = _SEGMENTS
 ) -> DataFrame:
     """A score's exact AUC within each group of applicants, to find the groups that it ranks badly."""
-    rows = _by_level(_labelled(spark, data_dir).where(is_finite(score)), [TARGET, score], segments)
-    means = rows.groupBy(*_LEVEL).agg(F.avg(score).alias("mean_score"))
+    rows = melt_levels(_labelled(spark, data_dir).where(is_finite(score)), [TARGET, score], segments)
+    means = rows.groupBy(*LEVEL).agg(F.avg(score).alias("mean_score"))
     return (
-        exact_auc(rows, score, is_default(), _LEVEL)
-        .join(means, _LEVEL)
-        .select(*_LEVEL, "row_count", F.col("positive_count").alias("default_count"), "mean_score", "auc")
+        exact_auc(rows, score, is_default(), LEVEL)
+        .join(means, list(LEVEL))
+        .select(*LEVEL, "row_count", F.col("positive_count").alias("default_count"), "mean_score", "auc")
     )
 
 
@@ -73,34 +72,15 @@ def score_gains_table(
 ) -> DataFrame:
     """Equally large risk bands of each score, riskiest first, with default rate, lift and defaults captured."""
     rows = _score_rows(spark, data_dir, scores).where(is_finite("score"))
-    per_band = (
-        with_positions(rows, [F.desc("score"), APPLICANT], "position", ["score_name"])
-        .groupBy("score_name", F.expr(f"CAST({bands} * position DIV position_total + 1 AS int)").alias("band"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_default()).alias("default_count"),
-            F.min("score").alias("min_score"),
-            F.max("score").alias("max_score"),
-            F.avg("score").alias("mean_score"),
-        )
-    )
-    all_bands = Window.partitionBy("score_name")
-    defaults, rate = F.sum("default_count").over(all_bands), F.col("default_count") / F.col("row_count")
-    return per_band.withColumns(
-        {
-            "default_rate": rate,
-            "lift": F.try_divide(rate, defaults / F.sum("row_count").over(all_bands)),
-            "captured_share": F.try_divide(F.sum("default_count").over(all_bands.orderBy("band")), defaults),
-        }
-    )
+    return gains_table(with_bands(rows, bands, APPLICANT, ["score_name"]), is_default(), ["score_name"])
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and weight of evidence of every category level, and the information value of its column."""
     applicants = _labelled(spark, data_dir)
     levels = (
-        _by_level(applicants, [TARGET], string_columns(applicants))
-        .groupBy(*_LEVEL)
+        melt_levels(applicants, [TARGET], string_columns(applicants))
+        .groupBy(*LEVEL)
         .agg(F.count("*").alias("row_count"), F.count_if(is_default()).alias("default_count"))
     )
     goods, bads = applicants.agg(F.count_if(~is_default()), F.count_if(is_default())).first()
@@ -148,10 +128,6 @@ def _score_rows(spark: SparkSession, data_dir: str, scores: Sequence[str]) -> Da
     return melt(_labelled(spark, data_dir), [APPLICANT, TARGET], scores, "score_name", "score", "double")
 
 
-def _by_level(applicants: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return melt(applicants, keep, columns, *_LEVEL, "string").withColumn("level_name", level_name("level_name"))
-
-
 def _per_score(measured: DataFrame, scores: Sequence[str]) -> DataFrame:
     named = measured.withColumnRenamed("positive_count", "default_count")
     counts = [column for column in ("row_count", "default_count") if column in named.columns]

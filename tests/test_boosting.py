@@ -72,7 +72,8 @@ def test_early_stop_with_a_patience_of_two(curve, best_and_last):
 def test_settings_translate_to_depth_and_leaf_size():
     settings = BoostingSettings()
     assert (settings.depth, replace(settings, max_depth=3).depth) == (5, 3)
-    assert [settings.min_leaf_rows(*size) for size in [(100_000, 50_000), (340, 30), (5, 0)]] == [158, 10, 1]
+    shares = [settings.min_leaf_share(*size) for size in [(100_000, 50_000), (340, 30), (5, 0)]]
+    assert shares == approx([settings.min_leaf_weight / 25_000, 0.05, 0.05])
     with pytest.raises(ValueError):
         BoostingSettings(max_rounds=0)
 
@@ -175,12 +176,12 @@ def test_top_features_rank_by_mean_and_then_name(spark):
     rows = [(name, fold, count) for name in splits for fold, count in enumerate(splits[name], start=1)]
     report = top_features(small_table(spark, rows, "feature string, fold int, importance long"), limit=3)
     assert report.collect() == [
-        (3, 1, "a", 10, 5.0, 10),
-        (1, 1, "b", 6, 6.0, 6),
-        (1, 2, "b", 6, 6.0, 6),
-        (2, 1, "B", 5, 5.0, 5),
-        (2, 2, "B", 5, 5.0, 5),
-        (3, 2, "a", 0, 5.0, 10),
+        (3, 1, "a", 10, 5.0, 10, 0, approx(50**0.5)),
+        (1, 1, "b", 6, 6.0, 6, 6, 0.0),
+        (1, 2, "b", 6, 6.0, 6, 6, 0.0),
+        (2, 1, "B", 5, 5.0, 5, 5, 0.0),
+        (2, 2, "B", 5, 5.0, 5, 5, 0.0),
+        (3, 2, "a", 0, 5.0, 10, 0, approx(50**0.5)),
     ]
 
 

@@ -1,5 +1,6 @@
 """Correlations, quantiles, distinct counts and the small models, against brute force."""
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -10,12 +11,12 @@ from pytest import approx
 
 from riskloom.models.logistic import fit_logistic
 from riskloom.operators.correlation import pairwise_correlations
-from riskloom.plans.feature_reports import PERCENTILES, approx_feature_quantiles
+from riskloom.plans.feature_reports import PERCENTILES, approx_feature_quantiles, drift_of_features, feature_drift
 from riskloom.plans.repayment import approx_distinct_counts, monthly_reach
 from riskloom.plans.score_reports import isotonic_score_calibration, logistic_baseline
 from riskloom.sources.tables import read_table
 from riskloom.sql_definitions import sql_definition
-from tests.support import assert_same_rows, assert_same_table, run_sql
+from tests.support import assert_same_rows, assert_same_table, run_sql, table_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -73,6 +74,11 @@ def test_repeated_and_reordered_rows_change_no_distinct_count(spark, large_dir):
     assert_same_table(monthly_reach(shuffled).drop("row_count"), monthly_reach(payments.coalesce(1)).drop("row_count"))
 
 
+def test_a_month_without_known_applicants_counts_none(spark):
+    payments = table_of(spark, "installments_payments", "sk_id_prev day_inst", (1, -30), (1, -1), (2, 0), (3, None))
+    assert sorted(monthly_reach(payments).collect()) == [(-1, 2, 0, 1, 0), (0, 1, 0, 1, 0)]
+
+
 def test_logistic_baseline_is_the_optimum(spark, odd_dir):
     data = run_sql(
         odd_dir,
@@ -120,3 +126,24 @@ def test_isotonic_calibration_equals_pooling_with_exact_fractions(spark, request
     }
     expected = [(applicant, score, *fitted[score]) for applicant, score in zip(rows.sk_id_curr, rows.score)]
     assert_same_rows(isotonic_score_calibration(spark, data_dir).collect(), expected)
+
+
+def test_feature_drift_equals_binning_at_the_training_deciles(spark, odd_dir):
+    matrix = run_sql(odd_dir, sql_definition("numeric_matrix"))
+    rows = matrix.to_pandas()
+    expected = []
+    for feature in matrix.column_names[3:]:
+        values, is_train = rows[feature].to_numpy(float), rows.target.notna()
+        known = np.sort(values[is_train & ~np.isnan(values)])
+        edges = np.unique(known[[math.ceil(k * len(known) / 10) - 1 for k in range(1, 10)]]) if len(known) else []
+        bins = np.where(np.isnan(values), -1, np.searchsorted(edges, values))
+        shares = pd.crosstab(bins, is_train, normalize="columns")
+        before, after = shares[True].clip(1e-4), shares[False].clip(1e-4)
+        psi = ((after - before) * np.log(after / before)).sum()
+        expected.append((feature, len(shares), psi, shares[True].get(-1, 0.0), shares[False].get(-1, 0.0)))
+    assert_same_rows(drift_of_features(spark.createDataFrame(matrix)).collect(), expected)
+
+
+def test_feature_drift_finds_the_smaller_credits_of_new_applicants(spark, large_dir):
+    psi = dict(feature_drift(spark, large_dir).select("feature", "psi").collect())
+    assert len(psi) == 279 and psi["amt_cred"] > 5 * psi["day_birth"]
