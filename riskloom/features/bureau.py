@@ -49,10 +49,17 @@ def bureau_block(
 
     Months are rolled up to credits first, so that every credit weighs the same however long its history.
     """
+    return roll_up_credits(credits, balance_block(balances, balance_vocabulary), credit_vocabulary, balance_vocabulary)
+
+
+def roll_up_credits(
+    credits: DataFrame, months: DataFrame, credit_vocabulary: Vocabulary, balance_vocabulary: Vocabulary
+) -> DataFrame:
+    """:func:`bureau_block` from ``months``, a :func:`balance_block` that is already at hand."""
     require_columns(credits, [CREDIT, APPLICANT, "cred_active", *_REPORTED_SPEC, *credit_vocabulary.texts], "bureau")
     status = F.col("cred_active")
     flagged = credits.withColumns({"is_active": status == ACTIVE, "is_closed": status == CLOSED})
-    rows = credit_vocabulary.indexed(flagged).join(balance_block(balances, balance_vocabulary), CREDIT, "left")
+    rows = credit_vocabulary.indexed(flagged).join(months, CREDIT, "left")
     features = [
         *statistics(CREDIT_SPEC, "buro_"),
         *level_shares(credit_vocabulary, "buro_"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import as_column
-from riskloom.operators.ordering import SLICE, with_running_totals, with_slices
+from riskloom.operators.ordering import SLICE, one_slice_per_task, with_running_totals, with_slices
 
 
 def score_counts(df: DataFrame, score: Column | str, is_positive: Column, group_by: Sequence[str] = ()) -> DataFrame:
@@ -32,11 +32,16 @@ def exact_auc(df: DataFrame, score: Column | str, is_positive: Column, group_by:
 
 def auc_of_counts(counts: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """:func:`exact_auc` from rows that are already :func:`score_counts`."""
-    sliced = with_slices(counts, [*group_by, "score"]).withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
-    per_slice = join_score_ranges(sliced, [*group_by, SLICE], "score")
+    sliced = one_slice_per_task(with_slices(counts, [*group_by, "score"]))
+    per_slice = join_score_ranges(sliced.withColumn("wins", tied_wins()), [*group_by, SLICE], "score")
     return auc_of_ranges(per_slice, group_by, SLICE)
 
 
+def tied_wins() -> Column:
+    """The wins among ``positives`` and ``negatives`` that all have one score: half of their pairs."""
+    return F.col("positives") / 2 * F.col("negatives")
+
+
 def join_score_ranges(ranges: DataFrame, group_by: Sequence[str], order: str) -> DataFrame:
     """Combine each group's disjoint score ranges, which rise with ``order``, into one.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import as_column, is_finite
-from riskloom.operators.auc import auc_of_ranges, exact_auc, score_counts
+from riskloom.operators.auc import auc_of_ranges, exact_auc, score_counts, tied_wins
 from riskloom.operators.ordering import with_positions
 from riskloom.sources.workspace import checkpointed
 
@@ -37,7 +37,7 @@ def bounded_auc(df: DataFrame, score: Column | str, is_positive: Column, group:
             F.count_if(~F.col("is_positive")).alias("negatives"),
             (F.min("score") < F.max("score")).alias("mixed"),
         )
-        .withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
+        .withColumn("wins", tied_wins())
     )
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     guessed_wins = F.sum(F.col("wins") * F.col("mixed").cast("int"))

@@ -28,6 +28,11 @@ def with_slices(df: DataFrame, order_by: Order) -> DataFrame:
     return df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_slice_per_task(df: DataFrame) -> DataFrame:
+    """Partition rows for a window inside slices. Hashing the slice numbers would give some tasks several."""
+    return df.repartitionById(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def with_running_totals(
     df: DataFrame, order_by: Order, amounts: Mapping[str, Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -56,7 +61,7 @@ def with_running_totals(
     )
     summed = [column for name in amounts for column in (name, f"{name}_total")]
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
+        one_slice_per_task(rows.unionByName(openings, allowMissingColumns=True))
         .withColumns({column: F.sum(column).over(so_far) for column in summed})
         .where(F.col("_opening").isNull())
         .drop("_opening", SLICE)

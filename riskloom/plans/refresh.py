@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
-from riskloom.features.bureau import CREDIT_SPEC, SEGMENTS, bureau_block
+from riskloom.features.bureau import CREDIT_SPEC, SEGMENTS, balance_block, roll_up_credits
 from riskloom.features.card_history import CardHistory
 from riskloom.features.credit_register import INITIAL_LOAD, CreditRegister
 from riskloom.operators.encoding import fit_vocabularies
 from riskloom.operators.ordering import split_by_range
 from riskloom.operators.rollup import segments_as_rows
-from riskloom.sources.schemas import APPLICANT, CREDIT
+from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import StoredTable, apply_loads
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.workspace import output_folder
@@ -37,16 +37,17 @@ def bureau_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
     register, block = CreditRegister(output / "credits"), StoredTable(output / "bureau_features", [APPLICANT])
     # The reports may bring new levels, and the stored block needs a column for those too.
     ever_reported = credits.unionByName(reports.select(*credits.columns))
-    vocabularies = fit_vocabularies({"bureau": ever_reported, "bureau_balance": balances}).values()
+    of_credits, of_months = fit_vocabularies({"bureau": ever_reported, "bureau_balance": balances}).values()
+    # Reports do not change a credit's monthly history, so that is summarised once.
+    months = (output / "credit_months").write_table(balance_block(balances, of_months))
 
-    def recompute(affected_credits: DataFrame) -> DataFrame:
-        their_months = balances.join(affected_credits.select(CREDIT), CREDIT, "left_semi")
-        return bureau_block(affected_credits, their_months, *vocabularies).withColumn("refreshed", F.lit(True))
+    def features(of: DataFrame, refreshed: bool = True) -> DataFrame:
+        return roll_up_credits(of, months, of_credits, of_months).withColumn("refreshed", F.lit(refreshed))
 
-    first_block = bureau_block(credits, balances, *vocabularies).withColumn("refreshed", F.lit(False))
+    first_block = features(credits, refreshed=False)
     run_concurrently(spark, lambda: register.start(credits), lambda: block.upsert(INITIAL_LOAD, first_block))
     for load_id, load in split_by_range(reports, "update_id", 1).items():
-        register.merge_and_refresh(load_id, load, block, recompute)
+        register.merge_and_refresh(load_id, load, block, features)
     return segments_as_rows(block.read(), APPLICANT, SEGMENTS, CREDIT_SPEC, keep=["refreshed"])
 
 
