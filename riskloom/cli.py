@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--debug", action="store_true", help=f"use only the first {DEBUG_ROWS} rows of each input")
     features = add("features", _features, data, output, resume)
     features.add_argument("--no-missing-level", action="store_true", help="give null categories no column")
+    features.add_argument("--row-limit", type=int, help="for a trial, use only this many rows of each input")
     add("train", _train, output, trees, folds).add_argument("--features", required=True, help="output of 'features'")
     add("score", _score, data, output).add_argument("--model", required=True, help="'model' folder of a run")
     add("job", _job, data, output, trees).add_argument("name", choices=find_jobs(), metavar="NAME", help="see 'jobs'")
@@ -86,7 +87,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _features(options: argparse.Namespace) -> None:
     """Build and store the feature matrix."""
-    build_features(build_session(), options.data, options.output, options.resume, not options.no_missing_level)
+    missing_level = not options.no_missing_level
+    build_features(build_session(), options.data, options.output, options.resume, missing_level, options.row_limit)
 
 
 def _train(options: argparse.Namespace) -> None:

@@ -12,11 +12,9 @@ from riskloom.operators.frames import without_nan
 from riskloom.operators.joins import rows_with_keys
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT, COLUMN_TYPES, CREDIT
-from riskloom.sources.stored_table import StoredTable
+from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable
 from riskloom.sources.workspace import scratch_folder
 
-INITIAL_LOAD = "initial"
-
 _VERSION = ("reported_at", "update_id")
 
 

@@ -18,8 +18,8 @@ from riskloom.features.pos_cash import pos_cash_block
 from riskloom.operators.encoding import Vocabulary, fit_vocabularies
 from riskloom.operators.feature import feature_level, feature_name
 from riskloom.operators.frames import on_all_cores, union_all
-from riskloom.operators.joins import attach_wide
-from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, KEYS, TARGET
+from riskloom.operators.joins import MOST_KEYS_TO_BROADCAST, attach_wide
+from riskloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES, KEYS, TARGET
 from riskloom.sources.tables import Tables
 
 APPLICATION = "application"
@@ -101,6 +101,21 @@ def category_tables(tables: Tables) -> dict[str, DataFrame]:
     return {APPLICATION: indicator_inputs(all_applicants(tables)), **{name: tables[name] for name in HISTORY_TABLES}}
 
 
+def history_needed_for(applicants: DataFrame, history: Tables) -> dict[str, DataFrame]:
+    """The history tables without other applicants' rows, as far as those can be dropped at the scan.
+
+    That takes ids that are few enough to broadcast. With more, rolling up everything is the cheaper way.
+    """
+    needed = dict(history)
+    if applicants.count() <= MOST_KEYS_TO_BROADCAST:
+        ids = F.broadcast(applicants.select(APPLICANT))
+        needed |= {name: df.join(ids, APPLICANT, "left_semi") for name, df in needed.items() if APPLICANT in df.columns}
+        credits = needed["bureau"].select(CREDIT)
+        if credits.count() <= MOST_KEYS_TO_BROADCAST:
+            needed["bureau_balance"] = needed["bureau_balance"].join(F.broadcast(credits), CREDIT, "left_semi")
+    return needed
+
+
 def history_blocks(tables: Tables, encodings: Encodings) -> dict[str, DataFrame]:
     """All five blocks by name, not yet computed."""
     return {block.name: block.build(tables, encodings) for block in HISTORY_BLOCKS}

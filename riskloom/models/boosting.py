@@ -12,10 +12,11 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.applications import is_default
 from riskloom.features.matrix import CatalogEntry
 from riskloom.functions.arrays import to_matrix
 from riskloom.models.settings import BoostingSettings
-from riskloom.models.training_set import TrainingSet, is_default
+from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import LEAF, Ensemble, Tree
 from riskloom.operators.auc import auc_of_counts
 from riskloom.sources.workspace import scratch_folder

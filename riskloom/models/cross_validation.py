@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
+from riskloom.features.applications import is_default
 from riskloom.models.boosting import Fit, auc_by_round, fit_model
 from riskloom.models.scoring import probabilities
 from riskloom.models.settings import BoostingSettings, FoldSettings
-from riskloom.models.training_set import TrainingSet, is_default
+from riskloom.models.training_set import TrainingSet
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.folds import FOLD
 from riskloom.operators.frames import small_table, union_all, with_every_group

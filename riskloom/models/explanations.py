@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.features.applications import is_default
 from riskloom.features.matrix import catalog
 from riskloom.functions.arrays import double_array, text_array, to_lists, to_matrix
 from riskloom.models.boosting import Fit
 from riskloom.models.inputs import tree_input
 from riskloom.models.scoring import shared_columns
-from riskloom.models.training_set import TrainingSet, is_default
+from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import Ensemble
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.folds import shuffled_order

@@ -1,7 +1,7 @@
 """A small ridge-penalised logistic model, as a readable baseline.
 
 With a handful of features the whole Hessian is one aggregation, and Newton's method reaches the optimum
-in about six passes over the rows. Spark ML's L-BFGS takes several times as many and stalls at five digits.
+in a few passes over the rows. Spark ML's L-BFGS stalls at about five correct digits.
 """
 
 from __future__ import annotations

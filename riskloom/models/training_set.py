@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.applications import is_default
 from riskloom.features.matrix import CatalogEntry, catalog
 from riskloom.functions.columns import require_columns
 from riskloom.models.inputs import tree_input
@@ -23,11 +24,6 @@ _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 500_000
 
 
-def is_default() -> Column:
-    """Whether the applicant defaulted; null while that is not known."""
-    return F.col(TARGET) == 1
-
-
 def assign_folds(applicants: DataFrame, folds: FoldSettings) -> DataFrame:
     """``sk_id_curr, target, fold`` for the labelled applicants."""
     require_columns(applicants, [APPLICANT, TARGET], "the training table")

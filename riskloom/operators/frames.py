@@ -40,11 +40,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def melt(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str, as_type: str) -> DataFrame:
-    """One row per input row and listed column, holding the column's name and its value.
-
-    Unlike ``DataFrame.unpivot``, whose generated code grows with every column, this explodes one
-    array, so it stays fast for hundreds of columns.
-    """
+    """One row per input row and listed column, if any, holding the column's name and its value as ``as_type``."""
     return with_names(melt_numbered(df, keep, columns, name, value, as_type), name, columns)
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.applications import ORIGIN
+from riskloom.features.applications import ORIGIN, is_default
 from riskloom.features.matrix import all_applicants
 from riskloom.functions.columns import floating_columns, numeric_columns, quoted
 from riskloom.functions.numeric import finite, without_sentinel
-from riskloom.models.training_set import is_default
 from riskloom.operators.drift import population_stability
 from riskloom.operators.frames import melt, small_table, union_all, without_nan
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, HISTORY_TABLES, KEYS, LOAN, NO_DAY, TARGET

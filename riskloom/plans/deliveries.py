@@ -10,7 +10,7 @@ from riskloom.operators.frames import union_all, without_nan
 from riskloom.operators.ordering import split_by_range
 from riskloom.sources.csv_lines import first_records, infer_file_schemas, store_by_verdict
 from riskloom.sources.schemas import APPLICANT, DELIVERED_FIELDS
-from riskloom.sources.stored_table import StoredTable, apply_loads
+from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable, apply_loads
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.workspace import output_folder
 
@@ -56,7 +56,7 @@ def application_delivery_upsert(
             applicants.merge_newest(load_id, accepted.select(*DELIVERED_FIELDS, *_VERSION), _VERSION)
 
     undelivered = [F.lit(None).cast(lines.schema[name].dataType).alias(name) for name in _VERSION]
-    applicants.upsert("initial", without_nan(known).select(*DELIVERED_FIELDS, *undelivered))
+    applicants.upsert(INITIAL_LOAD, without_nan(known).select(*DELIVERED_FIELDS, *undelivered))
     apply_loads(load, split_by_range(lines, "line_id", loads))
 
     outcome = F.when(F.col("line_id").isNull(), "kept").when(F.col("was_known"), "updated").otherwise("inserted")

@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.applications import is_default
 from riskloom.features.matrix import numeric_features
 from riskloom.functions.numeric import finite, is_finite, rounded
-from riskloom.models.training_set import is_default
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.drift import population_stability

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import map_concurrently
 from riskloom.features.applications import ORIGIN
 from riskloom.features.build import FeatureFolder, MatrixBuild
 from riskloom.features.matrix import (
@@ -21,20 +22,36 @@ from riskloom.features.matrix import (
 )
 from riskloom.functions.arrays import double_array
 from riskloom.operators.frames import small_table
+from riskloom.operators.ordering import first_rows
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import Tables, read_tables, table_versions
 from riskloom.sources.workspace import output_folder, scratch_folder
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False, missing_level: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
+    missing_level: bool = True,
+    row_limit: int | None = None,
 ) -> MatrixBuild:
     """Build and store the full matrix of a data folder.
 
-    With ``resume``, blocks that an earlier start finished from unchanged inputs are reused.
+    With ``resume``, blocks that an earlier start finished from unchanged inputs are reused. A trial with
+    a ``row_limit`` sees only the first rows of each input, cut on its own, so parents and children need
+    not match. Its blocks are never reused.
     """
-    folder = FeatureFolder(output_folder(spark, output_dir, "features"))
-    return folder.build(read_tables(spark, data_dir), table_versions(spark, data_dir), resume, missing_level)
+    tables, folder = read_tables(spark, data_dir), FeatureFolder(output_folder(spark, output_dir, "features"))
+    if row_limit is None:
+        return folder.build(tables, table_versions(spark, data_dir), resume, missing_level)
+
+    with scratch_folder(spark, "trial-inputs") as scratch:
+
+        def cut(name: str) -> DataFrame:
+            return (scratch / name).write_table(first_rows(tables[name], row_limit))
+
+        return folder.build(dict(zip(tables, map_concurrently(spark, cut, tables))), missing_level=missing_level)
 
 
 @contextmanager

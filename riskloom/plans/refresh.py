@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import run_concurrently
-from riskloom.features.bureau import CREDIT_SPEC, SEGMENTS, balance_block, roll_up_credits
+from riskloom.features.bureau import CREDIT_SPEC, SEGMENTS
+from riskloom.features.bureau_history import BureauHistory
 from riskloom.features.card_history import CardHistory
-from riskloom.features.credit_register import INITIAL_LOAD, CreditRegister
-from riskloom.operators.encoding import fit_vocabularies
+from riskloom.features.credit_register import CreditRegister
 from riskloom.operators.ordering import split_by_range
 from riskloom.operators.rollup import segments_as_rows
 from riskloom.sources.schemas import APPLICANT
-from riskloom.sources.stored_table import StoredTable, apply_loads
-from riskloom.sources.tables import read_table, read_tables
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.stored_table import INITIAL_LOAD, apply_loads
+from riskloom.sources.tables import read_table, read_tables, table_versions
+from riskloom.sources.workspace import output_folder, tie_to_inputs
 
 
 def bureau_update_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
@@ -33,28 +32,22 @@ def bureau_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
     Returns the block's statistics by segment, with ``refreshed`` marking the recomputed applicants.
     """
     credits, balances, reports = read_tables(spark, data_dir, ["bureau", "bureau_balance", "bureau_updates"]).values()
-    output = output_folder(spark, output_dir, "bureau_refresh")
-    register, block = CreditRegister(output / "credits"), StoredTable(output / "bureau_features", [APPLICANT])
-    # The reports may bring new levels, and the stored block needs a column for those too.
-    ever_reported = credits.unionByName(reports.select(*credits.columns))
-    of_credits, of_months = fit_vocabularies({"bureau": ever_reported, "bureau_balance": balances}).values()
-    # Reports do not change a credit's monthly history, so that is summarised once.
-    months = (output / "credit_months").write_table(balance_block(balances, of_months))
-
-    def features(of: DataFrame, refreshed: bool = True) -> DataFrame:
-        return roll_up_credits(of, months, of_credits, of_months).withColumn("refreshed", F.lit(refreshed))
-
-    first_block = features(credits, refreshed=False)
-    run_concurrently(spark, lambda: register.start(credits), lambda: block.upsert(INITIAL_LOAD, first_block))
-    for load_id, load in split_by_range(reports, "update_id", 1).items():
-        register.merge_and_refresh(load_id, load, block, features)
-    return segments_as_rows(block.read(), APPLICANT, SEGMENTS, CREDIT_SPEC, keep=["refreshed"])
+    history = BureauHistory(output_folder(spark, output_dir, "bureau_refresh"))
+    history.start(credits, balances)
+    apply_loads(history.refresh, split_by_range(reports, "update_id", parts=1))
+    block = history.block().withColumn("refreshed", F.col("load_id") != INITIAL_LOAD)
+    return segments_as_rows(block, APPLICANT, SEGMENTS, CREDIT_SPEC, keep=["refreshed"])
 
 
 def card_features_monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the card features of the older statements, then fold in each of the last two months on its own."""
+    """Store the card features of the older statements, then fold in each of the last two months on its own.
+
+    Further months go into the same table through :meth:`CardHistory.add`.
+    """
     statements, month = read_table(spark, data_dir, "credit_card_bal"), F.col("mos_bal")
-    history = CardHistory(output_folder(spark, output_dir, "card_refresh") / "card_features")
+    output = output_folder(spark, output_dir, "card_refresh")
+    tie_to_inputs(output, table_versions(spark, data_dir, ["credit_card_bal"]))
+    history = CardHistory(output / "card_features")
     steps = {"older-months": month.isNull() | (month < -2), "month-before-last": month == -2, "last-month": month > -2}
     apply_loads(history.add, {load_id: statements.where(in_step) for load_id, in_step in steps.items()})
     return history.numeric_features()

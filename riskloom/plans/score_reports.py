@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.applications import is_default
 from riskloom.features.installments import days_past_due
 from riskloom.functions.columns import string_columns
 from riskloom.functions.numeric import is_finite, mean_of_finite, without_sentinel
 from riskloom.models.isotonic import with_isotonic_calibration
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.settings import SEED
-from riskloom.models.training_set import is_default
 from riskloom.operators.auc import exact_auc, roc_points
 from riskloom.operators.auc_estimates import bootstrap_auc, bounded_auc
 from riskloom.operators.bands import gains_table, with_bands

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One matrix build generates more classes than the default cache of 100 holds, and an evicted class
     # has to be compiled and warmed up all over again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -48,11 +48,12 @@ def _parsed(name: str, type_name: str, path: str) -> Column:
     text = F.col(quoted(name))
     if type_name == "string":
         return text
-    # Exports write whole numbers as "12.0" as soon as their column has a gap.
-    digits = F.regexp_replace(text, r"\.0*\z", "") if type_name in ("int", "bigint") else text
+    literal = text
+    if type_name in ("int", "bigint"):
+        # Exports write whole numbers as "12.0" as soon as their column has a gap.
+        literal = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     complaint = F.concat(F.lit(f"{path}: column {name} should hold {type_name} values, but has "), text)
-    value = F.coalesce(text.try_cast(type_name), digits.try_cast(type_name), F.raise_error(complaint))
-    return F.when(text.isNotNull(), value).alias(name)
+    return F.when(text.isNotNull(), F.coalesce(literal.try_cast(type_name), F.raise_error(complaint))).alias(name)
 
 
 def write_score_file(scores: DataFrame, location: Location, single_file: bool = False) -> DataFrame:

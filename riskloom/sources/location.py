@@ -77,12 +77,13 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names of this folder's entries; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of this folder's entries that match a glob; none if the folder does not exist."""
         file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        matching = file_system.listStatus(path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matching)
 
     def signature(self) -> list[int]:
         """Size, file count and modification time, which tell a rewritten input from an unchanged one."""

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from riskloom.operators.frames import latest_per_key, union_all
 from riskloom.sources.location import Location
 
+INITIAL_LOAD = "initial"
+
 _DELETED = "_deleted"
 
 
@@ -41,7 +43,7 @@ class StoredTable:
     A load writes only its own rows, to a new folder, and then commits by adding a marker. So it costs
     what it changes, a load that stops midway is invisible, and a load that comes twice counts once.
     Every ``compact_every``-th load rewrites the whole table, which keeps reads short. Older folders
-    stay, since readers may still be using them.
+    stay, since readers may still be using them; see :meth:`superseded_folders`.
     """
 
     def __init__(self, folder: Location, key: Sequence[str], compact_every: int = 16) -> None:
@@ -49,6 +51,7 @@ class StoredTable:
         self._folder = folder
         self._compact_every = compact_every
         self._file_schema: StructType | None = None
+        self._seen: list[_Load] = []
 
     def exists(self) -> bool:
         return bool(self._loads())
@@ -79,13 +82,14 @@ class StoredTable:
             raise ValueError(f"a load id may hold only letters, digits, '_' and '-', not {load_id!r}")
         if self.has_load(load_id):
             return
-        changes = rows.withColumn(_DELETED, F.lit(False))
+        loads, changes = self._loads(), rows.withColumn(_DELETED, F.lit(False))
+        if loads and (differing := set(changes.dtypes) ^ set(self._files(loads[-1]).dtypes)):
+            raise ValueError(f"load {load_id} differs from the stored table in the column(s) {sorted(differing)}")
         if replacing is not None:
             changes = replacing.join(changes, self.key, "left").withColumn(_DELETED, F.col(_DELETED).isNull())
 
-        number = len(self._loads())
-        load = _Load(number, number % self._compact_every == 0, load_id)
-        if load.whole and number > 0:
+        load = _Load(len(loads), len(loads) % self._compact_every == 0, load_id)
+        if load.whole and loads:
             changes = self._applied(self.read(), changes).withColumn(_DELETED, F.lit(False))
         elif load.whole:
             changes = changes.where(~F.col(_DELETED))
@@ -107,6 +111,12 @@ class StoredTable:
             newest = newest.join(stored, self.key, "left").where(is_newer).drop("_stored")
         self.upsert(load_id, newest)
 
+    def superseded_folders(self) -> list[Location]:
+        """The folders that neither the current rows nor a repeat of the last load need, for the owner to clear away."""
+        earlier = self._loads()[:-1]
+        needed_from = max((load.number for load in earlier if load.whole), default=0)
+        return [self._folder / load.name for load in earlier[:needed_from]]
+
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
@@ -117,7 +127,13 @@ class StoredTable:
         return files
 
     def _loads(self) -> list[_Load]:
-        return [_Load.parse(name) for name in (self._folder / "_loads").names()]
+        """The committed loads in order. After the first call, only newer ones are fetched."""
+        markers = self._folder / "_loads"
+        loads = list(self._seen) or [_Load.parse(name) for name in markers.names()]
+        while following := markers.names(f"{len(loads):08d}.*"):
+            loads.append(_Load.parse(following[0]))
+        self._seen = loads
+        return loads
 
 
 def apply_loads(apply: Callable[[str, DataFrame], None], loads: Mapping[str, DataFrame]) -> None:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,15 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Location
     return new_folder(spark, label) if path is None else Location(spark, path)
 
 
+def tie_to_inputs(folder: Location, inputs: Any) -> None:
+    """Record what a job that runs only once was started on. Run again on other data, it would silently skip that."""
+    receipt = folder.read_receipt()
+    if receipt is None:
+        folder.write_receipt({"inputs": inputs})
+    elif receipt != {"inputs": inputs}:
+        raise ValueError(f"{folder.path} was started on other inputs; use a new folder")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[Location]:
     """A new folder for intermediate tables, removed on leaving. Nothing may read from it afterwards."""

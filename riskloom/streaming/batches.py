@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.sources.location import Location
+from riskloom.sources.workspace import tie_to_inputs
 
 
 def each_batch(
@@ -55,9 +56,10 @@ def backfill(
     batch and restarts from its checkpoint for the rest, as one on a schedule does. Calling this again
     goes on where it stopped, and never delivers a row twice.
     """
-    staged, inbox = folder / "staged", folder / "inbox"
+    staged, inbox, rows = folder / "staged", folder / "inbox", table.count()
+    tie_to_inputs(folder, {"columns": table.columns, "rows": rows})
     if staged.read_receipt() is None:
-        rows_per_file = max(1, math.ceil(table.count() / batches))
+        rows_per_file = max(1, math.ceil(rows / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path, mode="overwrite")
         staged.write_receipt({"files": [name for name in staged.names() if name.endswith(".parquet")]})
 

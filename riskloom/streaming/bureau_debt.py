@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.concurrency import run_concurrently
 from riskloom.features.bureau import ACTIVE
-from riskloom.features.credit_register import INITIAL_LOAD, CreditRegister
+from riskloom.features.credit_register import CreditRegister
 from riskloom.functions.numeric import finite
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT
-from riskloom.sources.stored_table import StoredTable
+from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import output_folder
 from riskloom.streaming.batches import backfill, each_batch

@@ -6,16 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.features.bureau import bureau_block
+from riskloom.features.bureau_history import BureauHistory
 from riskloom.features.card_history import CardHistory
 from riskloom.features.cards import card_block
 from riskloom.features.credit_register import CreditRegister
 from riskloom.models.settings import BoostingSettings
 from riskloom.operators.encoding import fit_vocabulary
+from riskloom.operators.ordering import split_by_range
 from riskloom.plans.deliveries import application_delivery_upsert
-from riskloom.plans.refresh import bureau_update_merge
+from riskloom.plans.refresh import bureau_update_merge, card_features_monthly_refresh
 from riskloom.plans.scoring import score_new_applicants
 from riskloom.sources.stored_table import StoredTable
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, read_tables
 from riskloom.sql_definitions import sql_definition
 from riskloom.streaming.bureau_debt import debt_per_applicant, stream_bureau_debt
 from riskloom.streaming.installments import stream_installment_features
@@ -139,3 +142,20 @@ def test_monthly_card_loads_add_up_to_the_whole_block_with_new_levels(spark, odd
     CardHistory(folder).add("b", statements)
     everything = statements.unionByName(extra)
     assert_same_table(CardHistory(folder).block(), card_block(everything, fit_vocabulary(everything)))
+
+
+@pytest.mark.parametrize("job", [card_features_monthly_refresh, stream_arrears_watchlist])
+def test_a_folder_that_was_started_on_other_data_is_refused(spark, tiny_dir, small_dir, folder, job):
+    job(spark, tiny_dir, folder.path)
+    with pytest.raises(ValueError, match="started on other inputs"):
+        job(spark, small_dir, folder.path)
+
+
+def test_the_bureau_block_after_several_loads_equals_a_rebuild(spark, small_dir, folder):
+    credits, balances, reports = read_tables(spark, small_dir, ["bureau", "bureau_balance", "bureau_updates"]).values()
+    BureauHistory(folder).start(credits, balances)
+    for load_id, load in reversed(split_by_range(reports, "update_id", 2).items()):
+        BureauHistory(folder).refresh(load_id, load)
+    merged = spark.createDataFrame(run_sql(small_dir, sql_definition("bureau_update_merge")))
+    rebuilt = bureau_block(merged, balances, fit_vocabulary(credits), fit_vocabulary(balances))
+    assert_same_table(BureauHistory(folder).block().drop("load_id"), rebuilt)

@@ -100,3 +100,15 @@ def test_misuse_is_refused(spark, folder):
         table.read()
     with pytest.raises(ValueError, match="load id"):
         table.upsert("../elsewhere", pairs(spark, a=1))
+    table.upsert("one", pairs(spark, a=1))
+    with pytest.raises(ValueError, match="differs from the stored table"):
+        table.upsert("two", pairs(spark, a=1).withColumn("value", F.lit("text")))
+
+
+def test_superseded_folders_are_never_read_again(spark, folder):
+    table = StoredTable(folder, ["key"], compact_every=2)
+    for number in range(5):
+        table.upsert(f"load-{number}", pairs(spark, a=number))
+    superseded = [location.path for location in table.superseded_folders()]
+    in_use = table.read().inputFiles() + table.read(before="load-4").inputFiles()
+    assert len(superseded) == 2 and not any(path in file for path in superseded for file in in_use)
