@@ -23,8 +23,15 @@ TOP_FEATURES = 40
 
 
 def cross_validate(training: TrainingSet, settings: BoostingSettings) -> list[Fit]:
-    """One model per fold, each a distributed fit, side by side."""
-    return map_concurrently(training.spark, lambda fold: fit_model(training, fold, settings), training.folds.numbers)
+    """One model per fold, each a distributed fit."""
+    return cross_validate_each(training, [settings])[0]
+
+
+def cross_validate_each(training: TrainingSet, candidates: Sequence[BoostingSettings]) -> list[list[Fit]]:
+    """:func:`cross_validate` for several settings on the same folds."""
+    pairs = [(fold, settings) for settings in candidates for fold in training.folds.numbers]
+    fits = map_concurrently(training.spark, lambda pair: fit_model(training, *pair), pairs, training.fits_at_once)
+    return [fits[start : start + training.folds.count] for start in range(0, len(fits), training.folds.count)]
 
 
 def held_out_scores(training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:

@@ -22,6 +22,8 @@ from riskloom.sources.workspace import scratch_folder
 
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 500_000
+_ROWS_IN_FLIGHT_PER_CORE = 150_000
+_MOST_FITS_AT_ONCE = 12
 
 
 def assign_folds(applicants: DataFrame, folds: FoldSettings) -> DataFrame:
@@ -52,6 +54,12 @@ class TrainingSet:
     def columns(self) -> list[str]:
         return [feature.column for feature in self.features]
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits to run side by side. Small ones leave cores idle, but large ones each cache their rows."""
+        room = self.spark.sparkContext.defaultParallelism * _ROWS_IN_FLIGHT_PER_CORE
+        return min(_MOST_FITS_AT_ONCE, max(2, math.ceil(room / sum(rows for rows, _ in self.sizes.values()))))
+
     def held_out(self, fold: int) -> DataFrame:
         """The rows of one fold."""
         return self.rows.where(F.col(FOLD) == fold)

@@ -74,7 +74,7 @@ class StoredTable:
         return self._applied(rows, changes.drop("_load"))
 
     def upsert(self, load_id: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Add the rows, or put them in place of stored rows with their key. Does nothing for a known ``load_id``.
+        """Add rows with distinct keys, in place of any stored rows with those keys. A known ``load_id`` is skipped.
 
         ``replacing`` lists the distinct keys that the load speaks for. Those without a new row are deleted.
         """

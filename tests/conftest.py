@@ -8,24 +8,15 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from riskloom.session import build_session
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import INPUT_TABLES
 from tests.odd_tables import write_odd_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

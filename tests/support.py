@@ -1,4 +1,4 @@
-"""Comparing results, and brute-force versions of what the library computes at scale."""
+"""The test session, comparing results, and brute-force versions of what the library computes at scale."""
 
 from __future__ import annotations
 
@@ -12,9 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.frames import small_table
+from riskloom.session import build_session
 from riskloom.sources.schemas import COLUMN_TYPES
 
 
+def local_session() -> SparkSession:
+    """A session for small data, on which the JVM's optimising compiler would cost more than it saves."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[*]", settings)
+
+
 def table_of(spark: SparkSession, name: str, columns: str, *rows: Sequence) -> DataFrame:
     """An input table with values in the space-separated columns, and null in all its others."""
     types = COLUMN_TYPES[name]

@@ -78,6 +78,11 @@ def test_settings_translate_to_depth_and_leaf_size():
         BoostingSettings(max_rounds=0)
 
 
+def test_large_training_sets_are_fitted_two_at_a_time(training):
+    assert training.fits_at_once > 5
+    assert replace(training, sizes={1: (10**10, 1), 2: (10**10, 1)}).fits_at_once == 2
+
+
 def test_tree_input_is_finite_and_keeps_the_order(spark):
     rows = small_table(spark, [(None, nan, -inf, -1e30, 1e30, inf)], ", ".join(f"{name} double" for name in "abcdef"))
     values = rows.select(tree_input(rows.columns)).first()[0]
