@@ -9,10 +9,11 @@ from riskloom.functions.columns import require_columns
 from riskloom.operators.frames import union_all, without_nan
 from riskloom.operators.ordering import split_by_range
 from riskloom.sources.csv_lines import first_records, infer_file_schemas, store_by_verdict
-from riskloom.sources.schemas import APPLICANT, DELIVERED_FIELDS
+from riskloom.sources.location import Location
+from riskloom.sources.schemas import APPLICANT, COLUMN_TYPES, DELIVERED_FIELDS
 from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable, apply_loads
-from riskloom.sources.tables import read_table, read_tables
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table, read_tables, table_versions
+from riskloom.sources.workspace import output_folder, tie_to_inputs
 
 _LINES = "application_lines"
 
@@ -20,6 +21,32 @@ _LINES = "application_lines"
 _VERSION = ("sent_at", "line_id")
 
 
+class ApplicantRegister:
+    """The applicants to score as a stored table, which delivered lines add to and correct."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+        self._table = StoredTable(folder / "applicants", [APPLICANT])
+
+    def start(self, applicants: DataFrame) -> None:
+        """Store the deliverable columns of the applicants known before any delivery, unless that has been done."""
+        require_columns(applicants, DELIVERED_FIELDS, "application_test")
+        undelivered = [F.lit(None).cast(COLUMN_TYPES[_LINES][name]).alias(name) for name in _VERSION]
+        self._table.upsert(INITIAL_LOAD, without_nan(applicants).select(*DELIVERED_FIELDS, *undelivered))
+
+    def merge(self, load_id: str, lines: DataFrame) -> None:
+        """Apply a load's good lines, each replacing a whole row, and quarantine the others."""
+        if self._table.has_load(load_id):
+            return
+        part = f"load={load_id}"
+        accepted, _ = store_by_verdict(lines, self._folder / "accepted" / part, self._folder / "quarantine" / part)
+        self._table.merge_newest(load_id, accepted.select(*DELIVERED_FIELDS, *_VERSION), _VERSION)
+
+    def applicants(self) -> DataFrame:
+        """The current applicants, each with the ``sent_at`` and ``line_id`` of the winning line, if any."""
+        return self._table.read()
+
+
 def csv_typed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the good lines as typed applications and quarantine the others. Return every line's verdict and values."""
     output = output_folder(spark, output_dir, "csv_typed_scan")
@@ -43,25 +70,19 @@ def application_delivery_upsert(
     """Load the delivered lines into a stored copy of the applicants to score, in loads by arrival.
 
     Returns the stored applicants, each with the winning line and as 'kept', 'updated' or 'inserted'.
+    Further deliveries go into the same table through :meth:`ApplicantRegister.merge`.
     """
-    known, lines = read_tables(spark, data_dir, ["application_test", _LINES]).values()
-    require_columns(known, DELIVERED_FIELDS, "application_test")
+    names = ["application_test", _LINES]
+    known, lines = read_tables(spark, data_dir, names).values()
     output = output_folder(spark, output_dir, "delivery_upsert")
-    applicants = StoredTable(output / "applicants", [APPLICANT])
-
-    def load(load_id: str, delivered: DataFrame) -> None:
-        if not applicants.has_load(load_id):
-            part = f"load={load_id}"
-            accepted, _ = store_by_verdict(delivered, output / "accepted" / part, output / "quarantine" / part)
-            applicants.merge_newest(load_id, accepted.select(*DELIVERED_FIELDS, *_VERSION), _VERSION)
-
-    undelivered = [F.lit(None).cast(lines.schema[name].dataType).alias(name) for name in _VERSION]
-    applicants.upsert(INITIAL_LOAD, without_nan(known).select(*DELIVERED_FIELDS, *undelivered))
-    apply_loads(load, split_by_range(lines, "line_id", loads))
+    tie_to_inputs(output, table_versions(spark, data_dir, names))
+    register = ApplicantRegister(output)
+    register.start(known)
+    apply_loads(register.merge, split_by_range(lines, "line_id", loads))
 
     outcome = F.when(F.col("line_id").isNull(), "kept").when(F.col("was_known"), "updated").otherwise("inserted")
     return (
-        applicants.read()
+        register.applicants()
         .join(known.select(APPLICANT, F.lit(True).alias("was_known")), APPLICANT, "left")
         .select(*DELIVERED_FIELDS, outcome.alias("outcome"), "line_id")
     )

@@ -144,7 +144,7 @@ def test_monthly_card_loads_add_up_to_the_whole_block_with_new_levels(spark, odd
     assert_same_table(CardHistory(folder).block(), card_block(everything, fit_vocabulary(everything)))
 
 
-@pytest.mark.parametrize("job", [card_features_monthly_refresh, stream_arrears_watchlist])
+@pytest.mark.parametrize("job", [application_delivery_upsert, card_features_monthly_refresh, stream_arrears_watchlist])
 def test_a_folder_that_was_started_on_other_data_is_refused(spark, tiny_dir, small_dir, folder, job):
     job(spark, tiny_dir, folder.path)
     with pytest.raises(ValueError, match="started on other inputs"):
