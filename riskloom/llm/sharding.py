@@ -1,0 +1,221 @@
+"""Sums and lookups by key, for keys that are too many to shuffle as a Spark row each.
+
+A corpus has about as many distinct trigrams as tokens. As rows they would shuffle at ten times the size of the
+text. Here a row ``(part, arrays)`` holds a million of them as compressed columns, and Spark shuffles slices of
+those. A key is one or more columns of non-negative integers below 2**38.
+
+A part sends each of its distinct keys once, to the shard chosen by a hash of the whole key. So shards fill
+evenly however frequent a word, a phrase or a document is.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.llm.batches import Batches, mixed, owners_of, run_starts
+
+Arrays = Sequence[np.ndarray]
+
+PART_COLUMNS = "part bigint, arrays array<binary>"
+_SLICE_COLUMNS = "part bigint, sender bigint, arrays array<binary>"
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """One row per non-empty shard. Its arrays are ``width`` key columns, sorted, and then the value columns."""
+
+    rows: DataFrame
+    shards: int
+    width: int
+
+
+def map_parts(parts: DataFrame, change: Callable[[int, Arrays], Arrays]) -> DataFrame:
+    """Replace the arrays of every part, given its number and its arrays."""
+
+    def apply(batches: Batches) -> Batches:
+        for part, arrays in read_parts(batches):
+            yield part_rows([change(part, arrays)], part=[part])
+
+    return parts.select("part", "arrays").mapInArrow(apply, PART_COLUMNS)
+
+
+def sum_by_key(
+    parts: DataFrame, entries: Callable[[Arrays], tuple[Arrays, Arrays]], width: int, shards: int
+) -> DataFrame:
+    """The rows of a :class:`ShardedTable` with the sums of the keys and values that ``entries`` finds in each part."""
+
+    def send(batches: Batches) -> Batches:
+        for part, arrays in read_parts(batches):
+            yield _slices(part, _summed(*entries(arrays)), width, shards)
+
+    def gather(slices: pa.Table) -> pa.Table:
+        columns = _concatenated(slices)
+        sums = _summed(columns[:width], columns[width:])
+        return pa.Table.from_batches([part_rows([sums], part=[slices["part"][0].as_py()])])
+
+    slices = parts.select("part", "arrays").mapInArrow(send, _SLICE_COLUMNS)
+    return slices.groupBy("part").applyInArrow(gather, PART_COLUMNS)
+
+
+def look_up(
+    parts: DataFrame,
+    table: ShardedTable,
+    value: int,
+    keys_of: Callable[[Arrays], Arrays],
+    merge: Callable[[Arrays, np.ndarray], Arrays],
+) -> DataFrame:
+    """Replace each stored part by ``merge(arrays, found)``, where ``found`` has a value for each of its keys.
+
+    ``value`` numbers the table's value column, and a key that the table lacks finds 0. If there are many more
+    parts than shards, each shard is served by several tasks, so that none gets more than a few parts' worth.
+    """
+    width, shards, copies = table.width, table.shards, max(1, math.ceil(parts.count() / (4 * table.shards)))
+    parts = parts.select("part", "arrays")
+
+    def ask(batches: Batches) -> Batches:
+        for part, arrays in read_parts(batches):
+            yield _slices(part, _summed(keys_of(arrays), []), width, shards)
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        empty = [np.zeros(0, dtype=np.int64)] * (width + 1)
+        *keys, values = unpack(held["arrays"][0]) if len(held) and len(asked) else empty
+        find, values = _finder(keys), np.append(values, 0)
+        found = ([values[find(unpack(wanted))]] for wanted in asked["arrays"])
+        return pa.Table.from_batches([part_rows(found, part=asked["sender"], sender=asked["part"])])
+
+    def receive(own: pa.Table, answers: pa.Table) -> pa.Table:
+        arrays = unpack(own["arrays"][0])
+        keys = keys_of(arrays)
+        order, starts, distinct = _grouped(keys)
+        (received,) = _concatenated(answers) or [np.zeros(0, dtype=np.int64)]
+        by_key, found = np.empty_like(received), np.empty(len(order), received.dtype)
+        by_key[_sort_order([_shard_of(distinct, shards)])] = received
+        found[order] = by_key[owners_of(np.append(starts, len(order)))]
+        return pa.Table.from_batches([part_rows([merge(arrays, found)], part=own["part"])])
+
+    requests = parts.mapInArrow(ask, _SLICE_COLUMNS).withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
+    served = table.rows.select(
+        "part",
+        F.array(*[F.col("arrays")[at] for at in [*range(width), width + value]]).alias("arrays"),
+        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+    )
+    answers = requests.groupBy("part", "copy").cogroup(served.groupBy("part", "copy"))
+    answers = answers.applyInArrow(answer, _SLICE_COLUMNS)
+    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(receive, PART_COLUMNS)
+
+
+def read_parts(batches: Batches) -> Iterator[tuple[int, Arrays]]:
+    """The number and the arrays of every part, one part at a time."""
+    for batch in batches:
+        for part, arrays in zip(batch["part"].to_pylist(), batch["arrays"]):
+            yield part, unpack(arrays)
+
+
+def part_rows(contents: Iterable[Arrays], **numbers: Iterable[int]) -> pa.RecordBatch:
+    """Rows of the named number columns and the compressed ``arrays``."""
+    codec = pa.Codec("zstd", 1)
+    packed = pa.array([[_compressed(array, codec) for array in arrays] for arrays in contents], pa.list_(pa.binary()))
+    return pa.record_batch({name: np.asarray(column, np.int64) for name, column in numbers.items()} | {"arrays": packed})
+
+
+def unpack(arrays: pa.ListScalar) -> list[np.ndarray]:
+    """The arrays of one row, as int64 or float64."""
+    codec = pa.Codec("zstd")
+    return [_decompressed(array.as_buffer(), codec) for array in arrays.values]
+
+
+def _compressed(array: np.ndarray, codec: pa.Codec) -> bytes:
+    """Doubles as they are. Integers, as steps if they rise, byte plane by byte plane, since high bytes are mostly 0."""
+    if array.dtype.kind == "f":
+        planes, rising, content = 0, False, array.astype("<f8").tobytes()
+    else:
+        rising = bool((array[1:] >= array[:-1]).all())
+        numbers = np.ascontiguousarray(np.diff(array, prepend=0) if rising else array, "<i8")
+        planes = max(1, math.ceil(int(numbers.max(initial=0)).bit_length() / 8))
+        content = numbers.view(np.uint8).reshape(-1, 8).T[:planes].tobytes()
+    return np.array([len(array), planes, rising], "<u4").tobytes() + codec.compress(content, asbytes=True)
+
+
+def _decompressed(packed: pa.Buffer, codec: pa.Codec) -> np.ndarray:
+    length, planes, rising = np.frombuffer(packed, "<u4", 3).tolist()
+    content = codec.decompress(packed.slice(12), length * (planes or 8))
+    if not planes:
+        return np.frombuffer(content, "<f8")
+    numbers = np.zeros(length, "<i8")
+    for at, plane in enumerate(np.frombuffer(content, np.uint8).reshape(planes, length)):
+        numbers.view(np.uint8)[at::8] = plane
+    return np.cumsum(numbers) if rising else numbers
+
+
+def _sort_order(keys: Arrays) -> np.ndarray:
+    """A stable lexicographic order. Sorting values with the row number in their low bits beats ``argsort`` by far."""
+    rows, bits, order = np.arange(len(keys[0])), len(keys[0]).bit_length(), None
+    for column in reversed(keys):
+        if int(column.max(initial=0)).bit_length() + bits > 63:
+            raise OverflowError("a part holds too many keys of this size; use smaller parts")
+        step = (column if order is None else column[order]) << bits
+        step |= rows
+        step.sort()
+        step &= (1 << bits) - 1
+        order = step if order is None else order[step]
+    return order
+
+
+def _grouped(keys: Arrays) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The order that sorts the keys, where each distinct key starts in it, and the distinct keys."""
+    order = _sort_order(keys)
+    ordered = [column[order] for column in keys]
+    starts = run_starts(*ordered)
+    return order, starts, [column[starts] for column in ordered]
+
+
+def _summed(keys: Arrays, values: Arrays) -> list[np.ndarray]:
+    order, starts, distinct = _grouped(keys)
+    return distinct + [np.add.reduceat(column[order], starts) for column in values]
+
+
+def _shard_of(keys: Arrays, shards: int) -> np.ndarray:
+    combined = reduce(lambda so_far, column: so_far * 1_000_003 + column, keys)
+    return ((mixed(combined) >> np.uint64(32)).view(np.int64) * shards) >> 32
+
+
+def _slices(sender: int, columns: Arrays, width: int, shards: int) -> pa.RecordBatch:
+    shard = _shard_of(columns[:width], shards)
+    order, starts, (receivers,) = _grouped([shard])
+    slices = ([column[order[start:stop]] for column in columns] for start, stop in pairwise([*starts, len(order)]))
+    return part_rows(slices, part=receivers, sender=np.full(len(receivers), sender))
+
+
+def _concatenated(slices: pa.Table) -> list[np.ndarray]:
+    """The slices' arrays end to end, by sender, so that sums of doubles come out the same in every attempt."""
+    in_order = [slices["arrays"][at] for at in np.argsort(slices["sender"].to_numpy()).tolist()]
+    return [np.concatenate(column) for column in zip(*map(unpack, in_order))]
+
+
+def _finder(keys: Arrays) -> Callable[[Arrays], np.ndarray]:
+    """A function from wanted keys to their rows among sorted, distinct ``keys``, or -1. It narrows column by column."""
+    size, first, levels = len(keys[0]), 0, []
+    bits = 63 - size.bit_length()
+    for column in keys:
+        levels.append(first << bits | column)
+        starts = run_starts(levels[-1])
+        first = np.repeat(starts, np.diff(starts, append=size))
+
+    def find(wanted: Arrays) -> np.ndarray:
+        row, present = 0, np.full(len(wanted[0]), size > 0)
+        for level, column in zip(levels if size else [], wanted):
+            sought = row << bits | column
+            row = np.minimum(np.searchsorted(level, sought), size - 1)
+            present &= level[row] == sought
+        return np.where(present, row, -1)
+
+    return find
