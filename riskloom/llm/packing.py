@@ -4,60 +4,34 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, binary_runs, id_and_text, offsets_of, owners_of, text_chunks
+from riskloom.llm.storage import stored
 from riskloom.llm.tokenization import TextEncoder
 from riskloom.operators.ordering import with_positions
-from riskloom.sources.workspace import output_folder
 
-Window = tuple[int, list[int]]
-
-
-@dataclass(frozen=True)
-class Packing:
-    """Documents cut into ``pieces``, and the ``places`` of those in windows of ``capacity`` tokens.
-
-    ``pieces`` has ``piece_id, doc_id, start, length, doc_tokens`` and ``ids`` (little-endian uint32).
-    ``places`` has ``piece_id, sequence_id, offset``. Sequence ids are unique but not consecutive.
-    """
-
-    pieces: DataFrame
-    places: DataFrame
-    capacity: int
-
-    def layout(self, *of_piece: Column | str) -> DataFrame:
-        """One row per piece with its place, and any further expressions over ``pieces``."""
-        described = self.pieces.select("piece_id", "doc_id", "start", "length", *of_piece, "doc_tokens")
-        return described.join(self.places, "piece_id").drop("piece_id")
-
-    def sequences(self, pad_id: int = 0) -> DataFrame:
-        """One row per window: its ``ids`` padded to capacity, ``n_tokens``, and the ``offsets`` of its ``doc_ids``."""
-        pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-        windows = self.layout("ids").groupBy("sequence_id").agg(pieces, F.sum("length").alias("n_tokens"))
-        ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-        return windows.select(
-            "sequence_id",
-            F.rpad(ids, 4 * self.capacity, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
-            "n_tokens",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+# A piece is (length, item, tokens of the item before it), and a window is (load, pieces).
+Piece = tuple[int, int, int]
+Window = tuple[int, list[Piece]]
 
 
 def pack_documents(
-    docs: DataFrame, encoder: TextEncoder, capacity: int = 2048, group_size: int = 4096, path: str | None = None
-) -> Packing:
-    """Tokenize all documents and place every token in exactly one window. Both tables are stored under ``path``.
+    docs: DataFrame, encoder: TextEncoder, capacity: int = 2048, group_size: int = 1024, trim: bool = True
+) -> DataFrame:
+    """Tokenize all documents and place every token in exactly one window of at most ``capacity`` tokens.
+
+    Returns one row per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids`` (little-endian uint32),
+    ``doc_tokens``, ``sequence_id`` (unique, not consecutive) and ``offset`` in that window, gapless from 0.
 
-    A document gives as many full windows as it can fill, and one shorter piece. The short pieces are dealt by
-    hash into groups of ``group_size``, so a task's work is bounded whatever the sources or copies, and each
-    group is balanced by :func:`fit_windows`. Only lengths are shuffled for this, not tokens.
+    A document gives as many full windows as it can fill, and one shorter item. Items are dealt by hash into groups
+    of ``group_size``, so a task's work is bounded whatever the sources or copies. :func:`fit_windows` balances
+    each group from the lengths alone. Without ``trim``, a document that fits a window is never cut.
 
     Every input row is packed, also a repeated one or one with a null ``doc_id``. Null and empty texts are
     one end token. Equal lengths are ordered by content, so the result does not depend on partitioning.
@@ -65,64 +39,101 @@ def pack_documents(
     """
     if min(capacity, group_size) < 1:
         raise ValueError("capacity and group_size must be at least 1")
-    folder = output_folder(docs.sparkSession, path, "packing")
-    pieces = _cut(id_and_text(docs), encoder, capacity).withColumn("piece_id", F.monotonically_increasing_id())
-    pieces = (folder / "pieces").write_table(pieces.withColumn("lot", F.xxhash64("doc_id", "start", "ids")))
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by("position")
-        lengths = group["length"].to_numpy()
-        windows = fit_windows(lengths.tolist(), capacity)
-        order, bounds = np.concatenate(windows), offsets_of([len(window) for window in windows])
-        window, before = owners_of(bounds), offsets_of(lengths[order])
-        return pa.table(
-            {
-                "piece_id": group["piece_id"].take(order),
-                "sequence_id": group["position"][0].as_py() + window,
-                "offset": before[:-1] - before[bounds[window]],
-            }
-        )
-
-    sizes = pieces.select("piece_id", "length", "lot", (F.col("length") == capacity).alias("is_full"))
-    dealt = with_positions(sizes, ["is_full", "lot", "piece_id"])
+        first, item_ids = group["position"][0].as_py(), group["item_id"].to_pylist()
+        places = [
+            (item_ids[item], skip, length, first + number, offset)
+            for number, pieces in enumerate(fit_windows(group["size"].to_pylist(), capacity, trim))
+            for (length, item, skip), offset in zip(pieces, accumulate((piece[0] for piece in pieces), initial=0))
+        ]
+        return pa.table(list(np.array(places).T), names=["item_id", "skip", "length", "sequence_id", "offset"])
+
+    keys = {"item_id": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "start", "ids")}
+    items = stored(_cut(id_and_text(docs), encoder, capacity).withColumns(keys), "token-runs")
+    sizes = items.select("item_id", "size", "lot", (F.col("size") == capacity).alias("is_full"))
+    dealt = with_positions(sizes, ["is_full", "lot", "item_id"])
     groups = dealt.withColumn("group", F.expr(f"position div {group_size}")).groupBy("group")
-    places = groups.applyInArrow(place, "piece_id bigint, sequence_id bigint, offset bigint")
-    return Packing(pieces.drop("lot"), (folder / "places").write_table(places), capacity)
-
-
-def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The items of each window. The count starts at its lower bound and rises while a window is over capacity."""
-    count = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    places = groups.applyInArrow(place, "item_id bigint, skip bigint, length bigint, sequence_id bigint, offset bigint")
+    return items.join(places, "item_id").selectExpr(
+        "doc_id",
+        "start + skip AS start",
+        "length",
+        "substring(ids, 4 * skip + 1, 4 * length) AS ids",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """One row per window: its ``ids`` padded to capacity, ``n_tokens``, and the ``offsets`` of its ``doc_ids``."""
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    windows = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    return windows.select(
+        "sequence_id",
+        F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
+def fit_windows(lengths: Sequence[int], capacity: int, trim: bool = True) -> list[list[Piece]]:
+    """The pieces of each window. Their count starts at its lower bound and rises while a window is over capacity.
+
+    With ``trim``, what sticks out of a window is first cut off, once, and differenced back into the lighter
+    windows. That trades at most one cut per window for most of the padding.
+    """
+    count = -(-sum(lengths) // capacity)
     while True:
-        windows = balance(lengths, count)
+        windows = balance([[(length, [(length, item, 0)])] for item, length in enumerate(lengths)], count)
+        if trim:
+            windows = balance(_trimmed(windows, capacity), count)
         excess = sum(max(0, load - capacity) for load, _ in windows)
         if not excess:
-            return [items for _, items in windows]
+            return [pieces for _, pieces in windows]
         count += -(-excess // capacity)
 
 
-def balance(lengths: Sequence[int], count: int) -> list[Window]:
-    """Share items among at most ``count`` windows of near-equal load, by the largest differencing method.
+def balance(partitions: Sequence[Sequence[Window]], count: int) -> list[Window]:
+    """Merge partial partitions into at most ``count`` windows of near-equal load, by largest differencing.
 
-    Every item starts as a partition of its own. The two most uneven partitions are merged, the lightest windows
-    of one taking the heaviest of the other, until one is left. A partition is a heap of its non-empty windows.
+    The two most uneven partitions are merged, the lightest windows of one taking the heaviest of the other,
+    until one is left. A partition is a heap of just its non-empty windows.
     """
-    partitions = [(-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)]
-    heapq.heapify(partitions)
-    while len(partitions) > 1:
-        (_, name, heaviest, large), (_, _, other, small) = heapq.heappop(partitions), heapq.heappop(partitions)
+
+    def entry(name: int, heaviest: int, windows: list[Window]) -> tuple[int, int, int, list[Window]]:
+        lightest = windows[0][0] if len(windows) == count else 0
+        return lightest - heaviest, name, heaviest, windows
+
+    waiting = sorted(entry(name, max(part)[0], sorted(part)) for name, part in enumerate(partitions) if part)
+    while len(waiting) > 1:
+        (_, name, heaviest, large), (_, _, other, small) = heapq.heappop(waiting), heapq.heappop(waiting)
         if len(large) < len(small):
             large, small = small, large
         small.sort(reverse=True)
         for at in range(count - len(large), len(small)):
-            load, items = heapq.heappop(large)
-            small[at] = (load + small[at][0], items + small[at][1])
+            load, pieces = heapq.heappop(large)
+            small[at] = (load + small[at][0], pieces + small[at][1])
         for window in small:
             heapq.heappush(large, window)
-        heaviest = max(heaviest, other, max(small)[0])
-        lightest = large[0][0] if len(large) == count else 0
-        heapq.heappush(partitions, (lightest - heaviest, name, heaviest, large))
-    return partitions[0][3] if partitions else []
+        heapq.heappush(waiting, entry(name, max(heaviest, other, max(small)[0]), large))
+    return waiting[0][3] if waiting else []
+
+
+def _trimmed(windows: Sequence[Window], capacity: int) -> list[list[Window]]:
+    """The windows less the end of the longest piece of each overfull one, and those ends as partitions of their own."""
+    kept, ends = [], []
+    for load, pieces in windows:
+        (length, item, skip), *others = sorted(pieces, reverse=True)
+        over = max(0, min(load - capacity, length - 1))
+        kept.append((load - over, [(length - over, item, skip), *others]))
+        if over:
+            ends.append([(over, [(over, item, skip + length - over)])])
+    return [kept, *ends]
 
 
 def _cut(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
@@ -130,18 +141,18 @@ def _cut(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
         for chunk in text_chunks(batches):
             ids, offsets = encoder.encode(chunk["text"])
             doc_tokens = np.diff(offsets)
-            first_pieces = offsets_of(-(-doc_tokens // capacity))
-            doc = owners_of(first_pieces)
-            start = (np.arange(len(doc)) - first_pieces[doc]) * capacity
+            first_items = offsets_of(-(-doc_tokens // capacity))
+            doc = owners_of(first_items)
+            start = (np.arange(len(doc)) - first_items[doc]) * capacity
             cuts = np.append(offsets[doc] + start, len(ids))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(doc),
                     "start": start,
-                    "length": np.diff(cuts),
+                    "size": np.diff(cuts),
                     "doc_tokens": doc_tokens[doc],
                     "ids": binary_runs(ids, cuts),
                 }
             )
 
-    return docs.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    return docs.mapInArrow(cut, "doc_id bigint, start bigint, size bigint, doc_tokens bigint, ids binary")

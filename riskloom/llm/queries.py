@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.decontamination import BenchmarkWindows, contamination
+from riskloom.llm.embedding_dedup import embedding_duplicates
+from riskloom.llm.jaccard import JaccardSettings, jaccard_components
 from riskloom.llm.katz import fit_katz
+from riskloom.llm.language_id import fit_languages
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.pii.candidates import KINDS
+from riskloom.llm.pii.detector import fit_detector
+from riskloom.llm.pii.examples import planted_examples
 from riskloom.llm.token_store import write_token_store
 from riskloom.llm.tokenization import TextEncoder
+from riskloom.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity
 from riskloom.operators.frames import on_all_cores
 from riskloom.sources.tables import read_table
 
@@ -26,21 +34,75 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label with a cosine of at least 0.93."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows of 2,048 tokens, with a checksum of its ids."""
-    return piece_report(_documents(spark, data_dir))
+    pieces = pack_documents(_documents(spark, data_dir), TextEncoder.load(spark))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learned from the labels of three quarters of the documents."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(4, 2))
+    return fit_toxicity(_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether that is enough to reject it."""
+    scores = toxicity_model(spark, data_dir).score(_documents(spark, data_dir))
+    predicted = (F.col("score") >= REJECT_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(4, 2), "score", predicted)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by character models of two thirds of the corpus."""
+    docs, is_held_out = _documents(spark, data_dir), held_out(3, 1)
+    predictions = fit_languages(docs.where(~is_held_out)).predict(docs)
+    return predictions.select("doc_id", is_held_out, "lang_pred", "score", "cross_entropy", "rejected")
 
 
-def piece_report(docs: DataFrame) -> DataFrame:
-    """:func:`packed_pieces` for any documents."""
-    return pack_documents(docs, TextEncoder.load(docs.sparkSession)).layout(F.crc32("ids").alias("ids_crc32"))
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and a digest of the items hit."""
+    windows = BenchmarkWindows.of(read_table(spark, data_dir, "benchmark"))
+    return contamination(read_table(spark, data_dir, "documents"), windows).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in a standard format."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs, standard = read_table(spark, data_dir, "documents"), F.filter("spans", lambda span: span.certain)
+    found = fit_detector(planted_examples(docs)).find(docs)
+    digest = F.sha2(listed(standard), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and report each one's place and checksum as read back."""
-    store = write_token_store(_documents(spark, data_dir), TextEncoder.load(spark))
+    store = write_token_store(read_table(spark, data_dir, "documents"), TextEncoder.load(spark))
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those that share nine tenths of their three-word shingles."""
+    return jaccard_components(_documents(spark, data_dir), JaccardSettings(shingle_words=3, threshold=0.9))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")

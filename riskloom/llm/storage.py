@@ -52,4 +52,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """A result that outlives the scratch tables it comes from."""
-    return new_folder(df.sparkSession, label).write_table(df)
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder.path, compression="zstd")
+    return folder.read_table(df.schema)
