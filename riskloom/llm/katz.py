@@ -9,14 +9,14 @@ For a context ``h`` and its shorter form ``h'``::
 every distribution sums to 1. The mass that unigrams free belongs to the unknown word. No n-gram is pruned.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Words are told apart
-by a 64-bit hash. A block of text is the arrays ``lengths, tokens`` and, while it is scored, ``state, scores``.
+by a 64-bit hash. A block of text is the arrays ``lengths, tokens`` and, while it is scored, ``pending, scores``.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, owners_of, text_chunks
+from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, owners_of, run_starts, text_chunks
 from riskloom.llm.sharding import (
     Arrays,
+    KeyIndex,
+    Reader,
     ShardedTable,
     look_up,
     map_parts,
@@ -39,30 +41,34 @@ from riskloom.sources.location import Location
 from riskloom.sources.workspace import output_folder
 
 BLOCK_BYTES = 8 << 20
-SHARD_TOKENS = 1_500_000
+SHARD_TOKENS = 2_000_000
 
 _UNKNOWN, _START, _FIRST_WORD = range(3)
-_SCORED, _PENDING, _MATCHED = range(3)
-_COUNT, _WORD_ID = range(2)
-_TOTAL, _WEIGHT = range(2)
+_SAMPLES_PER_SHARD = 64
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class KatzModel:
-    """A fitted model: partitioned tables in ``folder``, and the few numbers that go with them.
+    """A fitted model: partitioned tables in ``folder``, and the few numbers per shard that go with them.
 
-    The tables are ``words`` (hash to count and id), ``counts-<n>`` (n-gram to count) and ``contexts-<n>`` (context
-    of an n-gram to total and backoff weight). ``discounts[n - 1][c]`` is the share of a count ``c`` that is kept.
+    ``words`` maps a word's hash to its count and id, and ``ngrams-1`` an id to its count. A shard of ``ngrams-<n>``
+    holds n-grams and their counts, then the total and the backoff weight of each of their contexts.
+
+    Attributes:
+        bounds: The longest n-grams at which the shards start, as columns. Shorter ones are cut at their prefixes.
+        discounts: ``discounts[n - 1][c]`` is the share of a count ``c`` that is kept.
+        split_contexts: Per order from 2, total and weight of the context at each bound. It can span several shards,
+            which is how a frequent context is spread, and those hold only their own parts of its sums.
     """
 
     folder: Location
-    order: int
-    shards: int
     train_tokens: int
     vocabulary_size: int
     unknown_count: float
     unigram_total: int
-    discounts: list[list[float]] = field(repr=False)
+    bounds: list[list[int]]
+    discounts: list[list[float]]
+    split_contexts: list[list]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
@@ -81,48 +87,61 @@ class KatzModel:
         with scratch_tables(docs.sparkSession) as scratch:
             blocks = scratch.keep(_split(docs, block_bytes))
             rows = scratch.keep(blocks.select("part", F.posexplode("doc_ids").alias("row", "doc_id")))
-            blocks = scratch.replace(blocks, _with_word_ids(blocks, self._table("words", 2), _begin_scoring))
-            for order in range(self.order, 1, -1):
+            blocks = _with_word_ids(scratch, blocks, self.folder, len(self.bounds[0]) + 1, _begin_scoring)
+            for order in range(len(self.bounds), 1, -1):
                 blocks = self._score_level(scratch, blocks, order)
-            scores = self._score_unigrams(blocks)
+            scores = self._score_unigrams(scratch, blocks)
             return stored(rows.join(scores, ["part", "row"]).drop("part", "row"), "katz-scores")
 
+    def table(self, order: int) -> ShardedTable:
+        """For a unigram its count. For a longer n-gram its count, its context's total and, if unseen, its weight."""
+        rows, bounds = (self.folder / f"ngrams-{order}").read_table(), np.array(self.bounds[:order], np.int64)
+        if order == 1:
+            return ShardedTable.of_last_column(rows, bounds)
+        split_contexts = np.array(self.split_contexts[order - 2])
+
+        def open_shard(shard: int, arrays: Arrays) -> Reader:
+            index = KeyIndex(arrays[:order])
+            counts, totals, weights = (np.append(column, 0) for column in arrays[order : order + 3])
+            context_of = np.full(len(counts), -1)
+            context_of[run_starts(*arrays[: order - 1])] = np.arange(len(totals) - 1)
+
+            def read(wanted: Arrays) -> Arrays:
+                *_, context_row, row = index.rows(wanted)
+                total, weight = totals[context_of[context_row]], weights[context_of[context_row]].astype(float)
+                for bound in range(max(0, shard - 1), min(shard + 1, len(split_contexts))):
+                    same = np.logical_and.reduce([ids == word for ids, word in zip(wanted, bounds[:-1, bound])])
+                    total[same], weight[same] = split_contexts[bound]
+                return counts[row], total, np.where(counts[row] == 0, weight, 0)
+
+            return read
+
+        return ShardedTable(rows, bounds, open_shard, 3)
+
     def _score_level(self, scratch: Scratch, blocks: DataFrame, order: int) -> DataFrame:
         """One step of the recursion: a pending token gets its probability, or else its weight and stays pending."""
-        counts, contexts = self._table(f"counts-{order}", order), self._table(f"contexts-{order}", order - 1)
         discounts = self.discounts[order - 1]
 
-        def step(table: ShardedTable, value: int, state: int, factor: Callable, following: Callable) -> DataFrame:
-            def keys_of(block: Arrays) -> Arrays:
-                chosen = np.flatnonzero(block[2] == state)
-                return [column[chosen] for column in _ngrams(block, order)[:width]]
-
-            def merge(block: Arrays, found: np.ndarray) -> Arrays:
-                lengths, tokens, states, scores = block
-                chosen = np.flatnonzero(states == state)
-                logs = np.log10(factor(np.where(found > 0, found, 1))) * (found > 0)
-                states[chosen] = following(found)
-                gained = np.bincount(owners_of(offsets_of(lengths))[chosen], logs, len(lengths))
-                return lengths, tokens, states, scores + gained
+        def keys_of(block: Arrays) -> Arrays:
+            return [column[block[2] == 1] for column in _ngrams(block, order)]
 
-            width = table.width
-            return scratch.replace(blocks, look_up(blocks, table, value, keys_of, merge))
+        def merge(block: Arrays, count: np.ndarray, total: np.ndarray, weight: np.ndarray) -> Arrays:
+            lengths, tokens, pending, scores = block
+            asked, logs = pending == 1, np.zeros(len(tokens))
+            logs[asked] = np.log10(np.where(total > 0, _kept(count, discounts) / np.maximum(total, 1) + weight, 1))
+            pending[asked] = count == 0
+            return lengths, tokens, pending, scores + np.add.reduceat(logs, offsets_of(lengths)[:-1])
 
-        def after_count(count: np.ndarray) -> np.ndarray:
-            return np.where(count > 0, _MATCHED, _PENDING)
+        return look_up(scratch, blocks, self.table(order), keys_of, merge)
 
-        blocks = step(counts, _COUNT, _PENDING, lambda count: _kept(count, discounts), after_count)
-        blocks = step(contexts, _TOTAL, _MATCHED, lambda total: 1 / total, lambda _: _SCORED)
-        return step(contexts, _WEIGHT, _PENDING, lambda weight: weight, lambda _: _PENDING)
-
-    def _score_unigrams(self, blocks: DataFrame) -> DataFrame:
+    def _score_unigrams(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
         discounts, unknown, total = self.discounts[0], self.unknown_count, self.unigram_total
         add_one_total = self.train_tokens + self.vocabulary_size + 1
 
         def merge(block: Arrays, counts: np.ndarray) -> Arrays:
-            lengths, _, states, scores = block
-            starts = offsets_of(lengths)[:-1]
-            logs = np.log10(np.where(counts > 0, _kept(counts, discounts), unknown) / total) * (states == _PENDING)
+            lengths, _, pending, scores = block
+            starts, logs, left = offsets_of(lengths)[:-1], np.zeros(len(counts)), counts[pending == 1]
+            logs[pending == 1] = np.log10(np.where(left > 0, _kept(left, discounts), unknown) / total)
             known = np.add.reduceat(np.minimum(counts, 1), starts)
             base = np.add.reduceat(np.log10((counts + 1) / add_one_total), starts)
             return lengths, known, base, scores + np.add.reduceat(logs, starts)
@@ -132,13 +151,9 @@ class KatzModel:
                 places = {"part": np.full(len(sums[0]), part), "row": np.arange(len(sums[0]), dtype=np.int32)}
                 yield pa.record_batch(places | dict(zip(["n_tokens", "n_known", "base_score", "score"], sums)))
 
-        sums = look_up(blocks, self._table("counts-1", 1), _COUNT, lambda block: [block[1]], merge)
+        sums = look_up(scratch, blocks, self.table(1), lambda block: [block[1]], merge)
         schema = "part bigint, row int, n_tokens bigint, n_known bigint, base_score double, score double"
-        # The shuffle keeps the two Python steps in separate stages, so that a task needs only one worker.
-        return sums.repartition("part").mapInArrow(as_rows, schema)
-
-    def _table(self, name: str, width: int) -> ShardedTable:
-        return ShardedTable((self.folder / name).read_table(), self.shards, width)
+        return sums.mapInArrow(as_rows, schema)
 
 
 def fit_katz(
@@ -165,27 +180,29 @@ def fit_katz(
         blocks = scratch.keep(_split(docs, block_bytes))
         tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         shards = max(1, math.ceil(tokens / shard_tokens))
-        blocks = scratch.replace(blocks, _with_word_ids(blocks, _number_words(scratch, blocks, folder, shards)))
-        counts = [_count_ngrams(blocks, folder, shards, length) for length in range(1, order + 1)]
+        _number_words(scratch, blocks, folder, shards)
+        blocks = _with_word_ids(scratch, blocks, folder, shards)
+        bounds = _shard_bounds(blocks, order, shards, max(1, shard_tokens // _SAMPLES_PER_SHARD))
+        counts = [(folder / "ngrams-1").write_table(_count_ngrams(blocks, bounds[:1]))]
+        counts += [scratch.keep(_count_ngrams(blocks, bounds[:length])) for length in range(2, order + 1)]
         scratch.discard(blocks)
 
         histograms = [_counts_of_counts(table, discount_up_to + 2) for table in counts]
         discounts = [good_turing_discounts(histogram[:-1]) for histogram in histograms]
         freed = sum(count * (1 - kept) * histograms[0][count] for count, kept in enumerate(discounts[0]))
         numbers = {
-            "order": order,
-            "shards": shards,
             "train_tokens": tokens,
             "vocabulary_size": sum(histograms[0]),
             "unknown_count": freed or 1.0,
             "unigram_total": tokens + (freed == 0),
+            "bounds": bounds.tolist(),
             "discounts": discounts,
+            "split_contexts": [],
         }
-        model, contexts = KatzModel(folder, **numbers), None
-        for shorter, longer in zip(counts, counts[1:]):
-            contexts = _weigh_contexts(scratch, model, longer, shorter, contexts)
+        for length, table in enumerate(counts[1:], start=2):
+            numbers["split_contexts"].append(_weigh_contexts(scratch, KatzModel(folder, **numbers), table, length))
     folder.write_receipt(numbers)
-    return model
+    return KatzModel(folder, **numbers)
 
 
 def good_turing_discounts(counts_of_counts: Sequence[int]) -> list[float]:
@@ -234,34 +251,57 @@ def _split(docs: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("part", F.monotonically_increasing_id())
 
 
-def _number_words(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> ShardedTable:
+def _hash_bounds(shards: int) -> np.ndarray:
+    return np.stack([(np.arange(1, shards) << 32) // shards, np.zeros(shards - 1, np.int64)])
+
+
+def _number_words(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> None:
     """Give every word an id. Shards take turns, most frequent word first, so ids are small without a global sort."""
 
     def number(shard: int, words: Arrays) -> Arrays:
-        rank = np.argsort(np.argsort(-words[2], kind="stable"))
-        return [*words, _FIRST_WORD + rank * shards + shard]
+        ids = np.empty_like(words[2])
+        ids[np.argsort(-words[2], kind="stable")] = _FIRST_WORD + np.arange(len(ids)) * shards + shard
+        return [*words, ids]
 
-    counted = scratch.keep(sum_by_key(blocks, lambda block: (block[2:], [np.bincount(block[1])]), 2, shards))
-    words = ShardedTable((folder / "words").write_table(map_parts(counted, number)), shards, 2)
+    counted = scratch.keep(sum_by_key(blocks, lambda block: (block[2:], [np.bincount(block[1])]), _hash_bounds(shards)))
+    (folder / "words").write_table(map_parts(counted, number))
     scratch.discard(counted)
-    return words
 
 
-def _with_word_ids(blocks: DataFrame, words: ShardedTable, then: Callable[[Arrays], Arrays] = list) -> DataFrame:
-    return look_up(blocks, words, _WORD_ID, lambda block: block[2:], lambda block, ids: then([block[0], ids[block[1]]]))
+def _with_word_ids(
+    scratch: Scratch, blocks: DataFrame, folder: Location, shards: int, then: Callable[[Arrays], Arrays] = list
+) -> DataFrame:
+    words = ShardedTable.of_last_column((folder / "words").read_table(), _hash_bounds(shards))
+    return look_up(scratch, blocks, words, lambda block: block[2:], lambda block, ids: then([block[0], ids[block[1]]]))
 
 
 def _begin_scoring(block: Arrays) -> Arrays:
     lengths, tokens = block
-    return lengths, tokens, np.full(len(tokens), _PENDING), np.zeros(len(lengths))
+    return lengths, tokens, np.ones_like(tokens), np.zeros(len(lengths))
+
+
+def _shard_bounds(blocks: DataFrame, order: int, shards: int, step: int) -> np.ndarray:
+    """N-grams that cut the sorted tokens evenly, judging by one token in ``step``. They decide only who does what."""
+    if shards == 1:
+        return np.zeros((order, 0), np.int64)
+
+    def draw(part: int, block: Arrays) -> Arrays:
+        places = np.random.default_rng(part).integers(len(block[1]), size=math.ceil(len(block[1]) / step))
+        return [column[places] for column in _ngrams(block, order)]
+
+    sample = np.hstack([np.stack(drawn) for _, drawn in read_parts(map_parts(blocks, draw).toArrow().to_batches())])
+    return sample[:, np.lexsort(sample[::-1])[np.arange(1, shards) * sample.shape[1] // shards]]
+
+
+def _count_ngrams(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
+    return sum_by_key(blocks, lambda block: (_ngrams(block, len(bounds)), [np.ones_like(block[1])]), bounds)
 
 
-def _count_ngrams(blocks: DataFrame, folder: Location, shards: int, order: int) -> ShardedTable:
-    counts = sum_by_key(blocks, lambda block: (_ngrams(block, order), [np.ones_like(block[1])]), order, shards)
-    return ShardedTable((folder / f"counts-{order}").write_table(counts), shards, order)
+def _last_array(table: DataFrame) -> DataFrame:
+    return table.select("part", F.slice("arrays", -1, 1).alias("arrays"))
 
 
-def _counts_of_counts(counts: ShardedTable, top: int) -> list[int]:
+def _counts_of_counts(counts: DataFrame, top: int) -> list[int]:
     """How many n-grams were seen 0, 1, ... times, and last ``top`` times or more."""
 
     def tally(batches: Batches) -> Batches:
@@ -269,40 +309,44 @@ def _counts_of_counts(counts: ShardedTable, top: int) -> list[int]:
             ngrams = np.bincount(np.minimum(seen, top))
             yield pa.record_batch({"seen": np.arange(len(ngrams)), "ngrams": ngrams})
 
-    just_counts = counts.rows.select("part", F.slice("arrays", -1, 1).alias("arrays"))
-    found = dict(just_counts.mapInArrow(tally, "seen bigint, ngrams bigint").groupBy("seen").sum("ngrams").collect())
+    tallies = _last_array(counts).mapInArrow(tally, "seen bigint, ngrams bigint")
+    found = dict(tallies.groupBy("seen").sum("ngrams").collect())
     return [found.get(seen, 0) for seen in range(top + 1)]
 
 
-def _weigh_contexts(
-    scratch: Scratch, model: KatzModel, counts: ShardedTable, shorter: ShardedTable, below: ShardedTable | None
-) -> ShardedTable:
-    """Each context's total and weight: the mass that it frees, over what the order below gives its unseen words.
+def _total_and_weight(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Arrays:
+    """A weight is the mass that a context frees, over what the order below leaves for its unseen words.
 
-    ``shorter`` and ``below`` are the counts and contexts of that order. A context whose counts are all reliable
-    would free nothing, so it is credited with one more, unseen, event.
+    A context whose counts are all reliable would free nothing, so it is credited with one more, unseen, event.
     """
-    width, unigram_total = counts.width - 1, model.unigram_total
-    discounts, shorter_discounts = model.discounts[width], model.discounts[width - 1]
-
-    def masses(ngrams: Arrays) -> tuple[Arrays, Arrays]:
-        *context, count, shorter_count = ngrams
-        return context, [count, count - _kept(count, discounts), _kept(shorter_count, shorter_discounts)]
-
-    def weigh(sums: Arrays, total_below: np.ndarray | int) -> Arrays:
-        *context, total, freed, covered_below = sums
-        total, freed = total + (freed == 0), np.where(freed == 0, 1.0, freed)
-        return [*context, total, (freed / total) / ((total_below - covered_below) / total_below)]
-
-    def pair(ngrams: Arrays, shorter_count: np.ndarray) -> Arrays:
-        return [*ngrams[:width], ngrams[-1], shorter_count]
-
-    paired = scratch.keep(look_up(counts.rows, shorter, _COUNT, lambda ngrams: ngrams[1:-1], pair))
-    sums = scratch.replace(paired, sum_by_key(paired, masses, width, model.shards))
-    if below is None:
-        weighed = map_parts(sums, lambda _, arrays: weigh(arrays, unigram_total))
-    else:
-        weighed = look_up(sums, below, _TOTAL, lambda arrays: arrays[1:width], weigh)
-    contexts = ShardedTable((model.folder / f"contexts-{counts.width}").write_table(weighed), model.shards, width)
-    scratch.discard(sums)
-    return contexts
+    total = total + (freed == 0)
+    return total.astype(np.int64), np.where(freed == 0, 1, freed) / total / (1 - covered)
+
+
+def _weigh_contexts(scratch: Scratch, model: KatzModel, counts: DataFrame, order: int) -> list:
+    """Store the counts with their contexts' totals and weights, given the order below; return the split contexts."""
+    (shorter_discounts, discounts), unigram_total = model.discounts[order - 2 : order], model.unigram_total
+
+    def weigh(ngrams: Arrays, shorter_count: np.ndarray, shorter_total: np.ndarray = unigram_total, *_) -> Arrays:
+        *context, _, count = ngrams
+        starts = run_starts(*context)
+        which = owners_of(np.append(starts, len(count)))
+        masses = count, count - _kept(count, discounts), _kept(shorter_count, shorter_discounts) / shorter_total
+        sums = [np.bincount(which, mass) for mass in masses]
+        ends = [column[[0, -1]] for column in (*context, *sums)]
+        if len(starts) == 1:
+            ends[-3:] = [np.array([column[0], 0]) for column in sums]
+        return [*ngrams, *_total_and_weight(*sums), np.concatenate(ends)]
+
+    store = (model.folder / f"ngrams-{order}").write_table
+    table = look_up(scratch, counts, model.table(order - 1), lambda ngrams: ngrams[1:-1], weigh, store)
+
+    # Each shard reports the keys and partial sums of its two outer contexts. Equal keys are neighbours.
+    reports = sorted(read_parts(_last_array(table).toArrow().to_batches()), key=lambda report: report[0])
+    if not reports:
+        return []
+    ends = np.hstack([arrays[0].reshape(-1, 2) for _, arrays in reports])
+    which = owners_of(np.append(run_starts(*ends[:-3]), ends.shape[1]))
+    whole = np.column_stack(_total_and_weight(*[np.bincount(which, partial) for partial in ends[-3:]]))
+    after_bound = np.searchsorted([shard for shard, _ in reports], np.arange(len(model.bounds[0])), "right")
+    return whole[which[2 * after_bound]].tolist()

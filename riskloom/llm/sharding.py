@@ -4,8 +4,8 @@ A corpus has about as many distinct trigrams as tokens. As rows they would shuff
 text. Here a row ``(part, arrays)`` holds a million of them as compressed columns, and Spark shuffles slices of
 those. A key is one or more columns of non-negative integers below 2**38.
 
-A part sends each of its distinct keys once, to the shard chosen by a hash of the whole key. So shards fill
-evenly however frequent a word, a phrase or a document is.
+Shards are ranges of the sorted keys, as with ``repartitionByRange``, and a part sends each distinct key once. A cut
+can fall anywhere, so shards fill evenly however frequent a word, a phrase or a document is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,21 +20,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Batches, mixed, owners_of, run_starts
+from riskloom.llm.batches import Batches, offsets_of, run_starts
+from riskloom.llm.storage import Scratch
 
 Arrays = Sequence[np.ndarray]
+Reader = Callable[[Arrays], Arrays]
 
 PART_COLUMNS = "part bigint, arrays array<binary>"
-_SLICE_COLUMNS = "part bigint, sender bigint, arrays array<binary>"
+_SLICE_COLUMNS = "part bigint, sender bigint, size bigint, arrays array<binary>"
+_KEYS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """One row per non-empty shard. Its arrays are ``width`` key columns, sorted, and then the value columns."""
+    """One stored row per non-empty shard, whose first arrays are its sorted keys. Later shards start at ``bounds``.
+
+    ``open(shard, arrays)`` gives the function from sorted keys to their ``n_values`` value columns. An empty shard
+    is opened as one row of zeros.
+    """
 
     rows: DataFrame
-    shards: int
-    width: int
+    bounds: np.ndarray
+    open: Callable[[int, Arrays], Reader]
+    n_values: int
+
+    @classmethod
+    def of_last_column(cls, rows: DataFrame, bounds: np.ndarray) -> ShardedTable:
+        """A table whose value is its last array, and 0 for a key that it lacks."""
+        width = len(bounds)
+
+        def open_shard(_: int, arrays: Arrays) -> Reader:
+            index, values = KeyIndex(arrays[:width]), np.append(arrays[-1], 0)
+            return lambda wanted: [values[index.rows(wanted)[-1]]]
+
+        return cls(rows, bounds, open_shard, 1)
+
+
+class KeyIndex:
+    """Finds keys among sorted, distinct ones, narrowing down column by column."""
+
+    def __init__(self, keys: Arrays) -> None:
+        size = len(keys[0])
+        self._bits, self._levels = 63 - size.bit_length(), [keys[0]]
+        for column in keys[1:]:
+            starts = run_starts(self._levels[-1])
+            self._levels.append(np.repeat(starts << self._bits, np.diff(starts, append=size)) | column)
+
+    def rows(self, wanted: Arrays) -> list[np.ndarray]:
+        """For each number of leading columns, the first row that matches a wanted key in those, or else -1."""
+        row, present, found = 0, True, []
+        for level, column in zip(self._levels, wanted):
+            sought = row << self._bits | column
+            row = np.searchsorted(level, sought)
+            present = present & (level.take(row, mode="clip") == sought)
+            found.append(np.where(present, row, -1))
+        return found
 
 
 def map_parts(parts: DataFrame, change: Callable[[int, Arrays], Arrays]) -> DataFrame:
@@ -48,69 +87,71 @@ def map_parts(parts: DataFrame, change: Callable[[int, Arrays], Arrays]) -> Data
     return parts.select("part", "arrays").mapInArrow(apply, PART_COLUMNS)
 
 
-def sum_by_key(
-    parts: DataFrame, entries: Callable[[Arrays], tuple[Arrays, Arrays]], width: int, shards: int
-) -> DataFrame:
-    """The rows of a :class:`ShardedTable` with the sums of the keys and values that ``entries`` finds in each part."""
+def sum_by_key(parts: DataFrame, entries: Callable[[Arrays], tuple[Arrays, Arrays]], bounds: np.ndarray) -> DataFrame:
+    """Shards of the distinct keys that ``entries`` finds in the parts, followed by the sums of their values."""
 
     def send(batches: Batches) -> Batches:
         for part, arrays in read_parts(batches):
-            yield _slices(part, _summed(*entries(arrays)), width, shards)
+            yield _slices(part, _summed(*entries(arrays)), bounds)
 
     def gather(slices: pa.Table) -> pa.Table:
-        columns = _concatenated(slices)
-        sums = _summed(columns[:width], columns[width:])
-        return pa.Table.from_batches([part_rows([sums], part=[slices["part"][0].as_py()])])
+        columns = _concatenated(slices["arrays"])
+        sums = _summed(columns[: len(bounds)], columns[len(bounds) :])
+        return pa.table(part_rows([sums], part=slices["part"][:1]))
 
     slices = parts.select("part", "arrays").mapInArrow(send, _SLICE_COLUMNS)
     return slices.groupBy("part").applyInArrow(gather, PART_COLUMNS)
 
 
 def look_up(
+    scratch: Scratch,
     parts: DataFrame,
     table: ShardedTable,
-    value: int,
     keys_of: Callable[[Arrays], Arrays],
-    merge: Callable[[Arrays, np.ndarray], Arrays],
+    merge: Callable[..., Arrays],
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Replace each stored part by ``merge(arrays, found)``, where ``found`` has a value for each of its keys.
+    """Replace stored parts by ``merge(arrays, *values)``, with the table's values for each of a part's keys.
 
-    ``value`` numbers the table's value column, and a key that the table lacks finds 0. If there are many more
-    parts than shards, each shard is served by several tasks, so that none gets more than a few parts' worth.
+    The result goes to ``store``, by default another scratch table. If there are many more parts than shards, each
+    shard is served by several tasks, so that a small table does not hold up a large corpus.
     """
-    width, shards, copies = table.width, table.shards, max(1, math.ceil(parts.count() / (4 * table.shards)))
-    parts = parts.select("part", "arrays")
+    bounds, open_shard, n_values = table.bounds, table.open, table.n_values
+    copies = max(1, math.ceil(parts.count() / (8 * (bounds.shape[1] + 1))))
 
     def ask(batches: Batches) -> Batches:
         for part, arrays in read_parts(batches):
-            yield _slices(part, _summed(keys_of(arrays), []), width, shards)
+            yield _slices(part, _summed(keys_of(arrays), []), bounds)
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        empty = [np.zeros(0, dtype=np.int64)] * (width + 1)
-        *keys, values = unpack(held["arrays"][0]) if len(held) and len(asked) else empty
-        find, values = _finder(keys), np.append(values, 0)
-        found = ([values[find(unpack(wanted))]] for wanted in asked["arrays"])
-        return pa.Table.from_batches([part_rows(found, part=asked["sender"], sender=asked["part"])])
+        if not len(asked):
+            return asked.drop_columns("copy")
+        arrays = unpack(held["arrays"][0]) if len(held) else np.zeros((len(bounds) + n_values, 1), np.int64)
+        read, offsets = open_shard(asked["part"][0].as_py(), arrays), offsets_of(asked["size"].to_numpy())
+
+        def answers() -> Iterator[Arrays]:
+            for first, stop in pairwise([*run_starts(offsets[:-1] // _KEYS_AT_ONCE), len(asked)]):
+                values = _per_key(_concatenated(asked["arrays"][first:stop]), read)
+                for start, end in pairwise(offsets[first : stop + 1] - offsets[first]):
+                    yield [column[start:end] for column in values]
+
+        return pa.table(part_rows(answers(), part=asked["sender"], sender=asked["part"], size=asked["size"]))
 
     def receive(own: pa.Table, answers: pa.Table) -> pa.Table:
-        arrays = unpack(own["arrays"][0])
-        keys = keys_of(arrays)
-        order, starts, distinct = _grouped(keys)
-        (received,) = _concatenated(answers) or [np.zeros(0, dtype=np.int64)]
-        by_key, found = np.empty_like(received), np.empty(len(order), received.dtype)
-        by_key[_sort_order([_shard_of(distinct, shards)])] = received
-        found[order] = by_key[owners_of(np.append(starts, len(order)))]
-        return pa.Table.from_batches([part_rows([merge(arrays, found)], part=own["part"])])
-
-    requests = parts.mapInArrow(ask, _SLICE_COLUMNS).withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
-    served = table.rows.select(
-        "part",
-        F.array(*[F.col("arrays")[at] for at in [*range(width), width + value]]).alias("arrays"),
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
-    )
-    answers = requests.groupBy("part", "copy").cogroup(served.groupBy("part", "copy"))
-    answers = answers.applyInArrow(answer, _SLICE_COLUMNS)
-    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(receive, PART_COLUMNS)
+        arrays, received = unpack(own["arrays"][0]), _concatenated(answers.sort_by("sender")["arrays"])
+        values = _per_key(keys_of(arrays), lambda distinct: received or distinct[:1] * n_values)
+        return pa.table(part_rows([merge(arrays, *values)], part=own["part"]))
+
+    own = parts.select("part", "arrays")
+    requests = own.mapInArrow(ask, _SLICE_COLUMNS).withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
+    served = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    met = requests.groupBy("part", "copy").cogroup(served.groupBy("part", "copy"))
+    answered = scratch.keep(met.applyInArrow(answer, _SLICE_COLUMNS))
+    merged = own.groupBy("part").cogroup(answered.groupBy("part")).applyInArrow(receive, PART_COLUMNS)
+    result = (store or scratch.keep)(merged)
+    scratch.discard(answered)
+    scratch.discard(parts)
+    return result
 
 
 def read_parts(batches: Batches) -> Iterator[tuple[int, Arrays]]:
@@ -157,16 +198,25 @@ def _decompressed(packed: pa.Buffer, codec: pa.Codec) -> np.ndarray:
 
 
 def _sort_order(keys: Arrays) -> np.ndarray:
-    """A stable lexicographic order. Sorting values with the row number in their low bits beats ``argsort`` by far."""
-    rows, bits, order = np.arange(len(keys[0])), len(keys[0]).bit_length(), None
-    for column in reversed(keys):
-        if int(column.max(initial=0)).bit_length() + bits > 63:
+    """The lexicographic order. Sorting values with the row number in their low bits beats ``argsort`` by far."""
+    rows, row_bits = np.arange(len(keys[0])), len(keys[0]).bit_length()
+    digits, used = [], 63
+    for column in reversed(keys) if len(rows) else []:
+        column = column - column.min()
+        bits = max(1, int(column.max()).bit_length())
+        if bits + row_bits > 63:
             raise OverflowError("a part holds too many keys of this size; use smaller parts")
-        step = (column if order is None else column[order]) << bits
-        step |= rows
+        if used + bits > 63:
+            digits.append(0)
+            used = row_bits
+        digits[-1] |= column << used
+        used += bits
+    order = rows
+    for digit in digits:
+        step = (digit if order is rows else digit[order]) | rows
         step.sort()
-        step &= (1 << bits) - 1
-        order = step if order is None else order[step]
+        step &= (1 << row_bits) - 1
+        order = step if order is rows else order[step]
     return order
 
 
@@ -180,42 +230,33 @@ def _grouped(keys: Arrays) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 
 def _summed(keys: Arrays, values: Arrays) -> list[np.ndarray]:
     order, starts, distinct = _grouped(keys)
-    return distinct + [np.add.reduceat(column[order], starts) for column in values]
-
-
-def _shard_of(keys: Arrays, shards: int) -> np.ndarray:
-    combined = reduce(lambda so_far, column: so_far * 1_000_003 + column, keys)
-    return ((mixed(combined) >> np.uint64(32)).view(np.int64) * shards) >> 32
-
-
-def _slices(sender: int, columns: Arrays, width: int, shards: int) -> pa.RecordBatch:
-    shard = _shard_of(columns[:width], shards)
-    order, starts, (receivers,) = _grouped([shard])
-    slices = ([column[order[start:stop]] for column in columns] for start, stop in pairwise([*starts, len(order)]))
-    return part_rows(slices, part=receivers, sender=np.full(len(receivers), sender))
+    ends = np.append(starts, len(order))
+    return distinct + [np.diff(offsets_of(column[order])[ends]) for column in values]
 
 
-def _concatenated(slices: pa.Table) -> list[np.ndarray]:
-    """The slices' arrays end to end, by sender, so that sums of doubles come out the same in every attempt."""
-    in_order = [slices["arrays"][at] for at in np.argsort(slices["sender"].to_numpy()).tolist()]
-    return [np.concatenate(column) for column in zip(*map(unpack, in_order))]
-
-
-def _finder(keys: Arrays) -> Callable[[Arrays], np.ndarray]:
-    """A function from wanted keys to their rows among sorted, distinct ``keys``, or -1. It narrows column by column."""
-    size, first, levels = len(keys[0]), 0, []
-    bits = 63 - size.bit_length()
-    for column in keys:
-        levels.append(first << bits | column)
-        starts = run_starts(levels[-1])
-        first = np.repeat(starts, np.diff(starts, append=size))
-
-    def find(wanted: Arrays) -> np.ndarray:
-        row, present = 0, np.full(len(wanted[0]), size > 0)
-        for level, column in zip(levels if size else [], wanted):
-            sought = row << bits | column
-            row = np.minimum(np.searchsorted(level, sought), size - 1)
-            present &= level[row] == sought
-        return np.where(present, row, -1)
-
-    return find
+def _per_key(keys: Arrays, read: Reader) -> list[np.ndarray]:
+    """The values of all keys, from reading the sorted, distinct ones."""
+    order, starts, distinct = _grouped(keys)
+    which = np.empty_like(order)
+    which[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return [column[which] for column in read(distinct)]
+
+
+def _slices(sender: int, columns: Arrays, bounds: np.ndarray) -> pa.RecordBatch:
+    """Cut sorted rows at the bounds, which are all found by one bisection."""
+    size = len(columns[0])
+    below = np.zeros(bounds.shape[1], np.int64)
+    for power in reversed(range(size.bit_length())):
+        last, less = below + (1 << power) - 1, False
+        for column, bound in reversed(list(zip(columns, bounds))):
+            value = column.take(last, mode="clip")
+            less = (value < bound) | (value == bound) & less
+        below += (less & (last < size)) << power
+    cuts = np.concatenate([[0], below, [size]])
+    shards = np.flatnonzero(np.diff(cuts))
+    slices = ([column[cuts[shard] : cuts[shard + 1]] for column in columns] for shard in shards)
+    return part_rows(slices, part=shards, sender=np.full(len(shards), sender), size=np.diff(cuts)[shards])
+
+
+def _concatenated(slices: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*map(unpack, slices))]
