@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,7 +20,10 @@ from riskloom.llm.batches import Words, cached_per_word, joined_bytes, offsets_o
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_PROBE = " It's  a\tprobe,\nof 12 wörds \r\n and gaps. "
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(0xC0, 0x100)]) if letter.isalpha())
+_SIGNS = '!"#$%&()*,./:;?-'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_SIGNS}]{{0,4}})")
+_PROBE = f" It's  a\tprobe,\nof 12 Wörds \r\n {_LETTERS} {' '.join(f'Éa{sign}.' for sign in _SIGNS)} "
 
 
 @dataclass(frozen=True)
@@ -41,42 +45,76 @@ class TextEncoder:
         """Read a vocabulary, by default from the folder in ``TOKENIZER_DIR``. Executors get it by broadcast."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         content = file.read_bytes()
-        tokenizer = _tokenizer(content)
-        by_word = _ids(tokenizer, [_PROBE])[0] == b"".join(_ids(tokenizer, _PROBE.split()))
+        vocabulary = _Vocabulary(content)
+        by_word = vocabulary.text_ids([_PROBE])[0] == b"".join(vocabulary.text_ids(_PROBE.split()))
         version = f"{file.stem}-{hashlib.sha256(content).hexdigest()[:12]}"
-        id_limit = 1 + max(end_id, *tokenizer.get_vocab().values())
+        id_limit = 1 + max(end_id, *vocabulary.tokenizer.get_vocab().values())
         return cls(version, id_limit, end_id, by_word, spark.sparkContext.broadcast({"content": content}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids back to back, as uint32, and each text's offsets. Every text ends with ``end_id``; null is empty."""
         # A worker keeps a broadcast value between tasks, and with it the parsed tokenizer and the word cache.
         state = self._shared.value
-        if "tokenizer" not in state:
-            state.update(tokenizer=_tokenizer(state["content"]), cache={})
+        if "vocabulary" not in state:
+            state.update(vocabulary=_Vocabulary(state["content"]), cache={})
         if self.by_word:
             words = Words.of(texts)
-            known = cached_per_word(state["cache"], words.distinct, lambda new: _ids(state["tokenizer"], new))
+            known = cached_per_word(state["cache"], words.distinct, state["vocabulary"].word_ids)
             units, first_units = pa.array(known, pa.large_binary()).take(words.codes), words.offsets
         else:
-            units = pa.array(_ids(state["tokenizer"], texts.fill_null("").to_pylist()), pa.large_binary())
+            units = pa.array(state["vocabulary"].text_ids(texts.fill_null("").to_pylist()), pa.large_binary())
             first_units = np.arange(len(texts) + 1)
         offsets = offsets_of(pc.binary_length(units).to_numpy() // 4)[first_units]
         ids = np.insert(np.frombuffer(joined_bytes(units), np.uint32), offsets[1:], self.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
 
-def _tokenizer(content: bytes) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class _Vocabulary:
+    """A parsed tokenizer whose ids come as the bytes of uint32 arrays.
 
+    Most of the time for a single word goes into normalising and splitting it. For a word of Latin letters, what
+    those steps make of each letter is therefore recorded once, and the word goes straight to the subword model.
+    That shortcut is taken only if it reproduces the full tokenizer on a probe of all those letters.
+    """
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        array("I", encoding.ids).tobytes()
-        for start in range(0, len(texts), 1024)
-        for encoding in tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
-    ]
+    def __init__(self, content: bytes) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_buffer(content)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._endings: dict[str, bytes] = {}
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._shortcut = all(token.strip(_LETTERS + _SIGNS) for token in added)
+        self._shortcut &= self.word_ids(_PROBE.split()) == self.text_ids(_PROBE.split())
+
+    def text_ids(self, texts: list[str]) -> list[bytes]:
+        return [
+            array("I", encoding.ids).tobytes()
+            for start in range(0, len(texts), 1024)
+            for encoding in self.tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
+        ]
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        if not self._shortcut:
+            return self.text_ids(words)
+        subwords = self.tokenizer.model.tokenize
+
+        def if_plain(word: str) -> bytes | None:
+            if not (match := _PLAIN_WORD.fullmatch(word)):
+                return None
+            letters, ending = match.groups()
+            if ending not in self._endings:
+                self._endings[ending] = self.text_ids([ending])[0]
+            ids = array("I", [token.id for token in subwords(letters.translate(self._spellings))])
+            return ids.tobytes() + self._endings[ending]
+
+        found = list(map(if_plain, words))
+        others = iter(self.text_ids([word for word, ids in zip(words, found) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
+    def _spelling(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
