@@ -7,14 +7,24 @@ from collections.abc import Sequence
 import numpy as np
 
 
-def platt_scaling(margins: Sequence[float], labels: Sequence[bool]) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve through smoothed labels, which keep it finite (Platt 1999)."""
+def platt_scaling(labels: Sequence[bool], margins: Sequence[float], *others: Sequence[float]) -> list[float]:
+    """Intercept and slopes of a logistic curve through smoothed labels, which keep it finite (Platt 1999).
+
+    The slopes of any ``others`` are penalised, so those count only as far as the margin does not explain the labels.
+    """
     positive = np.asarray(labels, dtype=bool)
     positives, negatives = positive.sum(), (~positive).sum()
     targets = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(50):
+    design = np.column_stack([np.ones(len(margins)), margins, *others])
+    penalties = np.array([1e-6, 1e-6, *[0.5] * len(others)])
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, design @ weights).sum() - targets @ design @ weights + penalties @ weights**2 / 2
+
+    weights = np.zeros(len(penalties))
+    for _ in range(30):
         chances = np.exp(-np.logaddexp(0, -design @ weights))
-        curvature = design.T * (chances * (1 - chances)) @ design + 1e-3 * np.eye(2)
-        weights -= np.linalg.solve(curvature, design.T @ (chances - targets))
-    return float(weights[0]), float(weights[1])
+        curvature = design.T * (chances * (1 - chances)) @ design + np.diag(penalties)
+        step = np.linalg.solve(curvature, design.T @ (chances - targets) + penalties * weights)
+        weights = min((weights - step / 2**halvings for halvings in range(6)), key=loss)
+    return weights.tolist()

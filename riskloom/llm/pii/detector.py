@@ -115,7 +115,7 @@ def fit_detector(annotated: DataFrame, settings: DetectorSettings = DetectorSett
     if not trees or not held_out:
         return PiiDetector([], 0.0, 0.0, dict.fromkeys(KINDS, 1.0))
 
-    slope, intercept = platt_scaling([row.margin for row in held_out], [row.label == 1 for row in held_out])
+    intercept, slope = platt_scaling([row.label == 1 for row in held_out], [row.margin for row in held_out])
     chances = [(row.kind, 1 / (1 + math.exp(-slope * row.margin - intercept)), row.label) for row in held_out]
     thresholds = {
         name: precise_threshold([case[1:] for case in chances if case[0] == kind], settings.least_precision)

@@ -1,8 +1,8 @@
 """Toxicity scores from a string-kernel support vector machine that sees through disguised insults.
 
 Labels belong to sentences or whole documents, but what makes one toxic is a few words. So a text is a bag of words
-that scores as its worst one (multiple-instance learning, Andrews et al. 2002): each toxic text supplies its most
-incriminating word as a positive example, and the words of clean texts are the negative ones.
+that scores by its worst ones (multiple-instance learning, Andrews et al. 2002): each toxic text supplies its most
+incriminating words as positive examples, and the words of clean texts are the negative ones.
 
 Words are lower-cased and lose their punctuation (``i.d.i.o.t``), and spelled-out letters are also read joined
 (``i d i o t``). Inserted letters and digits are left to the kernel.
@@ -10,14 +10,16 @@ Words are lower-cased and lose their punctuation (``i.d.i.o.t``), and spelled-ou
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import to_lists, to_matrix
 from riskloom.functions.columns import require_columns
 from riskloom.llm.batches import Batches, Words, cached_per_word, owners_of, run_starts, text_chunks
 from riskloom.llm.calibration import platt_scaling
@@ -29,7 +31,10 @@ REJECT_FROM = 0.3
 _LONGEST_STRING = 24
 _STEM_LENGTH = 4
 _FEWEST_SPELLED_LETTERS = 3
-_LOWEST_MARGIN = -3.0
+_LOWEST_MARGIN = -10.0
+_WORST_WORDS = 3
+# A suspect word occurs in at least so many times the share of toxic texts as of clean ones.
+_LEAST_LIFT = 5
 
 
 @dataclass(frozen=True)
@@ -59,16 +64,16 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, or None if no word was found to be toxic, and the logistic curve from margin to score."""
+    """A machine for words, or None if no word was found to be toxic, and the logistic curve from profile to score."""
 
     machine: KernelMachine | None
-    slope: float
     intercept: float
+    slopes: tuple[float, ...] = ()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every input row: ``doc_id`` and ``score``, the calibrated chance from 0 to 1 that its text is toxic.
 
-        Null, empty and wordless texts get the lowest score there is. Other columns are ignored.
+        Null, empty and wordless texts score like any text without a suspect word. Other columns are ignored.
         """
         require_columns(docs, ["doc_id", "text"], "documents")
         return docs.select("doc_id", self.score_of(F.col("text")).alias("score"))
@@ -79,7 +84,10 @@ class ToxicityModel:
 
     def score_of(self, text: Column) -> Column:
         """The score as a column expression. It needs no shuffle."""
-        return 1 / (1 + F.exp(-self.slope * _worst_margin(self.machine, text) - self.intercept))
+        if self.machine is None:
+            return 1 / (1 + F.exp(F.lit(-self.intercept)))
+        terms = F.zip_with(_profile(self.machine, text), F.lit(list(self.slopes)), lambda value, slope: value * slope)
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -97,15 +105,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     rows = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
     with scratch_tables(docs.sparkSession) as scratch:
         texts = scratch.keep(rows.select(F.xxhash64("text", "toxic").alias("bag"), "toxic", "text").distinct())
-        if texts.isEmpty():
-            return ToxicityModel(None, 0.0, -20.0)
+        n_clean, n_toxic = texts.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
+        by_share = ToxicityModel(None, math.log((n_toxic + 0.01) / (n_clean + 1)))
+        if not n_clean or not n_toxic:
+            return by_share
         bags = scratch.keep(_bags_of_words(texts))
-        words = scratch.keep(_tally(bags, "word"))
-        toxic_words = _witnesses(scratch, texts, bags, words, settings)
-        clean_words = words.where((F.col("clean") >= F.col("toxic")) & ~F.col("word").isin(toxic_words))
-        machine = _fit_machine(toxic_words, clean_words, settings) if toxic_words else None
-        outcomes = texts.select(_worst_margin(machine, F.col("text")), "toxic").toArrow()
-    return ToxicityModel(machine, *platt_scaling(outcomes[0].to_numpy(), outcomes[1].to_numpy()))
+        words, stems = (scratch.keep(_evidence(bags, key, n_clean, n_toxic)) for key in ("word", "stem"))
+        toxic_words = _witnesses(scratch, bags, words, stems, settings)
+        if not toxic_words:
+            return by_share
+        machine = _fit_machine(toxic_words, words.where("evidence IS NULL"), settings)
+        outcomes = texts.select(_profile(machine, F.col("text")), "toxic").toArrow()
+    profiles = to_matrix(outcomes[0].combine_chunks(), _WORST_WORDS + 1)
+    intercept, *slopes = platt_scaling(outcomes[1].to_numpy(), *profiles.T)
+    return ToxicityModel(machine, intercept, tuple(slopes))
 
 
 def normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -139,22 +152,35 @@ def _word_margins(machine: KernelMachine, words: list[str]) -> list[float]:
     return margins.tolist()
 
 
-def _worst_margin(machine: KernelMachine | None, text: Column) -> Column:
-    """The highest margin among a text's words. A task applies the kernel once to each distinct word."""
-    if machine is None:
-        return F.lit(0.0)
+def _margin(machine: KernelMachine, word: Column) -> Column:
+    def margins(words: pa.Array) -> pa.Array:
+        return pa.array(machine.margins(words.to_numpy(zero_copy_only=False)))
+
+    return F.arrow_udf(margins, "double")(word)
+
+
+def _profile(machine: KernelMachine, text: Column) -> Column:
+    """A text's three highest word margins, held between -1 and 1, and the logarithm of its length.
+
+    The calibration can thus tell repeated abuse from one ambiguous word in a long text. A task applies the kernel
+    once to each distinct word.
+    """
     cache: dict[str, float] = {}
 
-    def worst(texts: pa.Array) -> pa.Array:
-        found = []
-        for chunk in text_chunks([pa.record_batch({"text": texts})]):
-            distinct, codes, owners = normal_words(chunk["text"])
-            margins = np.array(cached_per_word(cache, distinct, lambda new: _word_margins(machine, new)))
-            found.append(np.full(len(chunk), _LOWEST_MARGIN))
-            np.maximum.at(found[-1], owners, margins[codes])
-        return pa.array(np.concatenate(found))
+    def of_chunk(texts: pa.Array) -> np.ndarray:
+        distinct, codes, owners = normal_words(texts)
+        margins = np.array(cached_per_word(cache, distinct, lambda new: _word_margins(machine, new)))[codes]
+        notable = np.flatnonzero(margins > -1)
+        notable = notable[np.lexsort([-margins[notable], owners[notable]])]
+        rank = np.arange(len(notable)) - np.searchsorted(owners[notable], owners[notable])
+        worst, profiles = rank < _WORST_WORDS, np.full((len(texts), _WORST_WORDS), -1.0)
+        profiles[owners[notable[worst]], rank[worst]] = np.minimum(margins[notable[worst]], 1)
+        return np.column_stack([profiles, np.log(np.bincount(owners, minlength=len(texts)) + 10)])
+
+    def profile(texts: pa.Array) -> pa.Array:
+        return to_lists(np.vstack([of_chunk(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})])]))
 
-    return F.arrow_udf(worst, "double")(text)
+    return F.arrow_udf(profile, "array<double>")(text)
 
 
 def _bags_of_words(texts: DataFrame) -> DataFrame:
@@ -170,39 +196,32 @@ def _bags_of_words(texts: DataFrame) -> DataFrame:
             bags = chunk.select(["bag", "toxic"]).take(np.repeat(pairs >> 32, strings.value_lengths().to_numpy()))
             yield bags.append_column("word", strings.flatten())
 
-    return texts.mapInArrow(split, "bag bigint, toxic boolean, word string")
+    bags = texts.mapInArrow(split, "bag bigint, toxic boolean, word string")
+    return bags.withColumn("stem", F.substring("word", 1, _STEM_LENGTH))
 
 
-def _tally(bags: DataFrame, key: str) -> DataFrame:
-    return bags.groupBy(key).agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic"))
+def _evidence(bags: DataFrame, key: str, n_clean: int, n_toxic: int) -> DataFrame:
+    """Per key: its ``clean`` texts and, if it is a suspect, the likelihood-ratio ``evidence`` that this is no chance."""
+    once = bags if key == "word" else bags.select("bag", "toxic", key).distinct()
+    tallies = once.groupBy(key).agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic"))
+    share = (F.col("clean") + F.col("toxic")) / (n_clean + n_toxic)
+    clean, toxic = (
+        F.coalesce(2 * F.col(side) * F.log(F.col(side) / (share * size)), F.lit(0.0))
+        for side, size in (("clean", n_clean), ("toxic", n_toxic))
+    )
+    suspect = F.col("toxic") / n_toxic >= _LEAST_LIFT * F.col("clean") / n_clean
+    return tallies.select(key, "clean", F.when(suspect, clean + toxic).alias("evidence"))
 
 
 def _witnesses(
-    scratch: Scratch, texts: DataFrame, bags: DataFrame, words: DataFrame, settings: ToxicitySettings
+    scratch: Scratch, bags: DataFrame, words: DataFrame, stems: DataFrame, settings: ToxicitySettings
 ) -> list[str]:
-    """Each toxic text's word that goes with the label least by chance, most often chosen first.
-
-    Rare forms of an insult borrow evidence from their stem.
-    """
-    all_clean, all_toxic = texts.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    if not all_clean or not all_toxic:
-        return []
-
-    def suspects(tallies: DataFrame, name: str) -> DataFrame:
-        share = (F.col("clean") + F.col("toxic")) / (all_clean + all_toxic)
-        clean, toxic = (
-            F.coalesce(2 * F.col(side) * F.log(F.col(side) / (share * size)), F.lit(0.0))
-            for side, size in (("clean", all_clean), ("toxic", all_toxic))
-        )
-        leaning = tallies.where((F.col("toxic") > F.col("clean")) & (F.col("toxic") > share * all_toxic))
-        return leaning.withColumn(name, clean + toxic).drop("clean", "toxic")
-
-    stemmed = bags.withColumn("stem", F.substring("word", 1, _STEM_LENGTH))
-    stems = scratch.keep(suspects(_tally(stemmed.drop("word").distinct(), "stem"), "by_stem"))
-    cases = stemmed.where("toxic").join(suspects(words, "by_word"), "word").join(stems, "stem", "left")
-    cases = cases.withColumn("evidence", F.greatest("by_word", "by_stem"))
-    best = F.max(F.struct("evidence", "by_word", "word"))["word"].alias("word")
-    chosen = cases.where(F.col("evidence") >= settings.least_evidence).groupBy("bag").agg(best)
+    """Each toxic text's words with the most evidence, most often chosen first. Rare forms borrow from their stem."""
+    by_word = words.dropna().selectExpr("word", f"left(word, {_STEM_LENGTH}) AS stem", "evidence AS own")
+    suspects = by_word.join(stems, "stem").selectExpr("word", "own", "greatest(own, evidence) AS evidence")
+    suspects = scratch.keep(suspects.where(F.col("evidence") >= settings.least_evidence))
+    place = F.row_number().over(Window.partitionBy("bag").orderBy(F.desc("evidence"), F.desc("own"), "word"))
+    chosen = bags.where("toxic").join(suspects, "word").withColumn("place", place).where(f"place <= {_WORST_WORDS}")
     return _top_words(chosen.groupBy("word").count(), F.col("count"), settings)
 
 
@@ -229,7 +248,7 @@ def _fit_machine(toxic_words: list[str], clean_words: DataFrame, settings: Toxic
     negatives = _top_words(clean_words, F.col("clean"), settings)
     machine = fit(negatives, negatives)
     for _ in range(settings.mining_passes):
-        hardest = _top_words(clean_words, F.round(_worst_margin(machine, F.col("word")), 4), settings)
+        hardest = _top_words(clean_words, F.round(_margin(machine, F.col("word")), 4), settings)
         negatives = sorted({*negatives, *hardest})
         likeness = kernel.gram(negatives, toxic_words[: settings.landmarks // 2]).max(axis=1)
         machine = fit(negatives, [negatives[at] for at in np.argsort(-likeness, kind="stable")])
