@@ -95,10 +95,14 @@ class KernelMachine:
     def fit(
         cls, kernel: SubsequenceKernel, landmarks: Sequence[str], strings: Sequence[str], costs: np.ndarray
     ) -> KernelMachine:
-        """Train on the Nyström features of strings. A cost's sign is the class, and its size the price of an error."""
+        """Train on the Nyström features of strings. A cost's sign is the class, and its size the price of an error.
+
+        One more, weighty, negative example resembles no landmark, so that unfamiliar strings count as negative.
+        """
         values, vectors = np.linalg.eigh(kernel.gram(landmarks, landmarks))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        features = np.column_stack([kernel.gram(strings, landmarks) @ whitening, np.ones(len(strings))])
+        features = np.pad(kernel.gram(strings, landmarks) @ whitening, [(0, 1), (0, 1)])
+        features[:, -1], costs = 1, np.append(costs, -np.abs(costs).sum())
         weights = fit_squared_hinge(features, np.sign(costs), np.abs(costs))
         return cls(kernel, kernel.combine(landmarks, whitening @ weights[:-1]), float(weights[-1]))
 
