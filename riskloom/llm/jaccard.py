@@ -13,6 +13,7 @@ steps keep the tiles from growing with the square of the corpus, and none of the
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -22,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Batches, id_and_text, offsets_of, owners_of, run_starts
+from riskloom.llm.batches import Batches, id_and_text, offsets_of, owners_of, run_starts, text_chunks
 from riskloom.llm.components import component_of, connected_components
-from riskloom.llm.shingles import Shingler, overlap, shingle_sets, summarize
+from riskloom.llm.shingles import Shingler, differing_bits, overlap, summarize
 from riskloom.llm.storage import Scratch, scratch_tables, stored
 from riskloom.operators.joins import rows_with_keys
 
+Counts = Column | np.ndarray | int
+
 _PAIRS_AT_ONCE = 1 << 16
-_TILE_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class JaccardSettings:
     shingle_words: int = 5
     threshold: float = 0.8
     bitmap_bits: int = 1024
-    tile_size: int = 512
+    tile_size: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.tile_size, self.bitmap_bits) < 1:
@@ -58,7 +60,7 @@ class JaccardSettings:
     def fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def reached(self, sizes: Column | np.ndarray | int, differences: Column | np.ndarray | int):
+    def reached(self, sizes: Counts, differences: Counts) -> Column | np.ndarray | bool:
         """Whether two sets are similar enough, given the sum of their sizes and their symmetric difference."""
         fraction = self.fraction
         return (sizes - differences) * fraction.denominator >= (sizes + differences) * fraction.numerator
@@ -74,26 +76,21 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     texts = id_and_text(docs)
     with scratch_tables(docs.sparkSession) as scratch:
         shingler = Shingler.fit(texts, settings.shingle_words)
-        summaries = scratch.keep(summarize(texts, shingler, settings.fraction, settings.bitmap_bits))
-        linkable = summaries.where("doc_id IS NOT NULL AND size > 0")
-        firsts = scratch.keep(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        copies = linkable.select("digest", "doc_id").join(firsts.toDF("digest", "first"), "digest").drop("digest")
-        sets = linkable.join(firsts, ["digest", "doc_id"], "left_semi")
-        sets = scratch.keep(sets.withColumn("set_id", F.monotonically_increasing_id()).drop("digest"))
+        rows, sets = _distinct_sets(scratch, summarize(texts, shingler, settings.fraction, settings.bitmap_bits))
+        buckets = _buckets(scratch, sets)
+        sets = scratch.replace(sets, sets.drop("prefix"))
 
         def verified(candidates: DataFrame) -> DataFrame:
-            return _verified(scratch, scratch.keep(candidates.distinct()), texts, shingler, settings)
+            return _verified(scratch, scratch.keep(_narrowed(candidates, sets, settings)), texts, shingler, settings)
 
-        buckets = _buckets(scratch, sets)
-        sets = sets.drop("prefix")
         by_pivots = verified(_pivot_candidates(scratch, buckets, sets, settings))
-        components = connected_components(scratch, copies.union(by_pivots))
-        labelled = scratch.keep(component_of(sets, "doc_id", components, "component"))
-        by_tiles = scratch.keep(verified(_tile_candidates(_tiles(scratch, buckets, labelled, settings), settings)))
+        components = connected_components(scratch, rows.select("doc_id", "first").union(by_pivots))
+        labelled = scratch.keep(component_of(sets.drop("wide_bitmap"), "doc_id", components, "component"))
+        by_tiles = verified(_tile_candidates(_tiles(scratch, buckets, labelled, settings), settings))
         if not by_tiles.isEmpty():
             components = connected_components(scratch, components.union(by_tiles))
 
-        sizes = summaries.select("doc_id", F.col("size").alias("n_shingles"))
+        sizes = rows.select("doc_id", F.col("size").alias("n_shingles"))
         return stored(component_of(sizes, "doc_id", components, "component_id"), "jaccard-components")
 
 
@@ -106,6 +103,17 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
+def _distinct_sets(scratch: Scratch, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id``, ``size`` and the ``first`` id with the same set; and those first ones' summaries."""
+    summaries = scratch.keep(summaries.withColumn("set_id", F.monotonically_increasing_id()))
+    is_linkable = F.expr("doc_id IS NOT NULL AND size > 0")
+    firsts = summaries.where(is_linkable).groupBy("digest")
+    firsts = scratch.keep(firsts.agg(F.min("doc_id").alias("first"), F.min_by("set_id", "doc_id").alias("set_id")))
+    linkable = summaries.where(is_linkable).join(firsts, "digest").select("doc_id", "size", "first")
+    rows = scratch.keep(linkable.union(summaries.where(~is_linkable).select("doc_id", "size", F.lit(None))))
+    return rows, scratch.replace(summaries, summaries.join(firsts, "set_id", "left_semi").drop("digest"))
+
+
 def _buckets(scratch: Scratch, sets: DataFrame) -> DataFrame:
     """``bucket, set_id, rank`` for the prefix shingles that several sets share, and their rank in each prefix.
 
@@ -142,7 +150,7 @@ def _pivot_candidates(scratch: Scratch, buckets: DataFrame, sets: DataFrame, set
 
 
 def _tiles(scratch: Scratch, buckets: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The sets of every ``tile`` that may hold a link between components, as its ``is_row`` and ``is_column`` sides.
+    """One row per tile that may hold a link between components. Its ``members`` are its rows, its columns or both.
 
     A set belongs to its size band and to the next if it can match there. In each band of a bucket, the largest
     component is only ever a column, so its members do not meet each other. Both sides are split by hash.
@@ -169,54 +177,69 @@ def _tiles(scratch: Scratch, buckets: DataFrame, sets: DataFrame, settings: Jacc
         "split <= partner AS is_row",
         "split >= partner AS is_column",
     )
-    return scratch.keep(sides.join(sets, "set_id").drop("set_id"))
+    member = F.struct("is_row", "is_column", "doc_id", "size", "component", "bitmap")
+    return sides.join(sets, "set_id").groupBy("tile").agg(F.collect_list(member).alias("members"))
 
 
 def _tile_candidates(tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The pairs of a tile's rows and columns that are not yet connected and that sizes and bitmaps allow."""
 
-    def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by("tile")
-        tile, doc_id, size, component = (members[name].to_numpy() for name in ("tile", "doc_id", "size", "component"))
-        bitmaps = members["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
-        rows, columns = (np.flatnonzero(members[side].to_numpy()) for side in ("is_row", "is_column"))
-        first, stop = (np.searchsorted(tile[columns], tile[rows], side) for side in ("left", "right"))
-        offsets, found = offsets_of(stop - first), [np.zeros((2, 0), np.int64)]
-        for low, high in pairwise([*run_starts(offsets[:-1] // _PAIRS_AT_ONCE), len(rows)]):
-            row = low + owners_of(offsets[low : high + 1])
-            one, other = rows[row], columns[first[row] + np.arange(offsets[low], offsets[high]) - offsets[row]]
-            sizes = size[one] + size[other]
-            hopeful = (component[one] != component[other]) & settings.reached(sizes, abs(size[one] - size[other]))
-            one, other = one[hopeful], other[hopeful]
-            differences = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1, dtype=np.int64)
-            found.append(np.sort([doc_id[one], doc_id[other]], axis=0)[:, settings.reached(sizes[hopeful], differences)])
-        return pa.table(list(np.concatenate(found, axis=1)), names=["other", "doc_id"]).select(["doc_id", "other"])
-
-    # Most tiles are tiny, so a task takes many of them in one go.
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    loads = max(4 * partitions, tiles.count() // _TILE_ROWS_PER_TASK)
-    by_load = tiles.withColumn("load", F.pmod("tile", F.lit(loads))).groupBy("load")
-    return by_load.applyInArrow(compare, "doc_id bigint, other bigint")
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+            tile = owners_of(offsets_of(batch["members"].value_lengths().to_numpy()))
+            doc_id, size, component = (members[name].to_numpy() for name in ("doc_id", "size", "component"))
+            bitmaps = members["bitmap"].flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+            rows, columns = (np.flatnonzero(members[side]) for side in ("is_row", "is_column"))
+            first, stop = (np.searchsorted(tile[columns], tile[rows], side) for side in ("left", "right"))
+            offsets = offsets_of(stop - first)
+            for low, high in pairwise([*run_starts(offsets[:-1] // _PAIRS_AT_ONCE), len(rows)]):
+                row = low + owners_of(offsets[low : high + 1])
+                pairs = np.stack([rows[row], columns[first[row] + np.arange(offsets[low], offsets[high]) - offsets[row]]])
+                one, other = pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
+                flips = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1, dtype=np.int64)
+                possible = settings.reached(size[one] + size[other], np.maximum(flips, abs(size[one] - size[other])))
+                smaller, larger = np.sort(doc_id[pairs[:, possible]], axis=0)
+                yield pa.record_batch({"doc_id": larger, "other": smaller})
+
+    return tiles.mapInArrow(compare, "doc_id bigint, other bigint")
+
+
+def _narrowed(candidates: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The distinct ``doc_id, other`` pairs that their wide bitmaps allow as well."""
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            flips = map(differing_bits, batch["wide_bitmap"].to_pylist(), batch["other_bitmap"].to_pylist())
+            possible = settings.reached(batch["size"].to_numpy() + batch["other_size"].to_numpy(), np.array(list(flips)))
+            yield batch.select(["doc_id", "other"]).filter(possible)
+
+    own = sets.select("doc_id", "size", "wide_bitmap")
+    pairs = candidates.distinct().join(own, "doc_id").join(own.toDF("other", "other_size", "other_bitmap"), "other")
+    return pairs.mapInArrow(compare, "doc_id bigint, other bigint")
 
 
 def _verified(
     scratch: Scratch, candidates: DataFrame, texts: DataFrame, shingler: Shingler, settings: JaccardSettings
 ) -> DataFrame:
-    """The stored ``doc_id, other`` pairs that truly link. Whole sets are built for just the documents among them."""
+    """The stored ``doc_id, other`` pairs that truly link. Texts travel, being half the size of their sets."""
     if candidates.isEmpty():
         return candidates
 
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        for chunk in text_chunks([pa.record_batch({"text": column})]):
+            yield from shingler.sets(chunk["text"])
+
+    def links(one: np.ndarray, other: np.ndarray) -> bool:
+        sizes, shared = len(one) + len(other), overlap(one, other)
+        return shared > 0 and settings.reached(sizes, sizes - 2 * shared)
+
     def intersect(batches: Batches) -> Batches:
         for batch in batches:
-            ones, others = (
-                [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in batch[name]]
-                for name in ("shingles", "other_shingles")
-            )
-            sizes = np.array([len(one) + len(other) for one, other in zip(ones, others)])
-            shared = np.array(list(map(overlap, ones, others)))
-            yield batch.select(["doc_id", "other"]).filter((shared > 0) & settings.reached(sizes, sizes - 2 * shared))
+            linked = list(map(links, sets_of(batch["text"]), sets_of(batch["other_text"])))
+            yield batch.select(["doc_id", "other"]).filter(linked)
 
     needed = scratch.keep(candidates.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct())
-    sets = scratch.replace(needed, shingle_sets(rows_with_keys(texts, needed, "text"), shingler))
-    pairs = candidates.join(sets, "doc_id").join(sets.toDF("other", "other_shingles"), "other")
-    return pairs.mapInArrow(intersect, "doc_id bigint, other bigint")
+    own = scratch.replace(needed, rows_with_keys(texts, needed, "text"))
+    pairs = candidates.join(own, "doc_id").join(own.toDF("other", "other_text"), "other")
+    return scratch.replace(own, pairs.mapInArrow(intersect, "doc_id bigint, other bigint"))

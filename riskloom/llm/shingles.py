@@ -67,20 +67,21 @@ class Shingler:
 
 
 def summarize(texts: DataFrame, shingler: Shingler, threshold: Fraction, bitmap_bits: int) -> DataFrame:
-    """Per text: ``doc_id``, and its set's ``size``, 128-bit ``digest``, ``bitmap`` and ``prefix``.
+    """Per text: ``doc_id``, and its set's ``size``, 128-bit ``digest``, ``bitmap``, ``wide_bitmap`` and ``prefix``.
 
-    Every shingle flips one bit of the bitmap, so two bitmaps differ in at most as many bits as the sets differ in
-    shingles. The prefix holds so many of the rarest shingles that any two similar sets share one of them.
+    Every shingle flips one bit of a bitmap, so two bitmaps differ in at most as many bits as the sets differ in
+    shingles. The wide one has at least two bits per shingle, which keeps that bound tight for long texts, and folds
+    to the other. The prefix holds so many of the rarest shingles that any two similar sets share one of them.
     """
 
     def describe(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             sets = shingler.sets(chunk["text"])
             sizes = np.array([len(shingles) for shingles in sets])
-            bits = (np.concatenate(sets) % np.uint64(bitmap_bits)).view(np.int64)
-            bitmaps = np.zeros((len(sets), bitmap_bits // 64), np.int64)
-            slots = owners_of(offsets_of(sizes)) * bitmaps.shape[1] + (bits >> 6)
-            np.bitwise_xor.at(bitmaps.ravel(), slots, 1 << (bits & 63))
+            widths = bitmap_bits << np.ceil(np.log2(np.maximum(2 * sizes / bitmap_bits, 1))).astype(np.int64)
+            bits = np.repeat(offsets_of(widths)[:-1], sizes) + np.concatenate(sets).view(np.int64) % widths.repeat(sizes)
+            flipped = np.packbits(np.bincount(bits, minlength=widths.sum()) & 1).view(np.int64)
+            bitmaps = np.split(flipped, np.cumsum(widths[:-1]) // 64)
             least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
             prefixes = [shingles[:length].view(np.int64) for shingles, length in zip(sets, sizes - least_overlap + 1)]
             yield pa.record_batch(
@@ -88,24 +89,20 @@ def summarize(texts: DataFrame, shingler: Shingler, threshold: Fraction, bitmap_
                     "doc_id": chunk["doc_id"],
                     "size": sizes,
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                    "bitmap": pa.array(list(bitmaps), pa.list_(pa.int64())),
+                    "bitmap": [_folded(bitmap, bitmap_bits // 64) for bitmap in bitmaps],
+                    "wide_bitmap": [bitmap.tobytes() for bitmap in bitmaps],
                     "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 }
             )
 
-    schema = "doc_id bigint, size bigint, digest binary, bitmap array<bigint>, prefix array<bigint>"
+    schema = "doc_id bigint, size bigint, digest binary, bitmap array<bigint>, wide_bitmap binary, prefix array<bigint>"
     return texts.mapInArrow(describe, schema)
 
 
-def shingle_sets(texts: DataFrame, shingler: Shingler) -> DataFrame:
-    """Per text: ``doc_id`` and the whole sorted set, as ``shingles``."""
-
-    def collect(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
-            sets = [shingles.tobytes() for shingles in shingler.sets(chunk["text"])]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
-
-    return texts.select("doc_id", "text").mapInArrow(collect, "doc_id bigint, shingles binary")
+def differing_bits(one: bytes, other: bytes) -> int:
+    """From two wide bitmaps, a lower bound on the number of shingles that only one of their sets has."""
+    words = min(len(one), len(other)) // 8
+    return int(np.bitwise_count(_folded(np.frombuffer(one + other, np.uint64), words)).sum())
 
 
 def overlap(one: np.ndarray, other: np.ndarray) -> int:
@@ -113,5 +110,9 @@ def overlap(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)) if len(other) else 0
 
 
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, words))
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_SKETCH_CELLS - 1)
