@@ -20,7 +20,9 @@ from riskloom.llm.storage import stored
 
 MOST_BYTES_TO_BROADCAST = 128 << 20
 
-_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+# Listed one by one, the characters become a bit set in the JVM. As ranges they match several times slower.
+_GAP = "".join(rf"\x{ord(sign):02x}" for sign in _SEPARATORS)
 _WORD = f"[^{_GAP}]+"
 
 
@@ -78,8 +80,9 @@ class BenchmarkWindows:
 
 def contamination(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
     """For every input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurring window) and ``item_ids``."""
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("n_words")
-    return docs.select("doc_id", n_words, *text_key()).join(windows.hits(docs), TEXT_KEY, "left").select(
+    n_words = F.array_size(F.array_remove(F.split("text", f"[{_GAP}]"), ""))
+    rows = docs.select("doc_id", F.coalesce(n_words, F.lit(0)).cast("bigint").alias("n_words"), *text_key())
+    return rows.join(windows.hits(docs), TEXT_KEY, "left").select(
         "doc_id",
         "n_words",
         F.coalesce(F.array_size("hit_words"), F.lit(0)).cast("bigint").alias("n_hit"),
@@ -105,5 +108,5 @@ def cut_contaminated(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    normal = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(normal, " "), "")
