@@ -8,7 +8,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,7 @@ from riskloom.models.settings import BoostingSettings, FoldSettings
 from riskloom.plans.matrix import build_features
 from riskloom.plans.scoring import DEBUG_ROWS, run_scoring, score_new_applicants, train_on_stored_matrix
 from riskloom.session import build_session
+from riskloom.sources.csv_files import MULTI_LINE_SETTING
 from riskloom.sources.location import Location
 
 Job = Callable[..., DataFrame]
@@ -48,15 +48,17 @@ def _is_job(function: Job) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, output, trees, folds, resume = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, output, trees, folds, build = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables, as Parquet or headed CSV")
+    data.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted CSV fields")
     output.add_argument("--output", required=True, help="folder for the results")
     trees.add_argument("--settings", help="JSON file of boosting settings, such as the one that a search writes")
     trees.add_argument("--max-rounds", type=int, help="most trees per model")
     folds.add_argument("--folds", type=int, default=FoldSettings.count, help="number of folds")
     folds.add_argument("--stratify", action=argparse.BooleanOptionalAction, default=True, help="share classes evenly")
     folds.add_argument("--exclude", nargs="+", default=[], metavar="FEATURE", help="features to keep from the models")
-    resume.add_argument("--resume", action="store_true", help="reuse the feature blocks of a stopped run")
+    build.add_argument("--resume", action="store_true", help="reuse the feature blocks of a stopped run")
+    build.add_argument("--no-missing-level", action="store_true", help="give null categories no column")
 
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk features, models and reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -66,29 +68,31 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    run = add("run", _run, data, output, trees, folds, resume)
+    run = add("run", _run, data, output, trees, folds, build)
     run.add_argument("--debug", action="store_true", help=f"use only the first {DEBUG_ROWS} rows of each input")
-    features = add("features", _features, data, output, resume)
-    features.add_argument("--no-missing-level", action="store_true", help="give null categories no column")
+    features = add("features", _features, data, output, build)
     features.add_argument("--row-limit", type=int, help="for a trial, use only this many rows of each input")
     add("train", _train, output, trees, folds).add_argument("--features", required=True, help="output of 'features'")
     add("score", _score, data, output).add_argument("--model", required=True, help="'model' folder of a run")
-    add("job", _job, data, output, trees).add_argument("name", choices=find_jobs(), metavar="NAME", help="see 'jobs'")
+    job = add("job", _job, data, output, trees)
+    job.add_argument("name", choices=find_jobs(), metavar="NAME", help="see 'jobs'")
+    job.add_argument("--no-missing-level", action="store_true", help="for block jobs, give null categories no column")
     add("jobs", _jobs)
     return parser
 
 
 def _run(options: argparse.Namespace) -> None:
     """Build the features, cross-validate and write the score file."""
-    spark = build_session()
+    spark = _session(options)
     settings, folds = _settings(spark, options), FoldSettings(options.folds, options.stratify)
-    run_scoring(spark, options.data, options.output, settings, folds, options.exclude, options.debug, options.resume)
+    switches = {"debug": options.debug, "resume": options.resume, "missing_level": not options.no_missing_level}
+    run_scoring(spark, options.data, options.output, settings, folds, options.exclude, **switches)
 
 
 def _features(options: argparse.Namespace) -> None:
     """Build and store the feature matrix."""
     missing_level = not options.no_missing_level
-    build_features(build_session(), options.data, options.output, options.resume, missing_level, options.row_limit)
+    build_features(_session(options), options.data, options.output, options.resume, missing_level, options.row_limit)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -100,16 +104,18 @@ def _train(options: argparse.Namespace) -> None:
 
 def _score(options: argparse.Namespace) -> None:
     """Score new applicants with a stored model."""
-    score_new_applicants(build_session(), options.data, options.model, options.output)
+    score_new_applicants(_session(options), options.data, options.model, options.output)
 
 
 def _job(options: argparse.Namespace) -> None:
     """Run any single job, and store what it returns as 'result'."""
-    spark, job = build_session(), find_jobs()[options.name]
+    spark, job = _session(options), find_jobs()[options.name]
     accepted = inspect.signature(job).parameters
     extras = {"output_dir": options.output} if "output_dir" in accepted else {}
     if "settings" in accepted:
-        extras["settings"] = _settings(spark, options, accepted["settings"].default)
+        extras["settings"] = _settings(spark, options)
+    if options.no_missing_level:
+        extras["missing_level"] = False
     (Location(spark, options.output) / "result").write_table(job(spark, options.data, **extras))
 
 
@@ -119,10 +125,12 @@ def _jobs(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _settings(
-    spark: SparkSession, options: argparse.Namespace, default: BoostingSettings = BoostingSettings()
-) -> BoostingSettings:
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings={MULTI_LINE_SETTING: "true"} if options.multi_line else {})
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> BoostingSettings:
     chosen = Location(spark, options.settings).read_json() if options.settings else {}
     if options.max_rounds is not None:
         chosen["max_rounds"] = options.max_rounds
-    return replace(default, **chosen)
+    return BoostingSettings(**chosen)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import require_columns
 from riskloom.operators.encoding import Vocabulary
+from riskloom.operators.feature import Feature
 from riskloom.operators.rollup import level_shares, mean_level_shares, roll_up, statistics
 from riskloom.sources.schemas import APPLICANT, CREDIT
 
@@ -53,16 +56,23 @@ def bureau_block(
 
 
 def roll_up_credits(
-    credits: DataFrame, months: DataFrame, credit_vocabulary: Vocabulary, balance_vocabulary: Vocabulary
+    credits: DataFrame,
+    months: DataFrame,
+    credit_vocabulary: Vocabulary,
+    balance_vocabulary: Vocabulary,
+    credit_shares: Sequence[Feature] | None = None,
 ) -> DataFrame:
-    """:func:`bureau_block` from ``months``, a :func:`balance_block` that is already at hand."""
+    """:func:`bureau_block` from ``months``, a :func:`balance_block` that is already at hand.
+
+    ``credit_shares`` take the place of the usual column per level of ``credit_vocabulary``.
+    """
     require_columns(credits, [CREDIT, APPLICANT, "cred_active", *_REPORTED_SPEC, *credit_vocabulary.texts], "bureau")
     status = F.col("cred_active")
     flagged = credits.withColumns({"is_active": status == ACTIVE, "is_closed": status == CLOSED})
     rows = credit_vocabulary.indexed(flagged).join(months, CREDIT, "left")
     features = [
         *statistics(CREDIT_SPEC, "buro_"),
-        *level_shares(credit_vocabulary, "buro_"),
+        *(credit_shares or level_shares(credit_vocabulary, "buro_")),
         *mean_level_shares(balance_vocabulary, "buro_"),
         *statistics(CREDIT_SPEC, "act_", where="is_active"),
         *statistics(CREDIT_SPEC, "cls_", where="is_closed"),

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from riskloom.concurrency import run_concurrently
 from riskloom.features.bureau import balance_block, roll_up_credits
 from riskloom.features.credit_register import CreditRegister
-from riskloom.operators.encoding import Vocabulary, fit_vocabularies
+from riskloom.functions.arrays import text_array
+from riskloom.functions.columns import quoted
+from riskloom.operators.encoding import Vocabulary, fit_vocabularies, fit_vocabulary
+from riskloom.operators.feature import Feature
+from riskloom.operators.rollup import level_rows
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable
@@ -19,8 +24,7 @@ from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable
 class BureauHistory:
     """Bureau features per applicant, with the credits and the monthly summaries that they come from.
 
-    The category levels are those of the start, since models rely on fixed columns. A level that first
-    appears in a report counts towards no share.
+    The shares of a category of credits are stored as a map by level, so a report may bring a new level.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -31,23 +35,51 @@ class BureauHistory:
     def start(self, credits: DataFrame, balances: DataFrame) -> None:
         """Store the block as it is before any report, unless that has been done."""
         if self._months.read_receipt() is None:
-            of_credits, of_months = fit_vocabularies({"credits": credits, "months": balances}).values()
-            self._months.write_table(balance_block(balances, of_months))
-            self._months.write_receipt({"vocabularies": [asdict(of_credits), asdict(of_months)]})
-        run_concurrently(
-            self._months.spark,
-            lambda: self._register.start(credits),
-            lambda: self._block.upsert(INITIAL_LOAD, self._features(credits, INITIAL_LOAD)),
-        )
+            vocabulary = fit_vocabulary(balances)
+            self._months.write_table(balance_block(balances, vocabulary))
+            self._months.write_receipt({"vocabulary": asdict(vocabulary)})
+
+        def store_block() -> None:
+            if not self._block.exists():
+                self._block.upsert(INITIAL_LOAD, self._features(credits, INITIAL_LOAD))
+
+        run_concurrently(self._months.spark, lambda: self._register.start(credits), store_block)
 
     def refresh(self, load_id: str, reports: DataFrame) -> None:
         """Apply a load of reports, and recompute only the applicants whom it affects."""
         self._register.merge_and_refresh(load_id, reports, self._block, lambda held: self._features(held, load_id))
 
-    def block(self) -> DataFrame:
-        """The current block. ``load_id`` names the load that last computed each row."""
+    def stored(self) -> DataFrame:
+        """The current rows, with shares as maps. ``load_id`` names the load that last computed each row."""
         return self._block.read()
 
+    def block(self) -> DataFrame:
+        """:meth:`stored` with a column for every level that now occurs, as a rebuild from the credits would give it."""
+        stored = self.stored()
+        categories = [field.name for field in stored.schema if isinstance(field.dataType, MapType)]
+        seen = {column: stored.select(F.explode(F.map_keys(quoted(column))).alias(column)) for column in categories}
+        vocabularies = fit_vocabularies(seen)
+
+        def by_index(column: str) -> Column:
+            texts = text_array(vocabularies[column].texts[column])
+            return F.transform(texts, lambda text: F.coalesce(F.try_element_at(quoted(column), text), F.lit(0.0)))
+
+        def spread(column: str) -> list[Column | str]:
+            if column not in vocabularies:
+                return [quoted(column)]
+            levels = vocabularies[column].levels
+            return [level.feature(f"{quoted(column)}[{level.index}]", "buro_", "_mean").to_column() for level in levels]
+
+        indexed = stored.withColumns({column: by_index(column) for column in categories})
+        return indexed.select(*[part for column in stored.columns for part in spread(column)])
+
     def _features(self, credits: DataFrame, load_id: str) -> DataFrame:
-        vocabularies = [Vocabulary(**stored) for stored in self._months.read_receipt()["vocabularies"]]
-        return roll_up_credits(credits, self._months.read_table(), *vocabularies).withColumn("load_id", F.lit(load_id))
+        of_credits, of_months = fit_vocabulary(credits), Vocabulary(**self._months.read_receipt()["vocabulary"])
+        shares, as_maps = [], {}
+        for column, texts in of_credits.texts.items():
+            terms = [f"{level_rows(level)} / count(*)" for level in of_credits.levels if level.column == column]
+            shares.append(Feature(column, f"array({', '.join(terms)})"))
+            by_level = F.map_from_arrays(text_array(texts), quoted(column))
+            as_maps[column] = F.map_filter(by_level, lambda _, share: share > 0)
+        block = roll_up_credits(credits, self._months.read_table(), of_credits, of_months, shares)
+        return block.withColumns({**as_maps, "load_id": F.lit(load_id)})

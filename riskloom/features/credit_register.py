@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import require_columns
-from riskloom.operators.frames import without_nan
+from riskloom.operators.frames import union_all, without_nan
 from riskloom.operators.joins import rows_with_keys
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT, COLUMN_TYPES, CREDIT
-from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable
+from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable, newer_rows
 from riskloom.sources.workspace import scratch_folder
 
 _VERSION = ("reported_at", "update_id")
@@ -25,8 +25,8 @@ class CreditRegister:
     credit stays as a hidden row, so that an older report cannot bring it back.
     """
 
-    def __init__(self, folder: Location) -> None:
-        self._table = StoredTable(folder, [CREDIT])
+    def __init__(self, folder: Location, drop_superseded: bool = False) -> None:
+        self._table = StoredTable(folder, [CREDIT], drop_superseded=drop_superseded)
 
     def start(self, credits: DataFrame) -> None:
         """Store the credits known before any report, unless that has been done."""
@@ -38,9 +38,9 @@ class CreditRegister:
         require_columns(reports, [CREDIT, *_VERSION, "withdrawn"], "bureau_updates")
         self._table.merge_newest(load_id, without_nan(reports), _VERSION)
 
-    def credits(self, before: str | None = None) -> DataFrame:
-        """The credits on record, now or just before a load, each with the ``update_id`` of its winning report."""
-        return self._table.read(before).where(~F.col("withdrawn")).drop("withdrawn", "reported_at")
+    def credits(self) -> DataFrame:
+        """The credits on record, each with the ``update_id`` of its winning report."""
+        return self._table.read().where(~F.col("withdrawn")).drop("withdrawn", "reported_at")
 
     def merge_and_refresh(
         self, load_id: str, reports: DataFrame, derived: StoredTable, compute: Callable[[DataFrame], DataFrame]
@@ -48,13 +48,18 @@ class CreditRegister:
         """Apply reports, and bring a table that ``compute`` derives from each applicant's credits up to date.
 
         Only applicants who hold a reported credit before or after the load are recomputed, and those
-        left without credits are deleted. After a stop between the two tables, call it again.
+        left without credits are deleted. The stored credits are read twice: for the reported ones, and for
+        those of the affected applicants. After a stop between the two tables, call it again.
         """
-        self.merge(load_id, reports)
         if derived.has_load(load_id):
             return
-        after, reported = self.credits(), reports.select(CREDIT).distinct()
-        holdings = self.credits(before=load_id).unionByName(after).join(reported, CREDIT, "left_semi")
-        with scratch_folder(after.sparkSession, "affected") as folder:
-            affected = folder.write_table(holdings.select(APPLICANT).where(F.col(APPLICANT).isNotNull()).distinct())
-            derived.upsert(load_id, compute(rows_with_keys(after, affected, CREDIT)), replacing=affected)
+        require_columns(reports, [CREDIT, *_VERSION, "withdrawn"], "bureau_updates")
+        with scratch_folder(reports.sparkSession, "affected") as folder:
+            before = (folder / "before").write_table(self._table.lookup(reports, before=load_id))
+            winners = newer_rows(without_nan(reports), before, [CREDIT], _VERSION)
+            self._table.upsert(load_id, winners)
+
+            holders = union_all(rows.where(~F.col("withdrawn")).select(APPLICANT) for rows in (before, winners))
+            affected = (folder / "applicants").write_table(holders.dropna().distinct())
+            held = (folder / "credits").write_table(rows_with_keys(self.credits(), affected, CREDIT))
+            derived.upsert(load_id, compute(held), replacing=affected)

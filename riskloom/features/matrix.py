@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from riskloom.concurrency import run_concurrently
 from riskloom.features import bureau, previous
@@ -101,17 +102,19 @@ def category_tables(tables: Tables) -> dict[str, DataFrame]:
     return {APPLICATION: indicator_inputs(all_applicants(tables)), **{name: tables[name] for name in HISTORY_TABLES}}
 
 
-def history_needed_for(applicants: DataFrame, history: Tables) -> dict[str, DataFrame]:
+def history_needed_for(
+    applicants: DataFrame, history: Tables, most_keys: int = MOST_KEYS_TO_BROADCAST
+) -> dict[str, DataFrame]:
     """The history tables without other applicants' rows, as far as those can be dropped at the scan.
 
     That takes ids that are few enough to broadcast. With more, rolling up everything is the cheaper way.
     """
     needed = dict(history)
-    if applicants.count() <= MOST_KEYS_TO_BROADCAST:
+    if applicants.count() <= most_keys:
         ids = F.broadcast(applicants.select(APPLICANT))
         needed |= {name: df.join(ids, APPLICANT, "left_semi") for name, df in needed.items() if APPLICANT in df.columns}
         credits = needed["bureau"].select(CREDIT)
-        if credits.count() <= MOST_KEYS_TO_BROADCAST:
+        if credits.count() <= most_keys:
             needed["bureau_balance"] = needed["bureau_balance"].join(F.broadcast(credits), CREDIT, "left_semi")
     return needed
 
@@ -129,17 +132,19 @@ def assemble_matrix(applicants: DataFrame, blocks: Mapping[str, DataFrame], enco
     """
     spread = on_all_cores(applicants, APPLICANT)
     encoded = applicant_block(spread, encodings.codes, encodings.vocabularies[APPLICATION])
-    return attach_wide(encoded, APPLICANT, blocks.values())
+    # A history feature's prefix names its block. Application columns are tagged, since their names are free.
+    tag = {"block": APPLICATION}
+    tagged = [StructField(field.name, field.dataType, True, field.metadata | tag) for field in encoded.schema]
+    return attach_wide(encoded.to(StructType(tagged)), APPLICANT, blocks.values())
 
 
 def catalog(matrix: DataFrame, exclude: Collection[str] = ()) -> list[CatalogEntry]:
     """The model features of a matrix: all columns but the label, the origin, the ids and those in ``exclude``."""
-    block_of = {prefix: block.name for block in HISTORY_BLOCKS for prefix in block.prefixes}
     entries = [
         CatalogEntry(
             name=feature_name(field),
             column=field.name,
-            block=block_of.get(field.name.partition("_")[0], APPLICATION),
+            block=_block_of(field),
             level=feature_level(field),
         )
         for field in matrix.schema
@@ -150,6 +155,11 @@ def catalog(matrix: DataFrame, exclude: Collection[str] = ()) -> list[CatalogEnt
     return [entry for entry in entries if entry.name not in {ORIGIN, TARGET, *KEYS, *exclude}]
 
 
+def _block_of(column: StructField) -> str:
+    by_prefix = (block.name for block in HISTORY_BLOCKS if column.name.partition("_")[0] in block.prefixes)
+    return column.metadata.get("block") or next(by_prefix, APPLICATION)
+
+
 def numeric_features(matrix: DataFrame) -> list[str]:
     """The feature columns that do not stand for a category level."""
     return [entry.column for entry in catalog(matrix) if entry.level is None]

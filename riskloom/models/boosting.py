@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.applications import is_default
@@ -19,8 +21,14 @@ from riskloom.models.settings import BoostingSettings
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import LEAF, Ensemble, Tree
 from riskloom.operators.auc import auc_of_counts
+from riskloom.operators.folds import FOLD
 from riskloom.sources.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
+# A row's log-odds of default under the trees so far.
+_MARGIN = "margin"
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -49,23 +57,42 @@ class Fit:
 
 
 def fit_model(
-    training: TrainingSet, fold: int, settings: BoostingSettings, features: Sequence[CatalogEntry] | None = None
+    training: TrainingSet,
+    fold: int,
+    settings: BoostingSettings,
+    features: Sequence[CatalogEntry] | None = None,
+    begun: Fit | None = None,
+    save: Callable[[Fit], None] = lambda _: None,
 ) -> Fit:
     """Fit on all folds but one. The held-out fold only chooses how many trees to keep.
 
-    Spark's own early stopping watches the loss and has no patience, and its models cannot be extended.
-    So the number of trees doubles until the stop falls inside it, which bounds the work by a small
-    multiple of what is needed however high the ceiling is.
+    Trees are added in chunks, each of which starts from the rows' margins in shared storage. So every tree is grown
+    once and measured once, and the work ends within a chunk of the stop. ``save`` gets the unfinished fit after
+    each chunk, and such a fit can be handed back as ``begun``.
     """
     features = training.features if features is None else features
-    rounds = min(settings.max_rounds, 2 * settings.patience)
-    while True:
-        grown = _grow(training, fold, [feature.column for feature in features], settings, rounds)
-        curve = auc_by_round(training, training.held_out(fold), grown)
-        best, last = early_stop(curve, settings.patience)
-        if last - best == settings.patience or rounds == settings.max_rounds:
-            return Fit(fold, features, grown.first(last), curve[:last], best)
-        rounds = min(settings.max_rounds, 2 * rounds)
+    columns = [feature.column for feature in features]
+    rows, defaults = training.size_without(fold)
+    bias = math.log((defaults + 0.5) / (rows - defaults + 0.5))
+    trees, curve = (begun.grown.over(columns).trees, list(begun.valid_auc)) if begun else ([], [])
+    state = replace(training, rows=training.rows.withColumn(_MARGIN, _margin(training, Ensemble(columns, bias, trees))))
+    logger.info("fold %d: growing trees of depth %d from round %d", fold, settings.depth, len(trees) + 1)
+
+    with ExitStack() as margins:
+        while True:
+            if trees:
+                state = _stored(state, margins)
+            rounds = min(settings.chunk_rounds, settings.max_rounds - len(trees))
+            added, advanced = _grow(state, fold, columns, replace(settings, seed=settings.seed + len(trees)), rounds)
+            curve += auc_by_round(state, state.held_out(fold), Ensemble(columns, 0.0, added).first(rounds), _MARGIN)
+            trees, state = [*trees, *added], advanced
+
+            best, last = early_stop(curve, settings.patience)
+            fit = Fit(fold, features, Ensemble(columns, bias, trees).first(last), curve[:last], best)
+            logger.info("fold %d, round %d: held-out AUC %s, best at round %d", fold, last, curve[last - 1], best)
+            if last - best == settings.patience or last == settings.max_rounds:
+                return fit
+            save(fit)
 
 
 def early_stop(curve: Sequence[float | None], patience: int) -> tuple[int, int]:
@@ -79,15 +106,20 @@ def early_stop(curve: Sequence[float | None], patience: int) -> tuple[int, int]:
     return best, len(curve)
 
 
-def auc_by_round(training: TrainingSet, rows: DataFrame, model: Ensemble) -> list[float | None]:
-    """The exact AUC on some of the training set's rows after each tree, from one pass over them."""
+def auc_by_round(
+    training: TrainingSet, rows: DataFrame, model: Ensemble, start: str | None = None
+) -> list[float | None]:
+    """The exact AUC on some of the training set's rows after each tree, from one pass over them.
+
+    ``start`` names a column of log-odds that the trees add to.
+    """
 
     def count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = to_matrix(batch["values"], len(model.columns))
             defaulted = batch["defaulted"].to_numpy(zero_copy_only=False)
             for round_no, log_odds in enumerate(model.staged_log_odds(values), start=1):
-                scores, which = np.unique(log_odds, return_inverse=True)
+                scores, which = np.unique(batch["start"].to_numpy() + log_odds, return_inverse=True)
                 yield pa.record_batch(
                     {
                         "round_no": np.full(len(scores), round_no),
@@ -97,8 +129,9 @@ def auc_by_round(training: TrainingSet, rows: DataFrame, model: Ensemble) -> lis
                     }
                 )
 
+    before = (F.col(start) if start else F.lit(0.0)).alias("start")
     counts = (
-        rows.select(training.values(model.columns).alias("values"), is_default().alias("defaulted"))
+        rows.select(training.values(model.columns).alias("values"), is_default().alias("defaulted"), before)
         .mapInArrow(count_scores, "round_no bigint, score double, positives bigint, negatives bigint")
         .groupBy("round_no", "score")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
@@ -107,36 +140,61 @@ def auc_by_round(training: TrainingSet, rows: DataFrame, model: Ensemble) -> lis
     return [auc.get(round_no) for round_no in range(1, len(model.trees) + 1)]
 
 
-def _grow(training: TrainingSet, fold: int, columns: list[str], settings: BoostingSettings, rounds: int) -> Ensemble:
-    """Run Spark's boosting for a fixed number of rounds.
+def _margin(training: TrainingSet, model: Ensemble) -> Column:
+    if not model.trees:
+        return F.lit(model.bias)
+    used = model.first(len(model.trees))
+
+    def log_odds(values: pa.Array) -> pa.Array:
+        return pa.array(used.log_odds(to_matrix(values, len(used.columns))))
+
+    return F.arrow_udf(log_odds, "double")(training.values(used.columns))
+
 
-    It starts from even odds and moves slowly, so with rare defaults a short model would overstate every
-    probability. Defaults are therefore weighted up to even odds, and the true odds come back as the bias.
+def _stored(state: TrainingSet, folders: ExitStack) -> TrainingSet:
+    """Write the rows with their margins to a new scratch folder, which takes the place of that in ``folders``."""
+    with folders.pop_all():
+        folder = folders.enter_context(scratch_folder(state.spark, "margins"))
+        return replace(state, rows=folder.write_table(state.rows, partition_by=[FOLD]))
+
+
+def _grow(
+    state: TrainingSet, fold: int, columns: list[str], settings: BoostingSettings, rounds: int
+) -> tuple[list[Tree], TrainingSet]:
+    """Further trees, and the rows with their margins moved on by them.
+
+    Each step is a Newton step on the log loss: Spark's regression trees are fitted to the residuals over the
+    curvature, weighted by the curvature. Spark's own boosting is not used, because it cannot start from margins.
     """
-    rows, defaults = training.size_without(fold)
-    odds = (defaults + 0.5) / (rows - defaults + 0.5)
-    examples = training.without(fold).select(
-        training.vector(columns).alias("features"),
-        is_default().cast("double").alias("label"),
-        F.when(is_default(), 1 / odds).otherwise(1.0).alias("weight"),
-    )
-    learner = GBTClassifier(
-        weightCol="weight",
-        maxIter=rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        maxBins=settings.max_bins,
-        minWeightFractionPerNode=settings.min_leaf_share(rows, defaults),
-        minInfoGain=settings.min_split_gain,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        subsamplingRate=settings.row_fraction,
-        seed=settings.seed,
-    )
-    return Ensemble(columns, math.log(odds), read_trees(training.spark, learner.fit(examples))).first(rounds)
+    chance = 1 / (1 + F.exp(-F.col(_MARGIN)))
+    curvature = F.greatest(chance * (1 - chance), F.lit(1e-6))
+    response = ((is_default().cast("double") - chance) / curvature).alias("label")
+    trees: list[Tree] = []
+    while count := min(settings.trees_per_step, rounds - len(trees)):
+        learner = RandomForestRegressor(
+            featuresCol="inputs",
+            weightCol="weight",
+            numTrees=count,
+            bootstrap=False,
+            maxDepth=settings.depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_split_gain,
+            featureSubsetStrategy=str(float(settings.feature_fraction)),
+            subsamplingRate=settings.row_fraction,
+            seed=settings.seed + len(trees),
+        )
+        inputs = state.vector(columns).alias("inputs")
+        step = learner.fit(state.without(fold).select(inputs, response, curvature.alias("weight")))
+        trees += read_trees(state.spark, step, settings.learning_rate)
+        moved = F.col(_MARGIN) + settings.learning_rate * count * F.col("prediction")
+        rows = step.transform(state.rows.select("*", inputs)).withColumn(_MARGIN, moved)
+        state = replace(state, rows=rows.drop("inputs", "prediction"))
+    return trees, state
 
 
-def read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
-    """The trees of a fitted model, taken from its saved form, which is the only view of the nodes that PySpark has."""
+def read_trees(spark: SparkSession, model: RandomForestRegressionModel, weight: float) -> list[Tree]:
+    """A fitted model's trees times ``weight``, from its saved form, the only view of the nodes that PySpark has."""
     with scratch_folder(spark, "trees") as folder:
         model.write().save(folder.path)
         stored = (folder / "data").read_table().select("treeID", "nodeData.*")
@@ -150,11 +208,10 @@ def read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]
             "prediction",
         ).toArrow()
     by_tree = nodes.to_pandas().sort_values("id").groupby("treeID")
-    # Spark's margin is half the log-odds.
     return [
         Tree(
             *[tree[name].to_numpy() for name in ("feature", "threshold", "left", "right")],
-            value=2 * weight * tree["prediction"].to_numpy(),
+            value=weight * tree["prediction"].to_numpy(),
         )
-        for (_, tree), weight in zip(by_tree, model.treeWeights, strict=True)
+        for _, tree in by_tree
     ]

@@ -11,12 +11,14 @@ from riskloom.operators.joins import MOST_KEYS_TO_BROADCAST
 from riskloom.sources.workspace import checkpointed
 
 
-def with_isotonic_calibration(df: DataFrame, is_positive: Column) -> DataFrame:
+def with_isotonic_calibration(
+    df: DataFrame, is_positive: Column, most_steps: int = MOST_KEYS_TO_BROADCAST
+) -> DataFrame:
     """Fit the best non-decreasing function from the finite column ``score`` to the label, and add its values.
 
     ``calibrated`` is the positive rate of the row's step, ``step_no`` numbers the steps from the lowest
     rate, and ``step_rows`` counts the step's rows. Rates are recomputed from whole counts, so steps
-    that differ only by the fit's rounding become one.
+    that differ only by the fit's rounding become one. Up to ``most_steps`` steps are broadcast.
     """
     rows = F.col("positives") + F.col("negatives")
     per_score = score_counts(df, "score", is_positive).withColumns({"rows": rows, "rate": F.col("positives") / rows})
@@ -36,5 +38,5 @@ def with_isotonic_calibration(df: DataFrame, is_positive: Column) -> DataFrame:
         )
     )
     # There are no more steps than the fitted model has boundaries.
-    few_steps = len(model.boundaries) <= MOST_KEYS_TO_BROADCAST
+    few_steps = len(model.boundaries) <= most_steps
     return model.transform(df).join(F.broadcast(steps) if few_steps else steps, "_fitted").drop("_fitted")

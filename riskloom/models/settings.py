@@ -7,24 +7,25 @@ from dataclasses import dataclass
 
 SEED = 1001
 
-_LARGEST_LEAF_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. The defaults are the tuned production values.
+    """How the trees are grown. The defaults are the tuned production values, and none depends on the data's size.
 
     Attributes:
-        learning_rate: Weight of each tree after the first.
-        max_leaves: Most leaves per tree. Spark grows trees level by level, so this also limits the depth.
+        learning_rate: Weight of each tree.
+        max_leaves: Most leaves per tree. Spark grows trees level by level, so this also limits the :attr:`depth`.
         max_depth: Most splits between root and leaf.
         max_rounds: Most trees per model.
         patience: Training stops after this many trees without a gain in held-out AUC.
         feature_fraction: Share of the features that each split may choose from.
         row_fraction: Share of the rows that each tree is grown on.
-        min_leaf_weight: Least evidence per leaf, as the sum of ``p * (1 - p)`` at the overall default rate.
+        min_leaf_rows: Fewest rows per leaf.
         min_split_gain: Least fall in variance that justifies a split.
         max_bins: Number of ranges into which each feature is cut to find splits.
+        trees_per_step: Trees that are fitted to the same residuals, on different samples, in the same passes over
+            the rows. At a low learning rate, residuals hardly move in so few trees. 1 renews them after every tree.
+        chunk_rounds: After this many trees, their AUC is measured, progress is saved and training may stop.
         seed: Seed of the row and feature sampling.
     """
 
@@ -34,26 +35,24 @@ class BoostingSettings:
     max_rounds: int = 10_000
     patience: int = 100
     feature_fraction: float = 0.9497036
-    row_fraction: float = 1.0
-    min_leaf_weight: float = 39.3259775
+    row_fraction: float = 0.8715623
+    min_leaf_rows: int = 158
     min_split_gain: float = 0.0
     max_bins: int = 32
+    trees_per_step: int = 5
+    chunk_rounds: int = 25
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.max_depth) < 1 or self.max_leaves < 2:
-            raise ValueError("max_rounds, patience and max_depth must be at least 1, and max_leaves at least 2")
+        counts = ("max_depth", "max_rounds", "patience", "min_leaf_rows", "trees_per_step", "chunk_rounds")
+        if min(getattr(self, name) for name in counts) < 1 or self.max_leaves < 2:
+            raise ValueError(f"{', '.join(counts)} must be at least 1, and max_leaves at least 2")
 
     @property
     def depth(self) -> int:
-        """The greatest depth at which a full tree keeps to both limits."""
+        """The depth that is grown: the greatest at which a full tree keeps to both limits."""
         return min(self.max_depth, int(math.log2(self.max_leaves)))
 
-    def min_leaf_share(self, rows: int, defaults: int) -> float:
-        """``min_leaf_weight`` as a share of all evidence, limited so that trees on small data can still split."""
-        evidence = defaults * (rows - defaults) / rows
-        return min(_LARGEST_LEAF_SHARE, self.min_leaf_weight / evidence) if evidence else _LARGEST_LEAF_SHARE
-
 
 @dataclass(frozen=True)
 class FoldSettings:
@@ -66,7 +65,3 @@ class FoldSettings:
     @property
     def numbers(self) -> range:
         return range(1, self.count + 1)
-
-
-# Enough trees to rank features and compare variants, at a small part of the cost of a full fit.
-QUICK = BoostingSettings(max_rounds=10)

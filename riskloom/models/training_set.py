@@ -20,7 +20,6 @@ from riskloom.operators.folds import FOLD, with_folds
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.workspace import scratch_folder
 
-_FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 500_000
 _ROWS_IN_FLIGHT_PER_CORE = 150_000
 _MOST_FITS_AT_ONCE = 12
@@ -45,6 +44,7 @@ class TrainingSet:
     folds: FoldSettings
     sizes: Mapping[int, tuple[int, int]]
     checksum: int
+    fewest_rows_per_task: int = 20_000
 
     @property
     def spark(self) -> SparkSession:
@@ -70,7 +70,7 @@ class TrainingSet:
         For each tree level, every partition ships a full set of histograms, so more of them only cost.
         """
         rows, _ = self.size_without(fold)
-        tasks = min(self.spark.sparkContext.defaultParallelism, rows / _FEWEST_ROWS_PER_TASK)
+        tasks = min(self.spark.sparkContext.defaultParallelism, rows / self.fewest_rows_per_task)
         return self.rows.where(F.col(FOLD) != fold).coalesce(math.ceil(max(tasks, rows / _MOST_ROWS_PER_TASK)))
 
     def size_without(self, fold: int) -> tuple[int, int]:

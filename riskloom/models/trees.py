@@ -65,6 +65,11 @@ class Ensemble:
         numbers = {old: new for new, old in enumerate(used)}
         return Ensemble([self.columns[old] for old in used], self.bias, [tree.renumbered(numbers) for tree in kept])
 
+    def over(self, columns: Sequence[str]) -> Ensemble:
+        """The same model for an input with these columns, which include its own."""
+        numbers = {old: columns.index(column) for old, column in enumerate(self.columns)}
+        return Ensemble(columns, self.bias, [tree.renumbered(numbers) for tree in self.trees])
+
     def split_counts(self) -> Counter[str]:
         """How often each column is split on."""
         return Counter(self.columns[feature] for tree in self.trees for feature in tree.feature if feature != LEAF)
@@ -76,10 +81,13 @@ class Ensemble:
             log_odds = log_odds + tree.predict(values)
             yield log_odds
 
+    def log_odds(self, values: np.ndarray) -> np.ndarray:
+        """The log-odds of default after all trees."""
+        return sum((tree.predict(values) for tree in self.trees), np.full(len(values), self.bias))
+
     def probability(self, values: np.ndarray) -> np.ndarray:
         """The probability of default."""
-        log_odds = sum((tree.predict(values) for tree in self.trees), np.full(len(values), self.bias))
-        return np.exp(-np.logaddexp(0.0, -log_odds))
+        return np.exp(-np.logaddexp(0.0, -self.log_odds(values)))
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         """Per row and column, how much the splits on that column raised the log-odds along the row's paths.

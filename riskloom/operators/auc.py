@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskloom.functions.numeric import as_column
-from riskloom.operators.ordering import SLICE, one_slice_per_task, with_running_totals, with_slices
+from riskloom.operators.ordering import SLICE, with_running_totals
 
 
 def score_counts(df: DataFrame, score: Column | str, is_positive: Column, group_by: Sequence[str] = ()) -> DataFrame:
@@ -31,10 +34,28 @@ def exact_auc(df: DataFrame, score: Column | str, is_positive: Column, group_by:
 
 
 def auc_of_counts(counts: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """:func:`exact_auc` from rows that are already :func:`score_counts`."""
-    sliced = one_slice_per_task(with_slices(counts, [*group_by, "score"]))
-    per_slice = join_score_ranges(sliced.withColumn("wins", tied_wins()), [*group_by, SLICE], "score")
-    return auc_of_ranges(per_slice, group_by, SLICE)
+    """:func:`exact_auc` from rows that are already :func:`score_counts`.
+
+    After one distributed sort, each task reduces its stretch of scores to a few ranges where it is.
+    """
+
+    def reduce_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opens = np.arange(len(batch)) == 0
+            for column in group_by:
+                opens[1:] |= np.diff(batch[column].dictionary_encode("encode").indices.to_numpy()) != 0
+            starts = np.flatnonzero(opens)
+            positives, negatives = batch["positives"].to_numpy(), batch["negatives"].to_numpy()
+            below = np.cumsum(negatives) - negatives
+            wins = positives * (below - below[starts][np.cumsum(opens) - 1] + negatives / 2)
+            sums = [np.add.reduceat(values, starts) for values in (positives, negatives, wins)]
+            keys = batch.select([*group_by, SLICE]).take(starts)
+            yield pa.record_batch([*keys.columns, *sums], names=[*keys.column_names, "positives", "negatives", "wins"])
+
+    ordered = counts.repartitionByRange(*group_by, "score").sortWithinPartitions(*group_by, "score")
+    numbered = ordered.select(*group_by, F.monotonically_increasing_id().alias(SLICE), "positives", "negatives")
+    ranges = numbered.mapInArrow(reduce_ranges, StructType([*numbered.schema, StructField("wins", DoubleType())]))
+    return auc_of_ranges(ranges, group_by, SLICE)
 
 
 def tied_wins() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_columns
+from riskloom.functions.numeric import rounded
 from riskloom.operators.frames import melt_numbered, with_every_group, with_names, without_nan
 from riskloom.operators.ordering import with_running_totals
 
@@ -15,11 +16,16 @@ from riskloom.operators.ordering import with_running_totals
 _LEAST_SHARE = 0.0001
 
 
-def population_stability(df: DataFrame, is_train: Column, columns: Sequence[str], bins: int = 10) -> DataFrame:
+def population_stability(
+    df: DataFrame, is_train: Column, columns: Sequence[str], bins: int = 10, computed: bool = False
+) -> DataFrame:
     """``column_name, bin_count, psi, train_missing, test_missing``, where test rows are all but the training rows.
 
     Numbers are binned at the exact quantiles of their training values, and any other value is a bin
     of its own. Null and NaN together form one more. A side without rows makes its share and ``psi`` null.
+
+    ``computed`` numbers carry rounding noise that varies with row order and would split ties at bin edges.
+    They are first rounded to nine decimals and to single precision.
     """
     rows = without_nan(df.withColumn("_is_train", is_train))
     sides = {"train": F.count_if("_is_train"), "test": F.count_if(~F.col("_is_train"))}
@@ -29,6 +35,8 @@ def population_stability(df: DataFrame, is_train: Column, columns: Sequence[str]
 
     def value_counts(names: Sequence[str], as_type: str) -> DataFrame:
         cells = melt_numbered(rows, ["_is_train"], names, "column_name", "value", as_type)
+        if computed and as_type == "double":
+            cells = cells.withColumn("value", rounded("value", 9).cast("float"))
         return cells.groupBy("column_name", "value").agg(*row_counts)
 
     by_value = value_counts(other, "string").withColumnRenamed("value", "bin")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import text_array
@@ -26,6 +26,7 @@ MISSING_LEVEL = "nan"
 
 # Every level becomes a column, so more than this means that free text or an id was taken for a category.
 MAX_LEVELS = 10_000
+MAX_LEVELS_SETTING = "spark.riskloom.maxLevels"
 
 LEVEL = ("column_name", "level_name")
 _LEVEL_KEY = ("table_name", *LEVEL)
@@ -153,7 +154,7 @@ def collect_vocabularies(
 ) -> dict[str, Vocabulary]:
     """The vocabularies of the given columns by table, from fresh or stored :func:`level_counts`."""
     seen = defaultdict(set)
-    for table, column, text in collect_bounded(levels.select(*_LEVEL_KEY), MAX_LEVELS, "category levels"):
+    for table, column, text in _collect_levels(levels.select(*_LEVEL_KEY), "category levels"):
         seen[table, column].add(text)
 
     def ordered(texts: set[str]) -> list[str]:
@@ -165,6 +166,11 @@ def collect_vocabularies(
     }
 
 
+def _collect_levels(levels: DataFrame, what: str) -> list[Row]:
+    limit = int(levels.sparkSession.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
+    return collect_bounded(levels, limit, f"{what}; {MAX_LEVELS_SETTING} raises the limit")
+
+
 def fit_vocabularies(tables: Mapping[str, DataFrame], missing_level: bool = True) -> dict[str, Vocabulary]:
     """The levels of every string column of every table, in code point order, found in one job."""
     columns = {name: string_columns(table) for name, table in tables.items()}
@@ -180,7 +186,7 @@ def fit_first_seen_codes(df: DataFrame, columns: Sequence[str], order_by: Sequen
     """Levels in order of first appearance, so that :meth:`Vocabulary.indexed` codes them 0, 1, 2 and null -1."""
     cells = melt(df.withColumn("_order", F.struct(*order_by)), ["_order"], columns, "column", "text", "string")
     first_seen = cells.where(F.col("text").isNotNull()).groupBy("column", "text").agg(F.min("_order").alias("first"))
-    rows = sorted(collect_bounded(first_seen, MAX_LEVELS, "values to code"), key=lambda row: tuple(row["first"]))
+    rows = sorted(_collect_levels(first_seen, "values to code"), key=lambda row: tuple(row["first"]))
     texts = {column: [row["text"] for row in rows if row["column"] == column] for column in columns}
     return Vocabulary(texts, missing_level=False)
 

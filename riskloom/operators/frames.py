@@ -63,6 +63,11 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
+def clustered(df: DataFrame, *key: str) -> DataFrame:
+    """Rows sorted across partitions, so that once they are stored, a scan for a few keys can skip most files."""
+    return df.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last. Every task reduces its own rows first, so hot keys are cheap."""
     others = [quoted(column) for column in df.columns if column not in key]

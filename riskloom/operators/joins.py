@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import quoted
 
 MOST_KEYS_TO_BROADCAST = 2_000_000
+_MOST_KEYS_IN_A_FILTER = 2000
 _SALTS = 16
 
 
@@ -33,10 +34,15 @@ def attach_wide(df: DataFrame, key: str, others: Iterable[DataFrame]) -> DataFra
 def rows_with_keys(df: DataFrame, keys: DataFrame, row_id: str, most_keys: int = MOST_KEYS_TO_BROADCAST) -> DataFrame:
     """The rows whose key is among ``keys``, a stored table of distinct keys, even if one key holds most rows.
 
-    Few keys are broadcast, so the rows are not shuffled at all. Otherwise each key's rows are spread by
+    A handful of keys become a filter, by which the scan can skip most of a table that is clustered by them.
+    Few are broadcast, so the rows are not shuffled at all. Otherwise each key's rows are spread by
     their ``row_id`` over several salts, and the keys are repeated for each.
     """
-    if keys.count() <= most_keys:
+    count = keys.count()
+    if count <= min(most_keys, _MOST_KEYS_IN_A_FILTER) and keys.dtypes == [(keys.columns[0], "bigint")]:
+        listed = ", ".join(f"{key}L" for (key,) in keys.dropna().collect())
+        return df.where(f"{quoted(keys.columns[0])} IN ({listed or 'NULL'})")
+    if count <= most_keys:
         return df.join(F.broadcast(keys), keys.columns, "left_semi")
     salted_rows = df.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

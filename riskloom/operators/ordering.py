@@ -17,6 +17,8 @@ from riskloom.sources.workspace import checkpointed
 
 SLICE = "_slice"
 
+_FEWEST_SCAN_TASKS = 100
+
 Order = Sequence[Column | str]
 
 
@@ -73,13 +75,17 @@ def with_positions(df: DataFrame, order_by: Order, name: str = "position", group
     return with_running_totals(df, order_by, {name: F.lit(1)}, group_by).withColumn(name, F.col(name) - 1)
 
 
-def first_rows(df: DataFrame, limit: int, order_by: Order | None = None) -> DataFrame:
+def first_rows(df: DataFrame, limit: int, order_by: Order | None = None, most_to_merge: int = 10**7) -> DataFrame:
     """The first rows of a table; by default ordered by all its columns, so that every run gets the same ones.
 
-    One task merges the candidates of all partitions, so there are no more partitions than cores.
+    For a small limit, one task merges the candidates of at most so many partitions that they stay a bounded number.
+    A large limit takes a distributed sort instead.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(cores).orderBy(*(order_by or map(quoted, df.columns))).limit(limit)
+    order_by = order_by or [quoted(column) for column in df.columns]
+    tasks = most_to_merge // max(1, limit)
+    if tasks >= _FEWEST_SCAN_TASKS:
+        return df.coalesce(tasks).orderBy(*order_by).limit(limit)
+    return with_positions(df, order_by, "_row").where(F.col("_row") < limit).drop("_row", "_row_total")
 
 
 def first_rows_per_group(df: DataFrame, limit: int, group_by: Sequence[str], order_by: Order, name: str) -> DataFrame:

@@ -18,9 +18,6 @@ from riskloom.sources.workspace import checkpointed
 
 WORST_STATUS = "5"
 
-# Room for every move between a few hundred statuses. The bureau uses eight.
-_MOST_MOVE_KINDS = 100_000
-
 
 def status_moves(balances: DataFrame) -> DataFrame:
     """Per credit, how many ``moves`` led from one status to another a month later.
@@ -58,14 +55,17 @@ def roll_rates(moves: DataFrame) -> DataFrame:
     )
 
 
-def chance_of_reaching(moves: DataFrame, goal: str = WORST_STATUS, horizon: int = 12) -> DataFrame:
+def chance_of_reaching(
+    moves: DataFrame, goal: str = WORST_STATUS, horizon: int = 12, most_move_kinds: int = 100_000
+) -> DataFrame:
     """Each credit's last status, and its chance to reach ``goal`` within ``horizon`` months at the observed roll rates.
 
-    The Markov chain has one state per status, so it is solved once and joined to the credits.
+    The Markov chain has one state per status, so it is solved once and joined to the credits. One with
+    more than ``most_move_kinds`` transitions is refused; the bureau uses eight statuses.
     """
     moves = checkpointed(moves)
     rates = roll_rates(moves).where(F.col("from_status") != goal).select("from_status", "to_status", "roll_rate")
-    chain = sorted(collect_bounded(rates, _MOST_MOVE_KINDS, "kinds of status change"))
+    chain = sorted(collect_bounded(rates, most_move_kinds, "kinds of status change"))
     chance = {goal: 1.0}
     for _ in range(horizon):
         earlier = defaultdict(float, {goal: 1.0})

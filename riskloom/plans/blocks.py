@@ -1,4 +1,7 @@
-"""Jobs that compute one block of features from its own source tables."""
+"""Jobs that compute one block of features from its own source tables.
+
+Without ``missing_level``, a null category gets no indicator or share in the stored block.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ from riskloom.operators.encoding import MISSING_LEVEL, Vocabulary, fit_vocabular
 from riskloom.operators.feature import feature_level
 from riskloom.operators.rollup import PROFILE, levels_as_rows, segments_as_rows, share_of
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LOAN
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_feature_inputs, read_table
 from riskloom.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -27,13 +30,15 @@ logger = logging.getLogger(__name__)
 _BALANCE_STATUSES = ("0", "1", "2", "3", "4", "5", "C", "X", MISSING_LEVEL)
 
 
-def application_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def application_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store all applicants with codes, indicators and ratios. Of the indicators, the missing ones are returned."""
-    applicants = all_applicants(read_tables(spark, data_dir, APPLICATION_TABLES))
+    applicants = all_applicants(read_feature_inputs(spark, data_dir, APPLICATION_TABLES))
     codes, vocabulary, sizes = run_concurrently(
         spark,
         lambda: fit_codes(applicants),
-        lambda: fit_vocabulary(indicator_inputs(applicants)),
+        lambda: fit_vocabulary(indicator_inputs(applicants), missing_level),
         lambda: dict(applicants.groupBy(ORIGIN).count().collect()),
     )
     logger.info("%d train and %d test applicants", sizes.get("train", 0), sizes.get("test", 0))
@@ -41,18 +46,22 @@ def application_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return block.select(*_fixed_columns(block, MISSING_LEVEL))
 
 
-def bureau_balance_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_balance_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store a summary of each outside credit's monthly history, and return it with the usual statuses' shares."""
-    balances = read_table(spark, data_dir, "bureau_balance")
-    vocabulary = fit_vocabulary(balances)
+    (balances,) = read_feature_inputs(spark, data_dir, ["bureau_balance"]).values()
+    vocabulary = fit_vocabulary(balances, missing_level)
     block = _store(bureau.balance_block(balances, vocabulary), output_dir, "bureau_balance_features")
     shares = [share_of(vocabulary, "status", text).alias(f"status_{text.lower()}_mean") for text in _BALANCE_STATUSES]
     return block.select(*_fixed_columns(block), *shares)
 
 
-def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store the bureau block, and return its statistics with a row each for all, active and closed credits."""
-    block, _, _ = _bureau_block(spark, data_dir)
+    block, _, _ = _bureau_block(spark, data_dir, missing_level)
     stored = _store(block, output_dir, "bureau_features")
     return segments_as_rows(stored, APPLICANT, bureau.SEGMENTS, bureau.CREDIT_SPEC)
 
@@ -72,17 +81,19 @@ def previous_application_cleaning(spark: SparkSession, data_dir: str) -> DataFra
     return cleaned.select(LOAN, APPLICANT, *previous.SCHEDULE_DAYS, "app_cred_pct")
 
 
-def previous_application_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def previous_application_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store the block of earlier applications, and return a row each for all, approved and refused ones."""
-    applications = read_table(spark, data_dir, "previous_application")
-    block = previous.previous_block(applications, fit_vocabulary(applications))
+    (applications,) = read_feature_inputs(spark, data_dir, ["previous_application"]).values()
+    block = previous.previous_block(applications, fit_vocabulary(applications, missing_level))
     stored = _store(block, output_dir, "previous_application_features")
     return segments_as_rows(stored, APPLICANT, previous.SEGMENTS, previous.PREVIOUS_SPEC)
 
 
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each applicant's earlier applications at every category level."""
-    applications = read_table(spark, data_dir, "previous_application")
+    (applications,) = read_feature_inputs(spark, data_dir, ["previous_application"]).values()
     vocabulary = fit_vocabulary(applications)
     block = previous.previous_block(applications, vocabulary)
     return levels_as_rows(
@@ -90,10 +101,12 @@ def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pos_cash_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pos_cash_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store the block of shop and cash loans, and return it with the shares of active and of missing statuses."""
-    statements = read_table(spark, data_dir, "pos_cash_bal")
-    vocabulary = fit_vocabulary(statements)
+    (statements,) = read_feature_inputs(spark, data_dir, ["pos_cash_bal"]).values()
+    vocabulary = fit_vocabulary(statements, missing_level)
     block = _store(pos_cash_block(statements, vocabulary), output_dir, "pos_cash_features")
     shares = [
         share_of(vocabulary, "name_k_stat", text, "pos_").alias(f"pos_name_k_stat_{text.lower()}_mean")
@@ -102,16 +115,21 @@ def pos_cash_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return block.select(*_fixed_columns(block), *shares)
 
 
-def installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def installment_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store and return how late, how early and how short each applicant pays."""
-    payments = read_table(spark, data_dir, "installments_payments")
-    return _store(installment_block(payments, fit_vocabulary(payments)), output_dir, "installment_features")
+    (payments,) = read_feature_inputs(spark, data_dir, ["installments_payments"]).values()
+    block = installment_block(payments, fit_vocabulary(payments, missing_level))
+    return _store(block, output_dir, "installment_features")
 
 
-def card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def card_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_level: bool = True
+) -> DataFrame:
     """Store the card block, and return the five statistics of each numeric statement column."""
-    statements = read_table(spark, data_dir, "credit_card_bal")
-    block = _store(card_block(statements, fit_vocabulary(statements)), output_dir, "card_features")
+    (statements,) = read_feature_inputs(spark, data_dir, ["credit_card_bal"]).values()
+    block = _store(card_block(statements, fit_vocabulary(statements, missing_level)), output_dir, "card_features")
     return block.select(*_fixed_columns(block))
 
 
@@ -127,9 +145,11 @@ def card_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("column_name")
 
 
-def _bureau_block(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary, Vocabulary]:
-    tables = read_tables(spark, data_dir, ["bureau", "bureau_balance"])
-    of_credits, of_months = fit_vocabularies(tables).values()
+def _bureau_block(
+    spark: SparkSession, data_dir: str, missing_level: bool = True
+) -> tuple[DataFrame, Vocabulary, Vocabulary]:
+    tables = read_feature_inputs(spark, data_dir, ["bureau", "bureau_balance"])
+    of_credits, of_months = fit_vocabularies(tables, missing_level).values()
     return bureau.bureau_block(*tables.values(), of_credits, of_months), of_credits, of_months
 
 

@@ -74,7 +74,7 @@ def redundant_pairs(matrix: DataFrame, least_correlation: float = 0.95, least_ro
 
 def drift_of_features(matrix: DataFrame) -> DataFrame:
     """Each feature's population stability index between the labelled rows and those to be scored."""
-    drift = population_stability(matrix, F.col(TARGET).isNotNull(), numeric_features(matrix))
+    drift = population_stability(matrix, F.col(TARGET).isNotNull(), numeric_features(matrix), computed=True)
     return drift.withColumnRenamed("column_name", "feature")
 
 

@@ -24,7 +24,7 @@ from riskloom.functions.arrays import double_array
 from riskloom.operators.frames import small_table
 from riskloom.operators.ordering import first_rows
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.tables import Tables, read_tables, table_versions
+from riskloom.sources.tables import Tables, read_feature_inputs, table_versions
 from riskloom.sources.workspace import output_folder, scratch_folder
 
 
@@ -42,7 +42,7 @@ def build_features(
     a ``row_limit`` sees only the first rows of each input, cut on its own, so parents and children need
     not match. Its blocks are never reused.
     """
-    tables, folder = read_tables(spark, data_dir), FeatureFolder(output_folder(spark, output_dir, "features"))
+    tables, folder = read_feature_inputs(spark, data_dir), FeatureFolder(output_folder(spark, output_dir, "features"))
     if row_limit is None:
         return folder.build(tables, table_versions(spark, data_dir), resume, missing_level)
 
@@ -60,7 +60,7 @@ def temporary_matrix(spark: SparkSession, data_dir: str, categories: bool = True
 
     Without ``categories``, no levels are fitted and the matrix has no category columns.
     """
-    tables = read_tables(spark, data_dir)
+    tables = read_feature_inputs(spark, data_dir)
     encodings = Encodings.fit(tables) if categories else Encodings.fit_codes_only(tables)
     with scratch_folder(spark, "blocks") as folder:
         blocks = FeatureFolder(folder).store_blocks(tables, encodings)
@@ -72,8 +72,9 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     matrix = build_features(spark, data_dir, output_dir).matrix
     features = [entry for entry in catalog(matrix) if entry.level is None]
     own = [entry.column for entry in features if entry.block == APPLICATION]
+    history = [entry.column for entry in features if entry.block != APPLICATION]
     packed = {
-        f"{prefix}_values": [entry.column for entry in features if entry.column.startswith(f"{prefix}_")]
+        f"{prefix}_values": [column for column in history if column.startswith(f"{prefix}_")]
         for block in HISTORY_BLOCKS
         for prefix in block.prefixes
     }
@@ -83,14 +84,14 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def feature_catalog(spark: SparkSession, data_dir: str, exclude: Collection[str] = ()) -> DataFrame:
     """Every model feature with its block and category level. Only the levels are computed, not the matrix."""
-    _, matrix = _planned_matrix(read_tables(spark, data_dir))
+    _, matrix = _planned_matrix(read_feature_inputs(spark, data_dir))
     rows = [(entry.name, entry.block, entry.level) for entry in catalog(matrix, exclude)]
     return small_table(spark, rows, "feature string, block_name string, level_name string")
 
 
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row and column count of every stage of the build. Spark prunes the features, and counts only keys."""
-    tables = read_tables(spark, data_dir)
+    tables = read_feature_inputs(spark, data_dir)
     return shapes(tables, *_planned_matrix(tables))
 
 

@@ -1,4 +1,7 @@
-"""Jobs that bring stored tables up to date instead of rebuilding them."""
+"""Jobs that bring stored tables up to date instead of rebuilding them.
+
+An output folder belongs to the inputs that it was started on, and is refused for any others.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +16,16 @@ from riskloom.operators.ordering import split_by_range
 from riskloom.operators.rollup import segments_as_rows
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import INITIAL_LOAD, apply_loads
-from riskloom.sources.tables import read_table, read_tables, table_versions
-from riskloom.sources.workspace import output_folder, tie_to_inputs
+from riskloom.sources.tables import read_feature_inputs, read_table, read_tables, table_versions
+from riskloom.sources.workspace import tied_folder
 
 
 def bureau_update_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
     """Merge the bureau's reports into a stored copy of its credits, in loads by arrival, and return the credits."""
-    credits, reports = read_tables(spark, data_dir, ["bureau", "bureau_updates"]).values()
-    register = CreditRegister(output_folder(spark, output_dir, "bureau_merge") / "credits")
+    names = ["bureau", "bureau_updates"]
+    credits, reports = read_tables(spark, data_dir, names).values()
+    output = tied_folder(spark, output_dir, "bureau_merge", table_versions(spark, data_dir, names))
+    register = CreditRegister(output / "credits")
     register.start(credits)
     apply_loads(register.merge, split_by_range(reports, "update_id", loads))
     return register.credits().select(*credits.columns, "update_id")
@@ -31,11 +36,12 @@ def bureau_features_refresh(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns the block's statistics by segment, with ``refreshed`` marking the recomputed applicants.
     """
-    credits, balances, reports = read_tables(spark, data_dir, ["bureau", "bureau_balance", "bureau_updates"]).values()
-    history = BureauHistory(output_folder(spark, output_dir, "bureau_refresh"))
+    names = ["bureau", "bureau_balance", "bureau_updates"]
+    credits, balances, reports = read_feature_inputs(spark, data_dir, names).values()
+    history = BureauHistory(tied_folder(spark, output_dir, "bureau_refresh", table_versions(spark, data_dir, names)))
     history.start(credits, balances)
     apply_loads(history.refresh, split_by_range(reports, "update_id", parts=1))
-    block = history.block().withColumn("refreshed", F.col("load_id") != INITIAL_LOAD)
+    block = history.stored().withColumn("refreshed", F.col("load_id") != INITIAL_LOAD)
     return segments_as_rows(block, APPLICANT, SEGMENTS, CREDIT_SPEC, keep=["refreshed"])
 
 
@@ -45,8 +51,7 @@ def card_features_monthly_refresh(spark: SparkSession, data_dir: str, output_dir
     Further months go into the same table through :meth:`CardHistory.add`.
     """
     statements, month = read_table(spark, data_dir, "credit_card_bal"), F.col("mos_bal")
-    output = output_folder(spark, output_dir, "card_refresh")
-    tie_to_inputs(output, table_versions(spark, data_dir, ["credit_card_bal"]))
+    output = tied_folder(spark, output_dir, "card_refresh", table_versions(spark, data_dir, ["credit_card_bal"]))
     history = CardHistory(output / "card_features")
     steps = {"older-months": month.isNull() | (month < -2), "month-before-last": month == -2, "last-month": month > -2}
     apply_loads(history.add, {load_id: statements.where(in_step) for load_id, in_step in steps.items()})

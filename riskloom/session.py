@@ -15,6 +15,11 @@ _SETTINGS = {
     # One matrix build generates more classes than the default cache of 100 holds, and an evicted class
     # has to be compiled and warmed up all over again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep state per applicant or loan, which would not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

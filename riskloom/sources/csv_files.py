@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.columns import quoted
-from riskloom.functions.csv_fields import inferred_type, is_number, present
+from riskloom.functions.csv_fields import inferred_type, is_number, present, split_fields
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT, TARGET
 
+MULTI_LINE_SETTING = "spark.riskloom.csv.multiLine"
+
+_NO_SEPARATOR = "\x1f\x1e\x1d"
+_MISFIT = "_misfit"
+
 
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
@@ -22,15 +29,47 @@ def read_csv(
     would take a numeric column holding ``NA`` for text. Columns named in ``types`` get that type, and
     a value that does not fit fails the job. The others are inferred, which costs one more pass.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price that files cannot be split.
+    A short record is padded with nulls. One with too many fields or broken quoting fails the job and names its
+    file, whichever columns the job reads. ``multi_line`` allows line breaks inside quoted fields, at the price
+    that files cannot be split.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    text = raw.select(*[present(F.col(quoted(name))).alias(name.lower()) for name in raw.columns])
+    names, records = (_multi_line_records if multi_line else _single_line_records)(spark, path)
+    advice = "" if multi_line else f" (for line breaks inside quotes, set {MULTI_LINE_SETTING} or --multi-line)"
+    fault = F.lit(f": a record has broken quoting or more than {len(names)} fields{advice}: ")
+    complaint = F.concat("file", fault, F.left("record", F.lit(200)))
+    checked = F.when(F.array_size("fields") <= len(names), F.col("fields")).otherwise(F.raise_error(complaint))
+    # As a generated column, the check survives column pruning and runs once per record.
+    rows = records.select(F.explode(F.array(checked)).alias("fields"))
+    text = rows.select(*[present(F.get("fields", at)).alias(name.lower()) for at, name in enumerate(names)])
     known = dict(types or {})
     known |= infer_types(text, [name for name in text.columns if name not in known])
     return text.select(*[_parsed(name, known[name], path) for name in text.columns])
 
 
+def _single_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Spark's reader only takes off and compares the headers, since it would repair bad lines without a word."""
+    lines = spark.read.csv(path, header=True, sep=_NO_SEPARATOR, quote="", enforceSchema=False)
+    (header,) = lines.columns
+    record = F.col(quoted(header))
+    names = [name or f"_c{at}" for at, name in enumerate(next(csv.reader([header])))]
+    return names, lines.select(_file(), record.alias("record"), split_fields(record).alias("fields"))
+
+
+def _multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Spark's reader splits the records, and hands over the text of those that do not match the header."""
+    options = {"header": True, "escape": '"', "multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+    schema = spark.read.csv(path, **options).schema
+    with_misfits = StructType([*schema, StructField(_MISFIT, StringType())])
+    rows = spark.read.csv(path, with_misfits, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT, **options)
+    record = F.btrim(_MISFIT, F.lit("\r\n"))
+    fields = F.when(record.isNull(), F.array(*map(quoted, schema.names))).otherwise(split_fields(record))
+    return schema.names, rows.select(_file(), record.alias("record"), fields.alias("fields"))
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
 def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The type of each text column, judged by all its rows."""
     if not columns:

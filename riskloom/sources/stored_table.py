@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import latest_per_key, union_all
+from riskloom.operators.joins import rows_with_keys
 from riskloom.sources.location import Location
 
 INITIAL_LOAD = "initial"
@@ -42,19 +43,27 @@ class StoredTable:
 
     A load writes only its own rows, to a new folder, and then commits by adding a marker. So it costs
     what it changes, a load that stops midway is invisible, and a load that comes twice counts once.
-    Every ``compact_every``-th load rewrites the whole table, which keeps reads short. Older folders
-    stay, since readers may still be using them; see :meth:`superseded_folders`.
+    Every ``compact_every``-th load rewrites the whole table, which keeps reads short. Files are sorted by key,
+    so that :meth:`lookup` can skip most of their pages.
+
+    Older folders stay, since readers may still be using them; see :meth:`superseded_folders`. With
+    ``drop_superseded``, a long-running writer removes those among them that it wrote itself.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str], compact_every: int = 16) -> None:
+    def __init__(
+        self, folder: Location, key: Sequence[str], compact_every: int = 16, drop_superseded: bool = False
+    ) -> None:
         self.key = list(key)
         self._folder = folder
         self._compact_every = compact_every
         self._file_schema: StructType | None = None
         self._seen: list[_Load] = []
+        self._drop_superseded = drop_superseded
+        self._written: set[Location] = set()
 
-    def exists(self) -> bool:
-        return bool(self._loads())
+    def exists(self, before: str | None = None) -> bool:
+        """Whether any load is committed, or was before the given one."""
+        return any(load.load_id != before for load in self._loads()[:1])
 
     def has_load(self, load_id: str) -> bool:
         return any(load.load_id == load_id for load in self._loads())
@@ -73,6 +82,10 @@ class StoredTable:
             changes = latest_per_key(changes, self.key, ["_load"])
         return self._applied(rows, changes.drop("_load"))
 
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose key occurs in ``keys``, which has to be cheap to read more than once."""
+        return rows_with_keys(self.read(before), keys.select(*self.key).distinct(), self.key[0])
+
     def upsert(self, load_id: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Add rows with distinct keys, in place of any stored rows with those keys. A known ``load_id`` is skipped.
 
@@ -93,8 +106,14 @@ class StoredTable:
             changes = self._applied(self.read(), changes).withColumn(_DELETED, F.lit(False))
         elif load.whole:
             changes = changes.where(~F.col(_DELETED))
-        self._file_schema = (self._folder / load.name).write_table(changes).schema
+        self._file_schema = (self._folder / load.name).write_table(changes.sortWithinPartitions(*self.key)).schema
         (self._folder / "_loads" / load.name).write_json({})
+        if self._drop_superseded:
+            self._written.add(self._folder / load.name)
+            for folder in self._written.intersection(self.superseded_folders()):
+                file_system, path = folder.resolve()
+                file_system.delete(path, True)
+                self._written.remove(folder)
 
     def merge_newest(self, load_id: str, rows: DataFrame, version: Sequence[str]) -> None:
         """Upsert each key's row with the greatest ``version``, unless the stored row's is at least as great.
@@ -102,14 +121,8 @@ class StoredTable:
         The outcome depends neither on how rows are cut into loads nor on the order of the loads.
         A stored row with a null version loses to any new one.
         """
-        if self.has_load(load_id):
-            return
-        newest = latest_per_key(rows, self.key, version)
-        if self.exists():
-            stored = self.read().dropna(subset=list(version)).select(*self.key, F.struct(*version).alias("_stored"))
-            is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
-            newest = newest.join(stored, self.key, "left").where(is_newer).drop("_stored")
-        self.upsert(load_id, newest)
+        if not self.has_load(load_id):
+            self.upsert(load_id, newer_rows(rows, self.read() if self.exists() else rows.limit(0), self.key, version))
 
     def superseded_folders(self) -> list[Location]:
         """The folders that neither the current rows nor a repeat of the last load need, for the owner to clear away."""
@@ -136,6 +149,13 @@ class StoredTable:
         return loads
 
 
+def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``version``, if that exceeds the version of its row in ``stored``."""
+    versions = stored.dropna(subset=list(version)).select(*key, F.struct(*version).alias("_stored"))
+    is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
+    return latest_per_key(rows, key, version).join(versions, list(key), "left").where(is_newer).drop("_stored")
+
+
 def apply_loads(apply: Callable[[str, DataFrame], None], loads: Mapping[str, DataFrame]) -> None:
     """Apply loads in order, and then offer the first again, as a retry would. It has to change nothing."""
     for load_id in [*loads, *list(loads)[:1]]:

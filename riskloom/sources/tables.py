@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_concurrently
-from riskloom.sources.csv_files import read_csv
+from riskloom.functions.columns import require_columns
+from riskloom.sources.csv_files import MULTI_LINE_SETTING, read_csv
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import COLUMN_TYPES, INPUT_TABLES
 
@@ -30,10 +31,14 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with lower-case column names and its values as stored."""
+    """One input table, with lower-case column names and its values as stored.
+
+    CSV files may have line breaks inside quotes if the session sets ``spark.riskloom.csv.multiLine`` to true.
+    """
     location = find_table(spark, data_dir, name)
     if not location.path.lower().endswith(".parquet"):
-        return read_csv(spark, location.path, COLUMN_TYPES.get(name))
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+        return read_csv(spark, location.path, COLUMN_TYPES.get(name), multi_line)
     table = location.read_table()
     lowered = [column.lower() for column in table.columns]
     return table if lowered == table.columns else table.toDF(*lowered)
@@ -44,6 +49,19 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = INPUT
     return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)))
 
 
+def read_feature_inputs(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = INPUT_TABLES
+) -> dict[str, DataFrame]:
+    """:func:`read_tables` for jobs that build features, where a missing standard column would silently lose some.
+
+    Card statements may have any columns.
+    """
+    tables = read_tables(spark, data_dir, names)
+    for name, table in tables.items():
+        require_columns(table, [] if name == "credit_card_bal" else COLUMN_TYPES[name], name)
+    return tables
+
+
 def table_versions(spark: SparkSession, data_dir: str, names: Sequence[str] = INPUT_TABLES) -> dict[str, list]:
     """For each table, a value that changes when the table is rewritten or another folder is used."""
     locations = {name: find_table(spark, data_dir, name) for name in names}

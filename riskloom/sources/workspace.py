@@ -39,6 +39,13 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Location
     return new_folder(spark, label) if path is None else Location(spark, path)
 
 
+def tied_folder(spark: SparkSession, path: str | None, label: str, inputs: Any) -> Location:
+    """:func:`output_folder` for a job that goes on where it stopped, which is right only for the same ``inputs``."""
+    folder = output_folder(spark, path, label)
+    tie_to_inputs(folder, inputs)
+    return folder
+
+
 def tie_to_inputs(folder: Location, inputs: Any) -> None:
     """Record what a job that runs only once was started on. Run again on other data, it would silently skip that."""
     receipt = folder.read_receipt()

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.functions.columns import quoted
 from riskloom.sources.location import Location
 from riskloom.sources.workspace import tie_to_inputs
 
@@ -54,10 +56,12 @@ def backfill(
 
     The rows are laid out as files, which then arrive in the job's inbox. The job stops after the first
     batch and restarts from its checkpoint for the rest, as one on a schedule does. Calling this again
-    goes on where it stopped, and never delivers a row twice.
+    goes on where it stopped, and never delivers a row twice. A table with other rows is refused.
     """
-    staged, inbox, rows = folder / "staged", folder / "inbox", table.count()
-    tie_to_inputs(folder, {"columns": table.columns, "rows": rows})
+    staged, inbox = folder / "staged", folder / "inbox"
+    digest = F.xxhash64(F.to_json(F.struct(*map(quoted, table.columns)))).cast("decimal(38)")
+    rows, checksum = table.agg(F.count("*"), F.sum(digest)).first()
+    tie_to_inputs(folder / "source", {"columns": table.columns, "rows": rows, "checksum": str(checksum)})
     if staged.read_receipt() is None:
         rows_per_file = max(1, math.ceil(rows / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path, mode="overwrite")

@@ -13,8 +13,8 @@ from riskloom.functions.numeric import finite
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import INITIAL_LOAD, StoredTable
-from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table, table_versions
+from riskloom.sources.workspace import tied_folder
 from riskloom.streaming.batches import backfill, each_batch
 
 
@@ -38,12 +38,13 @@ class BureauDebtStream:
 
     A report can lower a maximum or move a credit to another applicant, which no running aggregate can
     take back. So each batch is merged into the stored credits, and its applicants are recomputed from those.
+    With ``drop_superseded``, the running stream clears away the old copies that it made of both tables.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, drop_superseded: bool = False) -> None:
         self._folder = folder
-        self._register = CreditRegister(folder / "credits")
-        self._debts = StoredTable(folder / "debts", [APPLICANT])
+        self._register = CreditRegister(folder / "credits", drop_superseded)
+        self._debts = StoredTable(folder / "debts", [APPLICANT], drop_superseded=drop_superseded)
 
     def start_from(self, credits: DataFrame) -> None:
         """Store the credits known before any report, and their debts, unless that has been done."""
@@ -66,7 +67,8 @@ class BureauDebtStream:
 
 def stream_bureau_debt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all bureau reports into the stored debt table, and return it."""
-    folder = output_folder(spark, output_dir, "bureau_debt_stream")
+    inputs = table_versions(spark, data_dir, ["bureau", "bureau_updates"])
+    folder = tied_folder(spark, output_dir, "bureau_debt_stream", inputs)
     job = BureauDebtStream(folder)
     job.start_from(read_table(spark, data_dir, "bureau"))
     backfill(read_table(spark, data_dir, "bureau_updates"), folder, job.writer)

@@ -13,8 +13,8 @@ from riskloom.operators.rollup import roll_up, statistics
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import StoredTable
-from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table, table_versions
+from riskloom.sources.workspace import tied_folder
 from riskloom.streaming.batches import backfill, each_batch, first_sightings
 
 _VERSION = "num_inst_version"
@@ -49,7 +49,8 @@ class InstallmentFeatureStream:
 
 def stream_installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all payments into the stored repayment features, and return them."""
-    folder = output_folder(spark, output_dir, "installment_stream")
+    inputs = table_versions(spark, data_dir, ["installments_payments"])
+    folder = tied_folder(spark, output_dir, "installment_stream", inputs)
     job = InstallmentFeatureStream(folder)
     backfill(read_table(spark, data_dir, "installments_payments"), folder, job.writer)
     return job.read()

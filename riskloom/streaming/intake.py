@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,8 +11,8 @@ from riskloom.sources.csv_lines import VERDICTS, store_by_verdict
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import StoredTable
-from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table, table_versions
+from riskloom.sources.workspace import tied_folder
 from riskloom.streaming.batches import backfill, each_batch
 
 _DATE = "sent_date"
@@ -22,12 +22,15 @@ _FIGURES = ("line_count", *(f"{verdict}_count" for verdict in VERDICTS), "applic
 class ApplicationIntake:
     """Sorts arriving lines into ``accepted`` and ``quarantine``, and keeps ``daily_figures`` by the date sent.
 
-    Each batch has a partition of its own in both line tables, which a repeated batch replaces.
+    Each batch has a partition of its own in both line tables, which a repeated batch replaces. Earlier lines are
+    never read again: ``applicant_dates`` keeps the dates on which each applicant was sent, and a batch looks up
+    and rewrites only its own applicants there.
     """
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
         self._figures = StoredTable(folder / "daily_figures", [_DATE])
+        self._dates = StoredTable(folder / "applicant_dates", [APPLICANT])
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """After each batch, add its changes to the figures of the dates that it touches."""
@@ -39,11 +42,18 @@ class ApplicationIntake:
     def _take_in(self, load_id: str, lines: DataFrame) -> None:
         if self._figures.has_load(load_id):
             return
-        part, all_accepted = f"load={load_id}", self._folder / "accepted"
-        accepted, rejected = store_by_verdict(lines, all_accepted / part, self._folder / "quarantine" / part)
-        earlier = all_accepted.read_table(accepted.schema).where(F.col("load") < load_id)
-
-        changes = union_all([_line_changes(union_all([accepted, rejected])), _applicant_changes(accepted, earlier)])
+        places = [self._folder / name / f"load={load_id}" for name in ("accepted", "quarantine")]
+        accepted, rejected = store_by_verdict(lines, *places)
+        arrived = accepted.groupBy(APPLICANT).agg(F.collect_set(_sent_date()).alias("dates"))
+        known = self._dates.lookup(accepted, before=load_id) if self._dates.exists(before=load_id) else arrived.limit(0)
+        dates = arrived.join(known.toDF(APPLICANT, "earlier"), APPLICANT, "left").selectExpr(
+            APPLICANT,
+            "coalesce(earlier, array()) AS earlier",
+            "array_union(dates, coalesce(earlier, array())) AS dates",
+        )
+        self._dates.upsert(load_id, dates.drop("earlier"))
+
+        changes = union_all([_line_changes(union_all([accepted, rejected])), _applicant_changes(dates)])
         terms = changes.withColumn("changed", F.lit(True))
         if self._figures.exists():
             terms = union_all([terms, self._figures.read()])
@@ -61,31 +71,24 @@ def _line_changes(lines: DataFrame) -> DataFrame:
     return lines.groupBy(_sent_date()).agg(F.count("*").alias("line_count"), *by_verdict)
 
 
-def _applicant_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What the arrived lines add to each date's applicants and new applicants.
+def _applicant_changes(applicants: DataFrame) -> DataFrame:
+    """What each date's applicants and new applicants gain as applicants go from their ``earlier`` to their ``dates``.
 
     A late file can give an applicant an earlier first date, which takes them off their old one.
     """
-    new, old = (lines.select(APPLICANT, _sent_date()).distinct() for lines in (arrived, earlier))
-    known = old.join(new, APPLICANT, "left_semi")
-    dates = (
-        union_all([new.withColumn("was_known", F.lit(False)), known.withColumn("was_known", F.lit(True))])
-        .groupBy(APPLICANT, _DATE)
-        .agg(F.max("was_known").alias("was_known"))
-    )
-    date, applicant = F.col(_DATE), Window.partitionBy(APPLICANT)
-    is_first = date == F.min(date).over(applicant)
-    was_first = date.eqNullSafe(F.min(F.when(F.col("was_known"), date)).over(applicant))
-    return dates.select(
+    date = F.col(_DATE)
+    is_first, was_first = date == F.array_min("dates"), date.eqNullSafe(F.array_min("earlier"))
+    return applicants.withColumn(_DATE, F.explode("dates")).select(
         _DATE,
-        (~F.col("was_known")).cast("bigint").alias("applicant_count"),
+        (~F.array_contains("earlier", date)).cast("bigint").alias("applicant_count"),
         (is_first.cast("bigint") - was_first.cast("bigint")).alias("new_applicant_count"),
     )
 
 
 def stream_application_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all delivered lines through the intake, and return the daily figures."""
-    folder = output_folder(spark, output_dir, "intake_stream")
+    inputs = table_versions(spark, data_dir, ["application_lines"])
+    folder = tied_folder(spark, output_dir, "intake_stream", inputs)
     job = ApplicationIntake(folder)
     backfill(read_table(spark, data_dir, "application_lines"), folder, job.writer)
     return job.read()

@@ -10,8 +10,8 @@ from riskloom.operators.frames import without_nan
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import LOAN
 from riskloom.sources.stored_table import StoredTable
-from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table, table_versions
+from riskloom.sources.workspace import tied_folder
 from riskloom.streaming.batches import backfill, each_batch
 
 
@@ -56,7 +56,8 @@ class ArrearsWatchlist:
 
 def stream_arrears_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all shop and cash loan statements into the stored watchlist, and return it."""
-    folder = output_folder(spark, output_dir, "watchlist_stream")
+    inputs = table_versions(spark, data_dir, ["previous_application", "pos_cash_bal"])
+    folder = tied_folder(spark, output_dir, "watchlist_stream", inputs)
     job = ArrearsWatchlist(folder, read_table(spark, data_dir, "previous_application"))
     backfill(read_table(spark, data_dir, "pos_cash_bal"), folder, job.writer)
     return job.read()

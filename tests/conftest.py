@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack, nullcontext
+from functools import cache
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from riskloom.plans import experiments
 from riskloom.sources.location import Location
 from riskloom.sources.schemas import INPUT_TABLES
 from tests.odd_tables import write_odd_tables
@@ -56,6 +59,15 @@ def csv_dir(tiny_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def shared_training_sets():
+    """Let the experiments build each training set once, instead of once per job."""
+    with ExitStack() as open_sets, pytest.MonkeyPatch.context() as patch:
+        build = experiments._training_set
+        patch.setattr(experiments, "_training_set", cache(lambda *of: nullcontext(open_sets.enter_context(build(*of)))))
+        yield
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from typing import Any
 
 import duckdb
@@ -69,6 +71,13 @@ def by_key(df: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
     return keyed
 
 
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def pairwise_auc(labels: Iterable, scores: Iterable[float]) -> float | None:
     """The AUC by comparing every positive with every negative."""
     positive, values = np.array(list(labels)) == 1, np.array(list(scores), dtype=float)

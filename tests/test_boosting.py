@@ -1,5 +1,7 @@
 """The boosted trees: against Spark's own predictions, brute-force AUC and held-out accuracy."""
 
+import inspect
+import logging
 import re
 from collections import Counter
 from dataclasses import replace
@@ -8,11 +10,12 @@ from math import inf, nan
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
+from riskloom.cli import find_jobs
+from riskloom.models import boosting
 from riskloom.models.boosting import early_stop, fit_model, read_trees
 from riskloom.models.cross_validation import auc_per_fold, cross_validate, held_out_scores, top_features
 from riskloom.models.explanations import reason_codes, shuffled_auc
@@ -25,7 +28,7 @@ from riskloom.models.trees import Ensemble
 from riskloom.operators.frames import small_table
 from tests.support import by_key, pairwise_auc
 
-SETTINGS = BoostingSettings(max_rounds=4, max_depth=3, learning_rate=0.1)
+SETTINGS = BoostingSettings(max_rounds=4, max_depth=3, learning_rate=0.1, min_leaf_rows=100)
 THREE_FOLDS = FoldSettings(count=3)
 
 
@@ -69,11 +72,14 @@ def test_early_stop_with_a_patience_of_two(curve, best_and_last):
     assert early_stop(curve, 2) == best_and_last
 
 
-def test_settings_translate_to_depth_and_leaf_size():
+def test_jobs_default_to_the_production_settings():
+    parameters = [inspect.signature(job).parameters.get("settings") for job in find_jobs().values()]
+    assert {parameter.default for parameter in parameters if parameter} == {BoostingSettings()}
+
+
+def test_settings_translate_to_depth():
     settings = BoostingSettings()
-    assert (settings.depth, replace(settings, max_depth=3).depth) == (5, 3)
-    shares = [settings.min_leaf_share(*size) for size in [(100_000, 50_000), (340, 30), (5, 0)]]
-    assert shares == approx([settings.min_leaf_weight / 25_000, 0.05, 0.05])
+    assert (settings.depth, replace(settings, max_depth=3).depth, replace(settings, max_leaves=256).depth) == (5, 3, 8)
     with pytest.raises(ValueError):
         BoostingSettings(max_rounds=0)
 
@@ -90,13 +96,13 @@ def test_tree_input_is_finite_and_keeps_the_order(spark):
 
 
 def test_read_trees_predict_and_split_as_sparks_model(spark, training):
-    learner = GBTClassifier(labelCol="target", maxIter=3, maxDepth=4, seed=1)
+    learner = RandomForestRegressor(labelCol="target", numTrees=3, maxDepth=4, seed=1)
     fitted = learner.fit(training.rows)
-    model = Ensemble(training.columns, 0.0, read_trees(spark, fitted)).first(3)
-    rows = fitted.transform(training.rows).select(training.values(model.columns), vector_to_array("probability")[1])
+    model = Ensemble(training.columns, 0.0, read_trees(spark, fitted, 1 / 3)).first(3)
+    rows = fitted.transform(training.rows).select(training.values(model.columns), "prediction")
     values, expected = map(np.array, zip(*rows.collect()))
 
-    assert Ensemble.from_dict(model.to_dict()).probability(values) == approx(expected, abs=1e-12)
+    assert Ensemble.from_dict(model.to_dict()).log_odds(values) == approx(expected, abs=1e-12)
     printed = re.findall(r"If \(feature (\d+)", fitted.toDebugString)
     assert model.split_counts() == Counter(training.columns[int(number)] for number in printed)
 
@@ -118,9 +124,57 @@ def test_out_of_fold_scores_rank_well_and_match_the_default_rate(training, fits)
     assert rows.score.mean() == approx(rows.target.mean(), rel=0.1)
 
 
-def test_training_goes_on_until_the_stop_however_high_the_ceiling(training):
-    fit = fit_model(training, 1, BoostingSettings(max_depth=1, learning_rate=0.3, patience=2))
+STUMPS = BoostingSettings(max_depth=1, learning_rate=0.3, patience=2, trees_per_step=1, chunk_rounds=3)
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """Count the trees that are grown and the rounds that are measured."""
+    done = Counter()
+
+    def counted(name):
+        def call(*arguments):
+            result = original(*arguments)
+            done[name] += len(result)
+            return result
+
+        original = getattr(boosting, name)
+        monkeypatch.setattr(boosting, name, call)
+
+    counted("read_trees")
+    counted("auc_by_round")
+    return done
+
+
+def test_a_stopped_fold_resumes_and_no_tree_is_grown_or_measured_twice(training, folder, work, monkeypatch, caplog):
+    grow = boosting._grow
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(boosting, "_grow", lambda *arguments: 1 / 0 if work["read_trees"] else grow(*arguments))
+        FoldStore(folder, training, STUMPS).fit_remaining(only=[1])
+    store = FoldStore(folder, training, STUMPS)
+    with caplog.at_level(logging.INFO, "riskloom"):
+        store.fit_remaining(only=[1])
+
+    (fit,) = store.fits()
     assert 4 < len(fit.valid_auc) == len(fit.grown.trees) == fit.best_round + 2
+    assert work["auc_by_round"] == work["read_trees"] < fit.best_round + STUMPS.patience + STUMPS.chunk_rounds
+    assert "depth 1 from round 4" in caplog.text and "held-out AUC" in caplog.text
+    labels, values = labels_and_values(training, training.held_out(1), fit.grown.columns)
+    assert fit.valid_auc == approx([pairwise_auc(labels, staged) for staged in fit.grown.staged_log_odds(values)])
+
+
+def test_over_several_partitions_each_leaf_is_a_newton_step_on_enough_rows(training):
+    spread = replace(training, rows=training.rows.repartition(4), fewest_rows_per_task=100)
+    settings = replace(SETTINGS, max_rounds=3, row_fraction=1.0, trees_per_step=1, chunk_rounds=2, min_leaf_rows=300)
+    model = fit_model(spread, 1, settings).grown
+    assert spread.without(1).rdd.getNumPartitions() > 1
+
+    labels, values = labels_and_values(training, training.without(1), model.columns)
+    for tree, before in zip(model.trees, [np.full(len(values), model.bias), *model.staged_log_odds(values)]):
+        chance = 1 / (1 + np.exp(-before))
+        steps, leaf, rows = np.unique(tree.predict(values), return_inverse=True, return_counts=True)
+        assert steps == approx(0.1 * np.bincount(leaf, labels - chance) / np.bincount(leaf, chance * (1 - chance)))
+        assert len(rows) > 1 and rows.min() >= 300
 
 
 def test_shuffled_labels_cannot_be_learned(matrix):

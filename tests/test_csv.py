@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riskloom.cli import main
 from riskloom.functions.csv_fields import MISSING_TOKENS, split_fields
 from riskloom.operators.frames import small_table
 from riskloom.plans.deliveries import capped_scan, csv_typed_scan
 from riskloom.plans.score_reports import score_file_export
-from riskloom.sources.csv_files import read_csv, write_score_file
+from riskloom.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_score_file
 from riskloom.sources.csv_lines import parse_lines
 from riskloom.sources.schemas import COLUMN_TYPES, INPUT_TABLES
 from riskloom.sources.tables import read_table
@@ -103,6 +104,43 @@ def test_exported_tables_are_read_with_their_schemas(spark, csv_dir, tiny_dir, n
     assert_same_table(from_csv, read_table(spark, tiny_dir, name).replace(float("nan"), None))
 
 
+STATEMENT_HEADER = "SK_ID_CURR,SK_ID_PREV,MOS_BAL,CNT_INST,CNT_INST_FUTURE,SK_DPD,SK_DPD_DEF,NAME_K_STAT\n"
+
+
+def statement_features(spark, tmp_path, records, multi_line):
+    (tmp_path / "pos_cash_bal.csv").write_text(f"{STATEMENT_HEADER}1,1,-1,5,4,0,0,Active\n{records}\n")
+    output, switches = tmp_path / "output", ["--multi-line"] * multi_line
+    try:
+        main(["job", "pos_cash_features", "--data", str(tmp_path), "--output", str(output), *switches])
+    finally:
+        spark.conf.unset(MULTI_LINE_SETTING)
+    return by_key(spark.read.parquet(str(output / "pos_cash_features")), "sk_id_curr")
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("record", ["2,2,-1,5,4,1,200,3,Active", '2,2,-1,5,4,1,2,"Act"ive', '2,2,-1,5,"4,1,2,Active'])
+def test_a_malformed_record_fails_the_job_and_names_the_file(spark, tmp_path, record, multi_line):
+    with pytest.raises(Exception, match=r"pos_cash_bal\.csv"):
+        statement_features(spark, tmp_path, record, multi_line)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_long_record_fails_also_when_no_column_is_read(spark, tmp_path, multi_line):
+    table = read_text(spark, tmp_path, "A,B\n1,2,3\n", types={"a": "bigint", "b": "bigint"}, multi_line=multi_line)
+    with pytest.raises(PySparkException, match="more than 2 fields"):
+        table.count()
+
+
+def test_a_job_pads_short_records_and_takes_quoted_line_breaks_on_request(spark, tmp_path):
+    records = '2,2,-7\n3,3,-1,5,4,0,0,"On\nhold"'
+    rows = statement_features(spark, tmp_path, records, multi_line=True)
+    assert (rows[2]["pos_mos_bal_max"], rows[2]["pos_name_k_stat_nan_mean"]) == (-7, 1.0)
+    assert rows[3]["pos_name_k_stat_On\nhold_mean"] == 1.0
+    assert statement_features(spark, tmp_path, "2,2,-7", multi_line=False)[2]["pos_sk_dpd_max"] is None
+    with pytest.raises(PySparkException, match="--multi-line"):
+        statement_features(spark, tmp_path, records, multi_line=False)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table bureau"):
         read_table(spark, str(tmp_path), "bureau")

@@ -5,15 +5,18 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from riskloom.models.isotonic import with_isotonic_calibration
 from riskloom.models.logistic import fit_logistic
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.plans.feature_reports import PERCENTILES, approx_feature_quantiles, drift_of_features, feature_drift
 from riskloom.plans.repayment import approx_distinct_counts, monthly_reach
 from riskloom.plans.score_reports import isotonic_score_calibration, logistic_baseline
+from riskloom.sources.schemas import INPUT_TABLES
 from riskloom.sources.tables import read_table
 from riskloom.sql_definitions import sql_definition
 from tests.support import assert_same_rows, assert_same_table, run_sql, table_of
@@ -133,7 +136,7 @@ def test_feature_drift_equals_binning_at_the_training_deciles(spark, odd_dir):
     rows = matrix.to_pandas()
     expected = []
     for feature in matrix.column_names[3:]:
-        values, is_train = rows[feature].to_numpy(float), rows.target.notna()
+        values, is_train = rows[feature].to_numpy(float).round(9).astype("float32"), rows.target.notna()
         known = np.sort(values[is_train & ~np.isnan(values)])
         edges = np.unique(known[[math.ceil(k * len(known) / 10) - 1 for k in range(1, 10)]]) if len(known) else []
         bins = np.where(np.isnan(values), -1, np.searchsorted(edges, values))
@@ -144,6 +147,19 @@ def test_feature_drift_equals_binning_at_the_training_deciles(spark, odd_dir):
     assert_same_rows(drift_of_features(spark.createDataFrame(matrix)).collect(), expected)
 
 
+def test_feature_drift_does_not_depend_on_row_order(spark, small_dir, tmp_path):
+    for name in INPUT_TABLES:
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        pq.write_table(table.take(np.random.default_rng(0).permutation(len(table))), tmp_path / f"{name}.parquet")
+    assert_same_table(feature_drift(spark, str(tmp_path)), feature_drift(spark, small_dir))
+
+
+def test_isotonic_steps_are_the_same_when_too_many_to_broadcast(spark):
+    rows, positive = spark.range(40).withColumn("score", F.col("id") / 40), F.col("id") % 7 < F.col("id") / 8
+    by_shuffle = with_isotonic_calibration(rows, positive, most_steps=0)
+    assert_same_table(by_shuffle, with_isotonic_calibration(rows, positive))
+
+
 def test_feature_drift_finds_the_smaller_credits_of_new_applicants(spark, large_dir):
     psi = dict(feature_drift(spark, large_dir).select("feature", "psi").collect())
     assert len(psi) == 279 and psi["amt_cred"] > 5 * psi["day_birth"]

@@ -1,31 +1,41 @@
 """Stored tables and streams equal a single computation, however their input is cut, repeated or interrupted."""
 
+import re
+import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from riskloom.features.bureau import bureau_block
 from riskloom.features.bureau_history import BureauHistory
 from riskloom.features.card_history import CardHistory
 from riskloom.features.cards import card_block
 from riskloom.features.credit_register import CreditRegister
+from riskloom.models.scoring import ModelBundle
 from riskloom.models.settings import BoostingSettings
 from riskloom.operators.encoding import fit_vocabulary
 from riskloom.operators.ordering import split_by_range
 from riskloom.plans.deliveries import application_delivery_upsert
-from riskloom.plans.refresh import bureau_update_merge, card_features_monthly_refresh
+from riskloom.plans.refresh import bureau_features_refresh, bureau_update_merge, card_features_monthly_refresh
 from riskloom.plans.scoring import score_new_applicants
+from riskloom.sources.location import Location
+from riskloom.sources.schemas import COLUMN_TYPES
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.sql_definitions import sql_definition
+from riskloom.streaming.batches import backfill, each_batch
 from riskloom.streaming.bureau_debt import debt_per_applicant, stream_bureau_debt
 from riskloom.streaming.installments import stream_installment_features
 from riskloom.streaming.intake import ApplicationIntake, stream_application_intake
-from riskloom.streaming.scoring import stream_applicant_scoring
+from riskloom.streaming.scoring import ScoringStream, stream_applicant_scoring
 from riskloom.streaming.watchlist import stream_arrears_watchlist
-from tests.support import assert_same_table, run_sql, table_of
+from tests.support import assert_same_table, plan_of, run_sql, table_of
 
 REPORT = "update_id reported_at withdrawn sk_id_bureau sk_id_curr"
 
@@ -82,9 +92,17 @@ def test_streamed_scores_equal_batch_scores_across_crashes(spark, odd_dir, folde
         FROM application_test LEFT JOIN installments_payments USING (sk_id_curr) GROUP BY 1
     """
     assert_same_table(streamed.drop("target"), run_sql(odd_dir, counts))
+    with pytest.raises(ValueError, match="started on other inputs"):
+        stream_applicant_scoring(spark, odd_dir, folder.path, BoostingSettings(max_rounds=3))
+
+    history, applicants = (folder / "history").read_table(), read_table(spark, odd_dir, "application_test")
+    sent_twice = ScoringStream(folder, ModelBundle.load(folder / "model"), history).scores(applicants.union(applicants))
+    assert_same_table(sent_twice, streamed)
+    assert len(re.findall(r"/history\]\nPushedFilters: .*In\(", plan_of(sent_twice))) == 1
+    assert len(history.columns) < 100 and "/blocks/" not in plan_of(sent_twice)
 
 
-def test_a_late_file_moves_an_applicant_to_an_earlier_date(spark, folder):
+def test_a_late_file_moves_an_applicant_to_an_earlier_date_without_the_earlier_lines(spark, folder):
     job, inbox = ApplicationIntake(folder), (folder / "inbox").path
 
     def deliver(day, *texts):
@@ -96,10 +114,12 @@ def test_a_late_file_moves_an_applicant_to_an_earlier_date(spark, folder):
         return sorted(job.read().collect())
 
     assert deliver(5, "header", "1", "1", "2", "x") == [(date(2025, 3, 5), 4, 3, 0, 1, 0, 2, 2)]
+    archived = Path(folder.path, "accepted").rename(Path(folder.path, "archive"))
     assert deliver(3, "header", "1", "") == [
         (date(2025, 3, 3), 2, 1, 0, 0, 1, 1, 1),
         (date(2025, 3, 5), 4, 3, 0, 1, 0, 2, 1),
     ]
+    shutil.copytree(archived, Path(folder.path, "accepted"), dirs_exist_ok=True)
     assert [(folder / name).read_table().count() for name in ("accepted", "quarantine")] == [4, 2]
 
 
@@ -144,18 +164,69 @@ def test_monthly_card_loads_add_up_to_the_whole_block_with_new_levels(spark, odd
     assert_same_table(CardHistory(folder).block(), card_block(everything, fit_vocabulary(everything)))
 
 
-@pytest.mark.parametrize("job", [application_delivery_upsert, card_features_monthly_refresh, stream_arrears_watchlist])
-def test_a_folder_that_was_started_on_other_data_is_refused(spark, tiny_dir, small_dir, folder, job):
-    job(spark, tiny_dir, folder.path)
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (application_delivery_upsert, "application_test"),
+        (bureau_update_merge, "bureau"),
+        (bureau_features_refresh, "bureau"),
+        (card_features_monthly_refresh, "credit_card_bal"),
+        (stream_applicant_scoring, "application_train"),
+        (stream_application_intake, "application_lines"),
+        (stream_arrears_watchlist, "previous_application"),
+        (stream_bureau_debt, "bureau"),
+        (stream_installment_features, "installments_payments"),
+    ],
+)
+def test_a_folder_that_was_started_on_other_data_is_refused(spark, tiny_dir, tmp_path, monkeypatch, job, table):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    data.mkdir()
+    for name in COLUMN_TYPES:
+        shutil.copyfile(Path(tiny_dir, f"{name}.parquet"), data / f"{name}.parquet")
+    monkeypatch.setattr(DataFrameWriter, "parquet", Mock(side_effect=OSError("lost the storage")))
+    with pytest.raises(OSError, match="lost the storage"):
+        job(spark, str(data), output)
+
+    rows = pq.read_table(data / f"{table}.parquet")
+    pq.write_table(rows.take([0] * len(rows)), data / f"{table}.parquet")
     with pytest.raises(ValueError, match="started on other inputs"):
-        job(spark, small_dir, folder.path)
+        job(spark, str(data), output)
+
+
+def test_a_backfill_of_as_many_but_other_rows_is_refused(spark, folder):
+    def writer(stream):
+        return each_batch(stream, folder, lambda load_id, rows: None)
+
+    backfill(spark.range(4), folder, writer, batches=1)
+    with pytest.raises(ValueError, match="started on other inputs"):
+        backfill(spark.range(1, 5), folder, writer, batches=1)
+
+
+def test_a_bureau_batch_reads_the_stored_credits_twice_and_by_key(spark, folder, monkeypatch):
+    credits = table_of(spark, "bureau", "sk_id_bureau sk_id_curr", (10, 1), (20, 2))
+    register, debts = CreditRegister(folder / "credits"), StoredTable(folder / "debts", ["sk_id_curr"])
+    register.start(credits)
+    debts.upsert("initial", debt_per_applicant(credits))
+    scans, write_table = [], Location.write_table
+
+    def recording(location, df):
+        scans.extend(re.findall(r"credits/00000000\S*\nPushedFilters: (.*)", plan_of(df)))
+        return write_table(location, df)
+
+    monkeypatch.setattr(Location, "write_table", recording)
+    reports = table_of(spark, "bureau_updates", REPORT, (1, datetime(2025, 3, 9), False, 10, 2))
+    register.merge_and_refresh("first", reports, debts, debt_per_applicant)
+    assert len(scans) == 2 and "EqualTo(sk_id_bureau,10)" in scans[0] and "In(sk_id_curr" in scans[1]
 
 
-def test_the_bureau_block_after_several_loads_equals_a_rebuild(spark, small_dir, folder):
+def test_the_bureau_block_after_several_loads_and_new_levels_equals_a_rebuild(spark, small_dir, folder):
     credits, balances, reports = read_tables(spark, small_dir, ["bureau", "bureau_balance", "bureau_updates"]).values()
+    new_type = F.when(F.col("update_id") % 3 == 0, "Crowd loan").otherwise(F.col("cred_type"))
     BureauHistory(folder).start(credits, balances)
-    for load_id, load in reversed(split_by_range(reports, "update_id", 2).items()):
+    for load_id, load in reversed(split_by_range(reports.withColumn("cred_type", new_type), "update_id", 2).items()):
         BureauHistory(folder).refresh(load_id, load)
     merged = spark.createDataFrame(run_sql(small_dir, sql_definition("bureau_update_merge")))
-    rebuilt = bureau_block(merged, balances, fit_vocabulary(credits), fit_vocabulary(balances))
+    merged = merged.withColumn("cred_type", new_type)
+    rebuilt = bureau_block(merged, balances, fit_vocabulary(merged), fit_vocabulary(balances))
+    assert "buro_cred_type_Crowd loan_mean" in rebuilt.columns
     assert_same_table(BureauHistory(folder).block().drop("load_id"), rebuilt)

@@ -4,15 +4,27 @@ import logging
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features.build import FeatureFolder
-from riskloom.features.matrix import HISTORY_BLOCKS, Encodings, all_applicants, assemble_matrix, catalog, history_blocks
+from riskloom.features.matrix import (
+    HISTORY_BLOCKS,
+    Encodings,
+    all_applicants,
+    assemble_matrix,
+    catalog,
+    history_blocks,
+    history_needed_for,
+)
 from riskloom.functions.columns import MissingColumnError, quoted
 from riskloom.operators.rollup import PROFILE
-from riskloom.plans.matrix import build_features, feature_catalog
-from riskloom.sources.tables import read_tables, table_versions
+from riskloom.plans import blocks
+from riskloom.plans.matrix import build_features, feature_catalog, feature_matrix
+from riskloom.plans.scoring import credit_scoring_run
+from riskloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, INPUT_TABLES
+from riskloom.sources.tables import read_table, read_tables, table_versions
 from riskloom.sql_definitions import sql_definition
 from tests.support import assert_same_table, run_sql
 
@@ -100,6 +112,54 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, tiny_dir, f
     assert folder.names() == []
 
 
+def changed_copy(data_dir, folder, tables, change):
+    for name in INPUT_TABLES:
+        table = pq.read_table(Path(data_dir, f"{name}.parquet"))
+        pq.write_table(change(table) if name in tables else table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "column"),
+    [
+        (blocks.application_features, APPLICATION_TABLES, "ext_score_2"),
+        (blocks.bureau_features, ["bureau"], "cred_type"),
+        (blocks.previous_application_features, ["previous_application"], "channel_type"),
+        (feature_matrix, APPLICATION_TABLES, "occupation_type"),
+        (credit_scoring_run, ["bureau"], "cred_currency"),
+    ],
+)
+def test_jobs_refuse_inputs_without_a_standard_column(spark, tiny_dir, tmp_path, job, tables, column):
+    data_dir = changed_copy(tiny_dir, tmp_path, tables, lambda table: table.drop_columns(column))
+    with pytest.raises(MissingColumnError, match=rf"{tables[0]} lacks the column\(s\) {column}"):
+        job(spark, data_dir)
+
+
+def test_an_application_column_stays_in_its_block_whatever_its_name(spark, tiny_dir, tmp_path, folder):
+    changed_copy(tiny_dir, tmp_path, APPLICATION_TABLES, lambda table: table.append_column("ref_count", table[0]))
+    result = feature_matrix(spark, str(tmp_path), (folder / "out").path)
+    assert "ref_count" in result.columns and len(result.select("ref_values").first()[0]) == 30
+    stored = catalog(FeatureFolder(folder / "out").read_matrix())
+    assert [entry.block for entry in stored if entry.name == "ref_count"] == ["application"]
+
+
+def test_block_jobs_can_leave_out_the_missing_level(spark, tiny_dir, folder):
+    for job in (blocks.application_features, blocks.bureau_features, blocks.pos_cash_features):
+        job(spark, tiny_dir, folder.path, missing_level=False)
+        levels = {entry.level for entry in catalog((folder / job.__name__).read_table())}
+        assert len(levels) > 2 and "nan" not in levels
+
+
+def test_history_is_cut_to_the_applicants_only_while_their_keys_are_few(spark, tiny_dir):
+    history, applicants = read_tables(spark, tiny_dir, HISTORY_TABLES), read_table(spark, tiny_dir, "application_test")
+
+    def cut_tables(most_keys):
+        needed = history_needed_for(applicants, history, most_keys)
+        return {name for name in history if needed[name] is not history[name]}
+
+    assert cut_tables(10**6) - cut_tables(applicants.count()) == {"bureau_balance"} and not cut_tables(1)
+
+
 def test_a_failed_build_resumes_from_its_finished_blocks(spark, tiny_dir, folder, unbroken):
     features, tables = FeatureFolder(folder), read_tables(spark, tiny_dir)
     unreadable = F.when(F.col("mos_bal") == -1, F.raise_error("unreadable statement")).otherwise(F.col("sk_dpd"))

@@ -83,3 +83,8 @@ def test_assigned_folds_are_even_complete_and_patternless(spark, odd_dir, job):
     for group in groups:
         sizes = group.fold.value_counts().reindex(range(1, 6), fill_value=0)
         assert sizes.sum() == len(group) and sizes.max() - sizes.min() <= 1
+
+
+def test_a_large_limit_takes_the_same_rows_by_a_distributed_sort(spark):
+    rows = spark.range(300).selectExpr("id * 7 % 50 AS value", "id").repartition(5)
+    assert sorted(first_rows(rows, 40, most_to_merge=100).collect()) == first_rows(rows, 40).collect()

@@ -1,24 +1,17 @@
 """The shape of the physical plans."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from riskloom.features.matrix import Encodings, all_applicants, assemble_matrix, history_blocks
 from riskloom.plans import arrears, data_quality, deliveries, exposure, repayment, score_reports
 from riskloom.sources.tables import read_tables
+from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-def plan_of(df):
-    with redirect_stdout(StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
 def steps(df, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan_of(df), flags=re.MULTILINE))
 
@@ -49,6 +42,10 @@ def test_unused_features_are_never_computed(tables, encodings):
     assert sorted(read) == ["sk_id_curr:bigint", "sk_id_curr:bigint", "sk_id_curr:bigint,sk_dpd:bigint"]
 
 
+def test_exact_auc_shuffles_to_count_to_sort_and_to_total(spark, tiny_dir):
+    assert steps(score_reports.pooled_auc(spark, tiny_dir), "Exchange") == 3
+
+
 def test_filters_reach_the_scan(spark, tiny_dir):
     assert "GreaterThanOrEqual(day_inst,-730)" in plan_of(repayment.recent_installment_features(spark, tiny_dir))
     assert plan_of(exposure.applicant_exposure(spark, tiny_dir)).count("EqualTo(mos_bal,-1)") == 2

@@ -18,7 +18,7 @@ from riskloom.sources.schemas import HISTORY_TABLES
 from riskloom.sql_definitions import sql_definition
 from tests.support import assert_same_rows, assert_same_table, by_key, pairwise_auc, run_sql
 
-TWO_ROUNDS = BoostingSettings(max_rounds=2, max_depth=2)
+TWO_ROUNDS = BoostingSettings(max_rounds=2, max_depth=2, min_leaf_rows=10)
 
 
 @pytest.fixture(scope="module")
@@ -126,11 +126,12 @@ def test_training_with_plain_folds_lists_every_feature_per_fold(spark, odd_dir,
 
 
 def test_command_line_run_on_csv_files(spark, csv_dir, tiny_dir, folder, caplog):
-    options = ["--max-rounds", "2", "--folds", "2", "--exclude", "code_gender"]
+    options = ["--max-rounds", "2", "--folds", "2", "--no-missing-level", "--exclude", "code_gender"]
     with caplog.at_level(logging.INFO, "riskloom"):
         main(["run", "--data", csv_dir, "--output", folder.path, *options])
     bundle = ModelBundle.load(folder / "model")
     assert len(bundle.models) == 2 and "code_gender" not in bundle.features
+    assert not any("_nan" in feature for feature in bundle.features)
     assert sorted(score_file(folder).SK_ID_CURR) == sorted(unlabelled(tiny_dir).sk_id_curr)
     assert all(text in caplog.text for text in ("stage bureau:", "fold 2 AUC", "pooled AUC"))
 

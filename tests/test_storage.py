@@ -112,3 +112,11 @@ def test_superseded_folders_are_never_read_again(spark, folder):
     superseded = [location.path for location in table.superseded_folders()]
     in_use = table.read().inputFiles() + table.read(before="load-4").inputFiles()
     assert len(superseded) == 2 and not any(path in file for path in superseded for file in in_use)
+
+
+def test_a_writer_can_clear_away_the_superseded_loads_that_it_wrote(spark, folder):
+    StoredTable(folder, ["id"]).upsert("by-another", spark.range(1))
+    table = StoredTable(folder, ["id"], compact_every=2, drop_superseded=True)
+    for number in range(1, 4):
+        table.upsert(f"load-{number}", spark.range(number, number + 1))
+    assert [old.exists() for old in table.superseded_folders()] == [True, False] and table.read().count() == 4
