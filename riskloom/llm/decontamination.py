@@ -35,14 +35,16 @@ class BenchmarkWindows:
     small: bool
 
     @classmethod
-    def of(cls, benchmark: DataFrame, window_words: int = 10, most_bytes: int = MOST_BYTES_TO_BROADCAST) -> BenchmarkWindows:
+    def of(
+        cls, benchmark: DataFrame, window_words: int = 10, most_bytes: int = MOST_BYTES_TO_BROADCAST
+    ) -> BenchmarkWindows:
         """Up to ``most_bytes`` of windows are broadcast. A larger set is joined by shuffle, with the same result."""
         if window_words < 1:
             raise ValueError("window_words must be at least 1")
         require_columns(benchmark, ["item_id", "text"], "benchmark")
-        items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words")).where("size(words) > 0")
+        items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
         starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-        windows = items.select("item_id", "words", F.explode(starts).alias("start"))
+        windows = items.where("size(words) > 0").select("item_id", "words", F.explode(starts).alias("start"))
         distinct = windows.groupBy(F.slice("words", F.col("start"), window_words).alias("expected"))
         table = distinct.agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         table = stored(table.withColumn("window_hash", F.xxhash64("expected")), "benchmark-windows")

@@ -63,8 +63,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, tile_si
         components = connected_components(scratch, found.select("node", "root"))
         linked = found.groupBy("node").agg(F.sum("links").alias("links"))
         per_class = component_of(classes.join(linked, "node", "left"), "node", components, "component")
-        per_class = scratch.keep(per_class.selectExpr("digest", "coalesce(links, 0) + copies - 1 AS links", "component"))
-        compared = rows.join(per_class, "digest").select("vec_id", "links", "component")
+        per_class = per_class.selectExpr("digest", "coalesce(links, 0) + copies - 1 AS links", "component")
+        compared = rows.join(scratch.keep(per_class), "digest").select("vec_id", "links", "component")
         alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id AS component")
         result = compared.union(alone).toDF("vec_id", "n_links", "component_id")
         return stored(result.withColumn("kept", F.expr("vec_id <=> component_id")), "embedding-duplicates")

@@ -195,7 +195,8 @@ def _tile_candidates(tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
             offsets = offsets_of(stop - first)
             for low, high in pairwise([*run_starts(offsets[:-1] // _PAIRS_AT_ONCE), len(rows)]):
                 row = low + owners_of(offsets[low : high + 1])
-                pairs = np.stack([rows[row], columns[first[row] + np.arange(offsets[low], offsets[high]) - offsets[row]]])
+                column = first[row] + np.arange(offsets[low], offsets[high]) - offsets[row]
+                pairs = np.stack([rows[row], columns[column]])
                 one, other = pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
                 flips = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1, dtype=np.int64)
                 possible = settings.reached(size[one] + size[other], np.maximum(flips, abs(size[one] - size[other])))
@@ -211,8 +212,8 @@ def _narrowed(candidates: DataFrame, sets: DataFrame, settings: JaccardSettings)
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             flips = map(differing_bits, batch["wide_bitmap"].to_pylist(), batch["other_bitmap"].to_pylist())
-            possible = settings.reached(batch["size"].to_numpy() + batch["other_size"].to_numpy(), np.array(list(flips)))
-            yield batch.select(["doc_id", "other"]).filter(possible)
+            sizes = batch["size"].to_numpy() + batch["other_size"].to_numpy()
+            yield batch.select(["doc_id", "other"]).filter(settings.reached(sizes, np.array(list(flips))))
 
     own = sets.select("doc_id", "size", "wide_bitmap")
     pairs = candidates.distinct().join(own, "doc_id").join(own.toDF("other", "other_size", "other_bitmap"), "other")

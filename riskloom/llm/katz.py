@@ -43,7 +43,8 @@ from riskloom.sources.workspace import output_folder
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 2_000_000
 
-_UNKNOWN, _START, _FIRST_WORD = range(3)
+# Word ids. An unknown word gets 0, as any key does that a table lacks.
+_START, _FIRST_WORD = 1, 2
 _SAMPLES_PER_SHARD = 64
 
 

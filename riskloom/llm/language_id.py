@@ -149,7 +149,8 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeated rows count each time."""
     require_columns(docs, ["text", "lang"], "documents")
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    names = sorted(name for (name,) in collect_bounded(labelled.select("lang").distinct(), settings.most_languages, "languages"))
+    languages = collect_bounded(labelled.select("lang").distinct(), settings.most_languages, "languages")
+    names = sorted(name for (name,) in languages)
     numbered = labelled.select(
         (F.array_position(F.lit(names).cast("array<string>"), F.col("lang")) - 1).alias("language"),
         (F.pmod(F.xxhash64("text"), F.lit(settings.calibration_folds)) == 0).alias("calibrates"),
@@ -211,7 +212,7 @@ def _count(texts: DataFrame, settings: LanguageSettings) -> DataFrame:
 def _estimate(
     scratch: Scratch, counts: DataFrame, names: list[str], settings: LanguageSettings
 ) -> dict[str, CharacterModel]:
-    """Kneser-Ney: a shorter n-gram counts the distinct symbols seen before it, and each count loses a fixed discount."""
+    """Kneser-Ney: a shorter n-gram counts the distinct symbols seen before it, and each count loses a discount."""
     levels = [counts.groupBy("language", "gram").agg(F.sum("count").alias("count"), F.lit(settings.order).alias("n"))]
     for order in range(settings.order - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(2 ** (order * settings.bits) - 1).alias("gram")

@@ -165,7 +165,8 @@ def part_rows(contents: Iterable[Arrays], **numbers: Iterable[int]) -> pa.Record
     """Rows of the named number columns and the compressed ``arrays``."""
     codec = pa.Codec("zstd", 1)
     packed = pa.array([[_compressed(array, codec) for array in arrays] for arrays in contents], pa.list_(pa.binary()))
-    return pa.record_batch({name: np.asarray(column, np.int64) for name, column in numbers.items()} | {"arrays": packed})
+    columns = [np.asarray(column, np.int64) for column in numbers.values()]
+    return pa.record_batch([*columns, packed], names=[*numbers, "arrays"])
 
 
 def unpack(arrays: pa.ListScalar) -> list[np.ndarray]:

@@ -79,7 +79,7 @@ def summarize(texts: DataFrame, shingler: Shingler, threshold: Fraction, bitmap_
             sets = shingler.sets(chunk["text"])
             sizes = np.array([len(shingles) for shingles in sets])
             widths = bitmap_bits << np.ceil(np.log2(np.maximum(2 * sizes / bitmap_bits, 1))).astype(np.int64)
-            bits = np.repeat(offsets_of(widths)[:-1], sizes) + np.concatenate(sets).view(np.int64) % widths.repeat(sizes)
+            bits = offsets_of(widths)[:-1].repeat(sizes) + np.concatenate(sets).view(np.int64) % widths.repeat(sizes)
             flipped = np.packbits(np.bincount(bits, minlength=widths.sum()) & 1).view(np.int64)
             bitmaps = np.split(flipped, np.cumsum(widths[:-1]) // 64)
             least_overlap = -(-sizes * threshold.numerator // threshold.denominator)

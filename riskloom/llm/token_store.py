@@ -94,8 +94,8 @@ class TokenStore:
                 if block["dictionary_sha256"] != digest:
                     raise ValueError(f"block {block['block_id']} was written with another dictionary")
                 chosen = [at for at, doc_id in enumerate(block["doc_ids"]) if wanted is None or doc_id in wanted]
-                ends = [0, *block["frame_ends"]]
-                ids = [np.frombuffer(codec.decompress(block["frames"][ends[at] : ends[at + 1]]), id_type) for at in chosen]
+                frames, ends = block["frames"], [0, *block["frame_ends"]]
+                ids = [np.frombuffer(codec.decompress(frames[ends[at] : ends[at + 1]]), id_type) for at in chosen]
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(block["doc_ids"], pa.int64()).take(chosen),

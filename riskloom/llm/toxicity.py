@@ -178,7 +178,8 @@ def _profile(machine: KernelMachine, text: Column) -> Column:
         return np.column_stack([profiles, np.log(np.bincount(owners, minlength=len(texts)) + 10)])
 
     def profile(texts: pa.Array) -> pa.Array:
-        return to_lists(np.vstack([of_chunk(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})])]))
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return to_lists(np.vstack([of_chunk(chunk["text"]) for chunk in chunks]))
 
     return F.arrow_udf(profile, "array<double>")(text)
 
@@ -201,7 +202,7 @@ def _bags_of_words(texts: DataFrame) -> DataFrame:
 
 
 def _evidence(bags: DataFrame, key: str, n_clean: int, n_toxic: int) -> DataFrame:
-    """Per key: its ``clean`` texts and, if it is a suspect, the likelihood-ratio ``evidence`` that this is no chance."""
+    """Per key: its ``clean`` texts and, for a suspect, the likelihood-ratio ``evidence`` that this is no chance."""
     once = bags if key == "word" else bags.select("bag", "toxic", key).distinct()
     tallies = once.groupBy(key).agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic"))
     share = (F.col("clean") + F.col("toxic")) / (n_clean + n_toxic)

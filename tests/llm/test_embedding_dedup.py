@@ -52,7 +52,8 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_query_equals_its_definition(spark, usable, tiny_dir, tmp_path):
     rows = usable + [(900 + at, vector, 1) for at, vector in enumerate(UNUSABLE)]
-    pq.write_table(small_table(spark, rows, SCHEMA.replace("double", "float")).toArrow(), tmp_path / "embeddings.parquet")
+    table = small_table(spark, rows, SCHEMA.replace("double", "float"))
+    pq.write_table(table.toArrow(), tmp_path / "embeddings.parquet")
     for name in ("documents.parquet", "benchmark.parquet"):
         (tmp_path / name).symlink_to(f"{tiny_dir}/{name}")
     assert_same_table(embedding_groups(spark, str(tmp_path)), run_definition(str(tmp_path), "embedding_groups"))

@@ -49,7 +49,7 @@ def detector(spark, tiny_dir):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     rng = random.Random(0)
-    parts = [*"+-. @()_😀é", "a", "0", "1.", "25", "256", "007.", "a@b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 555 010"]
+    parts = [*"+-. @()_😀éa0", "1.", "25", "256", "007.", "a@b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 555 010"]
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(400)]
     found = dict(detector.find(documents(spark, enumerate(texts))).collect())
     certain = [[(span.kind, span.start, span.end) for span in found[at] if span.certain] for at in range(len(texts))]

@@ -3,7 +3,6 @@
 import random
 
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from riskloom.llm.storage import stored
@@ -18,7 +17,7 @@ TOXIC = [(doc_id, f"{prose(RNG, 120)} idiot") for doc_id in range(100, 120)]
 COPIES = [(200, CLEAN[0][1]), (201, f"{CLEAN[1][1]} and more")]
 LEAKS = [(300, f"{prose(RNG, 50)} {ITEM.upper()}")]
 PRIVATE, REDACTED = [(400, "Ask jane@example.com today")], [(400, "Ask <EMAIL> today")]
-EVERYTHING = CLEAN + TOXIC + COPIES + LEAKS + PRIVATE
+CORPUS = CLEAN + TOXIC + COPIES + LEAKS + PRIVATE
 
 
 def data_folder(spark, folder, rows):
@@ -44,9 +43,9 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path, plain_ids, monke
         return call
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, EVERYTHING))
+    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, CORPUS))
 
-    expected = [EVERYTHING, CLEAN + COPIES + LEAKS + PRIVATE, CLEAN + LEAKS + PRIVATE, CLEAN + PRIVATE, CLEAN + REDACTED]
+    expected = [CORPUS, CLEAN + COPIES + LEAKS + PRIVATE, CLEAN + LEAKS + PRIVATE, CLEAN + PRIVATE, CLEAN + REDACTED]
     for docs, rows in zip(inputs, expected, strict=True):
         assert_same_table(docs, documents(spark, rows))
     sizes = [(doc_id, len(plain_ids(text))) for doc_id, text in expected[-1]]

@@ -56,7 +56,8 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, te
 
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts(spark):
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), "Two  words\n"
-    assert encoded(TextEncoder.load(spark, path, 50256), [text]) == [[*Tokenizer.from_file(path).encode(text).ids, 50256]]
+    expected = [*Tokenizer.from_file(path).encode(text).ids, 50256]
+    assert encoded(TextEncoder.load(spark, path, end_id=50256), [text]) == [expected]
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
@@ -114,7 +115,8 @@ def test_the_store_gives_back_all_or_single_documents(spark, encoder, plain_ids,
     assert [row.doc_id for row in read] == [None, None, *sorted(row.doc_id for row in read[2:])]
     expected = [(doc_id, checksum(plain_ids(text))) for doc_id, text in rows + odd_rows()]
     assert_same_rows([(row.doc_id, zlib.crc32(row.ids)) for row in read], expected)
-    assert_same_rows(store.read([rows[3][0], 9010, -5]).collect(), [row for row in read if row[0] in (rows[3][0], 9010)])
+    wanted = [rows[3][0], 9010, -5]
+    assert_same_rows(store.read(wanted).collect(), [row for row in read if row.doc_id in wanted])
 
     with pytest.raises(PythonException, match="another dictionary"):
         replace(store, dictionary=b"").read().collect()

@@ -17,7 +17,7 @@ from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_table, pairwise_auc
 
 INSULTS = ["idiot", "moron", "worthless", "pathetic"]
-HARMLESS = "you are such a an the this is good kind student idiom moon worth path more morning radio poetic less".split()
+HARMLESS = "you are such a an this good kind student idiom moon worth path more morning radio poetic less".split()
 
 
 def labels_of(spark, rows):
