@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import require_columns
 from riskloom.llm.expressions import TEXT_KEY, let, text_key, with_findings, with_text
-from riskloom.llm.storage import stored
+from riskloom.llm.storage import stored, stored_keys
 
 MOST_BYTES_TO_BROADCAST = 128 << 20
 
@@ -84,7 +84,7 @@ def contamination(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
     """For every input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurring window) and ``item_ids``."""
     n_words = F.array_size(F.array_remove(F.split("text", f"[{_GAP}]"), ""))
     rows = docs.select("doc_id", F.coalesce(n_words, F.lit(0)).cast("bigint").alias("n_words"), *text_key())
-    return rows.join(windows.hits(docs), TEXT_KEY, "left").select(
+    return rows.join(stored(windows.hits(docs), "hits"), TEXT_KEY, "left").select(
         "doc_id",
         "n_words",
         F.coalesce(F.array_size("hit_words"), F.lit(0)).cast("bigint").alias("n_hit"),
@@ -94,7 +94,8 @@ def contamination(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
     """The rows in which no window occurs, with all their columns."""
-    return with_findings(docs, windows.hits(docs), "left_anti").select("doc.*")
+    contaminated = stored_keys(windows.hits(docs).select(*TEXT_KEY), "contaminated")
+    return with_findings(docs, contaminated, "left_anti").select("doc.*")
 
 
 def cut_contaminated(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
@@ -106,7 +107,8 @@ def cut_contaminated(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
 
     lead = F.regexp_extract("doc.text", f"^[{_GAP}]*", 0)
     cut = F.concat(lead, let(F.regexp_extract_all("doc.text", F.lit(f"{_WORD}[{_GAP}]*"), 0), remainder))
-    return with_text(with_findings(docs, windows.hits(docs)), F.when(F.col("hit_words").isNotNull(), cut))
+    joined = with_findings(docs, stored(windows.hits(docs), "hits"))
+    return with_text(joined, F.when(F.col("hit_words").isNotNull(), cut))
 
 
 def _words(text: str) -> Column:

@@ -23,7 +23,11 @@ def text_key() -> list[Column]:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join findings by :func:`text_key`. The documents' own columns are inside ``doc``, where no name can clash."""
+    """Join findings by :func:`text_key`. The documents' own columns are inside ``doc``, where no name can clash.
+
+    The findings should be a stored table. Spark then knows their size before it shuffles any text, and can split
+    the rows of a frequent key.
+    """
     return docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), *text_key()).join(findings, TEXT_KEY, how)
 
 

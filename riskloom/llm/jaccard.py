@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import Batches, id_and_text, offsets_of, owners_of, run_starts, text_chunks
 from riskloom.llm.components import component_of, connected_components
 from riskloom.llm.shingles import Shingler, differing_bits, overlap, summarize
-from riskloom.llm.storage import Scratch, scratch_tables, stored
+from riskloom.llm.storage import Scratch, scratch_tables, stored, stored_keys
 from riskloom.operators.joins import rows_with_keys
 
 Counts = Column | np.ndarray | int
@@ -99,7 +99,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
 
     All rows of such an id stay, and so do rows with a null id or without words.
     """
-    duplicates = jaccard_components(docs, settings).where("doc_id != component_id").select("doc_id")
+    later = jaccard_components(docs, settings).where("doc_id != component_id")
+    duplicates = stored_keys(later.select("doc_id").distinct(), "duplicates")
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 

@@ -15,7 +15,7 @@ from riskloom.functions.columns import require_columns
 from riskloom.llm.calibration import platt_scaling
 from riskloom.llm.expressions import TEXT_KEY, let, text_key, with_findings, with_text
 from riskloom.llm.pii.candidates import KINDS, candidate_spans, span_features
-from riskloom.llm.storage import scratch_tables
+from riskloom.llm.storage import scratch_tables, stored
 from riskloom.sources.workspace import scratch_folder
 
 
@@ -59,7 +59,7 @@ class PiiDetector:
         fields = F.struct("start", "kind", "end", "certain", "probability")
         found = self._selected(docs).groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_list(fields)).alias("spans"))
         named = F.transform("spans", lambda span: span.withField("kind", F.lit(list(KINDS))[span.kind]))
-        rows = docs.select("doc_id", *text_key()).join(found, TEXT_KEY, "left")
+        rows = docs.select("doc_id", *text_key()).join(stored(found, "spans"), TEXT_KEY, "left")
         return rows.select("doc_id", F.coalesce(named, F.array()).alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class PiiDetector:
             return F.concat(F.array_join(pieces, ""), between(F.array_max("cuts.end"), F.size(characters)))
 
         text = F.when(F.col("cuts").isNotNull(), let(F.split("doc.text", ""), rewritten))
-        return with_text(with_findings(docs, outermost.groupBy(*TEXT_KEY).agg(cuts)), text)
+        return with_text(with_findings(docs, stored(outermost.groupBy(*TEXT_KEY).agg(cuts), "cuts")), text)
 
     def _selected(self, docs: DataFrame) -> DataFrame:
         """The spans to redact, each with how far the ones that sort before it have ``covered`` the text."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import text_array
 from riskloom.llm.expressions import let
 from riskloom.llm.pii.candidates import CUES, digits_of, luhn_remainder
 
@@ -100,16 +101,16 @@ def planted_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
     """
     opening = F.regexp_replace(F.substring("text", 1, 60), r"[^\pL ,]+", " ")
     hosts = docs.select(opening.alias("prose")).dropna().orderBy(F.xxhash64("prose")).limit(_HOSTS)
-    prose = [row["prose"] for row in hosts.collect()] or [""]
+    prose = text_array([row["prose"] for row in hosts.collect()] or [""])
 
     def drawn(options: list | Column, purpose: Column | str) -> Column:
         options = F.lit(options)
         return F.get(options, F.pmod(F.hash("id", F.lit(purpose)), F.size(options)))
 
     formats = [(kind, layout) for kind, layouts in FORMATS.items() for layout in layouts]
-    cues = F.create_map(*[F.lit(entry) for kind, words in CUES.items() for entry in (kind, list(words))])
-    choices = F.create_map(*[F.lit(entry) for mark, signs in _CHOICES.items() for entry in (mark, list(signs))])
-    kind, layout = (drawn(list(column), "format") for column in zip(*formats))
+    cues = F.create_map(*[F.lit(entry) for kind, words in CUES.items() for entry in (kind, text_array(words))])
+    choices = F.create_map(*[F.lit(entry) for mark, signs in _CHOICES.items() for entry in (mark, text_array(signs))])
+    kind, layout = (drawn(text_array(column), "format") for column in zip(*formats))
     rows = docs.sparkSession.range(count, numPartitions=4).select("id", kind.alias("kind"), layout.alias("layout"))
 
     marks = F.split(F.ltrim("layout", F.lit("?")), "")

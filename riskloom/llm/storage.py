@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.operators.joins import MOST_KEYS_TO_BROADCAST
 from riskloom.sources.workspace import new_folder, scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,3 +57,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = new_folder(df.sparkSession, label)
     df.write.parquet(folder.path, compression="zstd")
     return folder.read_table(df.schema)
+
+
+def stored_keys(keys: DataFrame, label: str) -> DataFrame:
+    """:func:`stored` for a table of ids to join with. It is broadcast if counted to be small, and else shuffled."""
+    table = stored(keys, label)
+    return F.broadcast(table) if table.count() <= MOST_KEYS_TO_BROADCAST else table

@@ -7,12 +7,9 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.sql_definitions import corpus_sql
 from riskloom.operators.frames import small_table
 
 # Names that the operators use for their own working columns.
@@ -54,11 +51,3 @@ def smallest_reachable(nodes: Iterable[int], links: Sequence[tuple[int, int]]) -
         for one, other in links:
             labels[one] = labels[other] = min(labels[one], labels[other])
     return labels
-
-
-def run_definition(data_dir: str, name: str) -> pa.Table:
-    """The result of a query's SQL definition over the corpus tables of a data folder."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.sql(corpus_sql(name)).to_arrow_table()

@@ -6,9 +6,10 @@ import pytest
 
 from riskloom.llm.decontamination import BenchmarkWindows, contamination, cut_contaminated, drop_contaminated
 from riskloom.llm.queries import benchmark_overlap
+from riskloom.llm.sql_definitions import corpus_sql
 from riskloom.operators.frames import small_table
-from tests.llm.support import documents, run_definition
-from tests.support import assert_same_rows, assert_same_table, plan_of
+from tests.llm.support import documents
+from tests.support import assert_same_rows, assert_same_table, plan_of, run_sql
 
 ITEMS = [(2, "a b c d e"), (2, "a b c d e"), (10, "B, c d!"), (3, "É x"), (4, None), (5, " ?! "), (None, "lost item")]
 FILLER = "filler " * 50_000
@@ -62,4 +63,4 @@ def test_a_hash_collision_flags_nothing(spark, docs):
 
 
 def test_the_query_equals_its_definition(spark, small_dir):
-    assert_same_table(benchmark_overlap(spark, small_dir), run_definition(small_dir, "benchmark_overlap"))
+    assert_same_table(benchmark_overlap(spark, small_dir), run_sql(small_dir, corpus_sql("benchmark_overlap")))

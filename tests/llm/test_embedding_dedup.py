@@ -10,9 +10,10 @@ import pytest
 
 from riskloom.llm.embedding_dedup import embedding_duplicates
 from riskloom.llm.queries import embedding_groups
+from riskloom.llm.sql_definitions import corpus_sql
 from riskloom.operators.frames import small_table
-from tests.llm.support import run_definition, smallest_reachable
-from tests.support import assert_same_rows, assert_same_table
+from tests.llm.support import smallest_reachable
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 UNUSABLE = [None, [], [0.0] * 12, [nan] * 12, [inf, *[1.0] * 11], [None, *[1.0] * 11]]
@@ -56,4 +57,4 @@ def test_the_query_equals_its_definition(spark, usable, tiny_dir, tmp_path):
     pq.write_table(table.toArrow(), tmp_path / "embeddings.parquet")
     for name in ("documents.parquet", "benchmark.parquet"):
         (tmp_path / name).symlink_to(f"{tiny_dir}/{name}")
-    assert_same_table(embedding_groups(spark, str(tmp_path)), run_definition(str(tmp_path), "embedding_groups"))
+    assert_same_table(embedding_groups(spark, str(tmp_path)), run_sql(str(tmp_path), corpus_sql("embedding_groups")))

@@ -10,10 +10,11 @@ from riskloom.llm import jaccard
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard import JaccardSettings, jaccard_components
 from riskloom.llm.queries import shingle_groups
+from riskloom.llm.sql_definitions import corpus_sql
 from riskloom.llm.storage import scratch_tables
 from riskloom.operators.frames import small_table
-from tests.llm.support import documents, odd_rows, prose, run_definition, smallest_reachable, words
-from tests.support import assert_same_rows, assert_same_table
+from tests.llm.support import documents, odd_rows, prose, smallest_reachable, words
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
 def by_every_pair(rows, width, threshold):
@@ -69,7 +70,7 @@ def test_no_documents_have_no_components(spark):
 
 
 def test_the_query_equals_its_definition(spark, tiny_dir):
-    assert_same_table(shingle_groups(spark, tiny_dir), run_definition(tiny_dir, "shingle_groups"))
+    assert_same_table(shingle_groups(spark, tiny_dir), run_sql(tiny_dir, corpus_sql("shingle_groups")))
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
