@@ -9,6 +9,7 @@ table stays empty.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import BenchmarkWindows, drop_contaminated
 from riskloom.llm.jaccard import JaccardSettings, drop_near_duplicates
@@ -42,8 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids as pieces, each with its place in a window of 2,048."""
-    return pack_documents(docs, TextEncoder.load(spark))
+    """The documents' token ids as pieces, each with a checksum and its place in a window of 2,048."""
+    return pack_documents(docs, TextEncoder.load(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
