@@ -14,7 +14,7 @@ from riskloom.functions.numeric import is_finite, mean_of_finite, without_sentin
 from riskloom.models.isotonic import with_isotonic_calibration
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.settings import SEED
-from riskloom.operators.auc import exact_auc, roc_points
+from riskloom.operators.auc import auc_of_counts, exact_auc, roc_points, score_counts
 from riskloom.operators.auc_estimates import bootstrap_auc, bounded_auc
 from riskloom.operators.bands import gains_table, with_bands
 from riskloom.operators.encoding import LEVEL, melt_levels
@@ -29,8 +29,10 @@ _SEGMENTS = ("code_gender", "name_k_type", "name_income_type", "organization_typ
 
 def pooled_auc(spark: SparkSession, data_dir: str, scores: Sequence[str] = OUTSIDE_SCORES) -> DataFrame:
     """The exact AUC of each score over all labelled applicants."""
-    measured = exact_auc(_score_rows(spark, data_dir, scores), "score", is_default(), ["score_name"])
-    return _per_score(measured, scores)
+    counts = score_counts(_score_rows(spark, data_dir, scores), "score", is_default(), ["score_name"])
+    # An empty count gives every score its row, which a join afterwards would need a shuffle for.
+    empty = small_table(spark, [(name, 0.0, 0, 0) for name in scores], counts.schema.toDDL())
+    return auc_of_counts(counts.union(empty), ["score_name"]).withColumnRenamed("positive_count", "default_count")
 
 
 def approx_auc(
