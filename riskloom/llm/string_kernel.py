@@ -34,7 +34,7 @@ class SubsequenceKernel:
         dense, row_of = np.zeros((len(known) + 1, len(landmarks)), np.float32), np.full(_FEATURES, len(known), np.int32)
         np.add.at(dense, (column, owner), weight)
         row_of[known] = np.arange(len(known))
-        gram = np.zeros((len(strings), len(landmarks)))
+        gram = np.zeros((len(strings), len(landmarks)), np.float32)
         for places, features, weights, norms in self._expanded(strings):
             for place, own, norm in zip(places, row_of[features], norms):
                 gram[place] = weights @ dense[own] / norm
@@ -99,9 +99,9 @@ class KernelMachine:
 
         One more, weighty, negative example resembles no landmark, so that unfamiliar strings count as negative.
         """
-        values, vectors = np.linalg.eigh(kernel.gram(landmarks, landmarks))
+        values, vectors = np.linalg.eigh(kernel.gram(landmarks, landmarks).astype(float))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        features = np.pad(kernel.gram(strings, landmarks) @ whitening, [(0, 1), (0, 1)])
+        features = np.pad(kernel.gram(strings, landmarks) @ whitening.astype(np.float32), [(0, 1), (0, 1)])
         features[:, -1], costs = 1, np.append(costs, -np.abs(costs).sum())
         weights = fit_squared_hinge(features, np.sign(costs), np.abs(costs))
         return cls(kernel, kernel.combine(landmarks, whitening @ weights[:-1]), float(weights[-1]))
@@ -116,11 +116,13 @@ def fit_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray
     def objective(weights: np.ndarray) -> float:
         return weights @ weights + costs @ np.maximum(0, 1 - signs * (features @ weights)) ** 2
 
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(features.shape[1], features.dtype)
     while True:
         support = signs * (features @ weights) < 1
-        weighed = features[support].T * costs[support]
-        target = np.linalg.solve(np.eye(len(weights)) + weighed @ features[support], weighed @ signs[support])
+        weighed, roots = features[support], np.sqrt(costs[support], dtype=features.dtype)
+        weighed *= roots[:, None]
+        pull = weighed.T @ np.where(signs[support] > 0, roots, -roots)
+        target = np.linalg.solve(np.eye(len(weights)) + weighed.T @ weighed, pull).astype(features.dtype)
         improved = min((weights + 0.5**halvings * (target - weights) for halvings in range(8)), key=objective)
         if objective(improved) >= objective(weights) * (1 - 1e-6):
             return min(weights, improved, key=objective)
