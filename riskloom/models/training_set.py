@@ -44,7 +44,7 @@ class TrainingSet:
     folds: FoldSettings
     sizes: Mapping[int, tuple[int, int]]
     checksum: int
-    fewest_rows_per_task: int = 20_000
+    fewest_rows_per_task: int = 8_000
 
     @property
     def spark(self) -> SparkSession:
