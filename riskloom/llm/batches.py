@@ -33,6 +33,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // chunk_bytes), len(batch)]):
             yield batch.slice(start, stop - start)
+    # A worker lives on for later tasks, and Arrow would hold on to the memory that splitting texts has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

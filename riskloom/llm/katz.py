@@ -41,7 +41,7 @@ from riskloom.sources.location import Location
 from riskloom.sources.workspace import output_folder
 
 BLOCK_BYTES = 8 << 20
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 
 # Word ids. An unknown word gets 0, as any key does that a table lacks.
 _START, _FIRST_WORD = 1, 2

@@ -28,7 +28,7 @@ Reader = Callable[[Arrays], Arrays]
 
 PART_COLUMNS = "part bigint, arrays array<binary>"
 _SLICE_COLUMNS = "part bigint, sender bigint, size bigint, arrays array<binary>"
-_KEYS_AT_ONCE = 1 << 20
+_KEYS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
