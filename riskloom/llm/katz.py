@@ -133,7 +133,8 @@ class KatzModel:
             pending[asked] = count == 0
             return lengths, tokens, pending, scores + np.add.reduceat(logs, offsets_of(lengths)[:-1])
 
-        return look_up(scratch, blocks, self.table(order), keys_of, merge)
+        # Every token asks the top order, which makes that the largest shuffle of all.
+        return look_up(scratch, blocks, self.table(order), keys_of, merge, waves=2 if order == len(self.bounds) else 1)
 
     def _score_unigrams(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
         discounts, unknown, total = self.discounts[0], self.unknown_count, self.unigram_total

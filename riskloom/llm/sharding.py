@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, offsets_of, run_starts
 from riskloom.llm.storage import Scratch
+from riskloom.operators.frames import union_all
 
 Arrays = Sequence[np.ndarray]
 Reader = Callable[[Arrays], Arrays]
@@ -110,11 +111,13 @@ def look_up(
     keys_of: Callable[[Arrays], Arrays],
     merge: Callable[..., Arrays],
     store: Callable[[DataFrame], DataFrame] | None = None,
+    waves: int = 1,
 ) -> DataFrame:
     """Replace stored parts by ``merge(arrays, *values)``, with the table's values for each of a part's keys.
 
     The result goes to ``store``, by default another scratch table. If there are many more parts than shards, each
-    shard is served by several tasks, so that a small table does not hold up a large corpus.
+    shard is served by several tasks, so that a small table does not hold up a large corpus. The shards answer in
+    ``waves``, and only one wave's shuffle files are on disk at a time.
     """
     bounds, open_shard, n_values = table.bounds, table.open, table.n_values
     copies = max(1, math.ceil(parts.count() / (8 * (bounds.shape[1] + 1))))
@@ -145,12 +148,14 @@ def look_up(
     own = parts.select("part", "arrays")
     requests = own.mapInArrow(ask, _SLICE_COLUMNS).withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
     served = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    met = requests.groupBy("part", "copy").cogroup(served.groupBy("part", "copy"))
-    answered = scratch.keep(met.applyInArrow(answer, _SLICE_COLUMNS))
-    merged = own.groupBy("part").cogroup(answered.groupBy("part")).applyInArrow(receive, PART_COLUMNS)
+    answered = []
+    for wave in range(waves):
+        asks, shards = (side.where(f"part % {waves} = {wave}").groupBy("part", "copy") for side in (requests, served))
+        answered.append(scratch.keep(asks.cogroup(shards).applyInArrow(answer, _SLICE_COLUMNS)))
+    merged = own.groupBy("part").cogroup(union_all(answered).groupBy("part")).applyInArrow(receive, PART_COLUMNS)
     result = (store or scratch.keep)(merged)
-    scratch.discard(answered)
-    scratch.discard(parts)
+    for spent in (parts, *answered):
+        scratch.discard(spent)
     return result
 
 
