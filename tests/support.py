@@ -20,15 +20,11 @@ from riskloom.sources.schemas import COLUMN_TYPES
 
 
 def local_session() -> SparkSession:
-    """A session for small data, on which the JVM's optimising compiler would cost more than it saves.
-
-    Without Hadoop's native library every new file starts a process, so that is made cheap too.
-    """
-    jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    """A session for small data. It forks cheaply, since Hadoop starts a process for every new local file."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{jvm} -Djdk.lang.Process.launchMechanism=vfork",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -24,7 +24,7 @@ TWO_ROUNDS = BoostingSettings(max_rounds=2, max_depth=2, min_leaf_rows=10)
 @pytest.fixture(scope="module")
 def full_run(spark, large_dir, tmp_path_factory):
     output = Location(spark, str(tmp_path_factory.mktemp("run")))
-    return output, credit_scoring_run(spark, large_dir, output.path)
+    return output, credit_scoring_run(spark, large_dir, output.path, BoostingSettings(max_rounds=10))
 
 
 def score_file(folder):
