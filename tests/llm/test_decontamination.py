@@ -40,8 +40,9 @@ def windows_of(spark, items, **options):
 
 @pytest.mark.parametrize(("most_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin Inner")])
 def test_hits_are_the_same_by_broadcast_and_by_shuffle(spark, docs, like_a_cluster, most_bytes, join):
-    result = contamination(docs, windows_of(spark, ITEMS, most_bytes=most_bytes))
-    assert join in plan_of(result) and not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))
+    windows = windows_of(spark, ITEMS, most_bytes=most_bytes)
+    result, scan = contamination(docs, windows), plan_of(windows.hits(docs))
+    assert join in scan and not re.search("Python|Arrow|Cartesian|NestedLoop", scan + plan_of(result))
     assert_same_rows(result.collect(), [(case[0], *case[2:5]) for case in CASES])
 
 
