@@ -11,8 +11,10 @@ can fall anywhere, so shards fill evenly however frequent a word, a phrase or a
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +32,8 @@ Reader = Callable[[Arrays], Arrays]
 PART_COLUMNS = "part bigint, arrays array<binary>"
 _SLICE_COLUMNS = "part bigint, sender bigint, size bigint, arrays array<binary>"
 _KEYS_AT_ONCE = 1 << 18
+# Before a compressed array: its length, its number of byte planes (0 for doubles) and whether it holds steps.
+_HEADER = "<IB?"
 
 
 @dataclass(frozen=True)
@@ -120,11 +124,17 @@ def look_up(
     ``waves``, and only one wave's shuffle files are on disk at a time.
     """
     bounds, open_shard, n_values = table.bounds, table.open, table.n_values
-    copies = max(1, math.ceil(parts.count() / (8 * (bounds.shape[1] + 1))))
+    n_shards = bounds.shape[1] + 1
+    copies = max(1, math.ceil(parts.count() / (8 * n_shards)))
 
-    def ask(batches: Batches) -> Batches:
+    def ask(shards: range, batches: Batches) -> Batches:
+        lowest, highest = np.concatenate([[0], bounds[0], [1 << 62]])[[shards.start, shards.stop]]
         for part, arrays in read_parts(batches):
-            yield _slices(part, _summed(keys_of(arrays), []), bounds)
+            keys = keys_of(arrays)
+            if waves > 1:
+                near = np.flatnonzero((keys[0] >= lowest) & (keys[0] <= highest))
+                keys = [column[near] for column in keys]
+            yield _slices(part, _summed(keys, []), bounds)
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asked):
@@ -134,7 +144,9 @@ def look_up(
 
         def answers() -> Iterator[Arrays]:
             for first, stop in pairwise([*run_starts(offsets[:-1] // _KEYS_AT_ONCE), len(asked)]):
-                values = _per_key(_concatenated(asked["arrays"][first:stop]), read)
+                keys = _concatenated(asked["arrays"][first:stop])
+                ranks, distinct = _ranks(keys)
+                values = [column[ranks] for column in read([column[distinct] for column in keys])]
                 for start, end in pairwise(offsets[first : stop + 1] - offsets[first]):
                     yield [column[start:end] for column in values]
 
@@ -142,16 +154,19 @@ def look_up(
 
     def receive(own: pa.Table, answers: pa.Table) -> pa.Table:
         arrays, received = unpack(own["arrays"][0]), _concatenated(answers.sort_by("sender")["arrays"])
-        values = _per_key(keys_of(arrays), lambda distinct: received or distinct[:1] * n_values)
+        ranks, _ = _ranks(keys_of(arrays))
+        values = [column[ranks] for column in received] or [np.zeros(0, np.int64)] * n_values
         return pa.table(part_rows([merge(arrays, *values)], part=own["part"]))
 
     own = parts.select("part", "arrays")
-    requests = own.mapInArrow(ask, _SLICE_COLUMNS).withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
     served = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     answered = []
-    for wave in range(waves):
-        asks, shards = (side.where(f"part % {waves} = {wave}").groupBy("part", "copy") for side in (requests, served))
-        answered.append(scratch.keep(asks.cogroup(shards).applyInArrow(answer, _SLICE_COLUMNS)))
+    for first, stop in pairwise(sorted({n_shards * wave // waves for wave in range(waves + 1)})):
+        requests = own.mapInArrow(partial(ask, range(first, stop)), _SLICE_COLUMNS)
+        requests = requests.withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies)))
+        in_wave = F.col("part").between(first, stop - 1)
+        met = requests.where(in_wave).groupBy("part", "copy").cogroup(served.where(in_wave).groupBy("part", "copy"))
+        answered.append(scratch.keep(met.applyInArrow(answer, _SLICE_COLUMNS)))
     merged = own.groupBy("part").cogroup(union_all(answered).groupBy("part")).applyInArrow(receive, PART_COLUMNS)
     result = (store or scratch.keep)(merged)
     for spent in (parts, *answered):
@@ -183,69 +198,75 @@ def unpack(arrays: pa.ListScalar) -> list[np.ndarray]:
 def _compressed(array: np.ndarray, codec: pa.Codec) -> bytes:
     """Doubles as they are. Integers, as steps if they rise, byte plane by byte plane, since high bytes are mostly 0."""
     if array.dtype.kind == "f":
-        planes, rising, content = 0, False, array.astype("<f8").tobytes()
+        planes, rising, content = 0, False, np.ascontiguousarray(array, "<f8")
     else:
-        rising = bool((array[1:] >= array[:-1]).all())
-        numbers = np.ascontiguousarray(np.diff(array, prepend=0) if rising else array, "<i8")
+        numbers, rising = np.ascontiguousarray(array, "<i8"), bool((array[1:] >= array[:-1]).all())
+        if rising:
+            numbers = numbers.copy()
+            numbers[1:] -= array[:-1]
         planes = max(1, math.ceil(int(numbers.max(initial=0)).bit_length() / 8))
-        content = numbers.view(np.uint8).reshape(-1, 8).T[:planes].tobytes()
-    return np.array([len(array), planes, rising], "<u4").tobytes() + codec.compress(content, asbytes=True)
+        content = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T[:planes]).ravel()
+    return struct.pack(_HEADER, len(array), planes, rising) + codec.compress(content, asbytes=True)
 
 
 def _decompressed(packed: pa.Buffer, codec: pa.Codec) -> np.ndarray:
-    length, planes, rising = np.frombuffer(packed, "<u4", 3).tolist()
-    content = codec.decompress(packed.slice(12), length * (planes or 8))
+    length, planes, rising = struct.unpack_from(_HEADER, packed)
+    content = codec.decompress(packed.slice(struct.calcsize(_HEADER)), length * (planes or 8))
     if not planes:
         return np.frombuffer(content, "<f8")
-    numbers = np.zeros(length, "<i8")
-    for at, plane in enumerate(np.frombuffer(content, np.uint8).reshape(planes, length)):
+    lowest, *higher = np.frombuffer(content, np.uint8).reshape(planes, length)
+    numbers = lowest.astype("<i8")
+    for at, plane in enumerate(higher, start=1):
         numbers.view(np.uint8)[at::8] = plane
-    return np.cumsum(numbers) if rising else numbers
+    return numbers.cumsum(out=numbers) if rising else numbers
 
 
-def _sort_order(keys: Arrays) -> np.ndarray:
-    """The lexicographic order. Sorting values with the row number in their low bits beats ``argsort`` by far."""
+def _grouped(keys: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicographic order of the keys, and where each distinct key starts in it.
+
+    Sorting numbers that carry their row in the low bits beats ``argsort`` by far. So the keys' bits are packed into
+    as few such digits as hold them, and sorted digit by digit, lowest first.
+    """
     rows, row_bits = np.arange(len(keys[0])), len(keys[0]).bit_length()
+    if not len(rows):
+        return rows, rows
     digits, used = [], 63
-    for column in reversed(keys) if len(rows) else []:
-        column = column - column.min()
-        bits = max(1, int(column.max()).bit_length())
+    for column in reversed(keys):
+        least = column.min()
+        bits = max(1, int(column.max() - least).bit_length())
         if bits + row_bits > 63:
             raise OverflowError("a part holds too many keys of this size; use smaller parts")
         if used + bits > 63:
             digits.append(0)
             used = row_bits
-        digits[-1] |= column << used
+        digits[-1] |= (column - least) << used
         used += bits
-    order = rows
+
+    order, ordered = rows, []
     for digit in digits:
-        step = (digit if order is rows else digit[order]) | rows
-        step.sort()
-        step &= (1 << row_bits) - 1
+        digit = digit if order is rows else digit[order]
+        digit |= rows
+        digit.sort()
+        step = digit & ((1 << row_bits) - 1)
         order = step if order is rows else order[step]
-    return order
-
-
-def _grouped(keys: Arrays) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The order that sorts the keys, where each distinct key starts in it, and the distinct keys."""
-    order = _sort_order(keys)
-    ordered = [column[order] for column in keys]
-    starts = run_starts(*ordered)
-    return order, starts, [column[starts] for column in ordered]
+        digit >>= row_bits
+        ordered = [digit, *(lower[step] for lower in ordered)]
+    return order, run_starts(*ordered)
 
 
 def _summed(keys: Arrays, values: Arrays) -> list[np.ndarray]:
-    order, starts, distinct = _grouped(keys)
-    ends = np.append(starts, len(order))
-    return distinct + [np.diff(offsets_of(column[order])[ends]) for column in values]
-
-
-def _per_key(keys: Arrays, read: Reader) -> list[np.ndarray]:
-    """The values of all keys, from reading the sorted, distinct ones."""
-    order, starts, distinct = _grouped(keys)
-    which = np.empty_like(order)
-    which[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-    return [column[which] for column in read(distinct)]
+    order, starts = _grouped(keys)
+    firsts, ends = order[starts], np.append(starts, len(order))
+    return [column[firsts] for column in keys] + [np.diff(offsets_of(column[order])[ends]) for column in values]
+
+
+def _ranks(keys: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the sorted, distinct keys, and a row that has each of those."""
+    order, starts = _grouped(keys)
+    steps, ranks = np.zeros_like(order), np.empty_like(order)
+    steps[starts[1:]] = 1
+    ranks[order] = steps.cumsum(out=steps)
+    return ranks, order[starts]
 
 
 def _slices(sender: int, columns: Arrays, bounds: np.ndarray) -> pa.RecordBatch:
