@@ -124,7 +124,8 @@ class KatzModel:
         discounts = self.discounts[order - 1]
 
         def keys_of(block: Arrays) -> Arrays:
-            return [column[block[2] == 1] for column in _ngrams(block, order)]
+            pending = slice(None) if block[2].all() else np.flatnonzero(block[2])
+            return [column[pending] for column in _ngrams(block, order)]
 
         def merge(block: Arrays, count: np.ndarray, total: np.ndarray, weight: np.ndarray) -> Arrays:
             lengths, tokens, pending, scores = block
@@ -296,7 +297,7 @@ def _shard_bounds(blocks: DataFrame, order: int, shards: int, step: int) -> np.n
 
 
 def _count_ngrams(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
-    return sum_by_key(blocks, lambda block: (_ngrams(block, len(bounds)), [np.ones_like(block[1])]), bounds)
+    return sum_by_key(blocks, lambda block: (_ngrams(block, len(bounds)), [np.ones(len(block[1]), bool)]), bounds)
 
 
 def _last_array(table: DataFrame) -> DataFrame:

@@ -236,10 +236,13 @@ def _grouped(keys: Arrays) -> tuple[np.ndarray, np.ndarray]:
         bits = max(1, int(column.max() - least).bit_length())
         if bits + row_bits > 63:
             raise OverflowError("a part holds too many keys of this size; use smaller parts")
-        if used + bits > 63:
-            digits.append(0)
-            used = row_bits
-        digits[-1] |= (column - least) << used
+        used = row_bits if used + bits > 63 else used
+        shifted = column - least
+        shifted <<= used
+        if used == row_bits:
+            digits.append(shifted)
+        else:
+            digits[-1] |= shifted
         used += bits
 
     order, ordered = rows, []
