@@ -11,6 +11,7 @@ from riskloom.plans import (
     exposure,
     feature_reports,
     matrix,
+    neighbourhood,
     refresh,
     repayment,
     score_reports,
@@ -55,6 +56,7 @@ NAMED_ALIKE = [
     feature_reports.single_feature_auc,
     matrix.feature_matrix,
     matrix.stage_shapes,
+    neighbourhood.neighbour_default_rate,
     refresh.bureau_features_refresh,
     refresh.bureau_update_merge,
     repayment.installment_settlement,
