@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import plans, streaming
 from riskloom.models.settings import BoostingSettings, FoldSettings
+from riskloom.plans.csv_import import import_csv_tables
 from riskloom.plans.matrix import build_features
 from riskloom.plans.scoring import DEBUG_ROWS, run_scoring, score_new_applicants, train_on_stored_matrix
 from riskloom.session import build_session
@@ -74,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--row-limit", type=int, help="for a trial, use only this many rows of each input")
     add("train", _train, output, trees, folds).add_argument("--features", required=True, help="output of 'features'")
     add("score", _score, data, output).add_argument("--model", required=True, help="'model' folder of a run")
+    add("import", _import, output).add_argument("--data", required=True, help="folder of the input CSV files")
     job = add("job", _job, data, output, trees)
     job.add_argument("name", choices=find_jobs(), metavar="NAME", help="see 'jobs'")
     job.add_argument("--no-missing-level", action="store_true", help="for block jobs, give null categories no column")
@@ -107,6 +109,11 @@ def _score(options: argparse.Namespace) -> None:
     score_new_applicants(_session(options), options.data, options.model, options.output)
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Turn CSV inputs into typed Parquet tables, with control totals."""
+    import_csv_tables(build_session(), options.data, options.output)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run any single job, and store what it returns as 'result'."""
     spark, job = _session(options), find_jobs()[options.name]

@@ -57,6 +57,7 @@ def _single_line_records(spark: SparkSession, path: str) -> tuple[list[str], Dat
 
 def _multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """Spark's reader splits the records, and hands over the text of those that do not match the header."""
+    _require_closed_quotes(spark, path)
     options = {"header": True, "escape": '"', "multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
     schema = spark.read.csv(path, **options).schema
     with_misfits = StructType([*schema, StructField(_MISFIT, StringType())])
@@ -66,6 +67,14 @@ def _multi_line_records(spark: SparkSession, path: str) -> tuple[list[str], Data
     return schema.names, rows.select(_file(), record.alias("record"), fields.alias("fields"))
 
 
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """A quote left open in the last column would swallow the rest of its file and still give a record that fits."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    per_file = spark.read.text(path).groupBy(_file()).agg(F.sum(quotes).alias("quotes"))
+    if unclosed := per_file.where(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"{unclosed['file']}: a record has broken quoting, with a quote that is never closed")
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 

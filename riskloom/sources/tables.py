@@ -14,20 +14,21 @@ from riskloom.sources.schemas import COLUMN_TYPES, INPUT_TABLES
 
 Tables = Mapping[str, DataFrame]
 
-_SUFFIXES = (".parquet", ".csv", ".csv.gz")
+CSV_SUFFIXES = (".csv", ".csv.gz")
+_SUFFIXES = (".parquet", *CSV_SUFFIXES)
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+def find_table(spark: SparkSession, data_dir: str, name: str, suffixes: Sequence[str] = _SUFFIXES) -> Location:
     """The file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.csv.gz``, in any letter case."""
     folder = Location(spark, data_dir)
-    usual = folder / f"{name}.parquet"
+    usual = folder / (name + suffixes[0])
     if usual.exists():
         return usual
     entries = {entry.lower(): entry for entry in folder.names()}
-    for suffix in _SUFFIXES:
+    for suffix in suffixes:
         if name + suffix in entries:
             return folder / entries[name + suffix]
-    raise FileNotFoundError(f"{data_dir} holds no table {name} ({', '.join(_SUFFIXES)})")
+    raise FileNotFoundError(f"{data_dir} holds no table {name} ({', '.join(suffixes)})")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
