@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +52,13 @@ class CreditRegister:
         left without credits are deleted. The stored credits are read twice: for the reported ones, and for
         those of the affected applicants. After a stop between the two tables, call it again.
         """
-        if derived.has_load(load_id):
-            return
+        if not derived.has_load(load_id):
+            with self.merging(load_id, reports) as (affected, held):
+                derived.upsert(load_id, compute(held), replacing=affected)
+
+    @contextmanager
+    def merging(self, load_id: str, reports: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Apply reports, and lend the ids of the applicants whom they affect and all credits that those now hold."""
         require_columns(reports, [CREDIT, *_VERSION, "withdrawn"], "bureau_updates")
         with scratch_folder(reports.sparkSession, "affected") as folder:
             before = (folder / "before").write_table(self._table.lookup(reports, before=load_id))
@@ -61,5 +67,4 @@ class CreditRegister:
 
             holders = union_all(rows.where(~F.col("withdrawn")).select(APPLICANT) for rows in (before, winners))
             affected = (folder / "applicants").write_table(holders.dropna().distinct())
-            held = (folder / "credits").write_table(rows_with_keys(self.credits(), affected, CREDIT))
-            derived.upsert(load_id, compute(held), replacing=affected)
+            yield affected, (folder / "credits").write_table(rows_with_keys(self.credits(), affected, CREDIT))
