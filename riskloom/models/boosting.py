@@ -32,13 +32,17 @@ _MARGIN = "margin"
 
 @dataclass(frozen=True)
 class Fit:
-    """A model that did not train on ``fold``: all trees up to the stop, and the held-out AUC after each."""
+    """A model that did not train on ``fold``: all trees up to the stop, and the held-out AUC after each.
+
+    ``trees_grown`` also counts the trees of the last chunk that came after the stop.
+    """
 
     fold: int
     features: Sequence[CatalogEntry]
     grown: Ensemble
     valid_auc: Sequence[float | None]
     best_round: int
+    trees_grown: int
 
     @property
     def model(self) -> Ensemble:
@@ -88,7 +92,7 @@ def fit_model(
             trees, state = [*trees, *added], advanced
 
             best, last = early_stop(curve, settings.patience)
-            fit = Fit(fold, features, Ensemble(columns, bias, trees).first(last), curve[:last], best)
+            fit = Fit(fold, features, Ensemble(columns, bias, trees).first(last), curve[:last], best, len(trees))
             logger.info("fold %d, round %d: held-out AUC %s, best at round %d", fold, last, curve[last - 1], best)
             if last - best == settings.patience or last == settings.max_rounds:
                 return fit
@@ -140,6 +144,13 @@ def auc_by_round(
     return [auc.get(round_no) for round_no in range(1, len(model.trees) + 1)]
 
 
+def auc_of_model(training: TrainingSet, rows: DataFrame, model: Ensemble) -> float | None:
+    """The exact AUC on some of the training set's rows after the model's last tree."""
+    *earlier, last = model.trees
+    started = rows.withColumn(_MARGIN, _margin(training, replace(model, trees=earlier)))
+    return auc_by_round(training, started, Ensemble(model.columns, 0.0, [last]).first(1), _MARGIN)[0]
+
+
 def _margin(training: TrainingSet, model: Ensemble) -> Column:
     if not model.trees:
         return F.lit(model.bias)

@@ -26,6 +26,7 @@ from riskloom.models.settings import BoostingSettings, FoldSettings
 from riskloom.models.training_set import open_training_set
 from riskloom.models.trees import Ensemble
 from riskloom.operators.frames import small_table
+from riskloom.plans.monitored_training import MonitoredFit, TrainingPaused
 from tests.support import by_key, pairwise_auc
 
 SETTINGS = BoostingSettings(max_rounds=4, max_depth=3, learning_rate=0.1, min_leaf_rows=100)
@@ -260,3 +261,26 @@ def test_finished_folds_are_kept_only_for_the_same_rows_and_settings(matrix, tra
     assert FoldStore(folder, training, replace(SETTINGS, max_rounds=5)).fits() == []
     with open_training_set(matrix.withColumn("flat", F.lit(2)), THREE_FOLDS) as changed:
         assert FoldStore(folder, changed, SETTINGS).fits() == []
+
+
+def test_a_paused_fit_has_reported_and_goes_on_without_refitting(matrix, training, folder, monkeypatch, caplog):
+    grown = []
+
+    def counted(*arguments):
+        trees = read_trees(*arguments)
+        grown.extend(trees)
+        return trees
+
+    monkeypatch.setattr(boosting, "read_trees", counted)
+    monitored = MonitoredFit(folder, training, replace(SETTINGS, max_rounds=5, chunk_rounds=2), report_every=2)
+    with caplog.at_level(logging.INFO, "riskloom"), pytest.raises(TrainingPaused):
+        monitored.run(pause_after=2)
+    assert "round 2: training AUC" in caplog.text and len(grown) == 2
+
+    fit = monitored.run()
+    report = by_key(monitored.summary(fit), "round_no")
+    assert report.keys() == {2, 4, 5, fit.best_round} and report[fit.best_round]["is_best"]
+    assert [report[at]["attempt"] for at in (2, 4, 5)] == [1, 2, 2] and report[5]["trees_grown"] == len(grown) == 5
+    rows = matrix.join(training.held_out(1), "sk_id_curr", "left_anti").withColumnRenamed("target", "label")
+    scored = score_applicants(rows, [fit.grown.first(4)], ["label"]).toPandas()
+    assert report[4]["train_auc"] == approx(pairwise_auc(scored.label, scored.target))
