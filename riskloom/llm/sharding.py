@@ -224,37 +224,47 @@ def _decompressed(packed: pa.Buffer, codec: pa.Codec) -> np.ndarray:
 def _grouped(keys: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """The lexicographic order of the keys, and where each distinct key starts in it.
 
-    Sorting numbers that carry their row in the low bits beats ``argsort`` by far. So the keys' bits are packed into
-    as few such digits as hold them, and sorted digit by digit, lowest first.
+    Sorting numbers that carry their row in the low bits beats ``argsort`` by far. So rows are sorted by as many
+    leading bits of their keys as fit such a number, and only those that still tie are sorted by further bits.
     """
-    rows, row_bits = np.arange(len(keys[0])), len(keys[0]).bit_length()
-    if not len(rows):
-        return rows, rows
-    digits, used = [], 63
-    for column in reversed(keys):
-        least = column.min()
-        bits = max(1, int(column.max() - least).bit_length())
-        if bits + row_bits > 63:
-            raise OverflowError("a part holds too many keys of this size; use smaller parts")
-        used = row_bits if used + bits > 63 else used
-        shifted = column - least
-        shifted <<= used
-        if used == row_bits:
-            digits.append(shifted)
-        else:
-            digits[-1] |= shifted
-        used += bits
-
-    order, ordered = rows, []
-    for digit in digits:
-        digit = digit if order is rows else digit[order]
-        digit |= rows
-        digit.sort()
-        step = digit & ((1 << row_bits) - 1)
-        order = step if order is rows else order[step]
-        digit >>= row_bits
-        ordered = [digit, *(lower[step] for lower in ordered)]
-    return order, run_starts(*ordered)
+    size = len(keys[0])
+    if not size:
+        return np.arange(0), np.arange(0)
+    unread = [(column, least := column.min(), int(column.max() - least).bit_length()) for column in reversed(keys)]
+    order, is_start = _sort_by_next_bits(np.zeros(size, np.int64), slice(None), unread)
+    while unread and len(tied := np.flatnonzero(~(is_start & np.append(is_start[1:], True)))):
+        rows = order[tied]
+        step, is_start[tied] = _sort_by_next_bits(offsets_of(is_start[tied])[1:], rows, unread)
+        order[tied] = rows[step]
+    return order, np.flatnonzero(is_start)
+
+
+def _sort_by_next_bits(
+    numbers: np.ndarray, rows: np.ndarray | slice, unread: list[tuple[np.ndarray, int, int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Order rows within the rising groups in ``numbers``, which is overwritten, and flag where new groups start.
+
+    ``unread`` is a stack of key columns, each with its least value and its count of bits not yet sorted by.
+    """
+    row_bits = len(numbers).bit_length()
+    free = 63 - row_bits - int(numbers[-1]).bit_length()
+    while unread and free:
+        column, least, bits = unread.pop()
+        taken = min(bits, free)
+        piece = column[rows] - least
+        if taken < bits:
+            unread.append((column, least, bits - taken))
+            piece >>= bits - taken
+        piece &= (1 << taken) - 1
+        numbers <<= taken
+        numbers |= piece
+        free -= taken
+    numbers <<= row_bits
+    numbers |= np.arange(len(numbers))
+    numbers.sort()
+    order = numbers & ((1 << row_bits) - 1)
+    numbers >>= row_bits
+    return order, np.append(True, numbers[1:] != numbers[:-1])
 
 
 def _summed(keys: Arrays, values: Arrays) -> list[np.ndarray]:

@@ -1,0 +1,17 @@
+"""Grouping keys of several columns, against NumPy's own."""
+
+import numpy as np
+import pytest
+
+from riskloom.llm.sharding import _ranks, _summed
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 1000, 70_000])
+@pytest.mark.parametrize("bits", [(0,), (0, 0, 3), (22, 22), (22, 22, 22), (32, 32), (38, 1, 38, 38, 38)])
+def test_keys_are_ranked_and_counted_whichever_of_their_bits_differ(size, bits):
+    random = np.random.default_rng(size)
+    keys = [random.choice(random.integers(1 << width, size=9), size) for width in bits]
+    keys = [column ^ random.integers(min(4, 1 << width), size=size) for column, width in zip(keys, bits)]
+    distinct, ranks, counts = np.unique(np.column_stack(keys), axis=0, return_inverse=True, return_counts=True)
+    assert np.array_equal(_ranks(keys)[0], ranks.ravel())
+    assert np.array_equal(_summed(keys, [np.ones(size, bool)]), [*distinct.T, counts])
