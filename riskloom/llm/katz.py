@@ -9,19 +9,19 @@ For a context ``h`` and its shorter form ``h'``::
 every distribution sums to 1. The mass that unigrams free belongs to the unknown word. No n-gram is pruned.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Words are told apart
-by a 64-bit hash. A block of text is the arrays ``lengths, tokens`` and, while it is scored, ``pending, scores``.
+by a 64-bit hash. A block of text is the arrays ``lengths, tokens`` and, for scoring, ``pending, scores``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, owners_of, run_starts, text_chunks
@@ -37,6 +37,7 @@ from riskloom.llm.sharding import (
     sum_by_key,
 )
 from riskloom.llm.storage import Scratch, scratch_tables, stored
+from riskloom.operators.frames import union_all
 from riskloom.sources.location import Location
 from riskloom.sources.workspace import output_folder
 
@@ -86,13 +87,7 @@ class KatzModel:
         add-one unigrams, as a yardstick. Null and empty texts are one end token. Other columns are ignored.
         """
         with scratch_tables(docs.sparkSession) as scratch:
-            blocks = scratch.keep(_split(docs, block_bytes))
-            rows = scratch.keep(blocks.select("part", F.posexplode("doc_ids").alias("row", "doc_id")))
-            blocks = _with_word_ids(scratch, blocks, self.folder, len(self.bounds[0]) + 1, _begin_scoring)
-            for order in range(len(self.bounds), 1, -1):
-                blocks = self._score_level(scratch, blocks, order)
-            scores = self._score_unigrams(scratch, blocks)
-            return stored(rows.join(scores, ["part", "row"]).drop("part", "row"), "katz-scores")
+            return self._score_blocks(scratch, *self._encode(scratch, _split(docs, block_bytes)))
 
     def table(self, order: int) -> ShardedTable:
         """For a unigram its count. For a longer n-gram its count, its context's total and, if unseen, its weight."""
@@ -119,6 +114,17 @@ class KatzModel:
 
         return ShardedTable(rows, bounds, open_shard, 3)
 
+    def _encode(self, scratch: Scratch, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Where each document lies in the blocks, and the blocks with the model's word ids."""
+        blocks = scratch.keep(blocks)
+        return _document_rows(scratch, blocks), _with_word_ids(scratch, blocks, self.folder, len(self.bounds[0]) + 1)
+
+    def _score_blocks(self, scratch: Scratch, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        for order in range(len(self.bounds), 1, -1):
+            blocks = self._score_level(scratch, blocks, order)
+        scores = self._score_unigrams(scratch, blocks)
+        return stored(rows.join(scores, ["part", "row"]).drop("part", "row"), "katz-scores")
+
     def _score_level(self, scratch: Scratch, blocks: DataFrame, order: int) -> DataFrame:
         """One step of the recursion: a pending token gets its probability, or else its weight and stays pending."""
         discounts = self.discounts[order - 1]
@@ -173,39 +179,74 @@ def fit_katz(
     ``shard_tokens`` tokens at a time; neither changes the model. Repeated rows count each time, and null text is
     empty. Without documents, the model knows only the unknown word.
     """
+    folder = _new_model_folder(docs.sparkSession, path, order)
+    with scratch_tables(docs.sparkSession) as scratch:
+        return _fit(scratch, scratch.keep(_split(docs, block_bytes)), folder, order, discount_up_to, shard_tokens)[0]
+
+
+def fit_and_score(
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    discount_up_to: int = 5,
+    path: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
+) -> tuple[KatzModel, DataFrame]:
+    """:func:`fit_katz` on the rows for which ``held_out`` is not true, and that model's scores of all rows.
+
+    This splits each text and looks up its words once, where fitting and then scoring would do both twice.
+    """
+    folder, held_out = _new_model_folder(docs.sparkSession, path, order), held_out.eqNullSafe(True)
+    with scratch_tables(docs.sparkSession) as scratch:
+        learned = scratch.keep(_split(docs.where(~held_out), block_bytes))
+        learned_rows = _document_rows(scratch, learned)
+        model, learned = _fit(scratch, learned, folder, order, discount_up_to, shard_tokens)
+
+        unseen = _split(docs.where(held_out), block_bytes).withColumn("part", -1 - F.col("part"))
+        unseen_rows, unseen = model._encode(scratch, unseen)
+        blocks = scratch.replace(learned, union_all([learned, unseen]))
+        scratch.discard(unseen)
+        return model, model._score_blocks(scratch, union_all([learned_rows, unseen_rows]), blocks)
+
+
+def _new_model_folder(spark: SparkSession, path: str | None, order: int) -> Location:
     if order < 1:
         raise ValueError("order must be at least 1")
-    folder = output_folder(docs.sparkSession, path, "katz-model")
+    folder = output_folder(spark, path, "katz-model")
     if folder.read_receipt() is not None:
         raise FileExistsError(f"{folder.path} already holds a language model")
-
-    with scratch_tables(docs.sparkSession) as scratch:
-        blocks = scratch.keep(_split(docs, block_bytes))
-        tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-        shards = max(1, math.ceil(tokens / shard_tokens))
-        _number_words(scratch, blocks, folder, shards)
-        blocks = _with_word_ids(scratch, blocks, folder, shards)
-        bounds = _shard_bounds(blocks, order, shards, max(1, shard_tokens // _SAMPLES_PER_SHARD))
-        counts = [(folder / "ngrams-1").write_table(_count_ngrams(blocks, bounds[:1]))]
-        counts += [scratch.keep(_count_ngrams(blocks, bounds[:length])) for length in range(2, order + 1)]
-        scratch.discard(blocks)
-
-        histograms = [_counts_of_counts(table, discount_up_to + 2) for table in counts]
-        discounts = [good_turing_discounts(histogram[:-1]) for histogram in histograms]
-        freed = sum(count * (1 - kept) * histograms[0][count] for count, kept in enumerate(discounts[0]))
-        numbers = {
-            "train_tokens": tokens,
-            "vocabulary_size": sum(histograms[0]),
-            "unknown_count": freed or 1.0,
-            "unigram_total": tokens + (freed == 0),
-            "bounds": bounds.tolist(),
-            "discounts": discounts,
-            "split_contexts": [],
-        }
-        for length, table in enumerate(counts[1:], start=2):
-            numbers["split_contexts"].append(_weigh_contexts(scratch, KatzModel(folder, **numbers), table, length))
+    return folder
+
+
+def _fit(
+    scratch: Scratch, blocks: DataFrame, folder: Location, order: int, discount_up_to: int, shard_tokens: int
+) -> tuple[KatzModel, DataFrame]:
+    """The model of some stored blocks, and those blocks with its word ids."""
+    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    shards = max(1, math.ceil(tokens / shard_tokens))
+    words = _number_words(scratch, blocks, folder, shards)
+    blocks = _with_word_ids(scratch, blocks, folder, shards)
+    bounds = _shard_bounds(blocks, order, shards, max(1, shard_tokens // _SAMPLES_PER_SHARD))
+    counts = [(folder / "ngrams-1").write_table(sum_by_key(words, _ids_and_counts, bounds[:1]))]
+    counts += [scratch.keep(_count_ngrams(blocks, bounds[:length])) for length in range(2, order + 1)]
+
+    histograms = [_counts_of_counts(table, discount_up_to + 2) for table in counts]
+    discounts = [good_turing_discounts(histogram[:-1]) for histogram in histograms]
+    freed = sum(count * (1 - kept) * histograms[0][count] for count, kept in enumerate(discounts[0]))
+    numbers = {
+        "train_tokens": tokens,
+        "vocabulary_size": sum(histograms[0]),
+        "unknown_count": freed or 1.0,
+        "unigram_total": tokens + (freed == 0),
+        "bounds": bounds.tolist(),
+        "discounts": discounts,
+        "split_contexts": [],
+    }
+    for length, table in enumerate(counts[1:], start=2):
+        numbers["split_contexts"].append(_weigh_contexts(scratch, KatzModel(folder, **numbers), table, length))
     folder.write_receipt(numbers)
-    return KatzModel(folder, **numbers)
+    return KatzModel(folder, **numbers), blocks
 
 
 def good_turing_discounts(counts_of_counts: Sequence[int]) -> list[float]:
@@ -258,7 +299,7 @@ def _hash_bounds(shards: int) -> np.ndarray:
     return np.stack([(np.arange(1, shards) << 32) // shards, np.zeros(shards - 1, np.int64)])
 
 
-def _number_words(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> None:
+def _number_words(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> DataFrame:
     """Give every word an id. Shards take turns, most frequent word first, so ids are small without a global sort."""
 
     def number(shard: int, words: Arrays) -> Arrays:
@@ -267,20 +308,29 @@ def _number_words(scratch: Scratch, blocks: DataFrame, folder: Location, shards:
         return [*words, ids]
 
     counted = scratch.keep(sum_by_key(blocks, lambda block: (block[2:], [np.bincount(block[1])]), _hash_bounds(shards)))
-    (folder / "words").write_table(map_parts(counted, number))
+    words = (folder / "words").write_table(map_parts(counted, number))
     scratch.discard(counted)
+    return words
 
 
-def _with_word_ids(
-    scratch: Scratch, blocks: DataFrame, folder: Location, shards: int, then: Callable[[Arrays], Arrays] = list
-) -> DataFrame:
-    words = ShardedTable.of_last_column((folder / "words").read_table(), _hash_bounds(shards))
-    return look_up(scratch, blocks, words, lambda block: block[2:], lambda block, ids: then([block[0], ids[block[1]]]))
+def _ids_and_counts(words: Arrays) -> tuple[Arrays, Arrays]:
+    *_, counts, ids = words
+    return [ids], [counts]
+
+
+def _document_rows(scratch: Scratch, blocks: DataFrame) -> DataFrame:
+    return scratch.keep(blocks.select("part", F.posexplode("doc_ids").alias("row", "doc_id")))
 
 
-def _begin_scoring(block: Arrays) -> Arrays:
-    lengths, tokens = block
-    return lengths, tokens, np.ones_like(tokens), np.zeros(len(lengths))
+def _with_word_ids(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> DataFrame:
+    """Blocks whose tokens are word ids, all still to be scored."""
+
+    def merge(block: Arrays, ids: np.ndarray) -> Arrays:
+        lengths, tokens = block[:2]
+        return lengths, ids[tokens], np.ones_like(tokens), np.zeros(len(lengths))
+
+    words = ShardedTable.of_last_column((folder / "words").read_table(), _hash_bounds(shards))
+    return look_up(scratch, blocks, words, lambda block: block[2:], merge)
 
 
 def _shard_bounds(blocks: DataFrame, order: int, shards: int, step: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.decontamination import BenchmarkWindows, contamination
 from riskloom.llm.embedding_dedup import embedding_duplicates
 from riskloom.llm.jaccard import JaccardSettings, jaccard_components
-from riskloom.llm.katz import fit_katz
+from riskloom.llm.katz import fit_and_score
 from riskloom.llm.language_id import fit_languages
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.pii.candidates import KINDS
@@ -29,9 +29,9 @@ def held_out(folds: int, fold: int) -> Column:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model of six sevenths of the corpus."""
     docs, is_held_out = _documents(spark, data_dir), held_out(7, 2)
-    model = fit_katz(docs.where(~is_held_out))
+    model, scores = fit_and_score(docs, is_held_out)
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select("doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select("doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.llm.katz import KatzModel, fit_katz, good_turing_discounts
+from riskloom.llm.katz import KatzModel, fit_and_score, fit_katz, good_turing_discounts
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support import assert_same_rows
 
@@ -67,6 +68,13 @@ def test_scores_equal_the_direct_recursion_over_many_shards(spark, tmp_path, ord
         fit_katz(documents(spark, training), order, path=str(tmp_path))
 
 
+def test_a_corpus_is_scored_by_the_model_of_its_rows_that_are_not_held_out(spark):
+    rows = corpus(4, 60)
+    _, scores = fit_and_score(documents(spark, rows), F.col("doc_id") % 3 == 1, block_bytes=8000, shard_tokens=900)
+    direct = DirectKatz([text for doc_id, text in rows if doc_id is None or doc_id % 3 != 1], 3)
+    assert_same_rows(scores.collect(), [direct.row(*row) for row in rows])
+
+
 def test_a_small_model_serves_many_blocks(spark):
     training, scored = [(1, "w1 w2 w1 w3"), (2, "w2 w2")], corpus(3, 40)
     scores = fit_katz(documents(spark, training), order=2).score(documents(spark, scored), block_bytes=100)
