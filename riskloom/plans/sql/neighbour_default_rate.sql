@@ -1,9 +1,9 @@
 -- Every applicant against every labelled applicant.
 WITH stepped AS (
     SELECT origin, sk_id_curr, target,
-        CASE WHEN ext_score_1 BETWEEN 0 AND 1 THEN floor(1048576 * ext_score_1)::BIGINT END AS x,
-        CASE WHEN ext_score_2 BETWEEN 0 AND 1 THEN floor(1048576 * ext_score_2)::BIGINT END AS y,
-        CASE WHEN ext_score_3 BETWEEN 0 AND 1 THEN floor(1048576 * ext_score_3)::BIGINT END AS z
+        CASE WHEN ext_score_1 BETWEEN 0 AND 1 THEN TRY_CAST(floor(1048576 * ext_score_1) AS BIGINT) END AS x,
+        CASE WHEN ext_score_2 BETWEEN 0 AND 1 THEN TRY_CAST(floor(1048576 * ext_score_2) AS BIGINT) END AS y,
+        CASE WHEN ext_score_3 BETWEEN 0 AND 1 THEN TRY_CAST(floor(1048576 * ext_score_3) AS BIGINT) END AS z
     FROM {{applicants}}
 ), points AS (
     SELECT origin, sk_id_curr, target,
