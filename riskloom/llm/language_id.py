@@ -7,6 +7,7 @@ that holds a symbol per group of bits, the newest lowest, so its suffix is a mas
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,17 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from riskloom.functions.columns import require_columns
 from riskloom.llm.batches import Batches, id_and_text, joined_bytes, mixed, offsets_of, text_chunks
 from riskloom.llm.expressions import let
-from riskloom.llm.storage import Scratch, scratch_tables
+from riskloom.llm.storage import Scratch, scratch_tables, stored
 from riskloom.operators.frames import collect_bounded, union_all
 
 UNDETERMINED = "und"
 
 _SPACE = 1
 _CHUNK_BYTES = 2 << 20
+_PROBABILITIES_PER_BLOCK = 8 << 20
 _SHARPNESS_GRID = [2 ** (step / 2) for step in range(-8, 7)]
 
 
@@ -37,8 +40,8 @@ class LanguageSettings:
         calibration_folds: One training text in this many, by hash, is held out to calibrate scores and rejection.
             The final models then count all texts.
         rejection_rate: Share of a language's own held-out texts that fit it so badly that they would be rejected.
-        most_entries: Bound on the n-grams, and on the contexts, that are broadcast. All are counted; beyond the
-            bound, the rarest of the longest give their mass to the order below.
+        most_entries: Models with up to this many n-grams in all are broadcast. Larger ones stay a table and are
+            joined with the texts' n-grams. Either way every n-gram is kept, and the predictions are the same.
         most_languages: More distinct labels than this are refused as a mistake.
     """
 
@@ -95,12 +98,51 @@ class CharacterModel:
         return probability
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Models too large to broadcast. Like a dict of models, they iterate as the ``names`` of their languages.
+
+    ``entries`` has a row per ``language`` number and ``gram``, with its ``share`` and its ``context``'s ``weight``.
+    """
+
+    names: list[str]
+    entries: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.names)
+
+    def probabilities(self, grams: DataFrame, settings: LanguageSettings) -> DataFrame:
+        """Each distinct ``gram`` with the ``probabilities`` of its last symbol, one per language.
+
+        An order is worked out for its distinct n-grams, so no join key has more rows than there are symbols.
+        """
+
+        def by_language(key: str, value: str) -> DataFrame:
+            values = F.map_from_entries(F.collect_set(F.struct("language", value)))
+            return self.entries.groupBy(key).agg(values.alias(value))
+
+        def interpolated(shorter: Column, language: Column) -> Column:
+            share, weight = (F.try_element_at(name, language.cast("bigint")) for name in ("share", "weight"))
+            return F.coalesce(share, F.lit(0.0)) + F.coalesce(weight, F.lit(1.0)) * shorter
+
+        shares, weights = by_language("gram", "share"), by_language("context", "weight")
+        uniform = F.array_repeat(F.lit(1 / (2**settings.bits - 1)), len(self.names))
+        known = grams.sparkSession.range(1).select(F.col("id").alias("gram"), uniform.alias("probabilities"))
+        for order in range(1, settings.order + 1):
+            keys = {"suffix": _suffix(order - 1, settings), "context": F.shiftright("gram", settings.bits)}
+            level = grams.select(_suffix(order, settings)).distinct().withColumns(keys)
+            level = level.join(shares, "gram", "left").join(weights, "context", "left")
+            level = level.join(known.withColumnRenamed("gram", "suffix"), "suffix")
+            known = level.select("gram", F.transform("probabilities", interpolated).alias("probabilities"))
+        return known
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The ``models`` by language, each one's entropy ``ceilings`` for rejection, and the ``sharpness`` of scores."""
 
     settings: LanguageSettings
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | StoredModels
     ceilings: dict[str, float]
     sharpness: float = 1.0
 
@@ -125,24 +167,9 @@ class LanguageIdentifier:
 
     def entropies(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_symbols`` and its ``entropies`` under each model, null if it has no letter."""
-        settings, shared = self.settings, texts.sparkSession.sparkContext.broadcast(_as_arrays(self.models))
-
-        def measure(batches: Batches) -> Batches:
-            models = [CharacterModel(HashArray(*shares), HashArray(*weights)) for shares, weights in shared.value]
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                grams, offsets, has_letter = character_ngrams(chunk["text"], settings)
-                encoded, lengths = pa.array(grams).dictionary_encode(), np.diff(offsets)
-                distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-                entropies = np.zeros((len(chunk), len(models)))
-                for at, model in enumerate(models):
-                    bits = -np.log2(model.probabilities(distinct, settings))
-                    entropies[:, at] = np.add.reduceat(np.append(bits[codes], 0), offsets[:-1]) / np.maximum(lengths, 1)
-                rows = [row if known and models else None for row, known in zip(entropies, has_letter)]
-                others = chunk.drop_columns("text").append_column("n_symbols", pa.array(lengths))
-                yield others.append_column("entropies", pa.array(rows, pa.list_(pa.float64())))
-
         added = {"n_symbols": F.expr("CAST(NULL AS bigint)"), "entropies": F.expr("CAST(NULL AS array<double>)")}
-        return texts.mapInArrow(measure, texts.drop("text").withColumns(added).schema)
+        measure = _entropies_by_join if isinstance(self.models, StoredModels) else _entropies_by_broadcast
+        return measure(texts, self.models, self.settings, texts.drop("text").withColumns(added).schema)
 
 
 def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
@@ -158,9 +185,13 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     )
     with scratch_tables(docs.sparkSession) as scratch:
         counts = scratch.keep(_count(numbered, settings))
-        trial = LanguageIdentifier(settings, _estimate(scratch, counts.where("NOT calibrates"), names, settings), {})
+        entries = scratch.keep(_estimate(scratch, counts.where("NOT calibrates"), settings))
+        trial = LanguageIdentifier(settings, _models(entries, names, settings), {})
         held_out = scratch.keep(trial.entropies(numbered.where("calibrates")).dropna())
-        return replace(_calibrated(trial, held_out), models=_estimate(scratch, counts, names, settings))
+        models = _models(scratch.replace(entries, _estimate(scratch, counts, settings)), names, settings)
+        if isinstance(models, StoredModels):
+            models = replace(models, entries=stored(models.entries, "language-models"))
+        return replace(_calibrated(trial, held_out), models=models)
 
 
 def character_ngrams(texts: pa.Array, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,6 +221,64 @@ def character_ngrams(texts: pa.Array, settings: LanguageSettings) -> tuple[np.nd
     return grams, offsets, np.logical_or.reduceat(is_letter[points], starts)
 
 
+def _entropies_by_broadcast(
+    texts: DataFrame, models: dict[str, CharacterModel], settings: LanguageSettings, schema: StructType
+) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_as_arrays(models))
+
+    def measure(batches: Batches) -> Batches:
+        local = [CharacterModel(HashArray(*shares), HashArray(*weights)) for shares, weights in shared.value]
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            yield _measured(chunk, lambda grams: (model.probabilities(grams, settings) for model in local), settings)
+
+    return texts.mapInArrow(measure, schema)
+
+
+def _entropies_by_join(
+    texts: DataFrame, models: StoredModels, settings: LanguageSettings, schema: StructType
+) -> DataFrame:
+    """Each block of texts meets the probabilities of just its own n-grams. More languages make for smaller blocks."""
+    languages = len(models.names)
+    block_bytes = max(1, min(_CHUNK_BYTES, _PROBABILITIES_PER_BLOCK // languages))
+
+    def split(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, block_bytes):
+            lists = {"rows": chunk.to_struct_array(), "grams": pc.unique(character_ngrams(chunk["text"], settings)[0])}
+            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(run)], run) for name, run in lists.items()})
+
+    def measure(block: pa.Table, found: pa.Table) -> pa.Table:
+        def probabilities(grams: np.ndarray) -> np.ndarray:
+            in_order = found["probabilities"].take(pc.index_in(grams, found["gram"]))
+            return pc.list_flatten(in_order).to_numpy().reshape(-1, languages).T
+
+        return pa.table(_measured(pa.RecordBatch.from_struct_array(block["rows"][0].values), probabilities, settings))
+
+    with scratch_tables(texts.sparkSession) as scratch:
+        columns = StructType().add("rows", ArrayType(texts.schema.toNullable())).add("grams", ArrayType(LongType()))
+        blocks = scratch.keep(texts.mapInArrow(split, columns).withColumn("block", F.monotonically_increasing_id()))
+        wanted = blocks.select(F.col("block").alias("wanted_by"), F.explode("grams").alias("gram"))
+        found = wanted.join(scratch.keep(models.probabilities(wanted, settings)), "gram")
+        met = blocks.drop("grams").groupBy("block").cogroup(found.groupBy("wanted_by"))
+        return stored(met.applyInArrow(measure, schema.toNullable()), "language-entropies")
+
+
+def _measured(
+    chunk: pa.RecordBatch, probabilities: Callable[[np.ndarray], Iterable[np.ndarray]], settings: LanguageSettings
+) -> pa.RecordBatch:
+    """The entropies of some texts, given the function from their distinct n-grams to each model's probabilities."""
+    grams, offsets, has_letter = character_ngrams(chunk["text"], settings)
+    encoded, lengths = pa.array(grams).dictionary_encode(), np.diff(offsets)
+    distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    by_model = [
+        np.add.reduceat(np.append((-np.log2(chances))[codes], 0), offsets[:-1]) / np.maximum(lengths, 1)
+        for chances in probabilities(distinct)
+    ]
+    entropies = np.ascontiguousarray(np.reshape(by_model, (len(by_model), len(chunk))).T)
+    rows = [row if known and by_model else None for row, known in zip(entropies, has_letter)]
+    others = chunk.drop_columns("text").append_column("n_symbols", pa.array(lengths))
+    return others.append_column("entropies", pa.array(rows, pa.list_(pa.float64())))
+
+
 def _as_arrays(models: dict[str, CharacterModel]) -> list:
     """Plain arrays, which executors can read without this package."""
     return [[(table.hashes, table.values) for table in (model.shares, model.weights)] for model in models.values()]
@@ -209,30 +298,38 @@ def _count(texts: DataFrame, settings: LanguageSettings) -> DataFrame:
     return partial.groupBy("language", "calibrates", "gram").agg(F.sum("count").alias("count"))
 
 
-def _estimate(
-    scratch: Scratch, counts: DataFrame, names: list[str], settings: LanguageSettings
-) -> dict[str, CharacterModel]:
+def _suffix(order: int, settings: LanguageSettings) -> Column:
+    return F.col("gram").bitwiseAND(2 ** (order * settings.bits) - 1).alias("gram")
+
+
+def _estimate(scratch: Scratch, counts: DataFrame, settings: LanguageSettings) -> DataFrame:
     """Kneser-Ney: a shorter n-gram counts the distinct symbols seen before it, and each count loses a discount."""
     levels = [counts.groupBy("language", "gram").agg(F.sum("count").alias("count"), F.lit(settings.order).alias("n"))]
     for order in range(settings.order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(2 ** (order * settings.bits) - 1).alias("gram")
+        suffix = _suffix(order, settings)
         levels.append(levels[-1].groupBy("language", suffix).agg(F.count("*").alias("count"), F.lit(order).alias("n")))
     grams = scratch.keep(union_all(levels).withColumn("context", F.shiftright("gram", settings.bits)))
 
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy("language", "n").agg((once / (once + 2 * twice)).alias("discount"))
-    totals = grams.groupBy("language", "context").agg(F.sum("count").alias("total"))
-    kept = grams
-    if grams.count() > settings.most_entries:
-        kept = grams.orderBy("n", F.desc("count"), "language", "gram").limit(settings.most_entries)
-    kept = kept.join(F.broadcast(discounts), ["language", "n"]).join(totals, ["language", "context"])
-    shares = kept.selectExpr("language", "gram", "context", "(count - discount) / total AS value").toArrow()
+    totals = grams.groupBy("language", "context").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
+    entries = grams.join(F.broadcast(discounts), ["language", "n"]).join(totals, ["language", "context"])
+    values = ["(count - discount) / total AS share", "discount * followers / total AS weight"]
+    return entries.selectExpr("language", "gram", "context", *values)
+
+
+def _models(
+    entries: DataFrame, names: list[str], settings: LanguageSettings
+) -> dict[str, CharacterModel] | StoredModels:
+    """All the stored entries, as arrays if they are few enough to broadcast."""
+    if names and entries.count() > settings.most_entries:
+        return StoredModels(names, entries)
+    collected = entries.toArrow()
 
     def model(language: int) -> CharacterModel:
-        own = shares.filter(pc.equal(shares["language"], language)).sort_by("gram")
-        spent = own.group_by("context", use_threads=False).aggregate([("value", "sum")])
-        weights = pa.table({"gram": spent["context"], "value": pc.subtract(1.0, spent["value_sum"])})
-        return CharacterModel(HashArray.of(own), HashArray.of(weights))
+        own = collected.filter(pc.equal(collected["language"], language))
+        shares, weights = own.select(["gram", "share"]), own.group_by(["context", "weight"]).aggregate([])
+        return CharacterModel(*[HashArray.of(table.rename_columns(["gram", "value"])) for table in (shares, weights)])
 
     return {name: model(language) for language, name in enumerate(names)}
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pytest import approx
 from riskloom.llm.language_id import LanguageSettings, character_ngrams, fit_languages
 from riskloom.llm.queries import language_predictions
 from tests.llm.support import documents, odd_rows
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 SETTINGS = LanguageSettings(calibration_folds=2)
 TEXTS = {
@@ -66,13 +67,32 @@ def test_the_lowest_direct_cross_entropy_wins(spark, training):
     assert identifier.predict(documents(spark, [])).isEmpty()
 
 
-def test_a_model_cut_to_its_size_bound_still_sums_to_one(training):
-    settings = LanguageSettings(most_entries=250)
-    models = fit_languages(training, settings).models
-    assert sum(len(model.shares.hashes) for model in models.values()) == 250
-    for gram in character_ngrams(pa.array(["the zebra"]), settings)[0]:
-        every_symbol = gram >> settings.bits << settings.bits | np.arange(1, 2**settings.bits)
-        assert models["en"].probabilities(every_symbol, settings).sum() == approx(1)
+@pytest.fixture(scope="module")
+def too_large_to_broadcast(training):
+    return fit_languages(training, replace(SETTINGS, most_entries=250))
+
+
+def test_the_broadcast_bound_does_not_change_predictions(spark, training, too_large_to_broadcast):
+    texts = ["THE CAT!", "...", "über die Kinder", "dog " * 30_000, "日本語", "42"]
+    docs, unlimited = documents(spark, [*enumerate(texts), *odd_rows()]), fit_languages(training, SETTINGS)
+    assert_same_rows(too_large_to_broadcast.predict(docs).collect(), unlimited.predict(docs).collect())
+    assert too_large_to_broadcast.ceilings == unlimited.ceilings
+    assert too_large_to_broadcast.predict(documents(spark, [(1, "")])).collect() == [(1, "und", 0.0, None, True)]
+    assert too_large_to_broadcast.predict(documents(spark, [])).isEmpty()
+
+
+def test_models_keep_every_ngram_and_sum_to_one_on_both_sides_of_the_bound(spark, training, too_large_to_broadcast):
+    models, stored = fit_languages(training, SETTINGS).models, too_large_to_broadcast.models
+    seen = {(lang, gram[at:]) for lang in TEXTS for text in TEXTS[lang] for gram in grams(text) for at in range(4)}
+    assert sum(len(model.shares.hashes) for model in models.values()) == stored.entries.count() == len(seen) > 250
+
+    contexts = np.unique(character_ngrams(pa.array(["the zebra"]), SETTINGS)[0] >> SETTINGS.bits)
+    outcomes = contexts[:, None] << SETTINGS.bits | np.arange(1, 2**SETTINGS.bits)
+    for every_symbol in outcomes:
+        assert models["en"].probabilities(every_symbol, SETTINGS).sum() == approx(1)
+    joined = stored.probabilities(spark.createDataFrame(pa.table({"gram": outcomes.ravel()})), SETTINGS)
+    chances = np.array(joined.toArrow().sort_by("gram")["probabilities"].to_pylist())
+    assert chances.reshape(*outcomes.shape, len(TEXTS)).sum(axis=1) == approx(1)
 
 
 def test_without_training_rows_every_text_is_undetermined(spark):
