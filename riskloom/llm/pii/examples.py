@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,18 +92,20 @@ FORMATS = {
 }
 
 _CHOICES = {"#": "0123456789", "N": "23456789", "H": "0123456789abcdef", "L": "abcdefghijklmnopqrstuvwxyz"}
-_HOSTS = 500
+_DRAWS_PER_HOST = 4
 
 
-def planted_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
-    """``count`` texts as ``doc_id, text, spans``, each with one made-up value, personal or not, after some prose.
+def planted_examples(docs: DataFrame, count: int = 8000, hosts: int = 500, host_characters: int = 60) -> DataFrame:
+    """``count`` texts as ``doc_id, text, spans``, each with one made-up value, personal or not, amid some prose.
 
-    The prose is the opening of one of 500 documents chosen by hash, without its digits and signs. Half of the values
-    follow a word that announces them.
+    The prose is drawn from up to ``hosts`` distinct passages of ``host_characters`` characters, which lie anywhere
+    in the texts. Their digits and signs are removed, since personal data among those would be learned as harmless.
+    Precision measured on these texts therefore holds for made-up values only. Half of the values follow a word that
+    announces them.
     """
-    opening = F.regexp_replace(F.substring("text", 1, 60), r"[^\pL ,]+", " ")
-    hosts = docs.select(opening.alias("prose")).dropna().orderBy(F.xxhash64("prose")).limit(_HOSTS)
-    prose = text_array([row["prose"] for row in hosts.collect()] or [""])
+    if hosts < 1 or host_characters < 1:
+        raise ValueError("hosts and host_characters must be at least 1")
+    prose = text_array(_passages(docs, hosts, host_characters) or [""])
 
     def drawn(options: list | Column, purpose: Column | str) -> Column:
         options = F.lit(options)
@@ -132,6 +136,21 @@ def planted_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
     )
 
 
+def _passages(docs: DataFrame, count: int, characters: int) -> list[str]:
+    """Up to ``count`` distinct passages at hashed offsets. The fewer distinct texts, the more is drawn from each."""
+    texts, wanted = docs.select("text").where(F.col("text") != ""), _DRAWS_PER_HOST * count
+    draws = math.ceil(wanted / max(1, texts.select(F.xxhash64("text")).distinct().limit(wanted).count()))
+    places = F.greatest(F.length("text") - characters + 1, F.lit(1))
+    texts = texts.select("text", F.xxhash64("text").alias("digest"), places.alias("places"))
+
+    def passage(draw: Column) -> Column:
+        start = F.pmod(F.xxhash64("digest", draw), F.col("places")).cast("int") + 1
+        return F.regexp_replace(F.substring("text", start, F.lit(characters)), r"[^\pL ,]+", " ")
+
+    passages = texts.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(draws)), passage)).alias("prose"))
+    return [row["prose"] for row in passages.distinct().orderBy(F.xxhash64("prose"), "prose").limit(count).collect()]
+
+
 def _with_check_digit(value: Column) -> Column:
     right = 10 - luhn_remainder(F.concat(digits_of(value), F.lit("0")))
     return F.regexp_replace(value, F.lit("[=!]"), ((right + value.endswith("!").cast("int")) % 10).cast("string"))

@@ -88,6 +88,20 @@ def test_precision_and_recall_on_unseen_examples(spark, detector, small_dir):
     assert len(truth & found) > 0.95 * max(len(truth), len(found))
 
 
+def test_examples_are_set_in_distinct_passages_from_anywhere_in_the_texts(spark):
+    # Made-up texts: Cyrillic letters occur only far behind the opening, and a short text has many copies.
+    late = "".join(random.Random(0).choices("абвгдежзик", k=5000))
+    docs = documents(spark, [(0, "opening " * 20 + late), *[(1, "a copied text")] * 3000, (2, None)])
+
+    def passages(**bounds):
+        texts = [row.text for row in planted_examples(docs, 600, **bounds).collect()]
+        return {passage for text in texts for passage in re.findall("[а-я]+", text)}
+
+    assert len(passages()) > 300
+    few = passages(hosts=5, host_characters=90)
+    assert 4 <= len(few) <= 5 and max(map(len, few)) == 90 and all(passage in late for passage in few)
+
+
 def test_without_examples_only_certain_spans_are_found(spark):
     detector = fit_detector(planted_examples(documents(spark, []), count=0))
     (row,) = detector.redact(documents(spark, [(1, "a@example.com (212) 555-0147")])).collect()
