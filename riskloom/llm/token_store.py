@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import pairwise
@@ -42,7 +43,8 @@ class StoreSettings:
     Attributes:
         dictionary_bytes: Size of the shared dictionary.
         sample_documents: The dictionary is trained on at most this many documents, chosen by hash.
-        sample_characters: It sees at most this much of each. The sample affects only the size of the files.
+        sample_characters: Of a longer text it sees the share of the ids that this many characters make up, from a
+            hashed offset anywhere in them. The sample affects only the size of the files.
         level: The zstandard compression level.
         block_bytes: Frames are grouped into blocks of about this size.
     """
@@ -149,12 +151,22 @@ def _in_id_order(texts: DataFrame) -> DataFrame:
 
 
 def _train_dictionary(texts: DataFrame, encoder: TextEncoder, id_type: str, settings: StoreSettings) -> bytes:
+    def draw(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            ids, offsets = encoder.encode(chunk["text"])
+            lengths, digests, slices = pc.utf8_length(chunk["text"]).to_pylist(), chunk["digest"].to_pylist(), []
+            for own, length, digest in zip(np.split(ids, offsets[1:-1]), lengths, digests):
+                if length > settings.sample_characters:
+                    # Wrapping around gives the ids at both ends the same chance as all others.
+                    own = np.roll(own, digest % len(own))[: math.ceil(len(own) * settings.sample_characters / length)]
+                slices.append(own.astype(id_type).tobytes())
+            yield pa.record_batch({"lot": chunk["lot"], "ids": pa.array(slices, pa.binary())})
+
     lot = F.xxhash64("doc_id", F.octet_length("text"))
     thinned = texts.where(F.pmod(lot, F.lit(max(1, texts.count() // (2 * settings.sample_documents)))) == 0)
-    sample = thinned.select(lot.alias("lot"), F.substring("text", 1, settings.sample_characters).alias("text"))
-    sample = sample.orderBy("lot", "text").limit(settings.sample_documents).toArrow()
-    ids, offsets = encoder.encode(sample["text"].combine_chunks())
-    serialized = [ids[start:stop].astype(id_type).tobytes() for start, stop in pairwise(offsets)]
+    sample = thinned.select(lot.alias("lot"), F.xxhash64("doc_id", "text").alias("digest"), "text")
+    sample = sample.mapInArrow(draw, "lot bigint, ids binary").orderBy("lot", "ids").limit(settings.sample_documents)
+    serialized = sample.toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(settings.dictionary_bytes, serialized, level=settings.level).as_bytes()
     except zstandard.ZstdError:

@@ -132,6 +132,18 @@ def test_the_dictionary_shrinks_short_documents(spark, encoder, rows):
     assert stored_bytes(8192) < 0.8 * stored_bytes(0)
 
 
+def test_the_dictionary_learns_passages_late_in_long_texts(spark, encoder):
+    rng = random.Random(1)
+    ending = prose(rng, 600, 100_000)
+    docs = documents(spark, [(doc_id, f"{'the ' * 1100}{prose(rng, 5)} {ending}") for doc_id in range(100)])
+
+    def stored_bytes(dictionary_bytes):
+        store = write_token_store(docs, encoder, settings=StoreSettings(dictionary_bytes))
+        return (store.folder / "blocks").read_table().selectExpr("sum(length(frames))").first()[0]
+
+    assert stored_bytes(16384) < 0.5 * stored_bytes(0)
+
+
 def test_the_store_query_reports_starts_and_checksums(spark, tiny_dir, plain_ids):
     ids = pd.read_parquet(f"{tiny_dir}/documents.parquet").set_index("doc_id").text.sort_index().map(plain_ids)
     expected = zip(ids.index, accumulate(ids.map(len), initial=0), ids.map(len), ids.map(checksum))
