@@ -9,7 +9,7 @@ For a context ``h`` and its shorter form ``h'``::
 every distribution sums to 1. The mass that unigrams free belongs to the unknown word. No n-gram is pruned.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Words are told apart
-by a 64-bit hash. A block of text is the arrays ``lengths, tokens`` and, for scoring, ``pending, scores``.
+by a 64-bit hash. An n-gram is a row whose word ids are packed into as few bigint keys as hold them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,42 +27,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, owners_of, run_starts, text_chunks
-from riskloom.llm.sharding import (
-    Arrays,
-    KeyIndex,
-    Reader,
-    ShardedTable,
-    look_up,
-    map_parts,
-    part_rows,
-    read_parts,
-    sum_by_key,
-)
 from riskloom.llm.storage import Scratch, scratch_tables, stored
 from riskloom.operators.frames import union_all
+from riskloom.operators.ordering import with_running_totals
 from riskloom.sources.location import Location
 from riskloom.sources.workspace import output_folder
 
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1_000_000
 
-# Word ids. An unknown word gets 0, as any key does that a table lacks.
-_START, _FIRST_WORD = 1, 2
-_SAMPLES_PER_SHARD = 64
+_UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
+_MOST_SHARDS = 3
+_TOKENS_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class _Packing:
+    """How word ids of so many ``bits`` share the key columns ``key0, key1, ...``, oldest word first."""
+
+    bits: int
+
+    def keys(self, order: int) -> list[str]:
+        return list(self._groups(range(order)))
+
+    def pack(self, ids: Sequence) -> dict:
+        """The keys by name, for ids that are Spark columns or NumPy arrays."""
+        groups = self._groups(ids)
+        return {key: reduce(lambda high, low: high * (1 << self.bits) + low, group) for key, group in groups.items()}
+
+    def ids(self, order: int) -> list[Column]:
+        return [
+            F.shiftright(key, self.bits * (places[-1] - place)).bitwiseAND((1 << self.bits) - 1)
+            for key, places in self._groups(range(order)).items()
+            for place in places
+        ]
+
+    def look_up(self, rows: DataFrame, ids: Sequence[Column], table: DataFrame, value: Column) -> DataFrame:
+        """Add the table's ``value`` for the n-gram of these ids, or null if it lacks that."""
+        wanted = {f"wanted_{key}": packed for key, packed in self.pack(ids).items()}
+        table = table.select(*[F.col(key).alias(f"wanted_{key}") for key in self.keys(len(ids))], value)
+        return rows.withColumns(wanted).join(table, list(wanted), "left").drop(*wanted)
+
+    def _groups(self, items: Sequence) -> dict[str, Sequence]:
+        size = 63 // self.bits
+        return {f"key{first // size}": items[first : first + size] for first in range(0, len(items), size)}
 
 
 @dataclass(frozen=True, repr=False)
 class KatzModel:
-    """A fitted model: partitioned tables in ``folder``, and the few numbers per shard that go with them.
+    """A fitted model: Parquet tables in ``folder``, and the few numbers that go with them.
 
-    ``words`` maps a word's hash to its count and id, and ``ngrams-1`` an id to its count. A shard of ``ngrams-<n>``
-    holds n-grams and their counts, then the total and the backoff weight of each of their contexts.
+    ``words`` maps a word's ``hash`` to its ``count`` and ``id``. ``ngrams-<n>`` holds the ``count`` and ``probability``
+    of every n-gram, and ``contexts-<n>`` the ``total`` and the backoff ``weight`` of each of their contexts.
 
     Attributes:
-        bounds: The longest n-grams at which the shards start, as columns. Shorter ones are cut at their prefixes.
+        shards: The longest n-grams are counted and joined in this many passes, by their first word, so that only one
+            pass's shuffle files are on disk at a time.
         discounts: ``discounts[n - 1][c]`` is the share of a count ``c`` that is kept.
-        split_contexts: Per order from 2, total and weight of the context at each bound. It can span several shards,
-            which is how a frequent context is spread, and those hold only their own parts of its sums.
     """
 
     folder: Location
@@ -68,9 +91,9 @@ class KatzModel:
     vocabulary_size: int
     unknown_count: float
     unigram_total: int
-    bounds: list[list[int]]
+    order: int
+    shards: int
     discounts: list[list[float]]
-    split_contexts: list[list]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
@@ -78,6 +101,8 @@ class KatzModel:
         receipt = Location(spark, path).read_receipt()
         if receipt is None:
             raise FileNotFoundError(f"{path} holds no finished language model")
+        if "shards" not in receipt:
+            raise ValueError(f"{path} holds a language model in an older format; fit it again")
         return cls(Location(spark, path), **receipt)
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -87,82 +112,93 @@ class KatzModel:
         add-one unigrams, as a yardstick. Null and empty texts are one end token. Other columns are ignored.
         """
         with scratch_tables(docs.sparkSession) as scratch:
-            return self._score_blocks(scratch, *self._encode(scratch, _split(docs, block_bytes)))
-
-    def table(self, order: int) -> ShardedTable:
-        """For a unigram its count. For a longer n-gram its count, its context's total and, if unseen, its weight."""
-        rows, bounds = (self.folder / f"ngrams-{order}").read_table(), np.array(self.bounds[:order], np.int64)
-        if order == 1:
-            return ShardedTable.of_last_column(rows, bounds)
-        split_contexts = np.array(self.split_contexts[order - 2])
-
-        def open_shard(shard: int, arrays: Arrays) -> Reader:
-            index = KeyIndex(arrays[:order])
-            counts, totals, weights = (np.append(column, 0) for column in arrays[order : order + 3])
-            context_of = np.full(len(counts), -1)
-            context_of[run_starts(*arrays[: order - 1])] = np.arange(len(totals) - 1)
-
-            def read(wanted: Arrays) -> Arrays:
-                *_, context_row, row = index.rows(wanted)
-                total, weight = totals[context_of[context_row]], weights[context_of[context_row]].astype(float)
-                for bound in range(max(0, shard - 1), min(shard + 1, len(split_contexts))):
-                    same = np.logical_and.reduce([ids == word for ids, word in zip(wanted, bounds[:-1, bound])])
-                    total[same], weight[same] = split_contexts[bound]
-                return counts[row], total, np.where(counts[row] == 0, weight, 0)
-
-            return read
-
-        return ShardedTable(rows, bounds, open_shard, 3)
-
-    def _encode(self, scratch: Scratch, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Where each document lies in the blocks, and the blocks with the model's word ids."""
-        blocks = scratch.keep(blocks)
-        return _document_rows(scratch, blocks), _with_word_ids(scratch, blocks, self.folder, len(self.bounds[0]) + 1)
-
-    def _score_blocks(self, scratch: Scratch, rows: DataFrame, blocks: DataFrame) -> DataFrame:
-        for order in range(len(self.bounds), 1, -1):
-            blocks = self._score_level(scratch, blocks, order)
-        scores = self._score_unigrams(scratch, blocks)
-        return stored(rows.join(scores, ["part", "row"]).drop("part", "row"), "katz-scores")
-
-    def _score_level(self, scratch: Scratch, blocks: DataFrame, order: int) -> DataFrame:
-        """One step of the recursion: a pending token gets its probability, or else its weight and stays pending."""
-        discounts = self.discounts[order - 1]
-
-        def keys_of(block: Arrays) -> Arrays:
-            pending = slice(None) if block[2].all() else np.flatnonzero(block[2])
-            return [column[pending] for column in _ngrams(block, order)]
-
-        def merge(block: Arrays, count: np.ndarray, total: np.ndarray, weight: np.ndarray) -> Arrays:
-            lengths, tokens, pending, scores = block
-            asked, logs = pending == 1, np.zeros(len(tokens))
-            logs[asked] = np.log10(np.where(total > 0, _kept(count, discounts) / np.maximum(total, 1) + weight, 1))
-            pending[asked] = count == 0
-            return lengths, tokens, pending, scores + np.add.reduceat(logs, offsets_of(lengths)[:-1])
-
-        # Every token asks the top order, which makes that the largest shuffle of all.
-        return look_up(scratch, blocks, self.table(order), keys_of, merge, waves=2 if order == len(self.bounds) else 1)
-
-    def _score_unigrams(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
-        discounts, unknown, total = self.discounts[0], self.unknown_count, self.unigram_total
-        add_one_total = self.train_tokens + self.vocabulary_size + 1
+            return self._score(scratch, self._encode(scratch, scratch.keep(_split(docs, block_bytes))))
+
+    def table(self, order: int, kind: str = "ngrams") -> DataFrame:
+        """All ``ngrams`` of an order, or their ``contexts``."""
+        return union_all([self._shard(kind, order, shard).read_table() for shard in range(self._shards_of(order))])
 
-        def merge(block: Arrays, counts: np.ndarray) -> Arrays:
-            lengths, _, pending, scores = block
-            starts, logs, left = offsets_of(lengths)[:-1], np.zeros(len(counts)), counts[pending == 1]
-            logs[pending == 1] = np.log10(np.where(left > 0, _kept(left, discounts), unknown) / total)
-            known = np.add.reduceat(np.minimum(counts, 1), starts)
-            base = np.add.reduceat(np.log10((counts + 1) / add_one_total), starts)
-            return lengths, known, base, scores + np.add.reduceat(logs, starts)
+    @property
+    def _packing(self) -> _Packing:
+        return _Packing((_FIRST_WORD + self.vocabulary_size).bit_length())
 
-        def as_rows(batches: Batches) -> Batches:
-            for part, sums in read_parts(batches):
-                places = {"part": np.full(len(sums[0]), part), "row": np.arange(len(sums[0]), dtype=np.int32)}
-                yield pa.record_batch(places | dict(zip(["n_tokens", "n_known", "base_score", "score"], sums)))
+    def _shards_of(self, order: int) -> int:
+        return self.shards if order == self.order else 1
+
+    def _shard(self, kind: str, order: int, shard: int) -> Location:
+        return self.folder / f"{kind}-{order}" / f"shard={shard}"
+
+    def _encode(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
+        """Replace stored blocks by a numbered row per document, with its word ids and what needs only word counts."""
+        add_one_total = self.train_tokens + self.vocabulary_size + 1
 
-        sums = look_up(scratch, blocks, self.table(1), lambda block: [block[1]], merge)
-        schema = "part bigint, row int, n_tokens bigint, n_known bigint, base_score double, score double"
-        return sums.mapInArrow(as_rows, schema)
+        def encode(block: pa.Table, known: pa.Table) -> pa.Table:
+            doc_ids, lengths, tokens, hashes = (block[name][0].values for name in ("docs", "lengths", "tokens", "hash"))
+            ids, counts = np.full(len(hashes), _UNKNOWN), np.zeros(len(hashes), np.int64)
+            ids[known["code"].to_numpy()], counts[known["code"].to_numpy()] = known["id"], known["count"]
+            offsets, tokens = offsets_of(lengths.to_numpy()), tokens.to_numpy()
+            return pa.table(
+                {
+                    "part": pa.repeat(block["part"][0], len(doc_ids)),
+                    "doc_id": doc_ids,
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat(np.minimum(counts, 1)[tokens], offsets[:-1]),
+                    "base_score": np.add.reduceat(np.log10((counts + 1) / add_one_total)[tokens], offsets[:-1]),
+                    "ids": pa.ListArray.from_arrays(offsets, ids[tokens]),
+                }
+            )
+
+        wanted = blocks.select(F.col("part").alias("wanted_by"), F.posexplode("hash").alias("code", "hash"))
+        known = wanted.join((self.folder / "words").read_table(), "hash").drop("hash")
+        met = blocks.drop("count").groupBy("part").cogroup(known.groupBy("wanted_by"))
+        schema = "part bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, ids array<bigint>"
+        docs = met.applyInArrow(encode, schema).withColumn("doc", F.monotonically_increasing_id())
+        return scratch.replace(blocks, docs)
+
+    def _occurrences(self, docs: DataFrame, order: int, shard: int, per: Sequence[str] = ()) -> DataFrame:
+        """The keys of one shard's n-grams with their ``count`` in a batch, and ``per`` these document columns."""
+        packing, shards = self._packing, self._shards_of(order)
+        names = [*per, *packing.keys(order)]
+
+        def count(batches: Batches) -> Batches:
+            for batch in batches:
+                cuts = run_starts(offsets_of(batch["ids"].value_lengths().to_numpy())[:-1] // _TOKENS_AT_ONCE)
+                for first, stop in pairwise([*cuts, len(batch)]):
+                    chunk = batch.slice(first, stop - first)
+                    offsets = offsets_of(chunk["ids"].value_lengths().to_numpy())
+                    ids = _ngrams(chunk["ids"].flatten().to_numpy(), offsets[:-1], order)
+                    own = np.flatnonzero(ids[0] % shards == shard)
+                    owners = {name: chunk[name].take(owners_of(offsets)[own]) for name in per}
+                    rows = pa.table(owners | packing.pack([column[own] for column in ids]))
+                    counted = rows.group_by(names, use_threads=False).aggregate([([], "count_all")])
+                    yield from counted.select([*names, "count_all"]).rename_columns([*names, "count"]).to_batches()
+
+        return docs.select(*per, "ids").mapInArrow(count, ", ".join(f"{name} bigint" for name in [*names, "count"]))
+
+    def _score(self, scratch: Scratch, docs: DataFrame) -> DataFrame:
+        packing, order = self._packing, self.order
+        keys, ids, unseen = packing.keys(order), packing.ids(order), F.col("probability").isNull()
+
+        # Seen n-grams collapse into one score per document. Only unseen ones keep their keys, and back off.
+        def longest(shard: int) -> DataFrame:
+            table = self._shard("ngrams", order, shard).read_table().drop("count")
+            found = self._occurrences(docs, order, shard, ["doc"]).join(table, keys, "left")
+            groups = found.groupBy("doc", *[F.when(unseen, F.col(key)).alias(key) for key in keys])
+            score = F.sum(F.col("count") * F.log10("probability")).alias("score")
+            return scratch.keep(groups.agg(F.sum("count").alias("count"), score))
+
+        found = union_all([longest(shard) for shard in range(self.shards)])
+        pending, chance = found.where(F.col("score").isNull()), F.lit(self.unknown_count / self.unigram_total)
+        for length in range(1, order):
+            seen, weight = f"probability{length}", f"weight{length}"
+            pending = packing.look_up(pending, ids[-length:], self.table(length), F.col("probability").alias(seen))
+            contexts = self.table(length + 1, "contexts")
+            pending = packing.look_up(pending, ids[-length - 1 : -1], contexts, F.col("weight").alias(weight))
+            chance = F.coalesce(weight, F.lit(1.0)) * F.coalesce(seen, chance)
+        backed_off = pending.select("doc", (F.col("count") * F.log10(chance)).alias("score"))
+        scores = union_all([found.select("doc", "score").dropna(), backed_off])
+        scored = docs.join(scores.groupBy("doc").agg(F.sum("score").alias("score")), "doc")
+        return stored(scored.select("doc_id", "n_tokens", "n_known", "base_score", "score"), "katz-scores")
 
 
 def fit_katz(
@@ -175,9 +211,9 @@ def fit_katz(
 ) -> KatzModel:
     """Count all n-grams of all documents, and store the model under ``path``, which must not hold one yet.
 
-    Counts above ``discount_up_to`` are taken as reliable. A task holds ``block_bytes`` of text or the n-grams of
-    ``shard_tokens`` tokens at a time; neither changes the model. Repeated rows count each time, and null text is
-    empty. Without documents, the model knows only the unknown word.
+    Counts above ``discount_up_to`` are taken as reliable. A task splits ``block_bytes`` of text at a time, and the
+    longest n-grams take one pass per ``shard_tokens`` tokens, up to three; neither changes the model. Repeated rows
+    count each time, and null text is empty. Without documents, the model knows only the unknown word.
     """
     folder = _new_model_folder(docs.sparkSession, path, order)
     with scratch_tables(docs.sparkSession) as scratch:
@@ -199,15 +235,10 @@ def fit_and_score(
     """
     folder, held_out = _new_model_folder(docs.sparkSession, path, order), held_out.eqNullSafe(True)
     with scratch_tables(docs.sparkSession) as scratch:
-        learned = scratch.keep(_split(docs.where(~held_out), block_bytes))
-        learned_rows = _document_rows(scratch, learned)
-        model, learned = _fit(scratch, learned, folder, order, discount_up_to, shard_tokens)
-
         unseen = _split(docs.where(held_out), block_bytes).withColumn("part", -1 - F.col("part"))
-        unseen_rows, unseen = model._encode(scratch, unseen)
-        blocks = scratch.replace(learned, union_all([learned, unseen]))
-        scratch.discard(unseen)
-        return model, model._score_blocks(scratch, union_all([learned_rows, unseen_rows]), blocks)
+        blocks = scratch.keep(union_all([_split(docs.where(~held_out), block_bytes), unseen]))
+        model, encoded = _fit(scratch, blocks, folder, order, discount_up_to, shard_tokens)
+        return model, model._score(scratch, encoded)
 
 
 def _new_model_folder(spark: SparkSession, path: str | None, order: int) -> Location:
@@ -222,31 +253,66 @@ def _new_model_folder(spark: SparkSession, path: str | None, order: int) -> Loca
 def _fit(
     scratch: Scratch, blocks: DataFrame, folder: Location, order: int, discount_up_to: int, shard_tokens: int
 ) -> tuple[KatzModel, DataFrame]:
-    """The model of some stored blocks, and those blocks with its word ids."""
-    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(1, math.ceil(tokens / shard_tokens))
-    words = _number_words(scratch, blocks, folder, shards)
-    blocks = _with_word_ids(scratch, blocks, folder, shards)
-    bounds = _shard_bounds(blocks, order, shards, max(1, shard_tokens // _SAMPLES_PER_SHARD))
-    counts = [(folder / "ngrams-1").write_table(sum_by_key(words, _ids_and_counts, bounds[:1]))]
-    counts += [scratch.keep(_count_ngrams(blocks, bounds[:length])) for length in range(2, order + 1)]
-
-    histograms = [_counts_of_counts(table, discount_up_to + 2) for table in counts]
-    discounts = [good_turing_discounts(histogram[:-1]) for histogram in histograms]
-    freed = sum(count * (1 - kept) * histograms[0][count] for count, kept in enumerate(discounts[0]))
+    """The model of the stored blocks whose ``part`` is not negative, and all their documents with its word ids."""
+    words = blocks.where("part >= 0").select(F.inline(F.arrays_zip("hash", "count")))
+    counted = scratch.keep(words.groupBy("hash").agg(F.sum("count").alias("count")))
+    # Frequent words get small ids, which compress well.
+    ranked = with_running_totals(counted.withColumn("rarity", -F.col("count")), ["rarity", "hash"], {"rank": F.lit(1)})
+    word_id = (F.col("rank") - 1 + _FIRST_WORD).cast("bigint").alias("id")
+    words = (folder / "words").write_table(ranked.select("hash", "count", word_id))
+    scratch.discard(counted)
+
+    tokens, histogram = words.agg(F.sum("count")).first()[0] or 0, _counts_of_counts(words, discount_up_to + 2)
+    discounts = good_turing_discounts(histogram[:-1])
+    freed = sum(count * (1 - kept) * histogram[count] for count, kept in enumerate(discounts))
     numbers = {
         "train_tokens": tokens,
-        "vocabulary_size": sum(histograms[0]),
+        "vocabulary_size": sum(histogram),
         "unknown_count": freed or 1.0,
         "unigram_total": tokens + (freed == 0),
-        "bounds": bounds.tolist(),
-        "discounts": discounts,
-        "split_contexts": [],
+        "order": order,
+        "shards": 1 if order == 1 else min(_MOST_SHARDS, max(1, math.ceil(tokens / shard_tokens))),
+        "discounts": [discounts],
     }
-    for length, table in enumerate(counts[1:], start=2):
-        numbers["split_contexts"].append(_weigh_contexts(scratch, KatzModel(folder, **numbers), table, length))
+    model = KatzModel(folder, **numbers)
+    probability = (_kept(discounts) / model.unigram_total).alias("probability")
+    model._shard("ngrams", 1, 0).write_table(words.select(F.col("id").alias("key0"), "count", probability))
+    docs = model._encode(scratch, blocks)
+    for length in range(2, order + 1):
+        numbers["discounts"].append(_fit_order(scratch, model, docs.where("part >= 0"), length, discount_up_to))
     folder.write_receipt(numbers)
-    return KatzModel(folder, **numbers), blocks
+    return KatzModel(folder, **numbers), docs
+
+
+def _fit_order(scratch: Scratch, model: KatzModel, docs: DataFrame, order: int, discount_up_to: int) -> list[float]:
+    """Store the n-grams and contexts of one order, given the order below, and return its discounts.
+
+    A weight is the mass that a context frees, over what the order below leaves for its unseen words. A context whose
+    counts are all reliable would free nothing, so it is credited with one more, unseen, event.
+    """
+    packing = model._packing
+    keys, ids = packing.keys(order), packing.ids(order)
+    shards = [
+        scratch.keep(model._occurrences(docs, order, shard).groupBy(*keys).agg(F.sum("count").alias("count")))
+        for shard in range(model._shards_of(order))
+    ]
+    discounts = good_turing_discounts(_counts_of_counts(union_all(shards), discount_up_to + 2)[:-1])
+
+    masses = {"total": F.col("count"), "freed": F.col("count") - _kept(discounts), "covered": F.col("probability")}
+    context = [packed.alias(key) for key, packed in packing.pack(ids[:-1]).items()]
+    credit = (F.col("freed") == 0).cast("int")
+    total = F.col("total") + credit
+    weight = (F.col("freed") + credit) / total / (1 - F.col("covered"))
+    for shard, counts in enumerate(shards):
+        with_shorter = packing.look_up(counts, ids[1:], model.table(order - 1), F.col("probability"))
+        sums = with_shorter.groupBy(*context).agg(*[F.sum(mass).alias(name) for name, mass in masses.items()])
+        contexts = sums.select(*packing.keys(order - 1), total.alias("total"), weight.alias("weight"))
+        contexts = model._shard("contexts", order, shard).write_table(contexts)
+        ngrams = packing.look_up(counts, ids[:-1], contexts, F.col("total"))
+        probability = (_kept(discounts) / F.col("total")).alias("probability")
+        model._shard("ngrams", order, shard).write_table(ngrams.select(*keys, "count", probability))
+        scratch.discard(counts)
+    return discounts
 
 
 def good_turing_discounts(counts_of_counts: Sequence[int]) -> list[float]:
@@ -265,14 +331,13 @@ def good_turing_discounts(counts_of_counts: Sequence[int]) -> list[float]:
     return discounts
 
 
-def _kept(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
-    return counts * np.take(discounts, counts, mode="clip")
+def _kept(discounts: Sequence[float]) -> Column:
+    return F.col("count") * F.lit(list(discounts))[F.least("count", F.lit(len(discounts) - 1)).cast("int")]
 
 
-def _ngrams(block: Arrays, order: int) -> list[np.ndarray]:
+def _ngrams(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
     """For every token, the n-gram that it ends, as columns. Start tokens fill in before a document's first word."""
-    lengths, tokens = block[:2]
-    columns, starts = [tokens], offsets_of(lengths)[:-1]
+    columns = [tokens]
     for _ in range(order - 1):
         columns.insert(0, np.roll(columns[0], 1))
         columns[0][starts] = _START
@@ -280,126 +345,26 @@ def _ngrams(block: Arrays, order: int) -> list[np.ndarray]:
 
 
 def _split(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Blocks whose tokens point into the block's own word hashes, which follow as high and low halves."""
+    """Blocks of ``docs``, whose ``tokens`` point into the block's own words, each a ``hash`` with a ``count``."""
 
     def split(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, block_bytes):
             words = Words.of(pc.ascii_lower(chunk["text"]))
-            hashes = np.insert(words.hashes(), 0, 0).view(np.int64)
-            tokens = np.insert(words.codes.astype(np.int64) + 1, words.offsets[1:], 0)
-            block = [np.diff(words.offsets) + 1, tokens, (hashes >> 32) & 0xFFFFFFFF, hashes & 0xFFFFFFFF]
-            doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
-            yield part_rows([block], n_tokens=[len(tokens)]).append_column("doc_ids", doc_ids)
-
-    blocks = id_and_text(docs).mapInArrow(split, "n_tokens bigint, arrays array<binary>, doc_ids array<bigint>")
-    return blocks.withColumn("part", F.monotonically_increasing_id())
-
-
-def _hash_bounds(shards: int) -> np.ndarray:
-    return np.stack([(np.arange(1, shards) << 32) // shards, np.zeros(shards - 1, np.int64)])
-
+            tokens = np.insert(words.codes + 1, words.offsets[1:], 0)
+            block = {
+                "docs": chunk["doc_id"],
+                "lengths": np.diff(words.offsets) + 1,
+                "tokens": tokens,
+                "hash": np.insert(words.hashes(), 0, 0).view(np.int64),
+                "count": np.bincount(tokens),
+            }
+            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(run)], run) for name, run in block.items()})
 
-def _number_words(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> DataFrame:
-    """Give every word an id. Shards take turns, most frequent word first, so ids are small without a global sort."""
-
-    def number(shard: int, words: Arrays) -> Arrays:
-        ids = np.empty_like(words[2])
-        ids[np.argsort(-words[2], kind="stable")] = _FIRST_WORD + np.arange(len(ids)) * shards + shard
-        return [*words, ids]
-
-    counted = scratch.keep(sum_by_key(blocks, lambda block: (block[2:], [np.bincount(block[1])]), _hash_bounds(shards)))
-    words = (folder / "words").write_table(map_parts(counted, number))
-    scratch.discard(counted)
-    return words
-
-
-def _ids_and_counts(words: Arrays) -> tuple[Arrays, Arrays]:
-    *_, counts, ids = words
-    return [ids], [counts]
-
-
-def _document_rows(scratch: Scratch, blocks: DataFrame) -> DataFrame:
-    return scratch.keep(blocks.select("part", F.posexplode("doc_ids").alias("row", "doc_id")))
-
-
-def _with_word_ids(scratch: Scratch, blocks: DataFrame, folder: Location, shards: int) -> DataFrame:
-    """Blocks whose tokens are word ids, all still to be scored."""
-
-    def merge(block: Arrays, ids: np.ndarray) -> Arrays:
-        lengths, tokens = block[:2]
-        return lengths, ids[tokens], np.ones_like(tokens), np.zeros(len(lengths))
-
-    words = ShardedTable.of_last_column((folder / "words").read_table(), _hash_bounds(shards))
-    return look_up(scratch, blocks, words, lambda block: block[2:], merge)
-
-
-def _shard_bounds(blocks: DataFrame, order: int, shards: int, step: int) -> np.ndarray:
-    """N-grams that cut the sorted tokens evenly, judging by one token in ``step``. They decide only who does what."""
-    if shards == 1:
-        return np.zeros((order, 0), np.int64)
-
-    def draw(part: int, block: Arrays) -> Arrays:
-        places = np.random.default_rng(part).integers(len(block[1]), size=math.ceil(len(block[1]) / step))
-        return [column[places] for column in _ngrams(block, order)]
-
-    sample = np.hstack([np.stack(drawn) for _, drawn in read_parts(map_parts(blocks, draw).toArrow().to_batches())])
-    return sample[:, np.lexsort(sample[::-1])[np.arange(1, shards) * sample.shape[1] // shards]]
-
-
-def _count_ngrams(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
-    return sum_by_key(blocks, lambda block: (_ngrams(block, len(bounds)), [np.ones(len(block[1]), bool)]), bounds)
-
-
-def _last_array(table: DataFrame) -> DataFrame:
-    return table.select("part", F.slice("arrays", -1, 1).alias("arrays"))
+    schema = "docs array<bigint>, lengths array<bigint>, tokens array<int>, hash array<bigint>, count array<bigint>"
+    return id_and_text(docs).mapInArrow(split, schema).withColumn("part", F.monotonically_increasing_id())
 
 
 def _counts_of_counts(counts: DataFrame, top: int) -> list[int]:
     """How many n-grams were seen 0, 1, ... times, and last ``top`` times or more."""
-
-    def tally(batches: Batches) -> Batches:
-        for _, (seen,) in read_parts(batches):
-            ngrams = np.bincount(np.minimum(seen, top))
-            yield pa.record_batch({"seen": np.arange(len(ngrams)), "ngrams": ngrams})
-
-    tallies = _last_array(counts).mapInArrow(tally, "seen bigint, ngrams bigint")
-    found = dict(tallies.groupBy("seen").sum("ngrams").collect())
+    found = dict(counts.select(F.least("count", F.lit(top)).alias("seen")).groupBy("seen").count().collect())
     return [found.get(seen, 0) for seen in range(top + 1)]
-
-
-def _total_and_weight(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Arrays:
-    """A weight is the mass that a context frees, over what the order below leaves for its unseen words.
-
-    A context whose counts are all reliable would free nothing, so it is credited with one more, unseen, event.
-    """
-    total = total + (freed == 0)
-    return total.astype(np.int64), np.where(freed == 0, 1, freed) / total / (1 - covered)
-
-
-def _weigh_contexts(scratch: Scratch, model: KatzModel, counts: DataFrame, order: int) -> list:
-    """Store the counts with their contexts' totals and weights, given the order below; return the split contexts."""
-    (shorter_discounts, discounts), unigram_total = model.discounts[order - 2 : order], model.unigram_total
-
-    def weigh(ngrams: Arrays, shorter_count: np.ndarray, shorter_total: np.ndarray = unigram_total, *_) -> Arrays:
-        *context, _, count = ngrams
-        starts = run_starts(*context)
-        which = owners_of(np.append(starts, len(count)))
-        masses = count, count - _kept(count, discounts), _kept(shorter_count, shorter_discounts) / shorter_total
-        sums = [np.bincount(which, mass) for mass in masses]
-        ends = [column[[0, -1]] for column in (*context, *sums)]
-        if len(starts) == 1:
-            ends[-3:] = [np.array([column[0], 0]) for column in sums]
-        return [*ngrams, *_total_and_weight(*sums), np.concatenate(ends)]
-
-    store = (model.folder / f"ngrams-{order}").write_table
-    table = look_up(scratch, counts, model.table(order - 1), lambda ngrams: ngrams[1:-1], weigh, store)
-
-    # Each shard reports the keys and partial sums of its two outer contexts. Equal keys are neighbours.
-    reports = sorted(read_parts(_last_array(table).toArrow().to_batches()), key=lambda report: report[0])
-    if not reports:
-        return []
-    ends = np.hstack([arrays[0].reshape(-1, 2) for _, arrays in reports])
-    which = owners_of(np.append(run_starts(*ends[:-3]), ends.shape[1]))
-    whole = np.column_stack(_total_and_weight(*[np.bincount(which, partial) for partial in ends[-3:]]))
-    after_bound = np.searchsorted([shard for shard, _ in reports], np.arange(len(model.bounds[0])), "right")
-    return whole[which[2 * after_bound]].tolist()

@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.katz import KatzModel, fit_and_score, fit_katz, good_turing_discounts
+from riskloom.llm.katz import KatzModel, _Packing, fit_and_score, fit_katz, good_turing_discounts
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support import assert_same_rows
 
@@ -64,6 +64,9 @@ def test_scores_equal_the_direct_recursion_over_many_shards(spark, tmp_path, ord
     scores = KatzModel.load(spark, str(tmp_path)).score(documents(spark, scored), block_bytes=8000)
     direct = DirectKatz([text for _, text in training], order)
     assert_same_rows(scores.collect(), [direct.row(*row) for row in scored])
+    counts = [n for context, seen in direct.followers.items() if len(context) == order - 1 for n in seen.values()]
+    stored = spark.read.parquet(f"{tmp_path}/ngrams-{order}")
+    assert sorted(row["count"] for row in stored.collect()) == sorted(counts)
     with pytest.raises(FileExistsError):
         fit_katz(documents(spark, training), order, path=str(tmp_path))
 
@@ -82,6 +85,15 @@ def test_a_small_model_serves_many_blocks(spark):
     assert_same_rows(scores.collect(), [direct.row(*row) for row in scored])
 
 
+def test_ngrams_too_wide_for_one_key_score_the_same(spark, monkeypatch):
+    monkeypatch.setattr(KatzModel, "_packing", _Packing(31))
+    rows = corpus(5, 30)
+    model, scores = fit_and_score(documents(spark, rows), F.col("doc_id") < 10)
+    direct = DirectKatz([text for doc_id, text in rows if doc_id is None or doc_id >= 10], 3)
+    assert model.table(3).columns == ["key0", "key1", "count", "probability"]
+    assert_same_rows(scores.collect(), [direct.row(*row) for row in rows])
+
+
 def test_every_distribution_of_the_direct_model_sums_to_one():
     direct = DirectKatz([text for _, text in corpus(1, 120)], 3)
     outcomes = [*direct.followers[()], "never seen"]
