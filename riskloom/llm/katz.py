@@ -10,23 +10,29 @@ every distribution sums to 1. The mass that unigrams free belongs to the unknown
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Words are told apart
 by a 64-bit hash. An n-gram is a row whose word ids are packed into as few bigint keys as hold them.
+
+An n-gram, all its shorter forms and all their contexts have the same word before the last. Spark groups n-grams into
+buckets by that word, so one task can follow the whole backoff. The n-grams after a frequent word are spread over
+several buckets by their last word, and Spark adds up the sums of their contexts. Such a context also has a home among
+those buckets, which supplies its weight for words whose own bucket has never seen it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, owners_of, run_starts, text_chunks
+from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, run_starts, text_chunks
 from riskloom.llm.storage import Scratch, scratch_tables, stored
 from riskloom.operators.frames import union_all
 from riskloom.operators.ordering import with_running_totals
@@ -39,6 +45,11 @@ SHARD_TOKENS = 1_000_000
 _UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
 _MOST_SHARDS = 3
 _TOKENS_AT_ONCE = 1 << 20
+_BUCKET_TOKENS = 1 << 18
+_BUCKETS_PER_TASK = 16
+_MASSES = ("count", "freed", "covered")
+# The two factors of a token's probability that a bucket can be asked for: the weights of all contexts, and the rest.
+_WEIGHTS, _REST = 1, 2
 
 
 @dataclass(frozen=True)
@@ -62,28 +73,126 @@ class _Packing:
             for place in places
         ]
 
-    def look_up(self, rows: DataFrame, ids: Sequence[Column], table: DataFrame, value: Column) -> DataFrame:
-        """Add the table's ``value`` for the n-gram of these ids, or null if it lacks that."""
-        wanted = {f"wanted_{key}": packed for key, packed in self.pack(ids).items()}
-        table = table.select(*[F.col(key).alias(f"wanted_{key}") for key in self.keys(len(ids))], value)
-        return rows.withColumns(wanted).join(table, list(wanted), "left").drop(*wanted)
+    def unpack(self, rows: pa.Table, order: int) -> list[np.ndarray]:
+        return [
+            (rows[key].to_numpy() >> self.bits * (places[-1] - place)) & ((1 << self.bits) - 1)
+            for key, places in self._groups(range(order)).items()
+            for place in places
+        ]
 
     def _groups(self, items: Sequence) -> dict[str, Sequence]:
         size = 63 // self.bits
         return {f"key{first // size}": items[first : first + size] for first in range(0, len(items), size)}
 
 
+class _Level(NamedTuple):
+    """What one order makes of the last words of each row. ``distinct`` names one row per n-gram that was seen."""
+
+    distinct: np.ndarray
+    context: np.ndarray
+    count: np.ndarray
+    probability: np.ndarray
+    total: np.ndarray
+    weight: np.ndarray
+    masses_by_context: list[np.ndarray]
+
+    def context_rows(self) -> np.ndarray:
+        return self.distinct[np.unique(self.context[self.distinct], return_index=True)[1]]
+
+
+@dataclass(frozen=True)
+class _Estimator:
+    """The arithmetic that tasks do, with the numbers of a :class:`KatzModel`."""
+
+    packing: _Packing
+    order: int
+    unknown_count: float
+    unigram_total: int
+    shards: int
+    discounts: list[list[float]]
+    count_steps: list[list[int]]
+    buckets: int
+    spreads: list[int]
+
+    def word_counts(self, ids: np.ndarray) -> np.ndarray:
+        firsts, counts = np.array(self.count_steps)
+        return counts[np.searchsorted(firsts, ids, "right") - 1]
+
+    def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
+        kept = counts * np.take(self.discounts[order - 1], counts, mode="clip")
+        return np.where(counts > 0, kept, self.unknown_count) if order == 1 else kept
+
+    def spread(self, before: np.ndarray) -> np.ndarray:
+        return np.take([*self.spreads, 1], before, mode="clip")
+
+    def bucket(self, before: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Among the buckets of the word ``before`` the last, that which an ``other`` word chooses."""
+        shifts = offsets_of(np.array(self.spreads) - 1).take(before, mode="clip")
+        return (before // self.shards + shifts + other % self.spread(before)) % self.buckets
+
+    def occurrences(self, docs: Batches, shard: int | None = None) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Chunk by chunk, the document of every token, or of one shard's, and the n-gram that it ends."""
+        for batch in docs:
+            cuts = run_starts(offsets_of(batch["ids"].value_lengths().to_numpy())[:-1] // _TOKENS_AT_ONCE)
+            for first, stop in pairwise([*cuts, len(batch)]):
+                chunk = batch.slice(first, stop - first)
+                offsets = offsets_of(chunk["ids"].value_lengths().to_numpy())
+                ids = _ngrams(chunk["ids"].flatten().to_numpy(), offsets[:-1], self.order)
+                own = slice(None) if shard is None else np.flatnonzero(ids[-2] % self.shards == shard)
+                if len(owners := np.repeat(chunk["doc"].to_numpy(), np.diff(offsets))[own]):
+                    yield owners, [column[own].astype(np.int64) for column in ids]
+
+    def requests(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the n-grams asks which bucket for which factors."""
+        own = self.bucket(ids[-2], ids[-1])
+        home = self.bucket(ids[-2], ids[-3]) if self.order > 2 else own
+        away = np.flatnonzero(home != own)
+        factors = np.append(np.where(home == own, _WEIGHTS | _REST, _REST), np.full(len(away), _WEIGHTS))
+        return np.append(np.arange(len(own)), away), np.append(own, home[away]), factors.astype(np.int8)
+
+    def levels(self, rows: pa.Table) -> Iterator[_Level]:
+        """The orders from 2 on, for all the rows of a bucket and for any further ones that have only keys.
+
+        A weight is the mass that a context frees, over what the order below leaves for its unseen words. A context
+        whose counts are all reliable would free nothing, so it is credited with one more, unseen, event.
+        """
+        ids, sums_of = self.packing.unpack(rows, self.order), rows["sums_of"].fill_null(0).to_numpy()
+        counts = np.where(sums_of == 0, rows["count"].fill_null(0).to_numpy(), 0)
+        kept, total = self.kept(1, self.word_counts(ids[-1])), self.unigram_total
+        probability = kept / total
+        for order, (distinct, context, count) in enumerate(_endings(ids, counts), start=2):
+            kept_below, total_below, kept = kept, total, self.kept(order, count)
+            masses = [
+                np.bincount(context[distinct], mass[distinct], context.max() + 1)
+                for mass in (count, count - kept, kept_below)
+            ]
+            if len(summed := np.flatnonzero(sums_of == order)):
+                for mass, name in zip(masses, _MASSES):
+                    mass[context[summed]] = rows[name].take(summed).to_numpy()
+            seen, freed, covered = masses
+            credit = freed == 0
+            total = (seen + credit)[context]
+            weight = (freed + credit)[context] / total / (1 - covered[context] / total_below)
+            probability = np.where(count > 0, kept / total, weight * probability)
+            yield _Level(distinct, context, count, probability, total, weight, masses)
+
+
 @dataclass(frozen=True, repr=False)
 class KatzModel:
     """A fitted model: Parquet tables in ``folder``, and the few numbers that go with them.
 
-    ``words`` maps a word's ``hash`` to its ``count`` and ``id``. ``ngrams-<n>`` holds the ``count`` and ``probability``
-    of every n-gram, and ``contexts-<n>`` the ``total`` and the backoff ``weight`` of each of their contexts.
+    ``words`` maps a word's ``hash`` to its ``count`` and ``id``. ``ngrams-1`` and ``ngrams-<order>`` hold the ``count``
+    of every n-gram, and ``spread-contexts`` the sums of the contexts that lie in several buckets. All other counts,
+    probabilities and weights follow from these within a bucket; :meth:`table` lists them.
 
     Attributes:
-        shards: The longest n-grams are counted and joined in this many passes, by their first word, so that only one
-            pass's shuffle files are on disk at a time.
+        shards: The buckets are counted and scored in this many passes, so that only one pass's shuffle files are on
+            disk at a time.
         discounts: ``discounts[n - 1][c]`` is the share of a count ``c`` that is kept.
+        count_steps: The first word id with each count, and those counts. Ids go by falling count, and ``N`` tokens
+            have fewer than ``sqrt(2 * N)`` different counts.
+        buckets: The number of buckets in each shard.
+        spreads: For the first word ids, over how many buckets the n-grams after that word are spread.
     """
 
     folder: Location
@@ -94,6 +203,9 @@ class KatzModel:
     order: int
     shards: int
     discounts: list[list[float]]
+    count_steps: list[list[int]]
+    buckets: int
+    spreads: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
@@ -101,7 +213,7 @@ class KatzModel:
         receipt = Location(spark, path).read_receipt()
         if receipt is None:
             raise FileNotFoundError(f"{path} holds no finished language model")
-        if "shards" not in receipt:
+        if "buckets" not in receipt:
             raise ValueError(f"{path} holds a language model in an older format; fit it again")
         return cls(Location(spark, path), **receipt)
 
@@ -111,94 +223,158 @@ class KatzModel:
         ``score`` is the log10 probability of the whole text, and always finite. ``base_score`` is that under
         add-one unigrams, as a yardstick. Null and empty texts are one end token. Other columns are ignored.
         """
-        with scratch_tables(docs.sparkSession) as scratch:
+        with scratch_tables(docs.sparkSession, "zstd") as scratch:
             return self._score(scratch, self._encode(scratch, scratch.keep(_split(docs, block_bytes))))
 
     def table(self, order: int, kind: str = "ngrams") -> DataFrame:
-        """All ``ngrams`` of an order, or their ``contexts``."""
-        return union_all([self._shard(kind, order, shard).read_table() for shard in range(self._shards_of(order))])
+        """All ``ngrams`` of an order with ``count, probability``, or their ``contexts`` with ``total, weight``."""
+        if not {"ngrams": 1, "contexts": 2}.get(kind, math.inf) <= order <= self.order:
+            raise ValueError(f"the model has no {kind} of order {order}")
+        if order == 1:
+            return self._shard("ngrams-1", 0).read_table()
+        estimator, packing = self._estimator, self._packing
+
+        def listed(bucket: pa.Table) -> pa.Table:
+            rows = _flattened_contents(bucket)
+            ids, level = packing.unpack(rows, estimator.order)[-order:], list(estimator.levels(rows))[order - 2]
+            if kind == "ngrams":
+                values = {"count": level.count, "probability": level.probability}
+                return pa.table(packing.pack(ids) | values).take(level.distinct)
+            values = {"total": level.total.astype(np.int64), "weight": level.weight}
+            return pa.table(packing.pack(ids[:-1]) | values).take(level.context_rows())
+
+        if kind == "ngrams":
+            schema = f"{_typed(packing.keys(order), 'bigint')}, count bigint, probability double"
+        else:
+            schema = f"{_typed(packing.keys(order - 1), 'bigint')}, total bigint, weight double"
+        shards = [self._grouped(self._contents(shard), "bucket") for shard in range(self.shards)]
+        rows = union_all([buckets.applyInArrow(listed, schema) for buckets in shards])
+        return rows if kind == "ngrams" else rows.dropDuplicates(packing.keys(order - 1))
 
     @property
     def _packing(self) -> _Packing:
         return _Packing((_FIRST_WORD + self.vocabulary_size).bit_length())
 
-    def _shards_of(self, order: int) -> int:
-        return self.shards if order == self.order else 1
+    @property
+    def _keys(self) -> list[str]:
+        return self._packing.keys(self.order)
+
+    @property
+    def _estimator(self) -> _Estimator:
+        numbers = self.unknown_count, self.unigram_total, self.shards, self.discounts, self.count_steps
+        return _Estimator(self._packing, self.order, *numbers, self.buckets, self.spreads)
+
+    def _shard(self, table: str, shard: int) -> Location:
+        return self.folder / table / f"shard={shard}"
+
+    def _tasks(self, buckets: int) -> int:
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        return max(min(2 * cores, buckets // 2 + 1), buckets // _BUCKETS_PER_TASK)
 
-    def _shard(self, kind: str, order: int, shard: int) -> Location:
-        return self.folder / f"{kind}-{order}" / f"shard={shard}"
+    def _grouped(self, rows: DataFrame, *by: str, buckets: int | None = None) -> GroupedData:
+        return rows.repartition(self._tasks(buckets or self.buckets), *by).groupBy(*by)
+
+    def _counts(self, shard: int) -> DataFrame:
+        counts = self._shard(f"ngrams-{self.order}", shard).read_table()
+        return counts.select("bucket", F.lit(0).alias("sums_of"), *self._keys, "count")
+
+    def _contents(self, shard: int) -> DataFrame:
+        """A shard's n-grams, and the ``sums_of`` the spread contexts of each order, as lists by bucket."""
+        tables = self._counts(shard), self._shard("spread-contexts", shard).read_table()
+        return union_all([_as_lists(table, ["bucket", "sums_of"]) for table in tables])
 
     def _encode(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
         """Replace stored blocks by a numbered row per document, with its word ids and what needs only word counts."""
-        add_one_total = self.train_tokens + self.vocabulary_size + 1
+        estimator, add_one_total = self._estimator, self.train_tokens + self.vocabulary_size + 1
+        id_type, id_name = (np.int32, "int") if self._packing.bits < 32 else (np.int64, "bigint")
 
         def encode(block: pa.Table, known: pa.Table) -> pa.Table:
-            doc_ids, lengths, tokens, hashes = (block[name][0].values for name in ("docs", "lengths", "tokens", "hash"))
-            ids, counts = np.full(len(hashes), _UNKNOWN), np.zeros(len(hashes), np.int64)
-            ids[known["code"].to_numpy()], counts[known["code"].to_numpy()] = known["id"], known["count"]
-            offsets, tokens = offsets_of(lengths.to_numpy()), tokens.to_numpy()
+            lengths = pc.list_value_length(block["tokens"]).cast(pa.int64())
+            offsets, tokens = offsets_of(lengths.to_numpy()), pc.list_flatten(block["tokens"]).to_numpy()
+            ids = np.full(tokens.max() + 1, _UNKNOWN, id_type)
+            ids[known["code"].to_numpy()] = known["id"].to_numpy()
+            counts = estimator.word_counts(ids)
+            by_word = {
+                "n_known": np.minimum(counts, 1),
+                "base_score": np.log10((counts + 1) / add_one_total),
+                "score": np.log10(estimator.kept(1, counts) / estimator.unigram_total),
+            }
             return pa.table(
-                {
-                    "part": pa.repeat(block["part"][0], len(doc_ids)),
-                    "doc_id": doc_ids,
-                    "n_tokens": lengths,
-                    "n_known": np.add.reduceat(np.minimum(counts, 1)[tokens], offsets[:-1]),
-                    "base_score": np.add.reduceat(np.log10((counts + 1) / add_one_total)[tokens], offsets[:-1]),
-                    "ids": pa.ListArray.from_arrays(offsets, ids[tokens]),
-                }
+                {"part": block["part"], "doc_id": block["doc_id"], "n_tokens": lengths}
+                | {name: np.add.reduceat(values[tokens], offsets[:-1]) for name, values in by_word.items()}
+                | {"ids": pa.ListArray.from_arrays(offsets, ids[tokens])}
             )
 
-        wanted = blocks.select(F.col("part").alias("wanted_by"), F.posexplode("hash").alias("code", "hash"))
-        known = wanted.join((self.folder / "words").read_table(), "hash").drop("hash")
-        met = blocks.drop("count").groupBy("part").cogroup(known.groupBy("wanted_by"))
-        schema = "part bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, ids array<bigint>"
-        docs = met.applyInArrow(encode, schema).withColumn("doc", F.monotonically_increasing_id())
-        return scratch.replace(blocks, docs)
+        wanted = blocks.select("part", "first_code", F.posexplode("hash").alias("at", "hash"))
+        wanted = wanted.selectExpr("part AS wanted_by", "first_code + at AS code", "hash")
+        known = wanted.join((self.folder / "words").read_table(), "hash")
+        known = scratch.keep(known.select("wanted_by", "code", "id"))
+        met = blocks.select("part", "doc_id", "tokens").groupBy("part").cogroup(known.groupBy("wanted_by"))
+        schema = "part bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        docs = met.applyInArrow(encode, f"{schema}, ids array<{id_name}>")
+        docs = scratch.replace(blocks, docs.withColumn("doc", F.monotonically_increasing_id()))
+        scratch.discard(known)
+        return docs
 
-    def _occurrences(self, docs: DataFrame, order: int, shard: int, per: Sequence[str] = ()) -> DataFrame:
-        """The keys of one shard's n-grams with their ``count`` in a batch, and ``per`` these document columns."""
-        packing, shards = self._packing, self._shards_of(order)
-        names = [*per, *packing.keys(order)]
+    def _score(self, scratch: Scratch, docs: DataFrame) -> DataFrame:
+        if self.order > 1:
+            copies = scratch.keep(self._copies(docs))
+            parts = union_all([scratch.keep(self._shard_scores(docs, copies, shard)) for shard in range(self.shards)])
+            docs = docs.drop("score").join(parts.groupBy("doc").agg(F.sum("score").alias("score")), "doc")
+        return stored(docs.select("doc_id", "n_tokens", "n_known", "base_score", "score"), "katz-scores")
 
-        def count(batches: Batches) -> Batches:
-            for batch in batches:
-                cuts = run_starts(offsets_of(batch["ids"].value_lengths().to_numpy())[:-1] // _TOKENS_AT_ONCE)
-                for first, stop in pairwise([*cuts, len(batch)]):
-                    chunk = batch.slice(first, stop - first)
-                    offsets = offsets_of(chunk["ids"].value_lengths().to_numpy())
-                    ids = _ngrams(chunk["ids"].flatten().to_numpy(), offsets[:-1], order)
-                    own = np.flatnonzero(ids[0] % shards == shard)
-                    owners = {name: chunk[name].take(owners_of(offsets)[own]) for name in per}
-                    rows = pa.table(owners | packing.pack([column[own] for column in ids]))
-                    counted = rows.group_by(names, use_threads=False).aggregate([([], "count_all")])
-                    yield from counted.select([*names, "count_all"]).rename_columns([*names, "count"]).to_batches()
-
-        return docs.select(*per, "ids").mapInArrow(count, ", ".join(f"{name} bigint" for name in [*names, "count"]))
+    def _copies(self, docs: DataFrame) -> DataFrame:
+        """For each bucket, among how many ``copies`` of it the documents' tokens have to be shared out."""
+        estimator = self._estimator
 
-    def _score(self, scratch: Scratch, docs: DataFrame) -> DataFrame:
-        packing, order = self._packing, self.order
-        keys, ids, unseen = packing.keys(order), packing.ids(order), F.col("probability").isNull()
-
-        # Seen n-grams collapse into one score per document. Only unseen ones keep their keys, and back off.
-        def longest(shard: int) -> DataFrame:
-            table = self._shard("ngrams", order, shard).read_table().drop("count")
-            found = self._occurrences(docs, order, shard, ["doc"]).join(table, keys, "left")
-            groups = found.groupBy("doc", *[F.when(unseen, F.col(key)).alias(key) for key in keys])
-            score = F.sum(F.col("count") * F.log10("probability")).alias("score")
-            return scratch.keep(groups.agg(F.sum("count").alias("count"), score))
-
-        found = union_all([longest(shard) for shard in range(self.shards)])
-        pending, chance = found.where(F.col("score").isNull()), F.lit(self.unknown_count / self.unigram_total)
-        for length in range(1, order):
-            seen, weight = f"probability{length}", f"weight{length}"
-            pending = packing.look_up(pending, ids[-length:], self.table(length), F.col("probability").alias(seen))
-            contexts = self.table(length + 1, "contexts")
-            pending = packing.look_up(pending, ids[-length - 1 : -1], contexts, F.col("weight").alias(weight))
-            chance = F.coalesce(weight, F.lit(1.0)) * F.coalesce(seen, chance)
-        backed_off = pending.select("doc", (F.col("count") * F.log10(chance)).alias("score"))
-        scores = union_all([found.select("doc", "score").dropna(), backed_off])
-        scored = docs.join(scores.groupBy("doc").agg(F.sum("score").alias("score")), "doc")
-        return stored(scored.select("doc_id", "n_tokens", "n_known", "base_score", "score"), "katz-scores")
+        def count(batches: Batches) -> Batches:
+            for _, ids in estimator.occurrences(batches):
+                asking, buckets, _ = estimator.requests(ids)
+                tokens = np.bincount(buckets * estimator.shards + ids[-2][asking] % estimator.shards)
+                found = np.flatnonzero(tokens)
+                yield pa.record_batch([*divmod(found, estimator.shards), tokens[found]], ["bucket", "shard", "tokens"])
+
+        asked = docs.select("doc", "ids").mapInArrow(count, "bucket bigint, shard bigint, tokens bigint")
+        return asked.groupBy("shard", "bucket").agg(F.ceil(F.sum("tokens") / (3 * _BUCKET_TOKENS)).alias("copies"))
+
+    def _shard_scores(self, docs: DataFrame, copies: DataFrame, shard: int) -> DataFrame:
+        """``doc, score``: the log10 probability of those of a document's tokens that fall into this shard."""
+        estimator, shards, keys = self._estimator, self.shards, self._keys
+
+        def ask(batches: Batches) -> Batches:
+            for owners, ids in estimator.occurrences(batches, shard):
+                asking, buckets, factors = estimator.requests(ids)
+                by_bucket = pc.sort_indices(buckets).to_numpy()
+                rows = {"bucket": buckets[by_bucket], "chunk": np.full(len(asking), owners[0])}
+                rows["factors"], asking = factors[by_bucket], asking[by_bucket]
+                rows |= {name: each[asking] for name, each in ({"doc": owners} | estimator.packing.pack(ids)).items()}
+                yield _runs_as_lists(pa.record_batch(rows), ["bucket", "chunk"])
+
+        def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+            asked, held = (side.drop_columns(["bucket", "copy"]) for side in (asked, held))
+            asked, held = _flattened(asked), _flattened_contents(held)
+            weights, factors = 0.0, asked["factors"].to_numpy()
+            for level in estimator.levels(pa.concat_tables([held, asked.select(keys)], promote_options="default")):
+                weights = weights + np.log10(level.weight[len(held) :])
+            whole = np.log10(level.probability[len(held) :])
+            scores = np.select([factors == _WEIGHTS, factors == _REST], [weights, whole - weights], whole)
+            firsts = run_starts(asked["doc"].to_numpy())
+            rows = {name: asked[name].to_numpy()[firsts] for name in ("chunk", "doc")}
+            rows["score"] = np.add.reduceat(scores, firsts)
+            return pa.table(_runs_as_lists(pa.record_batch(rows), ["chunk"]))
+
+        copies = copies.where(F.col("shard") == shard).drop("shard")
+        groups, copies = copies.agg(F.sum("copies")).first()[0] or 1, F.broadcast(copies)
+        schema = f"bucket bigint, chunk bigint, factors array<tinyint>, {_typed(['doc', *keys], 'array<bigint>')}"
+        asking = docs.select("doc", "ids").mapInArrow(ask, schema).join(copies, "bucket")
+        serving = self._contents(shard).join(copies, "bucket")
+        asking, serving = [
+            self._grouped(rows.withColumn("copy", F.expr(copy)).drop("copies"), "bucket", "copy", buckets=groups)
+            for rows, copy in ((asking, "pmod(xxhash64(chunk), copies)"), (serving, "explode(sequence(0, copies - 1))"))
+        ]
+        answers = asking.cogroup(serving).applyInArrow(answer, "chunk bigint, doc array<bigint>, score array<double>")
+        scores = answers.repartition(self._tasks(groups), "chunk").selectExpr("chunk", "inline(arrays_zip(doc, score))")
+        return scores.groupBy("chunk", "doc").agg(F.sum("score").alias("score")).drop("chunk")
 
 
 def fit_katz(
@@ -216,7 +392,7 @@ def fit_katz(
     count each time, and null text is empty. Without documents, the model knows only the unknown word.
     """
     folder = _new_model_folder(docs.sparkSession, path, order)
-    with scratch_tables(docs.sparkSession) as scratch:
+    with scratch_tables(docs.sparkSession, "zstd") as scratch:
         return _fit(scratch, scratch.keep(_split(docs, block_bytes)), folder, order, discount_up_to, shard_tokens)[0]
 
 
@@ -234,7 +410,7 @@ def fit_and_score(
     This splits each text and looks up its words once, where fitting and then scoring would do both twice.
     """
     folder, held_out = _new_model_folder(docs.sparkSession, path, order), held_out.eqNullSafe(True)
-    with scratch_tables(docs.sparkSession) as scratch:
+    with scratch_tables(docs.sparkSession, "zstd") as scratch:
         unseen = _split(docs.where(held_out), block_bytes).withColumn("part", -1 - F.col("part"))
         blocks = scratch.keep(union_all([_split(docs.where(~held_out), block_bytes), unseen]))
         model, encoded = _fit(scratch, blocks, folder, order, discount_up_to, shard_tokens)
@@ -262,57 +438,112 @@ def _fit(
     words = (folder / "words").write_table(ranked.select("hash", "count", word_id))
     scratch.discard(counted)
 
-    tokens, histogram = words.agg(F.sum("count")).first()[0] or 0, _counts_of_counts(words, discount_up_to + 2)
+    steps = sorted(words.groupBy("count").agg(F.min("id"), F.count("*")).collect(), reverse=True)
+    tokens, histogram = sum(count * size for count, _, size in steps), _counts_of_counts(words, discount_up_to + 2)
     discounts = good_turing_discounts(histogram[:-1])
     freed = sum(count * (1 - kept) * histogram[count] for count, kept in enumerate(discounts))
+    shards = 1 if order == 1 else min(_MOST_SHARDS, max(1, math.ceil(tokens / shard_tokens)))
+    frequent = [count for count, _, size in steps if count > _BUCKET_TOKENS for _ in range(size)]
+    starts = blocks.where("part >= 0").count()
     numbers = {
         "train_tokens": tokens,
         "vocabulary_size": sum(histogram),
         "unknown_count": freed or 1.0,
         "unigram_total": tokens + (freed == 0),
         "order": order,
-        "shards": 1 if order == 1 else min(_MOST_SHARDS, max(1, math.ceil(tokens / shard_tokens))),
+        "shards": shards,
         "discounts": [discounts],
+        "count_steps": [[_UNKNOWN, *(first for _, first, _ in steps)], [0, *(count for count, _, _ in steps)]],
+        "buckets": tokens // shards // _BUCKET_TOKENS + 1,
+        "spreads": [count // _BUCKET_TOKENS + 1 for count in [0, starts, *frequent]],
     }
     model = KatzModel(folder, **numbers)
     probability = (_kept(discounts) / model.unigram_total).alias("probability")
-    model._shard("ngrams", 1, 0).write_table(words.select(F.col("id").alias("key0"), "count", probability))
+    model._shard("ngrams-1", 0).write_table(words.select(F.col("id").alias("key0"), "count", probability))
     docs = model._encode(scratch, blocks)
-    for length in range(2, order + 1):
-        numbers["discounts"].append(_fit_order(scratch, model, docs.where("part >= 0"), length, discount_up_to))
+    if order > 1:
+        counts = union_all([_store_counts(model, docs.where("part >= 0"), shard) for shard in range(shards)])
+        for name in _count_columns(order):
+            seen = counts.select(F.col(name).alias("count")).where("count > 0")
+            model.discounts.append(good_turing_discounts(_counts_of_counts(seen, discount_up_to + 2)[:-1]))
+        for shard in range(shards):
+            _store_spread_contexts(model, shard)
     folder.write_receipt(numbers)
-    return KatzModel(folder, **numbers), docs
+    return model, docs
+
+
+def _store_counts(model: KatzModel, docs: DataFrame, shard: int) -> DataFrame:
+    """Store a shard's longest n-grams. Of the rows with the same last ``n`` words, one has their ``count<n>``."""
+    estimator, shards, keys, names = model._estimator, model.shards, model._keys, _count_columns(model.order)
+
+    def count_chunks(batches: Batches) -> Batches:
+        for owners, ids in estimator.occurrences(batches, shard):
+            rows = {"bucket": estimator.bucket(*ids[-2:])} | estimator.packing.pack(ids)
+            counted = _summed([pa.table(rows | {"count": np.ones_like(owners)})])
+            for batch in counted.combine_chunks().sort_by("bucket").to_batches():
+                yield _runs_as_lists(batch, ["bucket"])
+
+    def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            parts.append(_flattened(pa.table(batch)))
+            if sum(map(len, parts[1:])) > max(len(parts[0]), _TOKENS_AT_ONCE):
+                parts = [_summed(parts)]
+        rows = _summed(parts)
+        rows = rows.take(np.argsort(rows["key0"].to_numpy()))
+        shorter = _endings(estimator.packing.unpack(rows, estimator.order)[1:], rows["count"].to_numpy())
+        for name, (distinct, _, count) in zip(names, shorter):
+            once = np.zeros_like(count)
+            once[distinct] = count[distinct]
+            rows = rows.append_column(name, pa.array(once))
+        yield from rows.select(["bucket", *keys, *names]).to_batches(1 << 16)
+
+    schema = f"bucket bigint, {_typed([*keys, 'count'], 'array<bigint>')}"
+    buckets = model._grouped(docs.select("doc", "ids").mapInArrow(count_chunks, schema), "bucket")
+    counts = buckets.applyInArrow(count_bucket, _typed(["bucket", *keys, *names], "bigint"))
+    return _write_sorted(counts, model._shard(f"ngrams-{model.order}", shard))
+
+
+def _store_spread_contexts(model: KatzModel, shard: int) -> None:
+    """Store the whole sums of each context that ends in a spread word, for the buckets that saw it and for its home.
+
+    A context is keyed as an n-gram whose other words are unknown. One of a single word is at home in all its buckets.
+    """
+    estimator, keys = model._estimator, model._keys
+
+    def partial_sums(bucket: pa.Table) -> pa.Table:
+        rows, parts = _flattened(bucket), []
+        ids = estimator.packing.unpack(rows, estimator.order)
+        for order, level in enumerate(estimator.levels(rows), start=2):
+            at = level.context_rows()
+            context = [column[at] * (-order <= place < -1) for place, column in enumerate(ids, start=-len(ids))]
+            part = {
+                "bucket": rows["bucket"].take(at),
+                "home": estimator.bucket(context[-2], context[-3] if order > 2 else 0),
+                "homes": np.ones_like(at) if order > 2 else estimator.spread(context[-2]),
+                "sums_of": np.full(len(at), order),
+            }
+            masses = {name: mass[level.context[at]] for name, mass in zip(_MASSES, level.masses_by_context)}
+            parts.append(pa.table(part | estimator.packing.pack(context) | masses))
+        return pa.concat_tables(parts)
 
+    context = ["home", "homes", "sums_of", *keys]
+    spread = model._counts(shard).where(model._packing.ids(model.order)[-2] < len(model.spreads))
+    buckets = model._grouped(_as_lists(spread, ["bucket", "sums_of"]), "bucket")
+    parts = buckets.applyInArrow(partial_sums, f"{_typed(['bucket', *context], 'bigint')}, {_typed(_MASSES, 'double')}")
+    sums = parts.repartition(model._tasks(model.buckets), *keys).groupBy(*keys, "sums_of", "home", "homes")
+    sums = sums.agg(F.collect_list("bucket").alias("seen_in"), *[F.sum(name).alias(name) for name in _MASSES])
+    homes = F.transform(F.expr("sequence(home, home + homes - 1)"), lambda home: home % model.buckets)
+    bucket = F.explode(F.array_union("seen_in", homes)).alias("bucket")
+    rows = sums.select(bucket, "sums_of", *keys, F.col("count").cast("bigint"), "freed", "covered")
+    _write_sorted(rows.sortWithinPartitions("bucket", "sums_of", *keys), model._shard("spread-contexts", shard))
 
-def _fit_order(scratch: Scratch, model: KatzModel, docs: DataFrame, order: int, discount_up_to: int) -> list[float]:
-    """Store the n-grams and contexts of one order, given the order below, and return its discounts.
 
-    A weight is the mass that a context frees, over what the order below leaves for its unseen words. A context whose
-    counts are all reliable would free nothing, so it is credited with one more, unseen, event.
-    """
-    packing = model._packing
-    keys, ids = packing.keys(order), packing.ids(order)
-    shards = [
-        scratch.keep(model._occurrences(docs, order, shard).groupBy(*keys).agg(F.sum("count").alias("count")))
-        for shard in range(model._shards_of(order))
-    ]
-    discounts = good_turing_discounts(_counts_of_counts(union_all(shards), discount_up_to + 2)[:-1])
-
-    masses = {"total": F.col("count"), "freed": F.col("count") - _kept(discounts), "covered": F.col("probability")}
-    context = [packed.alias(key) for key, packed in packing.pack(ids[:-1]).items()]
-    credit = (F.col("freed") == 0).cast("int")
-    total = F.col("total") + credit
-    weight = (F.col("freed") + credit) / total / (1 - F.col("covered"))
-    for shard, counts in enumerate(shards):
-        with_shorter = packing.look_up(counts, ids[1:], model.table(order - 1), F.col("probability"))
-        sums = with_shorter.groupBy(*context).agg(*[F.sum(mass).alias(name) for name, mass in masses.items()])
-        contexts = sums.select(*packing.keys(order - 1), total.alias("total"), weight.alias("weight"))
-        contexts = model._shard("contexts", order, shard).write_table(contexts)
-        ngrams = packing.look_up(counts, ids[:-1], contexts, F.col("total"))
-        probability = (_kept(discounts) / F.col("total")).alias("probability")
-        model._shard("ngrams", order, shard).write_table(ngrams.select(*keys, "count", probability))
-        scratch.discard(counts)
-    return discounts
+def _write_sorted(rows: DataFrame, location: Location) -> DataFrame:
+    """Store rows in the version of Parquet that holds sorted keys as their differences, and read them back."""
+    options = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
+    rows.write.options(**options).parquet(location.path, mode="overwrite")
+    return location.read_table(rows.schema)
 
 
 def good_turing_discounts(counts_of_counts: Sequence[int]) -> list[float]:
@@ -344,24 +575,95 @@ def _ngrams(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarr
     return columns
 
 
+def _endings(ids: list[np.ndarray], counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For the last 2, 3, ... words of the rows: one row per seen n-gram, and each row's context number and count."""
+
+    def numbered(groups: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return pa.array(groups * (words.max() + 1) + words).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    context = np.zeros(len(counts), np.int64)
+    for older in ids[-2::-1]:
+        context = numbered(context, older)
+        ngram = numbered(context, ids[-1])
+        count = np.bincount(ngram, counts).astype(np.int64)
+        rows = np.empty_like(count)
+        rows[ngram] = np.arange(len(ngram))
+        yield rows[count > 0], context, count[ngram]
+
+
+def _count_columns(order: int) -> list[str]:
+    return [*(f"count{length}" for length in range(2, order)), "count"]
+
+
+def _typed(names: Sequence[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    """The sum of ``count`` by all other columns."""
+    keys = parts[0].drop_columns("count").column_names
+    summed = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return summed.select([*keys, "count_sum"]).rename_columns([*keys, "count"])
+
+
+def _runs_as_lists(rows: pa.RecordBatch, by: list[str]) -> pa.RecordBatch:
+    """One row per run of equal values of ``by``, with lists of the other columns, which are far cheaper to shuffle."""
+    starts = run_starts(*[rows[name].to_numpy() for name in by])
+    offsets, others = np.append(starts, len(rows)), rows.drop_columns(by).column_names
+    lists = {name: pa.ListArray.from_arrays(offsets, rows[name]) for name in others}
+    return pa.record_batch({name: rows[name].take(starts) for name in by} | lists)
+
+
+def _as_lists(rows: DataFrame, by: list[str]) -> DataFrame:
+    """:func:`_runs_as_lists` of a table whose first columns are ``by``."""
+    schema = ", ".join(f"{name} {kind if name in by else f'array<{kind}>'}" for name, kind in rows.dtypes)
+    return rows.mapInArrow(lambda batches: (_runs_as_lists(batch, by) for batch in batches), schema)
+
+
+def _flattened(lists: pa.Table) -> pa.Table:
+    """The rows that :func:`_runs_as_lists` gathered."""
+    lengths = pc.list_value_length(lists["key0"]).to_numpy()
+    return pa.table(
+        {
+            name: pc.list_flatten(column) if pa.types.is_list(column.type) else np.repeat(column.to_numpy(), lengths)
+            for name, column in zip(lists.column_names, lists.columns)
+        }
+    )
+
+
+def _flattened_contents(lists: pa.Table) -> pa.Table:
+    """:func:`_flattened` for a bucket's n-grams and its contexts, which have more columns."""
+    is_sum = pc.field("sums_of") > 0
+    parts = lists.drop_columns(["freed", "covered"]).filter(~is_sum), lists.filter(is_sum)
+    return pa.concat_tables(map(_flattened, parts), promote_options="default")
+
+
 def _split(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Blocks of ``docs``, whose ``tokens`` point into the block's own words, each a ``hash`` with a ``count``."""
+    """A row per document, whose ``tokens`` point into the words of its block, which ``part`` numbers.
+
+    Those words, each a ``hash`` with a ``count``, are dealt over the block's rows, from ``first_code`` on. Parquet
+    is written and read thousands of rows at a time, so a row must not be much larger than a document.
+    """
 
     def split(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, block_bytes):
-            words = Words.of(pc.ascii_lower(chunk["text"]))
+            words, places = Words.of(pc.ascii_lower(chunk["text"])), np.arange(len(chunk) + 1)
             tokens = np.insert(words.codes + 1, words.offsets[1:], 0)
-            block = {
-                "docs": chunk["doc_id"],
-                "lengths": np.diff(words.offsets) + 1,
-                "tokens": tokens,
-                "hash": np.insert(words.hashes(), 0, 0).view(np.int64),
-                "count": np.bincount(tokens),
-            }
-            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(run)], run) for name, run in block.items()})
+            dealt = places * (len(words.distinct) + 1) // len(chunk)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "place": places[:-1],
+                    "first_code": dealt[:-1],
+                    "tokens": pa.ListArray.from_arrays(words.offsets + places, tokens),
+                    "hash": pa.ListArray.from_arrays(dealt, np.insert(words.hashes(), 0, 0).view(np.int64)),
+                    "count": pa.ListArray.from_arrays(dealt, np.bincount(tokens)),
+                }
+            )
 
-    schema = "docs array<bigint>, lengths array<bigint>, tokens array<int>, hash array<bigint>, count array<bigint>"
-    return id_and_text(docs).mapInArrow(split, schema).withColumn("part", F.monotonically_increasing_id())
+    lists = "tokens array<int>, hash array<bigint>, count array<bigint>"
+    rows = id_and_text(docs).mapInArrow(split, f"doc_id bigint, place bigint, first_code bigint, {lists}")
+    return rows.withColumn("part", F.monotonically_increasing_id() - F.col("place")).drop("place")
 
 
 def _counts_of_counts(counts: DataFrame, top: int) -> list[int]:

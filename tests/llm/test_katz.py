@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import katz
 from riskloom.llm.katz import KatzModel, _Packing, fit_and_score, fit_katz, good_turing_discounts
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support import assert_same_rows
@@ -94,6 +95,29 @@ def test_ngrams_too_wide_for_one_key_score_the_same(spark, monkeypatch):
     assert_same_rows(scores.collect(), [direct.row(*row) for row in rows])
 
 
+def test_no_stored_row_holds_more_than_one_document(spark):
+    rows = [(doc_id, " ".join(f"w{doc_id}x{at}" for at in range(20))) for doc_id in range(300)]
+    split = katz._split(documents(spark, rows).coalesce(1), katz.BLOCK_BYTES)
+    assert tuple(split.agg(F.max(F.size("tokens")), F.max(F.size("hash"))).first()) == (21, 21)
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_frequent_words_are_spread_over_buckets_and_score_the_same(spark, monkeypatch, order):
+    monkeypatch.setattr(katz, "_BUCKET_TOKENS", 100)
+    monkeypatch.setattr(KatzModel, "_tasks", lambda *_: 2)
+    rows = corpus(6, 150)
+    model, scores = fit_and_score(documents(spark, rows), F.col("doc_id") < 40, order, shard_tokens=7000)
+    direct = DirectKatz([text for doc_id, text in rows if doc_id is None or doc_id >= 40], order)
+    assert max(model.spreads) > 10
+    assert_same_rows(scores.collect(), [direct.row(*row) for row in rows])
+
+    seen = [direct.seen_and_weight(words) for words, counts in direct.followers.items() if counts and len(words) == 1]
+    chances = sorted(chance for after, _ in seen for chance in after.values())
+    assert sorted(row.probability for row in model.table(2).collect()) == pytest.approx(chances)
+    weights = sorted(weight for _, weight in seen)
+    assert sorted(row.weight for row in model.table(2, "contexts").collect()) == pytest.approx(weights)
+
+
 def test_every_distribution_of_the_direct_model_sums_to_one():
     direct = DirectKatz([text for _, text in corpus(1, 120)], 3)
     outcomes = [*direct.followers[()], "never seen"]
