@@ -1,14 +1,15 @@
 """Exact nearest neighbours among points with a few whole-number coordinates.
 
 Space is cut into cells that hold similar numbers of candidates. A search of its own cell tells how far a query's
-neighbours can be at most, and the query then goes to the other cells within that reach. The cuts come from a
-sample, but decide only which task does what.
+neighbours can be at most, and the query then goes to the other cells within that reach. These lend their useful
+candidates to its own cell, each once for all the queries there, so no list of neighbours is ever stored or shuffled.
+The cuts come from a sample, but decide only which task does what.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ _MOST_LEVELS = 19
 _QUERIES_PER_TASK = 8192
 _DISTANCES_AT_ONCE = 1 << 19
 _UNLIMITED = 1 << 62
+_CANDIDATES = "id bigint, point array<bigint>, label int, place int, cell bigint, copy bigint"
 _NEIGHBOURS = "neighbours array<struct<squared_distance: bigint, id: bigint, label: int>>"
 
 
@@ -101,53 +103,93 @@ def nearest_neighbours(
     place = F.expr("row_number() OVER (PARTITION BY point ORDER BY id)")
     useful = checkpointed(candidates.select("id", "point", "label", place.alias("place")).where(f"place <= {k + 1}"))
     cells = _Cells.fit(useful, width, cell_size)
-    held, placed = checkpointed(cells.place(useful)), cells.place(queries).withColumn("reach", F.lit(_UNLIMITED))
+    held = checkpointed(cells.place(useful))
+    placed = checkpointed(cells.place(queries.groupBy(*queries.columns).agg(F.count("*").alias("repeats"))))
+    asked, at_home = _shared_out(placed.withColumn("reach", F.lit(_UNLIMITED)), held)
+
+    def measure_reach(asked: pa.Table, held: pa.Table) -> pa.Table:
+        reaches = [reach for _, _, reach in _distances(asked, held, k, width)]
+        homes = {"home": asked["cell"], "home_copy": asked["copy"], "reach": np.concatenate(reaches)}
+        return pa.table({name: asked[name] for name in ("id", "point", "cell")} | homes)
+
+    def lend(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held, loans = held.sort_by("id"), []
+        for batch, rows, near, _ in _nearest(asked, held, k, width):
+            loan = pa.table({"cell": batch["home"].take(rows), "copy": batch["home_copy"].take(rows), "near": near})
+            loans.append(_distinct(loan))
+        loans = _distinct(pa.concat_tables(loans))
+        lent = {name: held[name].take(loans["near"]) for name in held.column_names}
+        return pa.table(lent | {"cell": loans["cell"], "copy": loans["copy"]})
 
-    at_home = checkpointed(_search(placed, held, k, width))
-    reach = F.coalesce(F.get("neighbours", k - 1)["squared_distance"], F.lit(_UNLIMITED))
-    away = _search(cells.send_within_reach(at_home.withColumn("reach", reach).drop("neighbours")), held, k, width)
-    found = at_home.unionByName(away.where(F.size("neighbours") > 0))
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-    return found.groupBy(*queries.columns).agg(nearest.alias("neighbours"))
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held, lists = held.sort_by([("id", "ascending"), ("label", "ascending")]), []
+        ids, labels = held["id"].to_numpy(), held["label"].to_numpy()
+        for batch, rows, near, distances in _nearest(asked, held, k, width):
+            fields = pa.record_batch({"squared_distance": distances, "id": ids[near], "label": labels[near]})
+            offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(offsets, fields.to_struct_array()))
+        return asked.append_column("neighbours", pa.concat_arrays(lists))
+
+    reaching = "id bigint, point array<bigint>, cell bigint, home bigint, home_copy bigint, reach bigint"
+    sent = checkpointed(cells.send_within_reach(_in_cells(asked, at_home, measure_reach, reaching)))
+    lent = _in_cells(*_shared_out(sent, held), lend, _CANDIDATES).distinct()
+    schema = ", ".join([*map(" ".join, queries.dtypes), "repeats int", _NEIGHBOURS])
+    found = _in_cells(asked, at_home.unionByName(lent), search, schema)
+    # Equal query rows become one, which pools their lists.
+    pooled = F.slice(F.sort_array(F.flatten(F.array_repeat("neighbours", "repeats"))), 1, k)
+    nearest = F.when(F.col("repeats") > 1, pooled).otherwise(F.col("neighbours"))
+    return found.select(*queries.columns, nearest.alias("neighbours"))
 
 
 def _spread(points: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return points + (ids % 65521 * 40503 % 65521 / 65521)[:, None]
 
 
-def _search(queries: DataFrame, candidates: DataFrame, k: int, width: int) -> DataFrame:
-    """Add each query's nearest ``neighbours`` in its ``cell``. A cell with many queries is served by several tasks."""
-    schema = StructType.fromDDL(", ".join([*map(" ".join, queries.dtypes), _NEIGHBOURS]))
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("id")
-        batches = asked.combine_chunks().to_batches(max(1, _DISTANCES_AT_ONCE // max(1, len(held))))
-        found = pa.concat_arrays([_nearest_in_cell(batch, held, k, width) for batch in batches])
-        return asked.drop_columns("copy").append_column("neighbours", found).cast(to_arrow_schema(schema))
-
-    queries = checkpointed(queries)
+def _shared_out(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored queries and their cells' candidates, each with a ``copy``, since a busy cell takes several tasks."""
     # There is at most one row per cell, and the tree's height is limited.
     copies = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copy")))
     asking = queries.join(copies, "cell").select(*queries.columns, F.pmod(F.xxhash64("id"), "copy").alias("copy"))
     each_copy = F.explode(F.sequence(F.lit(0), F.col("copy") - 1))
-    serving = candidates.join(copies, "cell").withColumn("copy", each_copy)
+    return asking, candidates.join(copies, "cell").withColumn("copy", each_copy)
+
+
+def _in_cells(asking: DataFrame, serving: DataFrame, work: Callable[..., pa.Table], columns: str) -> DataFrame:
+    """What ``work`` makes of the queries and the candidates in each copy of a cell."""
+    schema = StructType.fromDDL(columns)
+
+    def typed(asked: pa.Table, held: pa.Table) -> pa.Table:
+        types = to_arrow_schema(schema)
+        return work(asked, held).select(schema.names).cast(types) if len(asked) else types.empty_table()
+
     # Both sides may come from one table, and a cogroup cannot tell their columns apart unless they are named anew.
     met = asking.toDF(*asking.columns).groupBy("cell", "copy")
-    met = met.cogroup(serving.toDF(*serving.columns).groupBy("cell", "copy"))
-    return met.applyInArrow(search, schema)
-
-
-def _nearest_in_cell(asked: pa.RecordBatch, held: pa.Table, k: int, width: int) -> pa.ListArray:
-    points, others = to_matrix(asked["point"], width), to_matrix(held["point"].combine_chunks(), width)
-    ids, reach = held["id"].to_numpy(), asked["reach"].to_numpy()
-    distances = sum((points[:, axis, None] - others[:, axis]) ** 2 for axis in range(width))
-    distances[asked["id"].to_numpy()[:, None] == ids] = _UNLIMITED + 1
-    if len(ids) > k:
-        reach = np.minimum(reach, np.partition(distances, k - 1)[:, k - 1])
-    rows, near = np.nonzero(distances <= reach[:, None])
-    near = near[np.lexsort((distances[rows, near], rows))]
-    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-    rows, near = rows[kept], near[kept]
-    fields = {"squared_distance": distances[rows, near], "id": ids[near], "label": held["label"].to_numpy()[near]}
-    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+    return met.cogroup(serving.toDF(*serving.columns).groupBy("cell", "copy")).applyInArrow(typed, schema)
+
+
+def _distances(asked: pa.Table, held: pa.Table, k: int, width: int) -> Iterator[tuple]:
+    """Batches of queries, with their squared distances to all candidates, and the reach that ``k`` of those leave."""
+    others, ids = to_matrix(held["point"].combine_chunks(), width).T.copy(), held["id"].to_numpy()
+    for batch in asked.combine_chunks().to_batches(max(1, _DISTANCES_AT_ONCE // max(1, len(held)))):
+        points, reach = to_matrix(batch["point"], width), batch["reach"].to_numpy()
+        distances, gaps = np.zeros((2, len(batch), len(held)), np.int64)
+        for axis in range(width):
+            distances += np.square(np.subtract(points[:, axis, None], others[axis], out=gaps), out=gaps)
+        distances[batch["id"].to_numpy()[:, None] == ids] = _UNLIMITED + 1
+        if len(ids) >= k:
+            reach = np.minimum(reach, np.partition(distances, k - 1)[:, k - 1])
+        yield batch, distances, reach
+
+
+def _nearest(asked: pa.Table, held: pa.Table, k: int, width: int) -> Iterator[tuple]:
+    """Batches of queries, with the query, candidate and distance of each one's nearest pairs. Ties keep their order."""
+    for batch, distances, reach in _distances(asked, held, k, width):
+        rows, near = np.nonzero(distances <= reach[:, None])
+        near = near[np.lexsort((distances[rows, near], rows))]
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        rows, near = rows[kept], near[kept]
+        yield batch, rows, near, distances[rows, near]
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])

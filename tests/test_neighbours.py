@@ -1,11 +1,13 @@
 """Nearest neighbours over many cells, against comparing all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 
 from riskloom.operators import neighbours
 from riskloom.operators.frames import small_table
-from tests.support import by_key
+from tests.support import by_key, plan_of
 
 POINTS = "id bigint, point array<bigint>, label int"
 
@@ -26,3 +28,10 @@ def test_crowded_points_planes_and_ties(spark, monkeypatch, cell_size):
 def test_without_candidates_every_query_stays(spark):
     rows = small_table(spark, [(1, [0, 0], 1)], POINTS)
     assert by_key(neighbours.nearest_neighbours(rows, rows.limit(0), 3, 2), "id")[1]["neighbours"] == []
+
+
+def test_lists_of_neighbours_are_neither_stored_nor_shuffled(spark):
+    rows = small_table(spark, [(at, [at, at % 7], at % 2) for at in range(40)], POINTS)
+    plan = plan_of(neighbours.nearest_neighbours(rows, rows, 3, 2, cell_size=8))
+    moved = re.findall(r"^\(\d+\) (?:Exchange|Scan).*\n(.*)", plan, flags=re.MULTILINE)
+    assert moved and not any("neighbours" in columns or "buf" in columns for columns in moved)
