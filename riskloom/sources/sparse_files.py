@@ -5,6 +5,9 @@ Zeros are left out. Null is ``nan``, infinities are ``inf`` and ``-inf``, and no
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +28,19 @@ def write_sparse(rows: DataFrame, location: Location) -> None:
 
 def read_sparse(location: Location, width: int) -> DataFrame:
     """``label, values, comment`` of every line, with all ``width`` values."""
-    lines = location.spark.read.text(location.path).select(
-        F.split(F.substring_index("value", " #", 1), " ").alias("fields"),
+
+    # Spark's own cast reaches "nan" and "inf" only by way of an exception, which is slow when many values are missing.
+    @F.arrow_udf("array<double>")
+    def all_values(texts: pa.Array) -> pa.Array:
+        fields = pc.split_pattern(pc.replace_substring(texts, ":", " "), " ")
+        numbers = np.delete(fields.flatten().cast(pa.float64()).to_numpy(), fields.offsets.to_numpy()[:-1])
+        rows = np.repeat(np.arange(len(texts)), fields.value_lengths().to_numpy() // 2)
+        values, wanted = np.zeros((len(texts), width)), numbers[::2] <= width
+        values[rows[wanted], numbers[::2][wanted].astype(np.int64) - 1] = numbers[1::2][wanted]
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, pa.array(values.ravel(), from_pandas=True))
+
+    return location.spark.read.text(location.path).select(
+        F.substring_index("value", " ", 1).cast("int").alias("label"),
+        all_values(F.substring_index("value", " #", 1)).alias("values"),
         F.get(F.split("value", " # ", 2), 1).alias("comment"),
     )
-    pairs = F.slice("fields", 2, F.size("fields"))
-    parsed = lines.select(
-        F.col("fields")[0].cast("int").alias("label"),
-        F.transform(pairs, lambda pair: F.substring_index(pair, ":", 1).cast("int")).alias("indices"),
-        F.transform(pairs, lambda pair: nan_to_null(F.substring_index(pair, ":", -1).cast("double"))).alias("numbers"),
-        "comment",
-    )
-    # Every number follows a run of zeros. The last run has no number, and gets a null that is cut off again.
-    ends, starts = F.array_append("indices", width + 1), F.array_prepend("indices", 0)
-    zeros = F.zip_with(ends, starts, lambda end, start: F.array_repeat(F.lit(0.0), end - start - 1))
-    runs = F.zip_with(zeros, "numbers", lambda run, number: F.concat(run, F.array(number)))
-    return parsed.select("label", F.slice(F.flatten(runs), 1, width).alias("values"), "comment")

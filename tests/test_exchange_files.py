@@ -12,7 +12,8 @@ from riskloom.plans.csv_import import import_csv_tables
 from riskloom.plans.matrix_export import export_matrix
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import COLUMN_TYPES, INPUT_TABLES
-from tests.support import assert_same_rows
+from riskloom.sources.sparse_files import read_sparse, write_sparse
+from tests.support import assert_same_rows, plan_of
 
 
 def lines_of(folder):
@@ -50,3 +51,11 @@ def test_sparse_lines_omit_zeros_and_lose_nothing(spark, folder, tmp_path):
     assert sorted(lines_of(tmp_path / "labelled")) == ["0 # train 2", "1 1:-inf 3:0.30000000000000004 # train 1"]
     assert lines_of(tmp_path / "unlabelled") == ["0 1:nan # test 1"]
     assert sorted(map(tuple, exported.collect())) == sorted((*key, [a, 0.0, z]) for *key, z, a in rows)
+
+
+def test_sparse_lines_are_parsed_exactly_and_not_value_by_value(spark, folder):
+    rows = [(1, [5e-324, None, 0.0, -1.7976931348623157e308, inf, 1e-7 / 3], "a: # b"), (0, [0.0] * 6, "zeros")]
+    write_sparse(small_table(spark, rows, "label int, values array<double>, comment string").coalesce(1), folder)
+    read = read_sparse(folder, 6)
+    assert list(map(tuple, read.collect())) == rows
+    assert "lambdafunction" not in plan_of(read)
