@@ -11,7 +11,7 @@ from riskloom.features.installments import installment_block
 from riskloom.operators.encoding import fit_vocabulary, one_hot
 from riskloom.operators.frames import small_table
 from riskloom.operators.rollup import PROFILE, level_statistics, roll_up, row_count, statistics
-from tests.support import assert_same_rows, assert_same_table, by_key, table_of
+from tests.support import assert_same_rows, assert_same_table, by_key, plan_of, table_of
 
 EVERY_STATISTIC = {"x": ("min", "max", "mean", "sum", "var", "size", "count", "nunique")}
 
@@ -126,3 +126,15 @@ def test_card_block_covers_whatever_columns_it_is_given(spark):
     names = [f"cc_{column}_{name}" for column in ("fee", "blocked", "brand_x", "brand_nan") for name in PROFILE]
     assert list(row) == ["sk_id_curr", *names, "cc_count"]
     assert (row["cc_fee_var"], row["cc_blocked_mean"], row["cc_brand_x_var"]) == (2.0, 0.5, 0.5)
+
+
+def test_many_credits_are_rolled_up_in_bounded_tasks_to_the_same_rows(spark, monkeypatch, like_a_cluster):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    credits = table_of(spark, "bureau", "sk_id_curr sk_id_bureau day_cred", *[(at % 3, at, -at) for at in range(tasks)])
+    balances = table_of(spark, "bureau_balance", "sk_id_bureau mos_bal status", (0, -1, "C"), (1, -2, "0"))
+    inputs = credits, balances, fit_vocabulary(credits), fit_vocabulary(balances)
+    expected = bureau_block(*inputs).collect()
+    monkeypatch.setattr("riskloom.features.bureau._CREDITS_PER_TASK", 1)
+    block = bureau_block(*inputs)
+    assert plan_of(block).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert_same_rows(block.collect(), expected)
