@@ -50,6 +50,8 @@ _BUCKETS_PER_TASK = 16
 _MASSES = ("count", "freed", "covered")
 # The two factors of a token's probability that a bucket can be asked for: the weights of all contexts, and the rest.
 _WEIGHTS, _REST = 1, 2
+# A request's ``asker`` is a smallint: the document's place in its chunk, and then the factors.
+_PLACE_BITS, _FACTOR_BITS = 13, 2
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,18 @@ class _Packing:
         groups = self._groups(ids)
         return {key: reduce(lambda high, low: high * (1 << self.bits) + low, group) for key, group in groups.items()}
 
+    def narrow_types(self, order: int) -> dict[str, str]:
+        """For each key, the type in which it is shuffled."""
+        groups = self._groups(range(order))
+        return {key: "int" if len(group) * self.bits < 32 else "bigint" for key, group in groups.items()}
+
+    def narrow_lists(self, order: int) -> str:
+        return ", ".join(f"{key} array<{kind}>" for key, kind in self.narrow_types(order).items())
+
+    def pack_narrow(self, ids: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+        kinds = self.narrow_types(len(ids))
+        return {key: each.astype(np.int32) if kinds[key] == "int" else each for key, each in self.pack(ids).items()}
+
     def ids(self, order: int) -> list[Column]:
         return [
             F.shiftright(key, self.bits * (places[-1] - place)).bitwiseAND((1 << self.bits) - 1)
@@ -75,7 +89,7 @@ class _Packing:
 
     def unpack(self, rows: pa.Table, order: int) -> list[np.ndarray]:
         return [
-            (rows[key].to_numpy() >> self.bits * (places[-1] - place)) & ((1 << self.bits) - 1)
+            (rows[key].cast(pa.int64()).to_numpy() >> self.bits * (places[-1] - place)) & ((1 << self.bits) - 1)
             for key, places in self._groups(range(order)).items()
             for place in places
         ]
@@ -133,7 +147,8 @@ class _Estimator:
     def occurrences(self, docs: Batches, shard: int | None = None) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """Chunk by chunk, the document of every token, or of one shard's, and the n-gram that it ends."""
         for batch in docs:
-            cuts = run_starts(offsets_of(batch["ids"].value_lengths().to_numpy())[:-1] // _TOKENS_AT_ONCE)
+            starts, numbers = offsets_of(batch["ids"].value_lengths().to_numpy())[:-1], batch["doc"].to_numpy()
+            cuts = run_starts(starts // _TOKENS_AT_ONCE, (numbers - numbers[:1]) >> _PLACE_BITS)
             for first, stop in pairwise([*cuts, len(batch)]):
                 chunk = batch.slice(first, stop - first)
                 offsets = offsets_of(chunk["ids"].value_lengths().to_numpy())
@@ -280,8 +295,10 @@ class KatzModel:
 
     def _contents(self, shard: int) -> DataFrame:
         """A shard's n-grams, and the ``sums_of`` the spread contexts of each order, as lists by bucket."""
-        tables = self._counts(shard), self._shard("spread-contexts", shard).read_table()
-        return union_all([_as_lists(table, ["bucket", "sums_of"]) for table in tables])
+        narrow = {key: F.col(key).cast(kind) for key, kind in self._packing.narrow_types(self.order).items()}
+        counts = _as_lists(self._counts(shard).drop("sums_of").withColumns(narrow), ["bucket"])
+        sums = _as_lists(self._shard("spread-contexts", shard).read_table().withColumns(narrow), ["bucket", "sums_of"])
+        return union_all([counts.withColumn("sums_of", F.lit(0)), sums])
 
     def _encode(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
         """Replace stored blocks by a numbered row per document, with its word ids and what needs only word counts."""
@@ -344,37 +361,37 @@ class KatzModel:
         def ask(batches: Batches) -> Batches:
             for owners, ids in estimator.occurrences(batches, shard):
                 asking, buckets, factors = estimator.requests(ids)
-                by_bucket = pc.sort_indices(buckets).to_numpy()
-                rows = {"bucket": buckets[by_bucket], "chunk": np.full(len(asking), owners[0])}
-                rows["factors"], asking = factors[by_bucket], asking[by_bucket]
-                rows |= {name: each[asking] for name, each in ({"doc": owners} | estimator.packing.pack(ids)).items()}
+                by_bucket, chunk = pc.sort_indices(buckets).to_numpy(), owners.min()
+                rows, asking = {"bucket": buckets[by_bucket], "chunk": np.full(len(asking), chunk)}, asking[by_bucket]
+                rows["asker"] = (owners - chunk).astype(np.int16)[asking] << _FACTOR_BITS | factors[by_bucket]
+                rows |= {key: each[asking] for key, each in estimator.packing.pack_narrow(ids).items()}
                 yield _runs_as_lists(pa.record_batch(rows), ["bucket", "chunk"])
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             asked, held = (side.drop_columns(["bucket", "copy"]) for side in (asked, held))
             asked, held = _flattened(asked), _flattened_contents(held)
-            weights, factors = 0.0, asked["factors"].to_numpy()
+            weights, askers = 0.0, asked["asker"].to_numpy()
+            chunks, places, factors = asked["chunk"].to_numpy(), askers >> _FACTOR_BITS, askers & (_WEIGHTS | _REST)
             for level in estimator.levels(pa.concat_tables([held, asked.select(keys)], promote_options="default")):
                 weights = weights + np.log10(level.weight[len(held) :])
             whole = np.log10(level.probability[len(held) :])
             scores = np.select([factors == _WEIGHTS, factors == _REST], [weights, whole - weights], whole)
-            firsts = run_starts(asked["doc"].to_numpy())
-            rows = {name: asked[name].to_numpy()[firsts] for name in ("chunk", "doc")}
-            rows["score"] = np.add.reduceat(scores, firsts)
+            firsts = run_starts(chunks, places)
+            rows = {"chunk": chunks[firsts], "place": places[firsts], "score": np.add.reduceat(scores, firsts)}
             return pa.table(_runs_as_lists(pa.record_batch(rows), ["chunk"]))
 
         copies = copies.where(F.col("shard") == shard).drop("shard")
         groups, copies = copies.agg(F.sum("copies")).first()[0] or 1, F.broadcast(copies)
-        schema = f"bucket bigint, chunk bigint, factors array<tinyint>, {_typed(['doc', *keys], 'array<bigint>')}"
+        schema = f"bucket bigint, chunk bigint, asker array<smallint>, {self._packing.narrow_lists(self.order)}"
         asking = docs.select("doc", "ids").mapInArrow(ask, schema).join(copies, "bucket")
         serving = self._contents(shard).join(copies, "bucket")
         asking, serving = [
             self._grouped(rows.withColumn("copy", F.expr(copy)).drop("copies"), "bucket", "copy", buckets=groups)
             for rows, copy in ((asking, "pmod(xxhash64(chunk), copies)"), (serving, "explode(sequence(0, copies - 1))"))
         ]
-        answers = asking.cogroup(serving).applyInArrow(answer, "chunk bigint, doc array<bigint>, score array<double>")
-        scores = answers.repartition(self._tasks(groups), "chunk").selectExpr("chunk", "inline(arrays_zip(doc, score))")
-        return scores.groupBy("chunk", "doc").agg(F.sum("score").alias("score")).drop("chunk")
+        schema = "chunk bigint, place array<smallint>, score array<double>"
+        answers = asking.cogroup(serving).applyInArrow(answer, schema).mapInArrow(_merged_answers, schema)
+        return self._grouped(answers, "chunk", buckets=groups).applyInArrow(_chunk_scores, "doc bigint, score double")
 
 
 def fit_katz(
@@ -478,7 +495,7 @@ def _store_counts(model: KatzModel, docs: DataFrame, shard: int) -> DataFrame:
 
     def count_chunks(batches: Batches) -> Batches:
         for owners, ids in estimator.occurrences(batches, shard):
-            rows = {"bucket": estimator.bucket(*ids[-2:])} | estimator.packing.pack(ids)
+            rows = {"bucket": estimator.bucket(*ids[-2:])} | estimator.packing.pack_narrow(ids)
             counted = _summed([pa.table(rows | {"count": np.ones_like(owners)})])
             for batch in counted.combine_chunks().sort_by("bucket").to_batches():
                 yield _runs_as_lists(batch, ["bucket"])
@@ -496,9 +513,10 @@ def _store_counts(model: KatzModel, docs: DataFrame, shard: int) -> DataFrame:
             once = np.zeros_like(count)
             once[distinct] = count[distinct]
             rows = rows.append_column(name, pa.array(once))
-        yield from rows.select(["bucket", *keys, *names]).to_batches(1 << 16)
+        wide = {name: rows[name].cast(pa.int64()) for name in ["bucket", *keys, *names]}
+        yield from pa.table(wide).to_batches(1 << 16)
 
-    schema = f"bucket bigint, {_typed([*keys, 'count'], 'array<bigint>')}"
+    schema = f"bucket bigint, {model._packing.narrow_lists(model.order)}, count array<bigint>"
     buckets = model._grouped(docs.select("doc", "ids").mapInArrow(count_chunks, schema), "bucket")
     counts = buckets.applyInArrow(count_bucket, _typed(["bucket", *keys, *names], "bigint"))
     return _write_sorted(counts, model._shard(f"ngrams-{model.order}", shard))
@@ -622,7 +640,7 @@ def _as_lists(rows: DataFrame, by: list[str]) -> DataFrame:
 
 def _flattened(lists: pa.Table) -> pa.Table:
     """The rows that :func:`_runs_as_lists` gathered."""
-    lengths = pc.list_value_length(lists["key0"]).to_numpy()
+    lengths = pc.list_value_length(next(each for each in lists.columns if pa.types.is_list(each.type))).to_numpy()
     return pa.table(
         {
             name: pc.list_flatten(column) if pa.types.is_list(column.type) else np.repeat(column.to_numpy(), lengths)
@@ -638,6 +656,23 @@ def _flattened_contents(lists: pa.Table) -> pa.Table:
     return pa.concat_tables(map(_flattened, parts), promote_options="default")
 
 
+def _merged_answers(batches: Batches) -> Batches:
+    """Add up what the buckets of a batch say about the same document, so that it is shuffled only once."""
+    for batch in batches:
+        rows = _flattened(pa.table(batch).sort_by("chunk"))
+        sums = rows.group_by(["chunk", "place"], use_threads=False).aggregate([("score", "sum")]).sort_by("chunk")
+        sums = sums.select(["chunk", "place", "score_sum"]).rename_columns(["chunk", "place", "score"])
+        for merged in sums.combine_chunks().to_batches():
+            yield _runs_as_lists(merged, ["chunk"])
+
+
+def _chunk_scores(answers: pa.Table) -> pa.Table:
+    """``doc, score`` from all answers to one chunk, which is numbered as its first document."""
+    places, scores = (pc.list_flatten(answers[name]).to_numpy() for name in ("place", "score"))
+    answered = np.flatnonzero(np.bincount(places))
+    return pa.table({"doc": answers["chunk"][0].as_py() + answered, "score": np.bincount(places, scores)[answered]})
+
+
 def _split(docs: DataFrame, block_bytes: int) -> DataFrame:
     """A row per document, whose ``tokens`` point into the words of its block, which ``part`` numbers.
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,26 @@ def test_frequent_words_are_spread_over_buckets_and_score_the_same(spark, monkey
     assert sorted(row.weight for row in model.table(2, "contexts").collect()) == pytest.approx(weights)
 
 
+def test_the_answers_of_many_buckets_leave_a_task_as_one_sum_per_document():
+    answers = [
+        {"chunk": 7, "place": [0, 2], "score": [-1.0, -0.5]},
+        {"chunk": 1 << 33, "place": [2, 8191], "score": [-2.0, 0.0]},
+    ]
+    (merged,) = katz._merged_answers([pa.RecordBatch.from_pylist(answers * 50)])
+    assert len(merged) == 2 and len(merged["score"].flatten()) == 4
+    assert [katz._chunk_scores(pa.table(merged.slice(at, 1))).to_pydict() for at in range(2)] == [
+        {"doc": [7, 9], "score": [-50.0, -25.0]},
+        {"doc": [(1 << 33) + 2, (1 << 33) + 8191], "score": [-100.0, 0.0]},
+    ]
+
+
+def test_more_short_documents_than_a_chunk_holds_keep_their_own_scores(spark):
+    rows = [(doc_id, f"w{doc_id % 89} w{doc_id**2 % 101}") for doc_id in range(9000)]
+    _, scores = fit_and_score(documents(spark, rows).coalesce(1), F.lit(False))
+    direct = DirectKatz([text for _, text in rows], 3)
+    assert_same_rows(scores.collect(), [direct.row(*row) for row in rows])
+
+
 def test_every_distribution_of_the_direct_model_sums_to_one():
     direct = DirectKatz([text for _, text in corpus(1, 120)], 3)
     outcomes = [*direct.followers[()], "never seen"]
