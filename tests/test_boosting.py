@@ -4,6 +4,7 @@ import inspect
 import logging
 import re
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import replace
 from math import inf, nan
 
@@ -178,6 +179,25 @@ def test_over_several_partitions_each_leaf_is_a_newton_step_on_enough_rows(train
         assert len(rows) > 1 and rows.min() >= 300
 
 
+def test_a_chunk_reads_its_training_rows_once_and_grows_the_same_trees(spark, training, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(target, fold):
+        reads.add(int(fold != 1))
+        return target
+
+    watched = replace(training, rows=training.rows.withColumn("target", counted("target", "fold")))
+    watched, settings = replace(watched, fewest_rows_per_task=500), replace(SETTINGS, trees_per_step=2)
+    grown = fit_model(watched, 1, settings, training.features[:3]).grown
+    assert reads.value == training.size_without(1)[0]
+
+    monkeypatch.setattr(boosting, "_decoded", nullcontext)
+    direct = fit_model(watched, 1, settings, training.features[:3]).grown
+    _, values = labels_and_values(training, training.rows, grown.columns)
+    assert grown.columns == direct.columns and grown.log_odds(values) == approx(direct.log_odds(values), abs=1e-12)
+
+
 def test_shuffled_labels_cannot_be_learned(matrix):
     scrambled = matrix.withColumn("target", (F.pmod(F.hash("sk_id_curr"), 4) == 0).cast("int"))
     with open_training_set(scrambled, THREE_FOLDS) as training:
