@@ -1 +1 @@
-"""Default models on Spark ML: cross-validated boosted trees, their scores and their explanations."""
+"""Default models on Spark: cross-validated boosted trees, their scores and their explanations."""
