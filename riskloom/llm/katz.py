@@ -20,19 +20,32 @@ those buckets, which supplies its weight for words whose own bucket has never se
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-
-from riskloom.llm.batches import Batches, Words, id_and_text, offsets_of, run_starts, text_chunks
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from riskloom.llm.batches import (
+    Batches,
+    Words,
+    binary_runs,
+    id_and_text,
+    joined_bytes,
+    offsets_of,
+    run_starts,
+    text_chunks,
+)
 from riskloom.llm.storage import Scratch, scratch_tables, stored
 from riskloom.operators.frames import union_all
 from riskloom.operators.ordering import with_running_totals
@@ -60,6 +73,10 @@ class _Packing:
 
     bits: int
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.dtype("<i4" if self.bits < 32 else "<i8")
+
     def keys(self, order: int) -> list[str]:
         return list(self._groups(range(order)))
 
@@ -80,14 +97,7 @@ class _Packing:
         kinds = self.narrow_types(len(ids))
         return {key: each.astype(np.int32) if kinds[key] == "int" else each for key, each in self.pack(ids).items()}
 
-    def ids(self, order: int) -> list[Column]:
-        return [
-            F.shiftright(key, self.bits * (places[-1] - place)).bitwiseAND((1 << self.bits) - 1)
-            for key, places in self._groups(range(order)).items()
-            for place in places
-        ]
-
-    def unpack(self, rows: pa.Table, order: int) -> list[np.ndarray]:
+    def unpack(self, rows: pa.Table | pa.RecordBatch, order: int) -> list[np.ndarray]:
         return [
             (rows[key].cast(pa.int64()).to_numpy() >> self.bits * (places[-1] - place)) & ((1 << self.bits) - 1)
             for key, places in self._groups(range(order)).items()
@@ -100,9 +110,10 @@ class _Packing:
 
 
 class _Level(NamedTuple):
-    """What one order makes of the last words of each row. ``distinct`` names one row per n-gram that was seen."""
+    """What one order makes of the n-grams that end the rows. ``ngram`` is each row's, and ``row`` is one of each."""
 
-    distinct: np.ndarray
+    ngram: np.ndarray
+    row: np.ndarray
     context: np.ndarray
     count: np.ndarray
     probability: np.ndarray
@@ -110,8 +121,9 @@ class _Level(NamedTuple):
     weight: np.ndarray
     masses_by_context: list[np.ndarray]
 
-    def context_rows(self) -> np.ndarray:
-        return self.distinct[np.unique(self.context[self.distinct], return_index=True)[1]]
+    def one_per_seen_context(self) -> np.ndarray:
+        seen = np.flatnonzero(self.count)
+        return seen[np.unique(self.context[seen], return_index=True)[1]]
 
 
 @dataclass(frozen=True)
@@ -147,14 +159,14 @@ class _Estimator:
     def occurrences(self, docs: Batches, shard: int | None = None) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """Chunk by chunk, the document of every token, or of one shard's, and the n-gram that it ends."""
         for batch in docs:
-            starts, numbers = offsets_of(batch["ids"].value_lengths().to_numpy())[:-1], batch["doc"].to_numpy()
-            cuts = run_starts(starts // _TOKENS_AT_ONCE, (numbers - numbers[:1]) >> _PLACE_BITS)
+            lengths = pc.binary_length(batch["ids"]).to_numpy() // self.packing.id_type.itemsize
+            numbers = batch["doc"].to_numpy()
+            cuts = run_starts(offsets_of(lengths)[:-1] // _TOKENS_AT_ONCE, (numbers - numbers[:1]) >> _PLACE_BITS)
             for first, stop in pairwise([*cuts, len(batch)]):
-                chunk = batch.slice(first, stop - first)
-                offsets = offsets_of(chunk["ids"].value_lengths().to_numpy())
-                ids = _ngrams(chunk["ids"].flatten().to_numpy(), offsets[:-1], self.order)
+                tokens = np.frombuffer(joined_bytes(batch["ids"][first:stop]), self.packing.id_type)
+                ids = _ngrams(tokens, offsets_of(lengths[first:stop])[:-1], self.order)
                 own = slice(None) if shard is None else np.flatnonzero(ids[-2] % self.shards == shard)
-                if len(owners := np.repeat(chunk["doc"].to_numpy(), np.diff(offsets))[own]):
+                if len(owners := np.repeat(numbers[first:stop], lengths[first:stop])[own]):
                     yield owners, [column[own].astype(np.int64) for column in ids]
 
     def requests(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,23 +185,26 @@ class _Estimator:
         """
         ids, sums_of = self.packing.unpack(rows, self.order), rows["sums_of"].fill_null(0).to_numpy()
         counts = np.where(sums_of == 0, rows["count"].fill_null(0).to_numpy(), 0)
-        kept, total = self.kept(1, self.word_counts(ids[-1])), self.unigram_total
-        probability = kept / total
-        for order, (distinct, context, count) in enumerate(_endings(ids, counts), start=2):
-            kept_below, total_below, kept = kept, total, self.kept(order, count)
-            masses = [
-                np.bincount(context[distinct], mass[distinct], context.max() + 1)
-                for mass in (count, count - kept, kept_below)
-            ]
+        level = kept = None
+        for order, (ngram, row, context, count) in enumerate(_endings(ids, counts), start=2):
+            if level is None:
+                kept_below, total_below = self.kept(1, self.word_counts(ids[-1][row])), self.unigram_total
+                probability = kept_below / total_below
+            else:
+                shorter = level.ngram[row]
+                kept_below, total_below, probability = kept[shorter], level.total[shorter], level.probability[shorter]
+            kept = self.kept(order, count)
+            masses = [np.bincount(context, mass) for mass in (count, count - kept, kept_below * (count > 0))]
             if len(summed := np.flatnonzero(sums_of == order)):
                 for mass, name in zip(masses, _MASSES):
-                    mass[context[summed]] = rows[name].take(summed).to_numpy()
+                    mass[context[ngram[summed]]] = rows[name].take(summed).to_numpy()
             seen, freed, covered = masses
             credit = freed == 0
             total = (seen + credit)[context]
             weight = (freed + credit)[context] / total / (1 - covered[context] / total_below)
             probability = np.where(count > 0, kept / total, weight * probability)
-            yield _Level(distinct, context, count, probability, total, weight, masses)
+            level = _Level(ngram, row, context, count, probability, total, weight, masses)
+            yield level
 
 
 @dataclass(frozen=True, repr=False)
@@ -251,12 +266,13 @@ class KatzModel:
 
         def listed(bucket: pa.Table) -> pa.Table:
             rows = _flattened_contents(bucket)
-            ids, level = packing.unpack(rows, estimator.order)[-order:], list(estimator.levels(rows))[order - 2]
+            level = list(estimator.levels(rows))[order - 2]
+            ids = packing.unpack(rows.take(level.row), estimator.order)[-order:]
             if kind == "ngrams":
                 values = {"count": level.count, "probability": level.probability}
-                return pa.table(packing.pack(ids) | values).take(level.distinct)
+                return pa.table(packing.pack(ids) | values).filter(level.count > 0)
             values = {"total": level.total.astype(np.int64), "weight": level.weight}
-            return pa.table(packing.pack(ids[:-1]) | values).take(level.context_rows())
+            return pa.table(packing.pack(ids[:-1]) | values).take(level.one_per_seen_context())
 
         if kind == "ngrams":
             schema = f"{_typed(packing.keys(order), 'bigint')}, count bigint, probability double"
@@ -289,26 +305,32 @@ class KatzModel:
     def _grouped(self, rows: DataFrame, *by: str, buckets: int | None = None) -> GroupedData:
         return rows.repartition(self._tasks(buckets or self.buckets), *by).groupBy(*by)
 
-    def _counts(self, shard: int) -> DataFrame:
-        counts = self._shard(f"ngrams-{self.order}", shard).read_table()
-        return counts.select("bucket", F.lit(0).alias("sums_of"), *self._keys, "count")
+    def _counts(self, shard: int, only_spread: bool = False) -> DataFrame:
+        """A shard's n-grams, or those after a spread word, as lists by bucket."""
+        packing, order, spread_words = self._packing, self.order, len(self.spreads)
+
+        def is_spread(rows: pa.RecordBatch) -> np.ndarray:
+            return packing.unpack(rows, order)[-2] < spread_words
+
+        table, listed = self._shard(f"ngrams-{order}", shard), f"{packing.narrow_lists(order)}, count array<bigint>"
+        counts = _read_as_lists(table, ["bucket"], listed, is_spread if only_spread else None)
+        return counts.withColumn("sums_of", F.lit(0))
 
     def _contents(self, shard: int) -> DataFrame:
         """A shard's n-grams, and the ``sums_of`` the spread contexts of each order, as lists by bucket."""
-        narrow = {key: F.col(key).cast(kind) for key, kind in self._packing.narrow_types(self.order).items()}
-        counts = _as_lists(self._counts(shard).drop("sums_of").withColumns(narrow), ["bucket"])
-        sums = _as_lists(self._shard("spread-contexts", shard).read_table().withColumns(narrow), ["bucket", "sums_of"])
-        return union_all([counts.withColumn("sums_of", F.lit(0)), sums])
+        masses = "count array<bigint>, freed array<double>, covered array<double>"
+        listed = f"{self._packing.narrow_lists(self.order)}, {masses}"
+        sums = _read_as_lists(self._shard("spread-contexts", shard), ["bucket", "sums_of"], listed)
+        return union_all([self._counts(shard), sums])
 
     def _encode(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
         """Replace stored blocks by a numbered row per document, with its word ids and what needs only word counts."""
         estimator, add_one_total = self._estimator, self.train_tokens + self.vocabulary_size + 1
-        id_type, id_name = (np.int32, "int") if self._packing.bits < 32 else (np.int64, "bigint")
 
         def encode(block: pa.Table, known: pa.Table) -> pa.Table:
             lengths = pc.list_value_length(block["tokens"]).cast(pa.int64())
             offsets, tokens = offsets_of(lengths.to_numpy()), pc.list_flatten(block["tokens"]).to_numpy()
-            ids = np.full(tokens.max() + 1, _UNKNOWN, id_type)
+            ids = np.full(tokens.max() + 1, _UNKNOWN, estimator.packing.id_type)
             ids[known["code"].to_numpy()] = known["id"].to_numpy()
             counts = estimator.word_counts(ids)
             by_word = {
@@ -319,7 +341,7 @@ class KatzModel:
             return pa.table(
                 {"part": block["part"], "doc_id": block["doc_id"], "n_tokens": lengths}
                 | {name: np.add.reduceat(values[tokens], offsets[:-1]) for name, values in by_word.items()}
-                | {"ids": pa.ListArray.from_arrays(offsets, ids[tokens])}
+                | {"ids": binary_runs(ids[tokens], offsets)}
             )
 
         wanted = blocks.select("part", "first_code", F.posexplode("hash").alias("at", "hash"))
@@ -328,7 +350,7 @@ class KatzModel:
         known = scratch.keep(known.select("wanted_by", "code", "id"))
         met = blocks.select("part", "doc_id", "tokens").groupBy("part").cogroup(known.groupBy("wanted_by"))
         schema = "part bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        docs = met.applyInArrow(encode, f"{schema}, ids array<{id_name}>")
+        docs = met.applyInArrow(encode, f"{schema}, ids binary")
         docs = scratch.replace(blocks, docs.withColumn("doc", F.monotonically_increasing_id()))
         scratch.discard(known)
         return docs
@@ -370,12 +392,12 @@ class KatzModel:
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             asked, held = (side.drop_columns(["bucket", "copy"]) for side in (asked, held))
             asked, held = _flattened(asked), _flattened_contents(held)
-            weights, askers = 0.0, asked["asker"].to_numpy()
+            weights, askers = 1.0, asked["asker"].to_numpy()
             chunks, places, factors = asked["chunk"].to_numpy(), askers >> _FACTOR_BITS, askers & (_WEIGHTS | _REST)
             for level in estimator.levels(pa.concat_tables([held, asked.select(keys)], promote_options="default")):
-                weights = weights + np.log10(level.weight[len(held) :])
-            whole = np.log10(level.probability[len(held) :])
-            scores = np.select([factors == _WEIGHTS, factors == _REST], [weights, whole - weights], whole)
+                weights = weights * level.weight[level.ngram[len(held) :]]
+            whole = level.probability[level.ngram[len(held) :]]
+            scores = np.log10(np.select([factors == _WEIGHTS, factors == _REST], [weights, whole / weights], whole))
             firsts = run_starts(chunks, places)
             rows = {"chunk": chunks[firsts], "place": places[firsts], "score": np.add.reduceat(scores, firsts)}
             return pa.table(_runs_as_lists(pa.record_batch(rows), ["chunk"]))
@@ -509,9 +531,9 @@ def _store_counts(model: KatzModel, docs: DataFrame, shard: int) -> DataFrame:
         rows = _summed(parts)
         rows = rows.take(np.argsort(rows["key0"].to_numpy()))
         shorter = _endings(estimator.packing.unpack(rows, estimator.order)[1:], rows["count"].to_numpy())
-        for name, (distinct, _, count) in zip(names, shorter):
-            once = np.zeros_like(count)
-            once[distinct] = count[distinct]
+        for name, (_, row, _, count) in zip(names, shorter):
+            once = np.zeros(len(rows), np.int64)
+            once[row] = count
             rows = rows.append_column(name, pa.array(once))
         wide = {name: rows[name].cast(pa.int64()) for name in ["bucket", *keys, *names]}
         yield from pa.table(wide).to_batches(1 << 16)
@@ -533,7 +555,8 @@ def _store_spread_contexts(model: KatzModel, shard: int) -> None:
         rows, parts = _flattened(bucket), []
         ids = estimator.packing.unpack(rows, estimator.order)
         for order, level in enumerate(estimator.levels(rows), start=2):
-            at = level.context_rows()
+            ngrams = level.one_per_seen_context()
+            at = level.row[ngrams]
             context = [column[at] * (-order <= place < -1) for place, column in enumerate(ids, start=-len(ids))]
             part = {
                 "bucket": rows["bucket"].take(at),
@@ -541,13 +564,12 @@ def _store_spread_contexts(model: KatzModel, shard: int) -> None:
                 "homes": np.ones_like(at) if order > 2 else estimator.spread(context[-2]),
                 "sums_of": np.full(len(at), order),
             }
-            masses = {name: mass[level.context[at]] for name, mass in zip(_MASSES, level.masses_by_context)}
+            masses = {name: mass[level.context[ngrams]] for name, mass in zip(_MASSES, level.masses_by_context)}
             parts.append(pa.table(part | estimator.packing.pack(context) | masses))
         return pa.concat_tables(parts)
 
     context = ["home", "homes", "sums_of", *keys]
-    spread = model._counts(shard).where(model._packing.ids(model.order)[-2] < len(model.spreads))
-    buckets = model._grouped(_as_lists(spread, ["bucket", "sums_of"]), "bucket")
+    buckets = model._grouped(model._counts(shard, only_spread=True), "bucket")
     parts = buckets.applyInArrow(partial_sums, f"{_typed(['bucket', *context], 'bigint')}, {_typed(_MASSES, 'double')}")
     sums = parts.repartition(model._tasks(model.buckets), *keys).groupBy(*keys, "sums_of", "home", "homes")
     sums = sums.agg(F.collect_list("bucket").alias("seen_in"), *[F.sum(name).alias(name) for name in _MASSES])
@@ -593,20 +615,27 @@ def _ngrams(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarr
     return columns
 
 
-def _endings(ids: list[np.ndarray], counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the last 2, 3, ... words of the rows: one row per seen n-gram, and each row's context number and count."""
-
-    def numbered(groups: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return pa.array(groups * (words.max() + 1) + words).dictionary_encode().indices.to_numpy().astype(np.int64)
-
+def _endings(ids: list[np.ndarray], counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the last 2, 3, ... words of the rows: each row's n-gram, and per n-gram a row, its context and its count."""
     context = np.zeros(len(counts), np.int64)
     for older in ids[-2::-1]:
-        context = numbered(context, older)
-        ngram = numbered(context, ids[-1])
-        count = np.bincount(ngram, counts).astype(np.int64)
-        rows = np.empty_like(count)
-        rows[ngram] = np.arange(len(ngram))
-        yield rows[count > 0], context, count[ngram]
+        context = _numbered(context, older)
+        ngram = _numbered(context, ids[-1])
+        row, count = _totals(ngram, counts)
+        yield ngram, row, context[row], count
+
+
+def _numbered(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs from 0, in the order in which they first occur."""
+    return pd.factorize(groups * (int(values.max()) + 1) + values)[0]
+
+
+def _totals(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the numbered groups, one of its rows and the sum of their counts."""
+    total = np.bincount(groups, counts).astype(np.int64)
+    row = np.empty_like(total)
+    row[groups] = np.arange(len(groups))
+    return row, total
 
 
 def _count_columns(order: int) -> list[str]:
@@ -618,10 +647,14 @@ def _typed(names: Sequence[str], kind: str) -> str:
 
 
 def _summed(parts: list[pa.Table]) -> pa.Table:
-    """The sum of ``count`` by all other columns."""
-    keys = parts[0].drop_columns("count").column_names
-    summed = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
-    return summed.select([*keys, "count_sum"]).rename_columns([*keys, "count"])
+    """One row per n-gram, with the sum of its ``count``."""
+    rows = pa.concat_tables(parts).combine_chunks()
+    first, *others = [key.to_numpy() for key in rows.drop_columns(["bucket", "count"]).columns]
+    ngram = pd.factorize(first)[0]
+    for key in others:
+        ngram = _numbered(ngram, key if key.dtype == np.int32 else pd.factorize(key)[0])
+    row, count = _totals(ngram, rows["count"].to_numpy())
+    return rows.drop_columns("count").take(row).append_column("count", pa.array(count))
 
 
 def _runs_as_lists(rows: pa.RecordBatch, by: list[str]) -> pa.RecordBatch:
@@ -632,10 +665,24 @@ def _runs_as_lists(rows: pa.RecordBatch, by: list[str]) -> pa.RecordBatch:
     return pa.record_batch({name: rows[name].take(starts) for name in by} | lists)
 
 
-def _as_lists(rows: DataFrame, by: list[str]) -> DataFrame:
-    """:func:`_runs_as_lists` of a table whose first columns are ``by``."""
-    schema = ", ".join(f"{name} {kind if name in by else f'array<{kind}>'}" for name, kind in rows.dtypes)
-    return rows.mapInArrow(lambda batches: (_runs_as_lists(batch, by) for batch in batches), schema)
+def _read_as_lists(
+    table: Location, by: list[str], listed: str, wanted: Callable[[pa.RecordBatch], np.ndarray] | None = None
+) -> DataFrame:
+    """:func:`_runs_as_lists` of the ``wanted`` rows of a stored table, with the ``listed`` array columns.
+
+    Spark hands the tasks whole files, each of a few buckets, since it would convert their rows to Arrow one by one.
+    """
+    schema = StructType.fromDDL(f"{_typed(by, 'bigint')}, {listed}")
+    narrow = to_arrow_schema(schema)
+
+    def read(batches: Batches) -> Batches:
+        for content in (content for batch in batches for content in batch["content"]):
+            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+            for rows in file.iter_batches(columns=narrow.names, use_threads=False):
+                if len(rows := rows.filter(wanted(rows)) if wanted else rows):
+                    yield _runs_as_lists(rows, by).select(narrow.names).cast(narrow)
+
+    return table.spark.read.format("binaryFile").load(table.path).select("content").mapInArrow(read, schema)
 
 
 def _flattened(lists: pa.Table) -> pa.Table:

@@ -132,6 +132,15 @@ def test_the_answers_of_many_buckets_leave_a_task_as_one_sum_per_document():
     ]
 
 
+def test_an_ngram_is_estimated_once_however_often_it_is_asked_for():
+    estimator = katz._Estimator(_Packing(4), 3, 1.0, 10, 1, [[1.0, 0.5, 1.0]] * 3, [[0, 2], [0, 3]], 1, [1, 1])
+    seen, unseen = (estimator.packing.pack(ids)["key0"] for ids in ([2, 3, 4], [2, 3, 2]))
+    rows = [{"key0": seen, "sums_of": 0, "count": 1}, *[{"key0": seen}, {"key0": unseen}] * 500]
+    bigrams, trigrams = estimator.levels(pa.Table.from_pylist(rows))
+    assert bigrams.probability.tolist() == pytest.approx([0.5, 0.5 / 0.7 * 0.3])
+    assert len(trigrams.probability) == 2 and trigrams.ngram.tolist() == [0, *[0, 1] * 500]
+
+
 def test_more_short_documents_than_a_chunk_holds_keep_their_own_scores(spark):
     rows = [(doc_id, f"w{doc_id % 89} w{doc_id**2 % 101}") for doc_id in range(9000)]
     _, scores = fit_and_score(documents(spark, rows).coalesce(1), F.lit(False))
