@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.models import boosting
 from riskloom.models.boosting import fit_model, shared_blocks
+from riskloom.models.cross_validation import cross_validate_each
 from tests.test_forest import SETTINGS, made_up_training_set
 
 STUMPS = replace(SETTINGS, max_rounds=2, max_depth=1)
@@ -30,3 +31,10 @@ def test_fits_on_different_features_share_their_blocks(training, decoding):
         fits = [fit_model(training, 2, STUMPS, features, shared=shared) for features in subsets]
     assert decoding.call_count == 1
     assert fits[1].grown.to_dict() == fit_model(training, 2, STUMPS, subsets[1]).grown.to_dict()
+
+
+def test_candidates_share_the_blocks_of_each_fold(training, decoding):
+    candidates = [STUMPS, replace(STUMPS, learning_rate=0.5)]
+    fits = cross_validate_each(training, candidates)
+    assert decoding.call_count == 3 and [[fit.fold for fit in own] for own in fits] == [[1, 2, 3]] * 2
+    assert fits[1][2].grown.to_dict() == fit_model(training, 3, candidates[1]).grown.to_dict()
