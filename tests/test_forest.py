@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from riskloom.models import forest
+from riskloom.models.binning import Bins
 from riskloom.models.boosting import fit_model, read_trees
+from riskloom.models.row_blocks import as_row, each_row
 from riskloom.models.settings import BoostingSettings, FoldSettings
 from riskloom.models.training_set import open_training_set
 
@@ -65,6 +67,21 @@ def test_a_seed_gives_the_trees_of_spark_ml(spark, rows):
         assert tree.value == approx(other.value, abs=1e-12)
 
 
+def test_overlapping_samples_share_one_pass_over_the_rows(monkeypatch):
+    random, rows = np.random.default_rng(0), 1_000
+    terms = {"label": random.normal(size=rows), "weight": random.random(rows), "drawn": random.random((rows, 5)) < 0.87}
+    stored = as_row(cells=random.integers(1, 8, rows, np.uint8), ends=np.arange(rows + 1), bins=[bytes(rows)], **terms)
+    block = forest._Block(next(each_row([stored])), Bins([np.arange(7.0)], np.array([0])))
+    direct, shared = np.zeros((2, 5, 2, 9), np.complex128)
+    for drawn, sums in zip(block.drawn, direct):
+        block.add(np.flatnonzero(drawn), sums, in_full=False)
+
+    summed, add = [], block.add
+    monkeypatch.setattr(block, "add", lambda some, sums, in_full: summed.extend(some) or add(some, sums, in_full))
+    block.add_samples(range(5), shared)
+    assert block.samples_overlap and len(summed) < 2 * rows and shared == approx(direct)
+
+
 def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, monkeypatch):
     summed, cell_sums = [], forest._cell_sums
 
