@@ -20,6 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 4 << 20
 CACHED_WORDS = 600_000
 
+_LONGEST_CACHED = 40
+_WORDS_AT_ONCE = 1 << 15
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with null text as empty, so that no other column can clash with a working one."""
@@ -33,8 +36,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // chunk_bytes), len(batch)]):
             yield batch.slice(start, stop - start)
-    # A worker lives on for later tasks, and Arrow would hold on to the memory that splitting texts has freed.
+    # A worker lives on for later tasks, and Arrow and NumPy would hold on to the memory that splitting texts has freed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -105,6 +109,32 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
+class WordCache:
+    """:func:`cached_per_word` for a whole vocabulary. As Python objects, it would take several times the memory."""
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType) -> None:
+        self._compute, self._words, self._values = compute, pa.array([], pa.large_string()), pa.array([], kind)
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """The values of distinct words."""
+        words = words.cast(pa.large_string())
+        # The cached words are looked up among the wanted ones, which need the smaller hash table.
+        wanted_at, places = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new, known = words.filter(places < 0), len(self._words)
+        places[places < 0] = known + np.arange(len(new))
+        slices = (new.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new), _WORDS_AT_ONCE))
+        computed = (self._compute(some.to_numpy(zero_copy_only=False).tolist()) for some in slices)
+        values = pa.concat_arrays([self._values, *(pa.array(some, self._values.type) for some in computed)])
+
+        short = pc.less_equal(pc.utf8_length(new), _LONGEST_CACHED)
+        self._words = pa.concat_arrays([self._words, new.filter(short)])
+        self._values = pa.concat_arrays([self._values, values[known:].filter(short)])
+        if len(self._words) > CACHED_WORDS:
+            self._words, self._values = self._words[: CACHED_WORDS // 2], self._values[: CACHED_WORDS // 2]
+        return values.take(places)
+
+
 def cached_per_word(cache: dict, words: pa.Array, compute: Callable[[list[str]], Iterable]) -> list:
     """``compute(words)`` for distinct words, taking what it can from a cache of bounded size.
 
@@ -115,7 +145,7 @@ def cached_per_word(cache: dict, words: pa.Array, compute: Callable[[list[str]],
     missing = [at for at, value in enumerate(found) if value is None]
     for at, value in zip(missing, compute([wanted[at] for at in missing]), strict=True):
         found[at] = value
-        if len(wanted[at]) <= 40:
+        if len(wanted[at]) <= _LONGEST_CACHED:
             cache[wanted[at]] = value
     if len(cache) > CACHED_WORDS:
         while len(cache) > CACHED_WORDS // 2:

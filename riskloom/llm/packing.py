@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, binary_runs, id_and_text, offsets_of, owners_of, text_chunks
-from riskloom.llm.storage import stored
+from riskloom.llm.storage import small_batches, stored
 from riskloom.llm.tokenization import TextEncoder
 from riskloom.operators.ordering import with_positions
 
@@ -51,7 +51,8 @@ def pack_documents(
         return pa.table(list(np.array(places).T), names=["item_id", "skip", "length", "sequence_id", "offset"])
 
     keys = {"item_id": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "start", "ids")}
-    items = stored(_cut(id_and_text(docs), encoder, capacity).withColumns(keys), "token-runs")
+    with small_batches(docs.sparkSession):
+        items = stored(_cut(id_and_text(docs), encoder, capacity).withColumns(keys), "token-runs")
     sizes = items.select("item_id", "size", "lot", (F.col("size") == capacity).alias("is_full"))
     dealt = with_positions(sizes, ["is_full", "lot", "item_id"])
     groups = dealt.withColumn("group", F.expr(f"position div {group_size}")).groupBy("group")

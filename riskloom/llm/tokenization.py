@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskloom.llm.batches import Words, cached_per_word, joined_bytes, offsets_of
+from riskloom.llm.batches import WordCache, Words, cached_per_word, joined_bytes, offsets_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -56,11 +56,11 @@ class TextEncoder:
         # A worker keeps a broadcast value between tasks, and with it the parsed tokenizer and the word cache.
         state = self._shared.value
         if "vocabulary" not in state:
-            state.update(vocabulary=_Vocabulary(state["content"]), cache={})
+            vocabulary = _Vocabulary(state["content"])
+            state.update(vocabulary=vocabulary, cache=WordCache(vocabulary.word_ids, pa.large_binary()))
         if self.by_word:
             words = Words.of(texts)
-            known = cached_per_word(state["cache"], words.distinct, state["vocabulary"].word_ids)
-            units, first_units = pa.array(known, pa.large_binary()).take(words.codes), words.offsets
+            units, first_units = state["cache"].of(words.distinct).take(words.codes), words.offsets
         else:
             units = pa.array(state["vocabulary"].text_ids(texts.fill_null("").to_pylist()), pa.large_binary())
             first_units = np.arange(len(texts) + 1)
@@ -99,18 +99,15 @@ class _Vocabulary:
     def word_ids(self, words: list[str]) -> list[bytes]:
         if not self._shortcut:
             return self.text_ids(words)
-        subwords = self.tokenizer.model.tokenize
-
-        def if_plain(word: str) -> bytes | None:
-            if not (match := _PLAIN_WORD.fullmatch(word)):
-                return None
-            letters, ending = match.groups()
-            if ending not in self._endings:
-                self._endings[ending] = self.text_ids([ending])[0]
+        subwords, matches = self.tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        endings = list({match[2] for match in matches if match})
+        ending_ids = dict(zip(endings, cached_per_word(self._endings, pa.array(endings, pa.string()), self.text_ids)))
+
+        def plain(letters: str, ending: str) -> bytes:
             ids = array("I", [token.id for token in subwords(letters.translate(self._spellings))])
-            return ids.tobytes() + self._endings[ending]
+            return ids.tobytes() + ending_ids[ending]
 
-        found = list(map(if_plain, words))
+        found = [match and plain(*match.groups()) for match in matches]
         others = iter(self.text_ids([word for word, ids in zip(words, found) if ids is None]))
         return [next(others) if ids is None else ids for ids in found]
 

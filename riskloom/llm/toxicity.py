@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import to_lists, to_matrix
 from riskloom.functions.columns import require_columns
-from riskloom.llm.batches import Batches, Words, cached_per_word, owners_of, run_starts, text_chunks
+from riskloom.llm.batches import Batches, WordCache, Words, owners_of, run_starts, text_chunks
 from riskloom.llm.calibration import platt_scaling
 from riskloom.llm.storage import Scratch, scratch_tables
 from riskloom.llm.string_kernel import KernelMachine, SubsequenceKernel
@@ -165,11 +165,11 @@ def _profile(machine: KernelMachine, text: Column) -> Column:
     The calibration can thus tell repeated abuse from one ambiguous word in a long text. A task applies the kernel
     once to each distinct word.
     """
-    cache: dict[str, float] = {}
+    cache = WordCache(lambda new: _word_margins(machine, new), pa.float64())
 
     def of_chunk(texts: pa.Array) -> np.ndarray:
         distinct, codes, owners = normal_words(texts)
-        margins = np.array(cached_per_word(cache, distinct, lambda new: _word_margins(machine, new)))[codes]
+        margins = cache.of(distinct).to_numpy()[codes]
         notable = np.flatnonzero(margins > -1)
         notable = notable[np.lexsort([-margins[notable], owners[notable]])]
         rank = np.arange(len(notable)) - np.searchsorted(owners[notable], owners[notable])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from dataclasses import replace
@@ -17,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from riskloom.llm import batches
+from riskloom.llm import batches, packing
 from riskloom.llm.packing import balance, fit_windows, pack_documents, padded_sequences
 from riskloom.llm.queries import packed_pieces, stored_token_ids
 from riskloom.llm.token_store import StoreSettings, TokenStore, write_token_store
@@ -67,6 +68,41 @@ def test_the_word_cache_stays_bounded(monkeypatch):
     assert cache == {"a": "A", "b": "B"}
 
 
+def test_a_cached_vocabulary_is_computed_once_and_stays_bounded(monkeypatch):
+    monkeypatch.setattr(batches, "CACHED_WORDS", 4)
+    computed, long = [], "x" * 41
+    cache = batches.WordCache(lambda new: computed.extend(new) or list(map(str.upper, new)), pa.string())
+    for words in (["a", long, "b"], [], ["b", "c", long, "a"], ["d", "e"], ["c", "b", "a"]):
+        assert cache.of(pa.array(words, pa.string())).to_pylist() == list(map(str.upper, words))
+    assert computed == ["a", long, "b", "c", long, "d", "e", "c"]
+
+
+def test_an_encoder_keeps_few_bytes_per_word(spark):
+    encoder, count = TextEncoder.load(spark), 20_000
+    texts = pa.array([" ".join(map(str, range(count)))])
+    encoder.encode(pa.array(["first"]))
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    encoder.encode(texts)
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert kept < 60 * count
+
+
+def test_packing_hands_a_task_one_chunk_of_text_at_a_time(spark, encoder, monkeypatch):
+    def checked(given):
+        given = list(given)
+        if max(batch.nbytes for batch in given) > 1.5 * batches.CHUNK_BYTES:
+            raise MemoryError("too much text at once")
+        return batches.text_chunks(given)
+
+    monkeypatch.setattr(packing, "text_chunks", checked)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat(' ', 100000) AS text")
+    assert pack_documents(docs, encoder).count() == 100
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_differencing_gives_the_textbook_partitions():
     singles = [[(length, [(length, length, 0)])] for length in (8, 7, 6, 5, 4)]
     assert [sorted(load for load, _ in balance(singles, count)) for count in (2, 3)] == [[14, 16], [8, 11, 11]]
