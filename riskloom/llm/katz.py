@@ -20,7 +20,7 @@ those buckets, which supplies its weight for words whose own bucket has never se
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -33,8 +33,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import (
     Batches,
@@ -43,9 +41,11 @@ from riskloom.llm.batches import (
     id_and_text,
     joined_bytes,
     offsets_of,
+    owners_of,
     run_starts,
     text_chunks,
 )
+from riskloom.llm.number_lists import NumberLists
 from riskloom.llm.storage import Scratch, scratch_tables, stored
 from riskloom.operators.frames import union_all
 from riskloom.operators.ordering import with_running_totals
@@ -60,6 +60,9 @@ _MOST_SHARDS = 3
 _TOKENS_AT_ONCE = 1 << 20
 _BUCKET_TOKENS = 1 << 18
 _BUCKETS_PER_TASK = 16
+_GROUP_WORDS = 1 << 19
+_SCRAMBLER = 0x61C8864680B583EB
+_WORD_LISTS = "tokens array<int>, hash array<bigint>, count array<int>"
 _MASSES = ("count", "freed", "covered")
 # The two factors of a token's probability that a bucket can be asked for: the weights of all contexts, and the rest.
 _WEIGHTS, _REST = 1, 2
@@ -94,8 +97,9 @@ class _Packing:
         return ", ".join(f"{key} array<{kind}>" for key, kind in self.narrow_types(order).items())
 
     def pack_narrow(self, ids: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
-        kinds = self.narrow_types(len(ids))
-        return {key: each.astype(np.int32) if kinds[key] == "int" else each for key, each in self.pack(ids).items()}
+        kinds = {key: np.int32 if kind == "int" else np.int64 for key, kind in self.narrow_types(len(ids)).items()}
+        groups = self._groups(ids).items()
+        return self.pack([column.astype(kinds[key], copy=False) for key, group in groups for column in group])
 
     def unpack(self, rows: pa.Table | pa.RecordBatch, order: int) -> list[np.ndarray]:
         return [
@@ -149,12 +153,16 @@ class _Estimator:
         return np.where(counts > 0, kept, self.unknown_count) if order == 1 else kept
 
     def spread(self, before: np.ndarray) -> np.ndarray:
-        return np.take([*self.spreads, 1], before, mode="clip")
+        return np.array([*self.spreads, 1], before.dtype).take(before, mode="clip")
 
     def bucket(self, before: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Among the buckets of the word ``before`` the last, that which an ``other`` word chooses."""
-        shifts = offsets_of(np.array(self.spreads) - 1).take(before, mode="clip")
-        return (before // self.shards + shifts + other % self.spread(before)) % self.buckets
+        return self._buckets(before, other)[0]
+
+    def _buckets(self, before: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+        shifts = offsets_of(np.array(self.spreads) - 1).astype(before.dtype)
+        first, spread = shifts.take(before, mode="clip") + before // self.shards, self.spread(before)
+        return [_remainder(other % spread + first, self.buckets) for other in others]
 
     def occurrences(self, docs: Batches, shard: int | None = None) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """Chunk by chunk, the document of every token, or of one shard's, and the n-gram that it ends."""
@@ -165,17 +173,17 @@ class _Estimator:
             for first, stop in pairwise([*cuts, len(batch)]):
                 tokens = np.frombuffer(joined_bytes(batch["ids"][first:stop]), self.packing.id_type)
                 ids = _ngrams(tokens, offsets_of(lengths[first:stop])[:-1], self.order)
-                own = slice(None) if shard is None else np.flatnonzero(ids[-2] % self.shards == shard)
+                own = slice(None) if shard is None else np.flatnonzero(_remainder(ids[-2], self.shards) == shard)
                 if len(owners := np.repeat(numbers[first:stop], lengths[first:stop])[own]):
-                    yield owners, [column[own].astype(np.int64) for column in ids]
+                    yield owners, [column[own] for column in ids]
 
     def requests(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which of the n-grams asks which bucket for which factors."""
-        own = self.bucket(ids[-2], ids[-1])
-        home = self.bucket(ids[-2], ids[-3]) if self.order > 2 else own
+        own, home = self._buckets(ids[-2], ids[-1], ids[-3 if self.order > 2 else -1])
         away = np.flatnonzero(home != own)
-        factors = np.append(np.where(home == own, _WEIGHTS | _REST, _REST), np.full(len(away), _WEIGHTS))
-        return np.append(np.arange(len(own)), away), np.append(own, home[away]), factors.astype(np.int8)
+        factors = np.full(len(own) + len(away), _WEIGHTS | _REST, np.int8)
+        factors[away], factors[len(own) :] = _REST, _WEIGHTS
+        return np.append(np.arange(len(own)), away), np.append(own, home[away]), factors
 
     def levels(self, rows: pa.Table) -> Iterator[_Level]:
         """The orders from 2 on, for all the rows of a bucket and for any further ones that have only keys.
@@ -254,7 +262,7 @@ class KatzModel:
         add-one unigrams, as a yardstick. Null and empty texts are one end token. Other columns are ignored.
         """
         with scratch_tables(docs.sparkSession, "zstd") as scratch:
-            return self._score(scratch, self._encode(scratch, scratch.keep(_split(docs, block_bytes))))
+            return self._score(scratch, self._encode(scratch, scratch.keep(_split(docs, block_bytes, packed=True))))
 
     def table(self, order: int, kind: str = "ngrams") -> DataFrame:
         """All ``ngrams`` of an order with ``count, probability``, or their ``contexts`` with ``total, weight``."""
@@ -262,10 +270,10 @@ class KatzModel:
             raise ValueError(f"the model has no {kind} of order {order}")
         if order == 1:
             return self._shard("ngrams-1", 0).read_table()
-        estimator, packing = self._estimator, self._packing
+        estimator, packing, contents = self._estimator, self._packing, NumberLists(self._listed_contents)
 
         def listed(bucket: pa.Table) -> pa.Table:
-            rows = _flattened_contents(bucket)
+            rows = _flattened_contents(contents.unpack(bucket))
             level = list(estimator.levels(rows))[order - 2]
             ids = packing.unpack(rows.take(level.row), estimator.order)[-order:]
             if kind == "ngrams":
@@ -295,12 +303,16 @@ class KatzModel:
         numbers = self.unknown_count, self.unigram_total, self.shards, self.discounts, self.count_steps
         return _Estimator(self._packing, self.order, *numbers, self.buckets, self.spreads)
 
+    @property
+    def _listed_contents(self) -> str:
+        masses = "count array<bigint>, freed array<double>, covered array<double>"
+        return f"{self._packing.narrow_lists(self.order)}, {masses}"
+
     def _shard(self, table: str, shard: int) -> Location:
         return self.folder / table / f"shard={shard}"
 
     def _tasks(self, buckets: int) -> int:
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        return max(min(2 * cores, buckets // 2 + 1), buckets // _BUCKETS_PER_TASK)
+        return _tasks_for(self.folder.spark, buckets)
 
     def _grouped(self, rows: DataFrame, *by: str, buckets: int | None = None) -> GroupedData:
         return rows.repartition(self._tasks(buckets or self.buckets), *by).groupBy(*by)
@@ -318,16 +330,24 @@ class KatzModel:
 
     def _contents(self, shard: int) -> DataFrame:
         """A shard's n-grams, and the ``sums_of`` the spread contexts of each order, as lists by bucket."""
-        masses = "count array<bigint>, freed array<double>, covered array<double>"
-        listed = f"{self._packing.narrow_lists(self.order)}, {masses}"
-        sums = _read_as_lists(self._shard("spread-contexts", shard), ["bucket", "sums_of"], listed)
+        sums = _read_as_lists(self._shard("spread-contexts", shard), ["bucket", "sums_of"], self._listed_contents)
         return union_all([self._counts(shard), sums])
 
     def _encode(self, scratch: Scratch, blocks: DataFrame) -> DataFrame:
         """Replace stored blocks by a numbered row per document, with its word ids and what needs only word counts."""
         estimator, add_one_total = self._estimator, self.train_tokens + self.vocabulary_size + 1
+        asked, split = NumberLists("hash array<bigint>, code array<int>"), NumberLists(_WORD_LISTS)
+        found = NumberLists(f"wanted_by bigint, code array<int>, id array<{self._packing.narrow_types(1)['key0']}>")
+
+        def look_up(wanted: pa.Table, words: pa.Table) -> pa.Table:
+            wanted = _flattened(asked.unpack(wanted.select(["part", "hash", "code"])))
+            ids = words["id"].combine_chunks().take(pc.index_in(wanted["hash"], words["hash"]))
+            rows = {"wanted_by": wanted["part"], "code": wanted["code"], "id": ids.fill_null(_UNKNOWN)}
+            rows = pa.record_batch({name: column.to_numpy() for name, column in rows.items()})
+            return pa.table(found.pack(_runs_as_lists(rows, ["wanted_by"])))
 
         def encode(block: pa.Table, known: pa.Table) -> pa.Table:
+            block, known = split.unpack(block), _flattened(found.unpack(known.select(["code", "id"])))
             lengths = pc.list_value_length(block["tokens"]).cast(pa.int64())
             offsets, tokens = offsets_of(lengths.to_numpy()), pc.list_flatten(block["tokens"]).to_numpy()
             ids = np.full(tokens.max() + 1, _UNKNOWN, estimator.packing.id_type)
@@ -344,10 +364,10 @@ class KatzModel:
                 | {"ids": binary_runs(ids[tokens], offsets)}
             )
 
-        wanted = blocks.select("part", "first_code", F.posexplode("hash").alias("at", "hash"))
-        wanted = wanted.selectExpr("part AS wanted_by", "first_code + at AS code", "hash")
-        known = wanted.join((self.folder / "words").read_table(), "hash")
-        known = scratch.keep(known.select("wanted_by", "code", "id"))
+        wanted, groups = _words_by_hash(blocks, "code", self.vocabulary_size)
+        words = (self.folder / "words").read_table().select(F.pmod("hash", F.lit(groups)).alias("group"), "hash", "id")
+        wanted, words = (self._grouped(side, "group", buckets=groups) for side in (wanted, words))
+        known = scratch.keep(wanted.cogroup(words).applyInArrow(look_up, found.packed))
         met = blocks.select("part", "doc_id", "tokens").groupBy("part").cogroup(known.groupBy("wanted_by"))
         schema = "part bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
         docs = met.applyInArrow(encode, f"{schema}, ids binary")
@@ -369,7 +389,7 @@ class KatzModel:
         def count(batches: Batches) -> Batches:
             for _, ids in estimator.occurrences(batches):
                 asking, buckets, _ = estimator.requests(ids)
-                tokens = np.bincount(buckets * estimator.shards + ids[-2][asking] % estimator.shards)
+                tokens = np.bincount(buckets * estimator.shards + _remainder(ids[-2], estimator.shards)[asking])
                 found = np.flatnonzero(tokens)
                 yield pa.record_batch([*divmod(found, estimator.shards), tokens[found]], ["bucket", "shard", "tokens"])
 
@@ -378,7 +398,10 @@ class KatzModel:
 
     def _shard_scores(self, docs: DataFrame, copies: DataFrame, shard: int) -> DataFrame:
         """``doc, score``: the log10 probability of those of a document's tokens that fall into this shard."""
-        estimator, shards, keys = self._estimator, self.shards, self._keys
+        estimator, keys, contents = self._estimator, self._keys, NumberLists(self._listed_contents)
+        ngrams = self._packing.narrow_lists(self.order)
+        requests = NumberLists(f"bucket bigint, chunk bigint, asker array<smallint>, {ngrams}")
+        answers = NumberLists("chunk bigint, place array<smallint>, score array<double>")
 
         def ask(batches: Batches) -> Batches:
             for owners, ids in estimator.occurrences(batches, shard):
@@ -386,34 +409,39 @@ class KatzModel:
                 by_bucket, chunk = pc.sort_indices(buckets).to_numpy(), owners.min()
                 rows, asking = {"bucket": buckets[by_bucket], "chunk": np.full(len(asking), chunk)}, asking[by_bucket]
                 rows["asker"] = (owners - chunk).astype(np.int16)[asking] << _FACTOR_BITS | factors[by_bucket]
-                rows |= {key: each[asking] for key, each in estimator.packing.pack_narrow(ids).items()}
-                yield _runs_as_lists(pa.record_batch(rows), ["bucket", "chunk"])
+                # Weights do not depend on the last word, and without it more requests are equal.
+                last = np.where(by_bucket < len(owners), ids[-1][asking], _UNKNOWN)
+                rows |= estimator.packing.pack_narrow([*(column[asking] for column in ids[:-1]), last])
+                yield requests.pack(_runs_as_lists(pa.record_batch(rows), ["bucket", "chunk"]))
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             asked, held = (side.drop_columns(["bucket", "copy"]) for side in (asked, held))
-            asked, held = _flattened(asked), _flattened_contents(held)
-            weights, askers = 1.0, asked["asker"].to_numpy()
+            asked, held = _flattened(requests.unpack(asked)), _flattened_contents(contents.unpack(held))
+            askers = asked["asker"].to_numpy()
             chunks, places, factors = asked["chunk"].to_numpy(), askers >> _FACTOR_BITS, askers & (_WEIGHTS | _REST)
-            for level in estimator.levels(pa.concat_tables([held, asked.select(keys)], promote_options="default")):
-                weights = weights * level.weight[level.ngram[len(held) :]]
-            whole = level.probability[level.ngram[len(held) :]]
-            scores = np.log10(np.select([factors == _WEIGHTS, factors == _REST], [weights, whole / weights], whole))
+            *lower, top = estimator.levels(pa.concat_tables([held, asked.select(keys)], promote_options="default"))
+            weights = np.log10(math.prod(level.weight[level.ngram[top.row]] for level in lower) * top.weight)
+            whole, by_factors = np.log10(top.probability), np.empty((len(weights), 1 << _FACTOR_BITS))
+            for wanted, score in ((_WEIGHTS, weights), (_REST, whole - weights), (_WEIGHTS | _REST, whole)):
+                by_factors[:, wanted] = score
+            scores = by_factors.take(top.ngram[len(held) :] << _FACTOR_BITS | factors)
             firsts = run_starts(chunks, places)
             rows = {"chunk": chunks[firsts], "place": places[firsts], "score": np.add.reduceat(scores, firsts)}
-            return pa.table(_runs_as_lists(pa.record_batch(rows), ["chunk"]))
+            return pa.table(answers.pack(_runs_as_lists(pa.record_batch(rows), ["chunk"])))
+
+        def merge(batches: Batches) -> Batches:
+            return _merged_answers(map(answers.unpack, batches))
 
         copies = copies.where(F.col("shard") == shard).drop("shard")
         groups, copies = copies.agg(F.sum("copies")).first()[0] or 1, F.broadcast(copies)
-        schema = f"bucket bigint, chunk bigint, asker array<smallint>, {self._packing.narrow_lists(self.order)}"
-        asking = docs.select("doc", "ids").mapInArrow(ask, schema).join(copies, "bucket")
+        asking = docs.select("doc", "ids").mapInArrow(ask, requests.packed).join(copies, "bucket")
         serving = self._contents(shard).join(copies, "bucket")
         asking, serving = [
             self._grouped(rows.withColumn("copy", F.expr(copy)).drop("copies"), "bucket", "copy", buckets=groups)
             for rows, copy in ((asking, "pmod(xxhash64(chunk), copies)"), (serving, "explode(sequence(0, copies - 1))"))
         ]
-        schema = "chunk bigint, place array<smallint>, score array<double>"
-        answers = asking.cogroup(serving).applyInArrow(answer, schema).mapInArrow(_merged_answers, schema)
-        return self._grouped(answers, "chunk", buckets=groups).applyInArrow(_chunk_scores, "doc bigint, score double")
+        merged = asking.cogroup(serving).applyInArrow(answer, answers.packed).mapInArrow(merge, answers.schema)
+        return self._grouped(merged, "chunk", buckets=groups).applyInArrow(_chunk_scores, "doc bigint, score double")
 
 
 def fit_katz(
@@ -432,7 +460,8 @@ def fit_katz(
     """
     folder = _new_model_folder(docs.sparkSession, path, order)
     with scratch_tables(docs.sparkSession, "zstd") as scratch:
-        return _fit(scratch, scratch.keep(_split(docs, block_bytes)), folder, order, discount_up_to, shard_tokens)[0]
+        blocks = scratch.keep(_split(docs, block_bytes, packed=True))
+        return _fit(scratch, blocks, folder, order, discount_up_to, shard_tokens)[0]
 
 
 def fit_and_score(
@@ -450,8 +479,8 @@ def fit_and_score(
     """
     folder, held_out = _new_model_folder(docs.sparkSession, path, order), held_out.eqNullSafe(True)
     with scratch_tables(docs.sparkSession, "zstd") as scratch:
-        unseen = _split(docs.where(held_out), block_bytes).withColumn("part", -1 - F.col("part"))
-        blocks = scratch.keep(union_all([_split(docs.where(~held_out), block_bytes), unseen]))
+        unseen = _split(docs.where(held_out), block_bytes, packed=True).withColumn("part", -1 - F.col("part"))
+        blocks = scratch.keep(union_all([_split(docs.where(~held_out), block_bytes, packed=True), unseen]))
         model, encoded = _fit(scratch, blocks, folder, order, discount_up_to, shard_tokens)
         return model, model._score(scratch, encoded)
 
@@ -469,8 +498,7 @@ def _fit(
     scratch: Scratch, blocks: DataFrame, folder: Location, order: int, discount_up_to: int, shard_tokens: int
 ) -> tuple[KatzModel, DataFrame]:
     """The model of the stored blocks whose ``part`` is not negative, and all their documents with its word ids."""
-    words = blocks.where("part >= 0").select(F.inline(F.arrays_zip("hash", "count")))
-    counted = scratch.keep(words.groupBy("hash").agg(F.sum("count").alias("count")))
+    counted = scratch.keep(_word_counts(blocks.where("part >= 0")))
     # Frequent words get small ids, which compress well.
     ranked = with_running_totals(counted.withColumn("rarity", -F.col("count")), ["rarity", "hash"], {"rank": F.lit(1)})
     word_id = (F.col("rank") - 1 + _FIRST_WORD).cast("bigint").alias("id")
@@ -502,30 +530,71 @@ def _fit(
     docs = model._encode(scratch, blocks)
     if order > 1:
         counts = union_all([_store_counts(model, docs.where("part >= 0"), shard) for shard in range(shards)])
-        for name in _count_columns(order):
-            seen = counts.select(F.col(name).alias("count")).where("count > 0")
-            model.discounts.append(good_turing_discounts(_counts_of_counts(seen, discount_up_to + 2)[:-1]))
+        small = range(1, discount_up_to + 2)
+        tallies = [F.array(*[F.count_if(F.col(name) == seen) for seen in small]) for name in _count_columns(order)]
+        model.discounts.extend(good_turing_discounts([0, *tally]) for tally in counts.agg(*tallies).first())
         for shard in range(shards):
             _store_spread_contexts(model, shard)
     folder.write_receipt(numbers)
     return model, docs
 
 
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """``hash, count`` for every word of the stored blocks."""
+    (words, groups), lists = _words_by_hash(blocks, "count"), NumberLists(_WORD_LISTS)
+
+    def add(group: pa.Table) -> pa.Table:
+        rows = _flattened(lists.unpack(group.select(["hash", "count"])))
+        sums = rows.group_by("hash", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"hash": sums["hash"], "count": sums["count_sum"]})
+
+    grouped = words.repartition(_tasks_for(blocks.sparkSession, groups), "group").groupBy("group")
+    return grouped.applyInArrow(add, "hash bigint, count bigint")
+
+
+def _words_by_hash(blocks: DataFrame, value: str, other_words: int = 0) -> tuple[DataFrame, int]:
+    """Lists of the stored blocks' words by ``group`` and ``part``, with their ``count`` or ``code`` as the value.
+
+    Also returns the number of groups, which keeps them small even if so many ``other_words`` join them.
+    """
+    groups = ((blocks.agg(F.sum("words")).first()[0] or 0) + other_words) // _GROUP_WORDS + 1
+    split = NumberLists(_WORD_LISTS)
+    dealt = NumberLists(f"group bigint, part bigint, hash array<bigint>, {value} array<int>")
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = _flattened(split.unpack(batch.drop_columns(["first_code", "words"])))
+            rows = {name: rows[name].to_numpy() for name in rows.column_names}
+            if value == "code":
+                firsts, sizes = batch["first_code"].to_numpy(), batch["words"].to_numpy()
+                rows["code"] = np.repeat(firsts - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+            rows["group"] = rows["hash"] % groups
+            yield dealt.pack(_runs_as_lists(pa.record_batch(rows).sort_by("group"), ["group", "part"]))
+
+    words = blocks.select("part", "first_code", "words", "hash", *({value} - {"code"}))
+    return words.mapInArrow(deal, dealt.packed), groups
+
+
+def _tasks_for(spark: SparkSession, groups: int) -> int:
+    return max(min(2 * spark.sparkContext.defaultParallelism, groups // 2 + 1), groups // _BUCKETS_PER_TASK)
+
+
 def _store_counts(model: KatzModel, docs: DataFrame, shard: int) -> DataFrame:
     """Store a shard's longest n-grams. Of the rows with the same last ``n`` words, one has their ``count<n>``."""
-    estimator, shards, keys, names = model._estimator, model.shards, model._keys, _count_columns(model.order)
+    estimator, keys, names = model._estimator, model._keys, _count_columns(model.order)
+    lists = NumberLists(f"bucket bigint, {model._packing.narrow_lists(model.order)}, count array<int>")
 
     def count_chunks(batches: Batches) -> Batches:
         for owners, ids in estimator.occurrences(batches, shard):
             rows = {"bucket": estimator.bucket(*ids[-2:])} | estimator.packing.pack_narrow(ids)
             counted = _summed([pa.table(rows | {"count": np.ones_like(owners)})])
             for batch in counted.combine_chunks().sort_by("bucket").to_batches():
-                yield _runs_as_lists(batch, ["bucket"])
+                yield lists.pack(_runs_as_lists(batch, ["bucket"]))
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            parts.append(_flattened(pa.table(batch)))
+            parts.append(_flattened(lists.unpack(batch)))
             if sum(map(len, parts[1:])) > max(len(parts[0]), _TOKENS_AT_ONCE):
                 parts = [_summed(parts)]
         rows = _summed(parts)
@@ -538,8 +607,7 @@ def _store_counts(model: KatzModel, docs: DataFrame, shard: int) -> DataFrame:
         wide = {name: rows[name].cast(pa.int64()) for name in ["bucket", *keys, *names]}
         yield from pa.table(wide).to_batches(1 << 16)
 
-    schema = f"bucket bigint, {model._packing.narrow_lists(model.order)}, count array<bigint>"
-    buckets = model._grouped(docs.select("doc", "ids").mapInArrow(count_chunks, schema), "bucket")
+    buckets = model._grouped(docs.select("doc", "ids").mapInArrow(count_chunks, lists.packed), "bucket")
     counts = buckets.applyInArrow(count_bucket, _typed(["bucket", *keys, *names], "bigint"))
     return _write_sorted(counts, model._shard(f"ngrams-{model.order}", shard))
 
@@ -549,10 +617,10 @@ def _store_spread_contexts(model: KatzModel, shard: int) -> None:
 
     A context is keyed as an n-gram whose other words are unknown. One of a single word is at home in all its buckets.
     """
-    estimator, keys = model._estimator, model._keys
+    estimator, keys, contents = model._estimator, model._keys, NumberLists(model._listed_contents)
 
     def partial_sums(bucket: pa.Table) -> pa.Table:
-        rows, parts = _flattened(bucket), []
+        rows, parts = _flattened(contents.unpack(bucket)), []
         ids = estimator.packing.unpack(rows, estimator.order)
         for order, level in enumerate(estimator.levels(rows), start=2):
             ngrams = level.one_per_seen_context()
@@ -568,20 +636,30 @@ def _store_spread_contexts(model: KatzModel, shard: int) -> None:
             parts.append(pa.table(part | estimator.packing.pack(context) | masses))
         return pa.concat_tables(parts)
 
+    def whole_sums(parts: pa.Table) -> pa.Table:
+        context = _numbered(parts["sums_of"].to_numpy(), *estimator.packing.unpack(parts, estimator.order)[:-1])
+        row, count = _totals(context, parts["count"].to_numpy())
+        owners = owners_of(offsets := offsets_of(parts["homes"].to_numpy()[row]))
+        homes = (parts["home"][0].as_py() + np.arange(len(owners)) - offsets[owners]) % estimator.buckets
+        pairs = np.sort(np.append(parts["bucket"].to_numpy(), homes) * len(row) + np.append(context, owners))
+        buckets, own = divmod(pairs[run_starts(pairs)], len(row))
+        rows = {"bucket": buckets} | {name: parts[name].take(row[own]) for name in ["sums_of", *keys]}
+        sums = [count, *(np.bincount(context, parts[name].to_numpy()) for name in _MASSES[1:])]
+        return pa.table(rows | {name: each[own] for name, each in zip(_MASSES, sums)})
+
     context = ["home", "homes", "sums_of", *keys]
     buckets = model._grouped(model._counts(shard, only_spread=True), "bucket")
     parts = buckets.applyInArrow(partial_sums, f"{_typed(['bucket', *context], 'bigint')}, {_typed(_MASSES, 'double')}")
-    sums = parts.repartition(model._tasks(model.buckets), *keys).groupBy(*keys, "sums_of", "home", "homes")
-    sums = sums.agg(F.collect_list("bucket").alias("seen_in"), *[F.sum(name).alias(name) for name in _MASSES])
-    homes = F.transform(F.expr("sequence(home, home + homes - 1)"), lambda home: home % model.buckets)
-    bucket = F.explode(F.array_union("seen_in", homes)).alias("bucket")
-    rows = sums.select(bucket, "sums_of", *keys, F.col("count").cast("bigint"), "freed", "covered")
+    schema = f"{_typed(['bucket', 'sums_of', *keys, 'count'], 'bigint')}, {_typed(_MASSES[1:], 'double')}"
+    rows = model._grouped(parts, "home").applyInArrow(whole_sums, schema)
     _write_sorted(rows.sortWithinPartitions("bucket", "sums_of", *keys), model._shard("spread-contexts", shard))
 
 
 def _write_sorted(rows: DataFrame, location: Location) -> DataFrame:
     """Store rows in the version of Parquet that holds sorted keys as their differences, and read them back."""
     options = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
+    # The files are only ever read whole.
+    options |= {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
     rows.write.options(**options).parquet(location.path, mode="overwrite")
     return location.read_table(rows.schema)
 
@@ -606,6 +684,11 @@ def _kept(discounts: Sequence[float]) -> Column:
     return F.col("count") * F.lit(list(discounts))[F.least("count", F.lit(len(discounts) - 1)).cast("int")]
 
 
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy divides by a constant several times faster than it takes remainders."""
+    return values // divisor * -divisor + values
+
+
 def _ngrams(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
     """For every token, the n-gram that it ends, as columns. Start tokens fill in before a document's first word."""
     columns = [tokens]
@@ -617,17 +700,23 @@ def _ngrams(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarr
 
 def _endings(ids: list[np.ndarray], counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For the last 2, 3, ... words of the rows: each row's n-gram, and per n-gram a row, its context and its count."""
-    context = np.zeros(len(counts), np.int64)
-    for older in ids[-2::-1]:
-        context = _numbered(context, older)
+    if len(ids) > 1:
+        context = _numbered(*ids[:-1])
         ngram = _numbered(context, ids[-1])
         row, count = _totals(ngram, counts)
+        for shorter, one, *others in _endings([column[row] for column in ids[1:]], count):
+            yield shorter[ngram], row[one], *others
         yield ngram, row, context[row], count
 
 
-def _numbered(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Number the distinct pairs from 0, in the order in which they first occur."""
-    return pd.factorize(groups * (int(values.max()) + 1) + values)[0]
+def _numbered(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of some columns from 0, in the order in which they first occur."""
+    key = first.astype(np.int64, copy=False)
+    for column in others:
+        size = int(column.max()) + 1
+        key = (key if (int(key.max()) + 1) * size < 1 << 63 else _numbered(key)) * size + column
+    # Packed keys collide in pandas' hash unless scrambled, and a table with room for every row misses the CPU's cache.
+    return pd.factorize(key * _SCRAMBLER, size_hint=len(key) // 3 + 1)[0]
 
 
 def _totals(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -650,9 +739,9 @@ def _summed(parts: list[pa.Table]) -> pa.Table:
     """One row per n-gram, with the sum of its ``count``."""
     rows = pa.concat_tables(parts).combine_chunks()
     first, *others = [key.to_numpy() for key in rows.drop_columns(["bucket", "count"]).columns]
-    ngram = pd.factorize(first)[0]
+    ngram = _numbered(first)
     for key in others:
-        ngram = _numbered(ngram, key if key.dtype == np.int32 else pd.factorize(key)[0])
+        ngram = _numbered(ngram, key if key.dtype == np.int32 else _numbered(key))
     row, count = _totals(ngram, rows["count"].to_numpy())
     return rows.drop_columns("count").take(row).append_column("count", pa.array(count))
 
@@ -668,21 +757,20 @@ def _runs_as_lists(rows: pa.RecordBatch, by: list[str]) -> pa.RecordBatch:
 def _read_as_lists(
     table: Location, by: list[str], listed: str, wanted: Callable[[pa.RecordBatch], np.ndarray] | None = None
 ) -> DataFrame:
-    """:func:`_runs_as_lists` of the ``wanted`` rows of a stored table, with the ``listed`` array columns.
+    """:func:`_runs_as_lists` of the ``wanted`` rows of a stored table, with the ``listed`` array columns, packed.
 
     Spark hands the tasks whole files, each of a few buckets, since it would convert their rows to Arrow one by one.
     """
-    schema = StructType.fromDDL(f"{_typed(by, 'bigint')}, {listed}")
-    narrow = to_arrow_schema(schema)
+    lists = NumberLists(f"{_typed(by, 'bigint')}, {listed}")
 
     def read(batches: Batches) -> Batches:
         for content in (content for batch in batches for content in batch["content"]):
             file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-            for rows in file.iter_batches(columns=narrow.names, use_threads=False):
+            for rows in file.iter_batches(columns=lists.names, use_threads=False):
                 if len(rows := rows.filter(wanted(rows)) if wanted else rows):
-                    yield _runs_as_lists(rows, by).select(narrow.names).cast(narrow)
+                    yield lists.pack(_runs_as_lists(rows, by))
 
-    return table.spark.read.format("binaryFile").load(table.path).select("content").mapInArrow(read, schema)
+    return table.spark.read.format("binaryFile").load(table.path).select("content").mapInArrow(read, lists.packed)
 
 
 def _flattened(lists: pa.Table) -> pa.Table:
@@ -703,48 +791,56 @@ def _flattened_contents(lists: pa.Table) -> pa.Table:
     return pa.concat_tables(map(_flattened, parts), promote_options="default")
 
 
-def _merged_answers(batches: Batches) -> Batches:
+def _merged_answers(batches: Iterable[pa.RecordBatch | pa.Table]) -> Batches:
     """Add up what the buckets of a batch say about the same document, so that it is shuffled only once."""
-    for batch in batches:
-        rows = _flattened(pa.table(batch).sort_by("chunk"))
-        sums = rows.group_by(["chunk", "place"], use_threads=False).aggregate([("score", "sum")]).sort_by("chunk")
-        sums = sums.select(["chunk", "place", "score_sum"]).rename_columns(["chunk", "place", "score"])
-        for merged in sums.combine_chunks().to_batches():
-            yield _runs_as_lists(merged, ["chunk"])
+    for batch in filter(len, batches):
+        rows = pa.table(batch).sort_by("chunk")
+        starts = run_starts(chunks := rows["chunk"].to_numpy())
+        places, scores = zip(*[_place_scores(rows[first:stop]) for first, stop in pairwise([*starts, len(rows)])])
+        yield pa.record_batch({"chunk": chunks[starts], "place": list(places), "score": list(scores)})
 
 
 def _chunk_scores(answers: pa.Table) -> pa.Table:
     """``doc, score`` from all answers to one chunk, which is numbered as its first document."""
+    places, scores = _place_scores(answers)
+    return pa.table({"doc": answers["chunk"][0].as_py() + places.astype(np.int64), "score": scores})
+
+
+def _place_scores(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places that some answers to one chunk name, and the sum of the scores for each."""
     places, scores = (pc.list_flatten(answers[name]).to_numpy() for name in ("place", "score"))
     answered = np.flatnonzero(np.bincount(places))
-    return pa.table({"doc": answers["chunk"][0].as_py() + answered, "score": np.bincount(places, scores)[answered]})
+    return answered.astype(np.int16), np.bincount(places, scores)[answered]
 
 
-def _split(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _split(docs: DataFrame, block_bytes: int, packed: bool = False) -> DataFrame:
     """A row per document, whose ``tokens`` point into the words of its block, which ``part`` numbers.
 
     Those words, each a ``hash`` with a ``count``, are dealt over the block's rows, from ``first_code`` on. Parquet
     is written and read thousands of rows at a time, so a row must not be much larger than a document.
+    Blocks are stored with their lists ``packed``.
     """
+    lists = NumberLists(f"doc_id bigint, place bigint, first_code bigint, words bigint, {_WORD_LISTS}")
 
     def split(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, block_bytes):
             words, places = Words.of(pc.ascii_lower(chunk["text"])), np.arange(len(chunk) + 1)
             tokens = np.insert(words.codes + 1, words.offsets[1:], 0)
             dealt = places * (len(words.distinct) + 1) // len(chunk)
-            yield pa.record_batch(
+            rows = pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "place": places[:-1],
                     "first_code": dealt[:-1],
+                    "words": np.diff(dealt),
                     "tokens": pa.ListArray.from_arrays(words.offsets + places, tokens),
                     "hash": pa.ListArray.from_arrays(dealt, np.insert(words.hashes(), 0, 0).view(np.int64)),
                     "count": pa.ListArray.from_arrays(dealt, np.bincount(tokens)),
                 }
             )
+            yield lists.pack(rows) if packed else rows
 
-    lists = "tokens array<int>, hash array<bigint>, count array<bigint>"
-    rows = id_and_text(docs).mapInArrow(split, f"doc_id bigint, place bigint, first_code bigint, {lists}")
+    rows = id_and_text(docs).mapInArrow(split, lists.packed if packed else lists.schema)
     return rows.withColumn("part", F.monotonically_increasing_id() - F.col("place")).drop("place")
 
 

@@ -119,6 +119,15 @@ def test_frequent_words_are_spread_over_buckets_and_score_the_same(spark, monkey
     assert sorted(row.weight for row in model.table(2, "contexts").collect()) == pytest.approx(weights)
 
 
+def test_words_and_ngrams_cross_spark_packed_and_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_GROUP_WORDS", 200)
+    rows = corpus(7, 40)
+    model, scores = fit_and_score(documents(spark, rows), F.col("doc_id") < 10, block_bytes=2000)
+    direct = DirectKatz([text for doc_id, text in rows if doc_id is None or doc_id >= 10], 3)
+    assert_same_rows(scores.collect(), [direct.row(*row) for row in rows])
+    assert not any(kind.startswith("array") for _, kind in model._contents(0).dtypes)
+
+
 def test_the_answers_of_many_buckets_leave_a_task_as_one_sum_per_document():
     answers = [
         {"chunk": 7, "place": [0, 2], "score": [-1.0, -0.5]},
