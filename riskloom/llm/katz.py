@@ -835,7 +835,7 @@ def _split(docs: DataFrame, block_bytes: int, packed: bool = False) -> DataFrame
                     "words": np.diff(dealt),
                     "tokens": pa.ListArray.from_arrays(words.offsets + places, tokens),
                     "hash": pa.ListArray.from_arrays(dealt, np.insert(words.hashes(), 0, 0).view(np.int64)),
-                    "count": pa.ListArray.from_arrays(dealt, np.bincount(tokens)),
+                    "count": pa.ListArray.from_arrays(dealt, np.bincount(tokens).astype(np.int32)),
                 }
             )
             yield lists.pack(rows) if packed else rows
